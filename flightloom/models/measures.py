@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from flightloom.functions.dates import calendar_fields, month_label
 from flightloom.functions.expressions import computed, literal, named
-from flightloom.functions.flights import CAUSE_COLUMNS, FLOWN, ROUTE, or_unknown
+from flightloom.functions.flights import CAUSE_COLUMNS, FLOWN, or_unknown
 from flightloom.functions.numbers import ratio
 from flightloom.models.marts import ALL
 
@@ -46,17 +46,13 @@ MEASURES = {
 def star(fact: DataFrame, dim_airline: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Every flight with its carrier, calendar and airport attributes, the last as `origin_*` and `dest_*`."""
     joined = fact.join(dim_airline.select("carrier_code", "carrier_name", "carrier_type"), "carrier_code", "left")
-    for endpoint in ROUTE:
-        role = endpoint.removesuffix("airport")
-        attributes = [f"{attribute} AS {role}{attribute}" for attribute in AIRPORT_ATTRIBUTES]
-        joined = joined.join(dim_airport.selectExpr(f"airport_code AS {endpoint}", *attributes), endpoint, "left")
-    return joined.withColumns(
-        computed(
-            **calendar_fields("flight_date"),
-            flight_month=month_label("flight_date"),
-            carrier_type=or_unknown("carrier_type"),
-        )
-    )
+    attributes = {"carrier_name": "carrier_name", "carrier_type": or_unknown("carrier_type")}
+    for role in ("origin", "dest"):
+        airports = dim_airport.selectExpr(f"airport_code AS {role}_airport", f"struct(*) AS {role}")
+        joined = joined.join(airports, f"{role}_airport", "left")
+        attributes |= {f"{role}_{attribute}": f"{role}.{attribute}" for attribute in AIRPORT_ATTRIBUTES}
+    calendar = {name: field for name, field in calendar_fields("flight_date").items() if not name.startswith("date_")}
+    return joined.select(*fact.columns, *named(**attributes, **calendar, flight_month=month_label("flight_date")))
 
 
 def evaluate(
