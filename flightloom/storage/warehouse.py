@@ -12,7 +12,9 @@ from flightloom.storage.commits import CommitLog
 from flightloom.storage.scratch import new_folder
 from flightloom.storage.table import Table
 
+# A table's layer follows from the first word of its name; all others are marts.
 LAYERS = {"raw": "raw", "ingestion": "raw", "stg": "staging", "live": "live"}
+MARTS = "marts"
 
 # Tables that are merged into are partitioned, so that a merge rewrites only the dates it touches.
 DATE_COLUMNS = {"fact_flights": "flight_date", "live_fact_flights": "flight_date", "live_flight_ledger": "flight_date"}
@@ -33,9 +35,14 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been written yet."""
-        layer = LAYERS.get(name.partition("_")[0], "marts")
+        layer = LAYERS.get(name.partition("_")[0], MARTS)
         return Table(self.spark, files.join(self.path, layer, name), DATE_COLUMNS.get(name))
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that have been written to."""
+        layers = sorted({*LAYERS.values(), MARTS})
+        return [name for layer in layers for name in files.list_names(self.spark, files.join(self.path, layer))]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
