@@ -124,8 +124,7 @@ def write_tables(
             _merge(warehouse, name, options.lookback_days)
         else:
             definition, inputs = DEFINITIONS[name]
-            size_hint = read(inputs[0]).count() if table.date_column else 0
-            table.replace(definition(*map(read, inputs)), {"feed": options.feed}, size_hint)
+            table.replace(definition(*map(read, inputs)), {"feed": options.feed})
 
     for step in STEPS:
         map_concurrently(warehouse.spark, write, [name for name in step if options.only is None or name in options.only])
@@ -139,4 +138,4 @@ def _merge(warehouse: Warehouse, name: str, lookback_days: int) -> None:
         return
     staged = warehouse.read("stg_flights")
     recent = staged.where(f"flight_date >= {literal(incremental.first_fact_date(fact, lookback_days))}")
-    fact.upsert(facts.fact_flights(recent), "flight_id", size_hint=staged.count())
+    fact.upsert(facts.fact_flights(recent), "flight_id")

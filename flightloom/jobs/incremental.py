@@ -39,7 +39,7 @@ def first_summary_date(summary: Table, lookback_days: int = LOOKBACK_DAYS) -> da
 def merge_fact(fact: Table, raw_flights: DataFrame, airports: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Clean the recent raw flights and upsert them by id. Changes to flights before the lookback are ignored."""
     recent = staging.stage_flights_since(raw_flights, airports, first_fact_date(fact, lookback_days))
-    fact.upsert(facts.fact_flights(recent), "flight_id", size_hint=raw_flights.count())
+    fact.upsert(facts.fact_flights(recent), "flight_id")
 
 
 def refresh_summary(summary: Table, fact: Table, lookback_days: int = LOOKBACK_DAYS) -> None:
@@ -81,7 +81,7 @@ def refresh_flights(
     mode, stamp = build_mode(warehouse, feed), {"feed": feed}
     if mode == FULL:
         flights = staging.stage_flights(raw_flights, airports, settle_conflicts=True)
-        fact.replace(facts.fact_flights(flights), stamp, size_hint=raw_flights.count())
+        fact.replace(facts.fact_flights(flights), stamp)
     else:
         merge_fact(fact, raw_flights, airports, lookback_days)
 

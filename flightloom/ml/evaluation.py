@@ -14,6 +14,7 @@ from flightloom.functions.expressions import literal
 from flightloom.functions.numbers import rounded_fraction
 from flightloom.ml.splits import LABEL, TEST, VAL, only
 from flightloom.operators import ranking
+from flightloom.storage.scratch import materialize
 
 HISTORY_FORECASTS = {"route": "route_delay_rate_30d", "carrier": "carrier_delay_rate_30d"}
 GROUPS = ("forecast", "split_name")
@@ -28,11 +29,12 @@ def forecasts(split: DataFrame, scores: Mapping[str, str] = HISTORY_FORECASTS) -
 
 
 class Evaluation:
-    """The metrics of a forecast table. Its rows are reduced to a score curve once, and the metrics share that."""
+    """The metrics of a forecast table, all taken from its score curve. `store_curve` pays off if several are asked."""
 
-    def __init__(self, forecast_table: DataFrame) -> None:
+    def __init__(self, forecast_table: DataFrame, store_curve: bool = False) -> None:
+        curve = ranking.score_curve(forecast_table, GROUPS)
         self._scored = forecast_table
-        self._curve = ranking.score_curve(forecast_table, GROUPS)
+        self._curve = materialize(curve) if store_curve else curve
 
     def thresholds(self) -> DataFrame:
         """Per forecast, the score with the best F1 on the validation set, and the counts behind it."""

@@ -6,7 +6,8 @@ delays never leak into its features.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,10 @@ from flightloom.functions.dates import day_of_week, is_weekend
 from flightloom.functions.expressions import literal, named
 from flightloom.functions.flights import DEPARTED, LEFT_LATE, ROUTE, distance_bucket
 from flightloom.functions.numbers import ratio_or_zero
-from flightloom.operators.joins import join_back
+from flightloom.operators.joins import broadcast_if_small
 from flightloom.operators.ordered import running_totals, weighted_median
 from flightloom.operators.trailing import trailing_sums
+from flightloom.session import map_concurrently
 
 HISTORY_DAYS = 30
 SLOT = ("origin_airport", "flight_date", "dep_hour")
@@ -65,43 +67,63 @@ def _rolling_history(flights: DataFrame, key: Sequence[str], subject: str) -> Da
     return trailing.selectExpr("*", f"{ratio_or_zero(late, volume)} AS {subject}_delay_rate_30d")
 
 
-def flight_features(flights: DataFrame, dim_airline: DataFrame, count_all_scheduled: bool = False) -> DataFrame:
-    """One row per departed flight of a listed carrier, with the label `is_delayed_dep` and its features.
-
-    `flights` is scanned four times, so it should be a stored table. Congestion counts the flights that left;
-    `count_all_scheduled` counts cancelled ones too, which is all that is known before the day.
-    """
-    congestion = origin_hour_congestion(flights).selectExpr(
-        *SLOT, f"{'all_scheduled' if count_all_scheduled else 'scheduled_departures_hour'} AS scheduled_departures_hour"
-    )
-    daily_counts = ("day_flights", "day_late")
-    rows = (
+def schedule_features(flights: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """One row per departed flight of a listed carrier, with the label `is_delayed_dep` and what its schedule says."""
+    return (
         flights.where(DEPARTED)
-        .selectExpr(*INPUT_COLUMNS, "hour(scheduled_departure_ts) AS dep_hour")
         .join(dim_airline.select("carrier_code", "carrier_type"), "carrier_code")
-        .join(rolling_carrier_history(flights).drop(*daily_counts), ["carrier_code", "flight_date"], "left")
-        .join(rolling_route_history(flights).drop(*daily_counts), [*ROUTE, "flight_date"], "left")
-    )
-    return join_back(rows, congestion, SLOT).selectExpr(
-        "flight_id",
-        "flight_date",
-        "carrier_code",
-        *ROUTE,
-        f"{LEFT_LATE} AS is_delayed_dep",
-        "dep_hour",
-        f"{day_of_week('flight_date')} AS day_of_week",
-        "month(flight_date) AS month",
-        f"{is_weekend('flight_date')} AS is_weekend",
-        "distance_miles",
-        f"{distance_bucket('distance_miles')} AS distance_bucket",
-        "carrier_type",
-        "scheduled_departures_hour",
-        "route_delay_rate_30d",
-        "route_flights_30d",
-        "carrier_delay_rate_30d",
+        .selectExpr(
+            "flight_id",
+            "flight_date",
+            "carrier_code",
+            *ROUTE,
+            f"{LEFT_LATE} AS is_delayed_dep",
+            "hour(scheduled_departure_ts) AS dep_hour",
+            f"{day_of_week('flight_date')} AS day_of_week",
+            "month(flight_date) AS month",
+            f"{is_weekend('flight_date')} AS is_weekend",
+            "distance_miles",
+            f"{distance_bucket('distance_miles')} AS distance_bucket",
+            "carrier_type",
+        )
     )
 
 
+class Context(NamedTuple):
+    """Features that a flight takes from other flights: their summary, the key to it, and the columns taken."""
+
+    summarise: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    columns: Sequence[str]
+
+
+CONGESTION = Context(origin_hour_congestion, SLOT, ["scheduled_departures_hour"])
+ROUTE_HISTORY = Context(rolling_route_history, (*ROUTE, "flight_date"), ["route_delay_rate_30d", "route_flights_30d"])
+CARRIER_HISTORY = Context(rolling_carrier_history, ("carrier_code", "flight_date"), ["carrier_delay_rate_30d"])
+
+# In place of `CONGESTION`, this also counts flights that went on to be cancelled, as a schedule would.
+PLANNED_CONGESTION = Context(origin_hour_congestion, SLOT, ["all_scheduled AS scheduled_departures_hour"])
+
+FULL_CONTEXT = (CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
+
+
+def flight_features(flights: DataFrame, dim_airline: DataFrame, contexts: Sequence[Context] = FULL_CONTEXT) -> DataFrame:
+    """`schedule_features` with the columns of each context, which counts the flights of any carrier.
+
+    `flights` is scanned once per context, so it should be a stored table. The summaries grow with the network and
+    the calendar rather than with the flights, so they can usually be broadcast and the flights are not shuffled.
+    """
+    flight_count = flights.count()
+
+    def summary(context: Context) -> DataFrame:
+        return broadcast_if_small(context.summarise(flights).selectExpr(*context.key, *context.columns), flight_count)
+
+    rows = schedule_features(flights, dim_airline)
+    for context, side in zip(contexts, map_concurrently(flights.sparkSession, summary, contexts)):
+        rows = rows.join(side, list(context.key), "left").selectExpr(*rows.columns, *side.columns[len(context.key) :])
+    return rows
+
+
 def latest_day(features: DataFrame) -> DataFrame:
     """The rows of a stored feature table's greatest date, which is looked up first so that the scan can skip."""
     newest = features.selectExpr("max(flight_date)").first()[0]

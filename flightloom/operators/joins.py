@@ -1,4 +1,4 @@
-"""Join helpers. None forces a broadcast: Spark broadcasts a side only after checking its size."""
+"""Join helpers. A side is broadcast only after its size has been checked, here or by Spark."""
 
 from __future__ import annotations
 
@@ -7,6 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.storage.scratch import materialize
+
+# With a few keys and counts per row, this is a hash table of about 200 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(summary: DataFrame, at_most_rows: int) -> DataFrame:
+    """Prepare a narrow summary for a join with the large table that it was made from.
+
+    Spark expects a summary to be nearly as large as its input, and would shuffle that input to join them. So
+    unless the known bound `at_most_rows` settles it, the summary is stored and counted. If it is too large to
+    broadcast, the join shuffles, and adaptive execution splits its hot keys.
+    """
+    if at_most_rows > MAX_BROADCAST_ROWS:
+        summary = materialize(summary)
+        at_most_rows = summary.count()
+    return F.broadcast(summary) if at_most_rows <= MAX_BROADCAST_ROWS else summary
+
 
 def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join rows to a summary that was grouped by the same key.

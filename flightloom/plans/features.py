@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.functions.expressions import computed, literal
@@ -32,36 +34,38 @@ def rolling_carrier_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_carrier_history(stg_flights(spark, data_dir))
 
 
-def flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_features(
+    spark: SparkSession, data_dir: str, contexts: Sequence[features.Context] = features.FULL_CONTEXT
+) -> DataFrame:
     """The feature table, with its label, that training and scoring share."""
     departed = materialize(stg_flights(spark, data_dir).where(DEPARTED).selectExpr(*features.INPUT_COLUMNS))
-    return features.flight_features(departed, dim_airline(spark, data_dir))
+    return features.flight_features(departed, dim_airline(spark, data_dir), contexts)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable flights with their label and their set: training, validation or test."""
-    split = splits.temporal_split(_unstored_features(spark, data_dir))
+    split = splits.temporal_split(_schedule_features(spark, data_dir))
     return split.select("flight_id", "flight_date", "split_name", splits.LABEL)
 
 
 def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's latest history and typical distance, for serving."""
-    return features.route_lookup(flight_features(spark, data_dir))
+    return features.route_lookup(flight_features(spark, data_dir, [features.ROUTE_HISTORY]))
 
 
 def carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's type and latest trailing delay rate, for serving."""
-    return features.carrier_lookup(flight_features(spark, data_dir))
+    return features.carrier_lookup(flight_features(spark, data_dir, [features.CARRIER_HISTORY]))
 
 
 def congestion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical congestion per airport and hour, for serving."""
-    return features.congestion_lookup(flight_features(spark, data_dir))
+    return features.congestion_lookup(flight_features(spark, data_dir, [features.CONGESTION]))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delay-risk request accepted, or rejected with a reason."""
-    checked = requests.check_requests(read_table(spark, data_dir, "risk_requests"), _unstored_features(spark, data_dir))
+    checked = requests.check_requests(read_table(spark, data_dir, "risk_requests"), _schedule_features(spark, data_dir))
     return checked.selectExpr("request_id", "reason IS NULL AS is_valid", "reason")
 
 
@@ -96,7 +100,7 @@ def top_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily high-risk alert replayed for the route-history forecast: on which days would it have fired?"""
     score = HISTORY_FORECASTS["route"]
-    feature_table = flight_features(spark, data_dir)
+    feature_table = flight_features(spark, data_dir, [features.ROUTE_HISTORY])
     validation = splits.only(splits.temporal_split(feature_table), splits.VAL)
     best = Evaluation(forecasts(validation, {"route": score})).thresholds()
     threshold = f"double({literal(best.selectExpr(rounded_fraction('max(threshold)')).first()[0])})"
@@ -104,10 +108,10 @@ def high_risk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.high_risk_gate(flagged.where("threshold IS NOT NULL"), "flight_date", "threshold")
 
 
-def _unstored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table for queries that use no history column: Spark drops those joins, and one scan remains."""
-    return features.flight_features(stg_flights(spark, data_dir), dim_airline(spark, data_dir))
+def _schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.schedule_features(stg_flights(spark, data_dir), dim_airline(spark, data_dir))
 
 
 def _history_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts(splits.temporal_split(flight_features(spark, data_dir)))
+    histories = [features.ROUTE_HISTORY, features.CARRIER_HISTORY]
+    return forecasts(splits.temporal_split(flight_features(spark, data_dir, histories)))

@@ -83,5 +83,5 @@ def flight_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 2, 3, 12)) -> DataFrame:
     """Whether the raw loads and the feature table are recent enough at the UTC time `clock`."""
-    feature_table = features.flight_features(stg_flights(spark, data_dir), dim_airline(spark, data_dir))
+    feature_table = features.schedule_features(stg_flights(spark, data_dir), dim_airline(spark, data_dir))
     return freshness({**read_raw_layer(spark, data_dir), "flight_features": feature_table}, clock)

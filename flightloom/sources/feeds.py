@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from flightloom import schemas
 from flightloom.functions.dates import minutes_after_midnight, strict_date
-from flightloom.functions.expressions import literal, named
+from flightloom.functions.expressions import computed, literal, named
 from flightloom.functions.flights import CAUSE_COLUMNS
 from flightloom.functions.keys import row_hash
 from flightloom.functions.numbers import is_plain_decimal, whole_number
@@ -24,18 +24,24 @@ class FileFeed:
     """How the text records of one feed, each with its `file_path`, become rows of the raw flight table.
 
     `mapping` gives an expression for every raw flight column but the id, which is hashed from the `identity`
-    columns. `place_columns` are the feed's city and state names, from which airports are derived.
+    columns; in it, the `integer_columns` are already rounded. `place_columns` are the feed's city and state names,
+    from which airports are derived.
     """
 
     name: str
     columns: Sequence[str]
     required: Sequence[str]
     date_column: str
-    number_columns: Sequence[str]
+    integer_columns: Sequence[str]
     mapping: Mapping[str, str]
     identity: Sequence[str]
     place_columns: Sequence[str] = ()
 
+    @property
+    def number_columns(self) -> tuple[str, ...]:
+        """All fields that hold numbers."""
+        return (*self.integer_columns, "distance")
+
     @property
     def source_file(self) -> str:
         """Expression for a record's origin as it is stored: the feed's name and the file's base name."""
@@ -44,8 +50,9 @@ class FileFeed:
     @property
     def is_parsable(self) -> str:
         """Condition: the record has a real date, and each number field is empty or a plain decimal."""
-        numbers = [f"coalesce({column} = '' OR {is_plain_decimal(column)}, true)" for column in self.number_columns]
-        return " AND ".join([f"{strict_date(self.date_column)} IS NOT NULL", *numbers])
+        is_number = f"coalesce(field = '' OR {is_plain_decimal('field')}, true)"
+        numbers = f"array({', '.join(self.number_columns)})"
+        return f"{strict_date(self.date_column)} IS NOT NULL AND forall({numbers}, field -> {is_number})"
 
     def parsable(self, records: DataFrame) -> DataFrame:
         """The records that can be landed, still as text, with null for empty fields."""
@@ -55,9 +62,16 @@ class FileFeed:
     def flights(self, records: DataFrame, with_places: bool = False) -> DataFrame:
         """One raw flight per parsable record, repeats kept, with its `source_file`."""
         places = self.place_columns if with_places else ()
-        mapped = self.parsable(records).select(*named(**self.mapping, source_file=self.source_file), *places)
-        identified = mapped.selectExpr(f"{row_hash(self.identity)} AS flight_id", "*")
-        return identified.selectExpr(*schemas.FLIGHTS, "source_file", *places)
+        # One loop over the fields, rather than one expression each, keeps the generated code small enough to compile.
+        integers = f"transform(array({', '.join(self.integer_columns)}), field -> {whole_number('field')})"
+        return (
+            self.parsable(records)
+            .selectExpr("*", f"{integers} AS integers")
+            .withColumns(computed(**{column: f"get(integers, {i})" for i, column in enumerate(self.integer_columns)}))
+            .select(*named(**self.mapping, source_file=self.source_file), *places)
+            .selectExpr(f"{row_hash(self.identity)} AS flight_id", "*")
+            .selectExpr(*schemas.FLIGHTS, "source_file", *places)
+        )
 
 
 _BTS_CAUSES = {
@@ -72,8 +86,8 @@ _COMMON_MAPPING = {
     "origin": "origin",
     "dest": "dest",
     "distance_miles": "try_cast(distance AS double)",
-    "cancelled": whole_number("cancelled"),
-    "diverted": whole_number("diverted"),
+    "cancelled": "cancelled",
+    "diverted": "diverted",
 }
 
 BTS = FileFeed(
@@ -91,7 +105,7 @@ BTS = FileFeed(
         "diverted",
     ),
     date_column="flightdate",
-    number_columns=(
+    integer_columns=(
         "flight_number_reporting_airline",
         "crsdeptime",
         "crselapsedtime",
@@ -99,21 +113,20 @@ BTS = FileFeed(
         "arrdelay",
         "cancelled",
         "diverted",
-        "distance",
         *_BTS_CAUSES.values(),
     ),
     mapping={
         **_COMMON_MAPPING,
         "flight_date": "try_cast(flightdate AS date)",
         "carrier_code": "reporting_airline",
-        "flight_number": whole_number("flight_number_reporting_airline"),
+        "flight_number": "flight_number_reporting_airline",
         "tail_number": null_if_blank("tail_number"),
-        "scheduled_departure_min": minutes_after_midnight(whole_number("crsdeptime")),
-        "scheduled_air_time_min": whole_number("crselapsedtime"),
-        "dep_delay_min": whole_number("depdelay"),
-        "arr_delay_min": whole_number("arrdelay"),
+        "scheduled_departure_min": minutes_after_midnight("crsdeptime"),
+        "scheduled_air_time_min": "crselapsedtime",
+        "dep_delay_min": "depdelay",
+        "arr_delay_min": "arrdelay",
         "cancellation_code": "coalesce(trim(cancellationcode), '')",
-        **{column: f"coalesce({whole_number(field)}, 0)" for column, field in _BTS_CAUSES.items()},
+        **{column: f"coalesce({field}, 0)" for column, field in _BTS_CAUSES.items()},
     },
     identity=(*SCHEDULE_KEY, "tail_number"),
     place_columns=("origincityname", "originstate", "destcityname", "deststate"),
@@ -124,17 +137,17 @@ KAGGLE = FileFeed(
     columns=schemas.KAGGLE_COLUMNS,
     required=tuple(column for column in schemas.KAGGLE_COLUMNS if column not in ("dep_delay", "arr_delay")),
     date_column="fl_date",
-    number_columns=("op_carrier_fl_num", "crs_dep_time", "dep_delay", "arr_delay", "cancelled", "diverted", "distance"),
+    integer_columns=("op_carrier_fl_num", "crs_dep_time", "dep_delay", "arr_delay", "cancelled", "diverted"),
     mapping={
         **_COMMON_MAPPING,
         "flight_date": "try_cast(fl_date AS date)",
         "carrier_code": "op_carrier",
-        "flight_number": whole_number("op_carrier_fl_num"),
+        "flight_number": "op_carrier_fl_num",
         "tail_number": "string(NULL)",
-        "scheduled_departure_min": minutes_after_midnight(whole_number("crs_dep_time")),
+        "scheduled_departure_min": minutes_after_midnight("crs_dep_time"),
         "scheduled_air_time_min": "int(NULL)",
-        "dep_delay_min": whole_number("dep_delay"),
-        "arr_delay_min": whole_number("arr_delay"),
+        "dep_delay_min": "dep_delay",
+        "arr_delay_min": "arr_delay",
         "cancellation_code": "''",
         **dict.fromkeys(CAUSE_COLUMNS.values(), "0"),
     },

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightloom.functions.dates import month_label
 from flightloom.storage import files
 from flightloom.storage.commits import Commit, CommitLog
 from flightloom.storage.scratch import cached
 
 PERIOD = "period"
-STORED_IN = "_stored_in"
 
-# From this size on, a dated table is partitioned by day. Below it, days would make tiny files, so months are used.
-DAILY_PARTITIONS_FROM_ROWS = 100_000_000
+# A dated table is partitioned by month, as days would make tiny files, until a month reaches this size.
+DAILY_PARTITIONS_FROM_BYTES = 2 * 1024**3
 
 Properties = Mapping[str, Any]
 
@@ -28,9 +28,9 @@ class Table:
     """A folder of Parquet files and a record of which of them are current.
 
     Every write goes to a new subfolder and counts only once it is published, so a run that stops midway leaves
-    the previous content readable. With a `date_column` the table is partitioned by date, and a merge rewrites
-    just the partitions that hold replaced rows. Properties are published together with the rows and carry over
-    to later writes.
+    the previous content readable. With a `date_column`, which must be filled, the table is partitioned by date,
+    and a merge rewrites just the partitions that hold replaced rows. Properties are published together with the
+    rows and carry over to later writes.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
@@ -63,52 +63,47 @@ class Table:
         newest = self._scan(state, _folders_from(state, max(map(_period, _folders(state)))))
         return newest.agg(F.max(self.date_column)).first()[0]
 
-    def locate(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows that share a key with `rows`, each with the file it is `STORED_IN`."""
-        stored = self.read().selectExpr("*", f"_metadata.file_path AS {STORED_IN}")
-        return stored.join(rows.select(key), key, "left_semi")
+    def matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows that share a key with `rows`."""
+        return self.read().join(rows.select(key), key, "left_semi")
 
-    def replace(
-        self, rows: DataFrame, properties: Properties | None = None, size_hint: int = 0, unlisted: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, properties: Properties | None = None, unlisted: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
-        `size_hint`, the expected number of rows, picks daily or monthly partitions. `unlisted` columns are stored
-        and returned for the caller's own use, but are no part of the table.
+        `unlisted` columns are stored and returned for the caller's own use, but are no part of the table.
         """
         state = self._log.latest()
-        daily = size_hint >= DAILY_PARTITIONS_FROM_ROWS
-        written = self._write(rows, daily)
-        self._publish(state, rows.drop(*unlisted).schema, written, daily, properties)
+        written = self._write(state, rows)
+        self._publish(state, rows.drop(*unlisted).schema, [], written, properties)
         return self._open(rows.schema, written)
 
-    def append(self, rows: DataFrame, properties: Properties | None = None, size_hint: int = 0) -> None:
+    def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Add rows without touching the stored ones."""
-        self._exchange(self._log.latest(), [], rows, properties, size_hint)
+        self._exchange(self._log.latest(), [], rows, properties)
 
-    def upsert(self, rows: DataFrame, key: str, properties: Properties | None = None, size_hint: int = 0) -> None:
+    def upsert(self, rows: DataFrame, key: str) -> None:
         """Replace the stored rows that share a key with `rows`, whatever their date, and add the others."""
         if not self.exists():
-            self.append(rows, properties, size_hint)
+            self.append(rows)
             return
         with cached(rows):
-            self.swap(self.locate(rows, key), rows, key, properties, size_hint)
+            self.merge(rows, key, self.matching(rows, key))
 
-    def swap(
-        self, located: DataFrame, rows: DataFrame, key: str, properties: Properties | None = None, size_hint: int = 0
-    ) -> None:
-        """Take out stored rows found by `locate` and put in `rows`, in one step."""
+    def merge(self, rows: DataFrame, key: str, replaced: DataFrame) -> None:
+        """`upsert` for a caller that has already found the stored rows which `rows` replace."""
         state = self._current()
-        folder = rf"regexp_extract({STORED_IN}, r'.*/data/(.+)/[^/]+$')"
-        holders = located.groupBy(STORED_IN).count().selectExpr(f"collect_set({folder})").first()[0]
-        kept = self._scan(state, holders).join(located.select(key), key, "left_anti")
-        self._exchange(state, holders, rows.unionByName(kept), properties, size_hint)
+        holders = _folders(state)
+        if self.date_column is not None:
+            days = {str(day) for day in replaced.agg(F.collect_set(self.date_column)).first()[0]}
+            periods = days | {day.rpartition("-")[0] for day in days}
+            holders = [folder for folder in holders if _period(folder) in periods]
+        kept = self._scan(state, holders).join(rows.select(key), key, "left_anti")
+        self._exchange(state, holders, rows.unionByName(kept), None)
 
     def compact(self) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
         state = self._current()
-        rows = self._scan(state, _folders(state))
-        self._exchange(state, _folders(state), rows.hint("rebalance"), None, rows.count())
+        self._exchange(state, _folders(state), self._scan(state, _folders(state)).hint("rebalance"), None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current content does not use, for a retention policy to expire between runs."""
@@ -116,22 +111,19 @@ class Table:
         current = set(_folders(self._log.latest()))
         return [self._data_path(folder) for write in written for folder in self._parts(write) if folder not in current]
 
-    def _exchange(
-        self, state: Commit, retired: Sequence[str], rows: DataFrame, properties: Properties | None, size_hint: int
-    ) -> None:
+    def _exchange(self, state: Commit, retired: Sequence[str], rows: DataFrame, properties: Properties | None) -> None:
         schema = StructType.fromJson(state.content["schema"]) if state.number else rows.schema
         if _column_types(rows.schema) != _column_types(schema):
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        daily = state.content.get("daily", False) or size_hint >= DAILY_PARTITIONS_FROM_ROWS
         kept = sorted(set(_folders(state)) - set(retired))
-        self._publish(state, schema, kept + self._write(rows, daily), daily, properties)
+        self._publish(state, schema, kept, self._write(state, rows), properties)
 
-    def _write(self, rows: DataFrame, daily: bool) -> list[str]:
+    def _write(self, state: Commit, rows: DataFrame) -> list[str]:
         write = uuid.uuid4().hex
         if self.date_column is None:
             rows.write.parquet(self._data_path(write))
         else:
-            period = f"substring_index(string({self.date_column}), '-', {3 if daily else 2})"
+            period = f"string({self.date_column})" if state.content.get("daily") else month_label(self.date_column)
             # Rebalancing merges quiet periods into few tasks and splits a busy one over many.
             dated = rows.withColumn(PERIOD, F.expr(period)).hint("rebalance", PERIOD)
             dated.write.partitionBy(PERIOD).parquet(self._data_path(write))
@@ -143,10 +135,15 @@ class Table:
         return [files.join(write, name) for name in files.list_names(self.spark, self._data_path(write))]
 
     def _publish(
-        self, after: Commit, schema: StructType, folders: list[str], daily: bool, properties: Properties | None
+        self, after: Commit, schema: StructType, kept: list[str], written: list[str], properties: Properties | None
     ) -> None:
-        merged = {**after.content.get("properties", {}), **(properties or {})}
-        content = {"schema": schema.jsonValue(), "folders": folders, "daily": daily, "properties": merged}
+        sizes = (files.size(self.spark, self._data_path(folder)) for folder in written if self.date_column)
+        content = {
+            "schema": schema.jsonValue(),
+            "folders": kept + written,
+            "daily": after.content.get("daily") or any(size >= DAILY_PARTITIONS_FROM_BYTES for size in sizes),
+            "properties": {**after.content.get("properties", {}), **(properties or {})},
+        }
         self._log.publish(content, after)
 
     def _current(self) -> Commit:

@@ -18,7 +18,7 @@ from flightloom.functions.flights import ROUTE
 from flightloom.models import facts, marts, staging
 from flightloom.operators.joins import mark_listed
 from flightloom.storage.scratch import cached
-from flightloom.storage.table import STORED_IN, Table
+from flightloom.storage.table import Table
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import Batch, start
 
@@ -95,9 +95,9 @@ class _Update:
 
     def store(self) -> None:
         if self.outdated is None:
-            self.table.append(self.newer, size_hint=self.newer.count())
+            self.table.append(self.newer)
         else:
-            self.table.swap(self.outdated, self.newer, "flight_id", size_hint=self.table.read().count())
+            self.table.merge(self.newer, "flight_id", self.outdated)
 
 
 @contextmanager
@@ -107,7 +107,7 @@ def _compared(table: Table, versions: DataFrame) -> Iterator[_Update]:
         if not table.exists():
             yield _Update(table, versions, None)
             return
-        with cached(table.locate(versions, "flight_id").select(*LEDGER_COLUMNS, STORED_IN)) as stored:
+        with cached(table.matching(versions, "flight_id").select(*LEDGER_COLUMNS)) as stored:
             stored_at = stored.selectExpr("flight_id", "loaded_at AS stored_at")
             arrived_at = versions.selectExpr("flight_id", "loaded_at AS arrived_at")
             newer = versions.join(stored_at, "flight_id", "left").where("stored_at IS NULL OR loaded_at > stored_at")

@@ -135,8 +135,8 @@ def test_history_spans_thirty_calendar_days_and_never_the_day_itself(spark):
 
 def test_congestion_counts_other_carriers_and_optionally_cancelled_flights(spark):
     flights = staged(spark, [flight(1), flight(2, carrier_code="??"), flight(3, cancelled=1)])
-    for count_all_scheduled, expected in ((False, 2), (True, 3)):
-        result = features.flight_features(flights, airlines(spark, "XA"), count_all_scheduled)
+    for context, expected in ((features.CONGESTION, 2), (features.PLANNED_CONGESTION, 3)):
+        result = features.flight_features(flights, airlines(spark, "XA"), [context])
         assert rows(result, "flight_id", "scheduled_departures_hour") == [(1, expected)]
 
 

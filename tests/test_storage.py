@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from flightloom.storage import scratch
 from flightloom.storage.commits import CommitLog
-from flightloom.storage.table import DAILY_PARTITIONS_FROM_ROWS, Table
+from flightloom.storage.table import Table
 from tests.support import frame, rows
 
 COLUMNS = "id int, day date, note string"
@@ -42,14 +42,18 @@ def test_a_failed_write_leaves_the_previous_content(spark, dated):
     assert (rows(dated.read()), dated.newest_date(), dated.properties()) == (STORED, MARCH, {"feed": "one"})
 
 
-def test_reading_recent_rows_opens_only_their_partitions(spark, dated):
-    later = [(4, date(2024, 3, 6), "d"), (5, date(2024, 3, 1), "e")]
-    dated.append(frame(spark, COLUMNS, later), size_hint=DAILY_PARTITIONS_FROM_ROWS)
+def test_a_large_table_turns_to_daily_partitions_and_opens_only_those_needed(spark, dated, monkeypatch):
+    monkeypatch.setattr("flightloom.storage.table.DAILY_PARTITIONS_FROM_BYTES", 1)
+    dated.compact()
+    dated.append(frame(spark, COLUMNS, [(4, date(2024, 3, 6), "d"), (5, date(2024, 3, 1), "e")]))
     recent = dated.read(since=MARCH)
     assert rows(recent, "id") == [(3,), (4,)]
     assert sorted(Path(path).parent.name for path in recent.inputFiles()) == ["period=2024-03", "period=2024-03-06"]
     assert dated.newest_date() == date(2024, 3, 6)
 
+    dated.upsert(frame(spark, COLUMNS, [(3, JANUARY, "c"), (4, JANUARY, "d")]), "id")
+    assert (dated.newest_date(), dated.read().count()) == (date(2024, 3, 1), 5)
+
 
 def test_compaction_keeps_the_rows(spark, dated):
     dated.append(frame(spark, COLUMNS, [(4, MARCH, "d")]))
