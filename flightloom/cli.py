@@ -31,6 +31,7 @@ from flightloom.sources.feeds import FILE_FEEDS
 from flightloom.sources.operational import OPERATIONAL
 from flightloom.sources.tables import read_table
 from flightloom.storage import files
+from flightloom.storage.scratch import discard_own_folder
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import stream_table
 from flightloom.streaming.flights import start_daily_summary, start_fact_upsert
@@ -76,7 +77,8 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Bring just the fact, the daily trends and the daily summary up to date."""
     raw_flights, airports = warehouse.read("raw_flights"), warehouse.read("raw_airports")
-    return Outcome({"mode": incremental.refresh_flights(warehouse, args.feed, raw_flights, airports, args.lookback_days)})
+    mode = incremental.refresh_flights(warehouse, args.feed, raw_flights, airports, args.lookback_days)
+    return Outcome({"mode": mode})
 
 
 def _test(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
@@ -149,7 +151,8 @@ def _score(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 def _answer(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Answer the delay-risk requests in the input folder's risk_requests.parquet."""
     requests = read_table(warehouse.spark, args.input, "risk_requests")
-    return Outcome({"rejected": score.score_request_table(requests, _models(warehouse), warehouse.table(score.ANSWERS_TABLE))})
+    rejected = score.score_request_table(requests, _models(warehouse), warehouse.table(score.ANSWERS_TABLE))
+    return Outcome({"rejected": rejected})
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
@@ -168,7 +171,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 
 def _superseded(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """List the data folders that no table uses any more, for a retention policy to expire."""
-    return Outcome([folder for name in warehouse.table_names() for folder in warehouse.table(name).superseded_folders()])
+    tables = map(warehouse.table, warehouse.table_names())
+    return Outcome([folder for table in tables for folder in table.superseded_folders()])
 
 
 def _models(warehouse: Warehouse) -> ModelStore:
@@ -200,7 +204,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--subtotals": {"action": "store_true", "help": "also group by every subset of the columns"},
     "--model": {"nargs": "+", "choices": (LOGISTIC, BOOSTED), "default": (LOGISTIC, BOOSTED), "help": "what to train"},
     "--alert-share": {"type": float, "default": ALERT_SHARE, "help": "alert above this share of high-risk flights"},
-    "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
+    "--every": {"help": "run a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
     "job": {"choices": (*FILE_FEEDS, *PUBLICATION_STREAMS, "requests"), "help": "the stream to run"},
     **{
         f"--{name}": {"nargs": 2, "type": date.fromisoformat, "default": days, "metavar": ("FIRST", "LAST")}
@@ -241,13 +245,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the process's exit code."""
+    """Run one command and return the exit code. Unless the caller lends its session, scratch data is then removed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flightloom").setLevel(logging.INFO)
+    session = spark or get_session()
     try:
-        outcome = args.handler(Warehouse(spark or get_session(), args.warehouse), args)
+        outcome = args.handler(Warehouse(session, args.warehouse), args)
     except (DeliveryError, NotEnoughData, FileNotFoundError) as problem:
         outcome = Outcome({"error": str(problem)}, succeeded=False)
+    finally:
+        if spark is None:
+            discard_own_folder(session)
     print(json.dumps(outcome.report, indent=2, default=lambda moment: moment.isoformat()))
     return 0 if outcome.succeeded else 1

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +39,7 @@ BUILT_TABLES = tuple(name for step in STEPS for name in step)
 
 # How each table is computed in full: a function, and the tables that it takes.
 DEFINITIONS: Mapping[str, tuple[Callable[..., DataFrame], list[str]]] = {
-    "stg_flights": (partial(staging.stage_flights, settle_conflicts=True), ["raw_flights", "raw_airports"]),
+    "stg_flights": (staging.stage_flights, ["raw_flights", "raw_airports"]),
     "stg_airports": (staging.stage_airports, ["raw_airports"]),
     "stg_carriers": (staging.stage_carriers, ["raw_carriers"]),
     "stg_weather": (staging.stage_weather, ["raw_weather"]),
@@ -127,7 +126,8 @@ def write_tables(
             table.replace(definition(*map(read, inputs)), {"feed": options.feed})
 
     for step in STEPS:
-        map_concurrently(warehouse.spark, write, [name for name in step if options.only is None or name in options.only])
+        wanted = [name for name in step if options.only is None or name in options.only]
+        map_concurrently(warehouse.spark, write, wanted)
     return mode
 
 

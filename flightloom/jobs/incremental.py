@@ -49,11 +49,16 @@ def refresh_summary(summary: Table, fact: Table, lookback_days: int = LOOKBACK_D
 
 
 def refresh_summary_from_raw(
-    summary: Table, raw_flights: DataFrame, airports: DataFrame, lookback_days: int = LOOKBACK_DAYS
+    summary: Table,
+    raw_flights: DataFrame,
+    airports: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+    settle_conflicts: bool = True,
 ) -> None:
     """Recompute the summary's recent days straight from the raw flights, for deployments that keep no fact."""
     since = first_summary_date(summary, lookback_days) or date.min
-    summary.upsert(marts.daily_ops_summary(staging.stage_flights_since(raw_flights, airports, since)), "flight_date")
+    recent = staging.stage_flights_since(raw_flights, airports, since, settle_conflicts)
+    summary.upsert(marts.daily_ops_summary(recent), "flight_date")
 
 
 def snapshot_carriers(history: Table, carrier_loads: DataFrame) -> None:
@@ -80,8 +85,7 @@ def refresh_flights(
     fact, summary = map(warehouse.table, MERGED_TABLES)
     mode, stamp = build_mode(warehouse, feed), {"feed": feed}
     if mode == FULL:
-        flights = staging.stage_flights(raw_flights, airports, settle_conflicts=True)
-        fact.replace(facts.fact_flights(flights), stamp)
+        fact.replace(facts.fact_flights(staging.stage_flights(raw_flights, airports)), stamp)
     else:
         merge_fact(fact, raw_flights, airports, lookback_days)
 

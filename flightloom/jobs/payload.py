@@ -52,7 +52,9 @@ def read_payload(spark: SparkSession, path: str) -> DataFrame:
     members = ", ".join(f"{literal(section.name)}, {literal(section.key)}, {section.name}" for section in SECTIONS)
     document = spark.read.schema(f"meta string, {arrays}").json(path, multiLine=True, mode="FAILFAST")
     return (
-        document.selectExpr(f"stack({len(SECTIONS) + 1}, 'meta', 'to', array(meta), {members}) AS (section, key, items)")
+        document.selectExpr(
+            f"stack({len(SECTIONS) + 1}, 'meta', 'to', array(meta), {members}) AS (section, key, items)"
+        )
         .selectExpr("section", "key", "posexplode(items) AS (position, item_json)")
         .selectExpr("*", "from_json(item_json, 'map<string, string>') AS item")
         .selectExpr(

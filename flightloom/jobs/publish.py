@@ -15,7 +15,14 @@ from flightloom.storage import files
 from flightloom.storage.warehouse import Warehouse
 
 # Aggregates and dimensions only: no single flight leaves the warehouse in the extract.
-EXTRACT_TABLES = ("operational_kpis", "delay_trends", "route_performance", "cancellations", "dim_airport", "dim_airline")
+EXTRACT_TABLES = (
+    "operational_kpis",
+    "delay_trends",
+    "route_performance",
+    "cancellations",
+    "dim_airport",
+    "dim_airline",
+)
 EXPORT_TABLES = ("fact_flights", "fact_flight_delays", "dim_date", *EXTRACT_TABLES)
 
 PROVENANCE_FILE = "provenance.txt"
@@ -67,7 +74,9 @@ class Export:
 
         def describe(name: str) -> DataFrame:
             table = self.read(name)
-            return table.agg(*named(table_name=literal(name), row_count="count(*)", column_count=str(len(table.columns))))
+            return table.agg(
+                *named(table_name=literal(name), row_count="count(*)", column_count=str(len(table.columns)))
+            )
 
         return reduce(DataFrame.union, map_concurrently(self.spark, describe, names))
 

@@ -6,7 +6,7 @@ come from a trained model or, as a yardstick for those, from the trailing delay
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -70,6 +70,10 @@ class Evaluation:
             *GROUPS, "flights", "top_flights", "top_late", "top_precision", "lift"
         )
 
+    def operating_points(self, recall_percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
+        """Per forecast and set, points of the precision-recall curve, to choose a threshold for a given use."""
+        return ranking.recall_targets(self._curve, GROUPS, recall_percents)
+
     def all_metrics(self) -> DataFrame:
         """Per forecast and set, every metric above."""
         lift = self.top_decile_lift().select(*GROUPS, "top_precision", "lift")

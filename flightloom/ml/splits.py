@@ -30,7 +30,9 @@ def temporal_split(features: DataFrame, ranges: DateRanges = DEFAULT_SPLITS) ->
     spans = sorted(ranges.values())
     if any(earlier_end >= later_start for (_, earlier_end), (later_start, _) in zip(spans, spans[1:])):
         raise ValueError("the date ranges of the splits overlap")
-    within = {name: f"flight_date BETWEEN {literal(first)} AND {literal(last)}" for name, (first, last) in ranges.items()}
+    within = {
+        name: f"flight_date BETWEEN {literal(first)} AND {literal(last)}" for name, (first, last) in ranges.items()
+    }
     in_any = " OR ".join(within.values())
     return features.where(f"{USABLE} AND ({in_any})").selectExpr("*", f"{first_match(within)} AS split_name")
 

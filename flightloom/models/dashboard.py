@@ -38,7 +38,10 @@ ROUTE_LIST_COLUMNS = (*ROUTE, "route", "total_flights", "on_time_pct", "avg_arr_
 
 def headline_kpis(operational_kpis: DataFrame) -> DataFrame:
     """The network-wide cards, with carrier figures weighted once by all flights and once by completed ones."""
-    weights = {"total": "total_flights", "completed": "greatest(total_flights - cancelled_flights - diverted_flights, 0)"}
+    weights = {
+        "total": "total_flights",
+        "completed": "greatest(total_flights - cancelled_flights - diverted_flights, 0)",
+    }
     figures = {"on_time_pct": "on_time_pct", "avg_arr_delay": "avg_arr_delay_min"}
     weighted = {
         f"{figure}_by_{basis}": ratio_or_zero(f"sum({column} * {weight})", f"sum({weight})")

@@ -6,7 +6,8 @@ delays never leak into its features.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -107,7 +108,9 @@ PLANNED_CONGESTION = Context(origin_hour_congestion, SLOT, ["all_scheduled AS sc
 FULL_CONTEXT = (CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
 
 
-def flight_features(flights: DataFrame, dim_airline: DataFrame, contexts: Sequence[Context] = FULL_CONTEXT) -> DataFrame:
+def flight_features(
+    flights: DataFrame, dim_airline: DataFrame, contexts: Sequence[Context] = FULL_CONTEXT
+) -> DataFrame:
     """`schedule_features` with the columns of each context, which counts the flights of any carrier.
 
     `flights` is scanned once per context, so it should be a stored table. The summaries grow with the network and
@@ -124,6 +127,14 @@ def flight_features(flights: DataFrame, dim_airline: DataFrame, contexts: Sequen
     return rows
 
 
+def needed_for(flights: DataFrame, spans: Iterable[tuple[date, date]]) -> DataFrame:
+    """The flights on which the features of some date ranges depend: those days and the 30 before them."""
+    reaches = ((first - timedelta(days=HISTORY_DAYS), last) for first, last in spans)
+    return flights.where(
+        " OR ".join(f"flight_date BETWEEN {literal(start)} AND {literal(end)}" for start, end in reaches)
+    )
+
+
 def latest_day(features: DataFrame) -> DataFrame:
     """The rows of a stored feature table's greatest date, which is looked up first so that the scan can skip."""
     newest = features.selectExpr("max(flight_date)").first()[0]

@@ -22,11 +22,12 @@ from flightloom.functions.text import normalised_code, null_if_blank, title_case
 from flightloom.operators.latest import first_per_key
 
 
-def latest_publications(raw_flights: DataFrame, settle_conflicts: bool = False) -> DataFrame:
+def latest_publications(raw_flights: DataFrame, settle_conflicts: bool = True) -> DataFrame:
     """Each flight's most recently loaded raw row.
 
-    A file feed can report one flight twice in the same load, with other values. `settle_conflicts` then lets the
-    greatest row win, comparing columns in order with nulls lowest, at the price of reading every column.
+    A file feed can report one flight twice in the same load, with other values. The greatest row then wins,
+    comparing columns in order with nulls lowest. Where such rows are always exact copies, turning
+    `settle_conflicts` off lets Spark read and shuffle only the columns that a query uses.
     """
     tie_break = [f"{column} DESC" for column in schemas.FLIGHTS if settle_conflicts and column != "flight_id"]
     return first_per_key(raw_flights, ["flight_id"], ["loaded_at DESC", *tie_break])
@@ -68,7 +69,7 @@ def known_airport_codes(airports: DataFrame) -> DataFrame:
     return airports.selectExpr(f"{normalised_code('airport_code')} AS airport_code")
 
 
-def stage_flights(raw_flights: DataFrame, airports: DataFrame, settle_conflicts: bool = False) -> DataFrame:
+def stage_flights(raw_flights: DataFrame, airports: DataFrame, settle_conflicts: bool = True) -> DataFrame:
     """One cleaned row per flight whose latest publication names two known airports.
 
     The latest row is chosen before the airports are checked, so an outdated row never stands in for a bad one.
@@ -80,7 +81,9 @@ def stage_flights(raw_flights: DataFrame, airports: DataFrame, settle_conflicts:
     return flights
 
 
-def stage_flights_since(raw_flights: DataFrame, airports: DataFrame, since: date) -> DataFrame:
+def stage_flights_since(
+    raw_flights: DataFrame, airports: DataFrame, since: date, settle_conflicts: bool = True
+) -> DataFrame:
     """Exactly the rows of `stage_flights` dated `since` or later, without shuffling the older history.
 
     Such a flight's latest row is itself dated `since` or later, so neither it nor a row that could replace it was
@@ -89,7 +92,7 @@ def stage_flights_since(raw_flights: DataFrame, airports: DataFrame, since: date
     is_recent = f"flight_date >= {literal(since)}"
     first_load = raw_flights.where(is_recent).agg(F.min("loaded_at")).first()[0]
     recent_loads = raw_flights.where(f"loaded_at >= {literal(first_load)}")
-    return stage_flights(recent_loads, airports, settle_conflicts=True).where(is_recent)
+    return stage_flights(recent_loads, airports, settle_conflicts).where(is_recent)
 
 
 def stage_airports(raw_airports: DataFrame) -> DataFrame:

@@ -60,6 +60,27 @@ def curve_metrics(curve: DataFrame, groups: Sequence[str], threshold: str | None
     return curve.groupBy(*groups).agg(*named(**metrics))
 
 
+def recall_targets(curve: DataFrame, groups: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group and target recall in percent, the highest threshold that reaches it, with what that flags."""
+    reached_here = (
+        "100 * (running_positives - positives) < target_recall_pct * total_positives"
+        " AND target_recall_pct * total_positives <= 100 * running_positives"
+    )
+    return (
+        curve.where("positives > 0")
+        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS target_recall_pct")
+        .where(reached_here)
+        .selectExpr(
+            *groups,
+            "target_recall_pct",
+            "score AS threshold",
+            "running_cases / total_cases AS flagged_share",
+            "running_positives / running_cases AS precision_at_t",
+            "running_positives / total_positives AS recall_at_t",
+        )
+    )
+
+
 def top_decile(
     scored: DataFrame, curve: DataFrame, groups: Sequence[str], tie_break: str, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

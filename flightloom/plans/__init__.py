@@ -2,4 +2,6 @@
 
 They wire the models, checks and jobs to the tables and hold no logic of their own. Those that store something
 work in a fresh folder under `spark.checkpoint.dir`. The `sql` subpackage states results a second time in plain SQL.
+
+They rely on one property of `raw_flights`: rows that agree in `flight_id` and `loaded_at` are exact copies.
 """

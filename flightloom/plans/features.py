@@ -38,8 +38,7 @@ def flight_features(
     spark: SparkSession, data_dir: str, contexts: Sequence[features.Context] = features.FULL_CONTEXT
 ) -> DataFrame:
     """The feature table, with its label, that training and scoring share."""
-    departed = materialize(stg_flights(spark, data_dir).where(DEPARTED).selectExpr(*features.INPUT_COLUMNS))
-    return features.flight_features(departed, dim_airline(spark, data_dir), contexts)
+    return features.flight_features(_departures(stg_flights(spark, data_dir)), dim_airline(spark, data_dir), contexts)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best validation F1 for each history-only forecast."""
-    return Evaluation(splits.only(_history_forecasts(spark, data_dir), splits.VAL)).thresholds()
+    return Evaluation(_history_forecasts(spark, data_dir, [splits.VAL])).thresholds()
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +96,16 @@ def top_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Evaluation(materialize(_history_forecasts(spark, data_dir))).top_decile_lift()
 
 
+def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each history-only forecast, the threshold that catches a given share of late flights, and its price."""
+    return Evaluation(_history_forecasts(spark, data_dir)).operating_points()
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature of the validation and test sets has moved from the training set."""
+    return monitoring.feature_drift(splits.temporal_split(flight_features(spark, data_dir)))
+
+
 def high_risk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily high-risk alert replayed for the route-history forecast: on which days would it have fired?"""
     score = HISTORY_FORECASTS["route"]
@@ -112,6 +121,15 @@ def _schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.schedule_features(stg_flights(spark, data_dir), dim_airline(spark, data_dir))
 
 
-def _history_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _departures(flights: DataFrame) -> DataFrame:
+    return materialize(flights.where(DEPARTED).selectExpr(*features.INPUT_COLUMNS))
+
+
+def _history_forecasts(
+    spark: SparkSession, data_dir: str, sets: Sequence[str] = (splits.VAL, splits.TEST)
+) -> DataFrame:
+    ranges = {name: splits.DEFAULT_SPLITS[name] for name in sets}
+    flights = _departures(features.needed_for(stg_flights(spark, data_dir), ranges.values()))
     histories = [features.ROUTE_HISTORY, features.CARRIER_HISTORY]
-    return forecasts(splits.temporal_split(flight_features(spark, data_dir, histories)))
+    feature_table = features.flight_features(flights, dim_airline(spark, data_dir), histories)
+    return forecasts(splits.temporal_split(feature_table, ranges))

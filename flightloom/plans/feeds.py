@@ -9,6 +9,7 @@ from flightloom.quality import profile
 from flightloom.sources import csv_tree, derived
 from flightloom.sources.feeds import BTS, KAGGLE, FileFeed
 from flightloom.sources.tables import read_table
+from flightloom.storage.scratch import materialize
 
 
 def landed_flights(spark: SparkSession, data_dir: str, feed: FileFeed = BTS, with_places: bool = False) -> DataFrame:
@@ -46,7 +47,7 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_reported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that the regulator reports more than once, as exact copies or with conflicting values."""
-    return profile.double_reported_flights(landed_flights(spark, data_dir))
+    return profile.double_reported_flights(materialize(landed_flights(spark, data_dir)))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,11 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approximate_profile(read_table(spark, data_dir, "raw_flights"))
 
 
+def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a flight its final version is loaded, as a guide to choosing the lookback."""
+    return profile.load_lag_profile(read_table(spark, data_dir, "raw_flights"))
+
+
 def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = 300_000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of exactly `size` raw flights, for quick checks."""
     publications = read_table(spark, data_dir, "raw_flights")

@@ -10,7 +10,8 @@ from flightloom.sources.tables import read_table
 
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per flight, with decoded reason, punctuality flags and delay bucket."""
-    return staging.stage_flights(read_table(spark, data_dir, "raw_flights"), read_table(spark, data_dir, "raw_airports"))
+    publications = read_table(spark, data_dir, "raw_flights")
+    return staging.stage_flights(publications, read_table(spark, data_dir, "raw_airports"), settle_conflicts=False)
 
 
 def stg_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,14 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_drift(incremental_fact(spark, data_dir), fact_flights(spark, data_dir))
 
 
-def incremental_daily_summary(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+def incremental_daily_summary(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
     """The daily summary as refreshes of its recent days leave it."""
     summary = Warehouse.scratch(spark).table("daily_ops_summary")
     airports = read_table(spark, data_dir, "raw_airports")
     for seen in _as_loaded(read_table(spark, data_dir, "raw_flights"), run_times):
-        incremental.refresh_summary_from_raw(summary, seen, airports)
+        incremental.refresh_summary_from_raw(summary, seen, airports, settle_conflicts=False)
     return summary.read()
 
 
@@ -79,7 +81,9 @@ def carrier_snapshot(spark: SparkSession, data_dir: str, run_times: Sequence[dat
     return history.read()
 
 
-def source_switch_refresh(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES[1:]) -> DataFrame:
+def source_switch_refresh(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES[1:]
+) -> DataFrame:
     """Move a warehouse from the public data set to the operational feed; per build, its mode and flights per day."""
     warehouse = Warehouse.scratch(spark)
     public_flights = with_load_columns(landed_flights(spark, data_dir, KAGGLE), utc_now())
@@ -122,7 +126,11 @@ def _as_loaded(rows: DataFrame, run_times: Sequence[datetime]) -> list[DataFrame
 
 def _tables_around(spark: SparkSession, data_dir: str, fact: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
     """The named dimensions and marts of a stored fact, without the fact itself."""
-    star = {"fact_flights": fact, "dim_airport": dim_airport(spark, data_dir), "dim_airline": dim_airline(spark, data_dir)}
+    star = {
+        "fact_flights": fact,
+        "dim_airport": dim_airport(spark, data_dir),
+        "dim_airline": dim_airline(spark, data_dir),
+    }
 
     def table(name: str) -> DataFrame:
         definition, inputs = DEFINITIONS[name]

@@ -131,6 +131,8 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
         orphans.append(f"{literal(column)}, if(has_{column}, NULL, string({column})), string({natural_column})")
     return (
         fact.where(" OR ".join(f"NOT has_{column}" for column in FACT_KEYS))
-        .selectExpr("flight_id", f"stack({len(orphans)}, {', '.join(orphans)}) AS (key_column, key_value, natural_value)")
+        .selectExpr(
+            "flight_id", f"stack({len(orphans)}, {', '.join(orphans)}) AS (key_column, key_value, natural_value)"
+        )
         .where("key_value IS NOT NULL")
     )

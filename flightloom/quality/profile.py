@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from flightloom.functions.dates import month_label
 from flightloom.functions.expressions import computed, literal, named
-from flightloom.functions.numbers import rounded_mean, rounded_percent
+from flightloom.functions.numbers import ratio, rounded_mean, rounded_percent
 from flightloom.functions.text import base_name, normalised_code, null_if_blank
 from flightloom.models.marts import ALL
 from flightloom.operators.joins import join_nulls_alike
 from flightloom.session import run_concurrently
-from flightloom.sources.csv_tree import CsvTree
+from flightloom.sources.csv_tree import CsvTree, DeliveryError
 from flightloom.sources.feeds import BTS, SCHEDULE_KEY
 from flightloom.storage import files
 from flightloom.storage.scratch import materialize
@@ -69,7 +69,11 @@ def file_profile(typed: DataFrame) -> DataFrame:
     scoped = typed.withColumns(computed(file_name=f"explode(array(file_name, {literal(ALL)}))"))
     delays = {}
     for name, column in (("dep_delay", "depdelay"), ("arr_delay", "arrdelay")):
-        delays |= {f"min_{name}": f"min({column})", f"max_{name}": f"max({column})", f"avg_{name}": rounded_mean(column, 2)}
+        delays |= {
+            f"min_{name}": f"min({column})",
+            f"max_{name}": f"max({column})",
+            f"avg_{name}": rounded_mean(column, 2),
+        }
     totals = scoped.groupBy("file_name").agg(
         *named(
             row_count="count(*)",
@@ -88,12 +92,9 @@ def file_profile(typed: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(*named(carriers="count(DISTINCT reporting_airline)", airports="count(DISTINCT airport)"))
     )
-    schedules = (
-        scoped.select("file_name", "flightdate", "reporting_airline", "flight_number_reporting_airline", "origin", "crsdeptime")
-        .distinct()
-        .groupBy("file_name")
-        .agg(*named(scheduled_flights="count(*)"))
-    )
+    schedule = ("flightdate", "reporting_airline", "flight_number_reporting_airline", "origin", "crsdeptime")
+    scheduled = scoped.select("file_name", *schedule).distinct()
+    schedules = scheduled.groupBy("file_name").agg(*named(scheduled_flights="count(*)"))
     return (
         totals.join(codes, "file_name")
         .join(schedules, "file_name")
@@ -117,6 +118,8 @@ def profile_delivery(tree: CsvTree, report_folder: str) -> DataFrame:
     """Profile the regulator's files, write the profile and the null rates as JSON lines, and return the profile."""
     tree.require([BTS.date_column])
     typed = materialize(typed_bts_records(tree.records(BTS.columns)))
+    if typed.isEmpty():
+        raise DeliveryError(f"no parsable records under {tree.folder}")
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         path = files.join(report_folder, name)
@@ -144,10 +147,23 @@ def double_reported_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def id_collisions(flights: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Hashed ids that stand for more than one flight. Expect about n² / 2^64 of them among n flights."""
-    distinct_flights = flights.select("flight_id", *identity).distinct()
-    return distinct_flights.groupBy("flight_id").agg(*named(flights="count(*)")).where("flights > 1")
+def load_lag_profile(raw_flights: DataFrame) -> DataFrame:
+    """Per number of days from a flight to the load of its final version: the flights, and the share final by then.
+
+    Daily merges with a lookback of n days see the final version of the flights with a lag of up to n + 1.
+    """
+    per_flight = raw_flights.groupBy("flight_id").agg(
+        *named(
+            lag_days="datediff(date(max(loaded_at)), max_by(flight_date, loaded_at))",
+            was_corrected="min(loaded_at) < max(loaded_at)",
+        )
+    )
+    settled_share = ratio("sum(flights) OVER (ORDER BY lag_days)", "sum(flights) OVER ()")
+    return (
+        per_flight.groupBy("lag_days")
+        .agg(*named(flights="count(*)", corrected_flights="count_if(was_corrected)"))
+        .selectExpr("*", f"{settled_share} AS settled_share")
+    )
 
 
 def approximate_profile(raw_flights: DataFrame) -> DataFrame:

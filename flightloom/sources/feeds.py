@@ -14,6 +14,7 @@ from flightloom.functions.flights import CAUSE_COLUMNS
 from flightloom.functions.keys import row_hash
 from flightloom.functions.numbers import is_plain_decimal, whole_number
 from flightloom.functions.text import base_name, null_if_blank
+from flightloom.storage.scratch import materialize
 
 # What makes a scheduled flight one flight, whoever reports it.
 SCHEDULE_KEY = ("flight_date", "carrier_code", "flight_number", "origin", "scheduled_departure_min")
@@ -73,6 +74,19 @@ class FileFeed:
             .selectExpr(*schemas.FLIGHTS, "source_file", *places)
         )
 
+    def separate_ids(self, flights: DataFrame, salt: int = 1) -> DataFrame:
+        """Give new ids to different flights whose hashes collide; returns `flights` itself if there are none.
+
+        About n² / 2^64 ids are shared among n flights, and staging would take such flights for one.
+        """
+        holders = flights.select("flight_id", *self.identity).distinct().groupBy("flight_id")
+        shared = materialize(holders.agg(*named(_holders="count(*)")).where("_holders > 1"))
+        if shared.isEmpty():
+            return flights
+        new_id = f"if(_holders > 1, {row_hash([str(salt), *self.identity])}, flight_id)"
+        rehashed = flights.join(shared, "flight_id", "left").withColumns(computed(flight_id=new_id)).drop("_holders")
+        return self.separate_ids(rehashed, salt + 1)
+
 
 _BTS_CAUSES = {
     "carrier_delay_min": "carrierdelay",

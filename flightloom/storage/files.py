@@ -17,26 +17,27 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as that file system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones and markers; none if the folder is absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -45,14 +46,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder if need be."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
 
@@ -70,8 +71,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that nothing occupies yet."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new):
         raise FileExistsError(target)
@@ -82,9 +83,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
     """Stream some files, in order, into one file."""
     copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-    system, location = _resolve(spark, target)
+    system, location = resolve(spark, target)
     with closing(system.create(location, True)) as whole:
         for part in parts:
-            part_system, part_location = _resolve(spark, part)
+            part_system, part_location = resolve(spark, part)
             with closing(part_system.open(part_location)) as piece:
                 copy_bytes(piece, whole, COPY_BUFFER_BYTES)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.storage import files
 
+# All that this process stores in the shared folder lies under this name, which no other process uses.
+_OWN_FOLDER = f"flightloom-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -26,7 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return files.join(shared_folder(spark), "flightloom", f"{purpose}-{uuid.uuid4().hex}")
+    return files.join(shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def discard_own_folder(spark: SparkSession) -> None:
+    """Remove what this process has put under `new_folder` paths. DataFrames that read from there become unusable."""
+    system, location = files.resolve(spark, files.join(shared_folder(spark), _OWN_FOLDER))
+    system.delete(location, True)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -79,7 +79,7 @@ def live_daily_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _latest_versions(publications: DataFrame, airports: DataFrame) -> DataFrame:
-    flights = staging.clean_flights(staging.latest_publications(publications), "loaded_at")
+    flights = staging.clean_flights(staging.latest_publications(publications, settle_conflicts=False), "loaded_at")
     for endpoint in ROUTE:
         flights = mark_listed(flights, endpoint, staging.known_airport_codes(airports), f"{endpoint}_known")
     return flights.selectExpr("*", "origin_airport_known AND dest_airport_known AS is_valid")

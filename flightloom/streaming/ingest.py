@@ -64,7 +64,12 @@ def ingest_report(warehouse: Warehouse) -> DataFrame:
         warehouse.read(FLIGHTS_TABLE)
         .groupBy("source_file")
         .agg(
-            *named(rows="count(*)", first_date="min(flight_date)", last_date="max(flight_date)", minutes="sum(dep_delay_min)")
+            *named(
+                rows="count(*)",
+                first_date="min(flight_date)",
+                last_date="max(flight_date)",
+                minutes="sum(dep_delay_min)",
+            )
         )
     )
     return audited.join(stored, "source_file", "left").selectExpr(

@@ -13,7 +13,16 @@ from tests.support import LOAD, Record, airport, bts_record, carrier, flight
 # Runs of days around a leap day, a change to daylight saving, the splits' edges, a long gap and New Year.
 DAYS = [
     date.fromisoformat(start) + timedelta(days)
-    for start in ("2024-01-29", "2024-02-27", "2024-03-08", "2024-05-29", "2024-06-27", "2024-11-27", "2024-12-29", "2025-01-12")
+    for start in (
+        "2024-01-29",
+        "2024-02-27",
+        "2024-03-08",
+        "2024-05-29",
+        "2024-06-27",
+        "2024-11-27",
+        "2024-12-29",
+        "2025-01-12",
+    )
     for days in range(6)
 ]
 AIRPORTS = ["AAA"] * 9 + ["BBB"] * 6 + ["CCC", "DDD", " aaa ", "ééé", "EEEE", "ZZZ", "", None]
@@ -80,7 +89,9 @@ def _flights(random: Random) -> list[Record]:
             published += [publication] * random.choice([1] * 9 + [3])
     largest = 2**31 - 1
     published.append(
-        flight(2**63 - 1, dep_delay_min=largest, arr_delay_min=largest, **dict.fromkeys(CAUSE_COLUMNS.values(), largest))
+        flight(
+            2**63 - 1, dep_delay_min=largest, arr_delay_min=largest, **dict.fromkeys(CAUSE_COLUMNS.values(), largest)
+        )
     )
     return published
 
@@ -90,7 +101,9 @@ def _airports() -> list[Record]:
     return [
         airport("AAA", city="old", hub_weight=1),
         airport("aaa ", city="loses the tie", **later),
-        *[airport(" AAA", city=" a/B  o'éé-x ÑU", state=" wa", latitude=47.4, longitude=-122.3, hub_weight=7, **later)] * 2,
+        *[
+            airport(" AAA", city=" a/B  o'éé-x ÑU", state=" wa", latitude=47.4, longitude=-122.3, hub_weight=7, **later)
+        ] * 2,
         airport("BBB", city="", state=None, latitude=33.6, longitude=-84.4, hub_weight=6),
         airport("CCC", city=None, state="TX", latitude=123.0, longitude=400.0),
         airport("DDD", state="AK", latitude=10.0),
@@ -165,7 +178,14 @@ def _lines() -> list[Record]:
     """Files with deliberately corrupted lines."""
     tree = {
         "full.csv": [",".join(schemas.BTS_COLUMNS), ",".join(map(str, range(23))), "," * 22, "," * 23, ""],
-        "a/b [2]+.csv": ['"DEST",Origin,x,origin', 'B,"A, ""a""",,no', '"",  A ,,', 'B,A",,', 'B,A,,"cut', '"DEST",Origin,x,origin'],
+        "a/b [2]+.csv": [
+            '"DEST",Origin,x,origin',
+            'B,"A, ""a""",,no',
+            '"",  A ,,',
+            'B,A",,',
+            'B,A,,"cut',
+            '"DEST",Origin,x,origin',
+        ],
         "a/broken.csv": ['"FlightDate,Origin', "2024-03-01,AAA"],
         "a/header only.csv": ["FlightDate, Origin"],
         "gates.csv": ["gate,stand", "1,2"],
@@ -187,7 +207,9 @@ def _requests(random: Random) -> list[Record]:
             "carrier_code": random.choice([*CARRIERS, "xa", "X", "IDLE"]),
             "origin": random.choice([*AIRPORTS, "aaa"]),
             "dest": random.choice(AIRPORTS),
-            "flight_date": random.choice(["2025-02-01", "2025-02-02", "2025-02-03"] * 9 + [*BAD_DATES, "2025-02-01\n", None]),
+            "flight_date": random.choice(
+                ["2025-02-01", "2025-02-02", "2025-02-03"] * 9 + [*BAD_DATES, "2025-02-01\n", None]
+            ),
             "dep_hour": random.choice([0, 5, 10, 10, 11, 23, 24, -1, None]),
         }
         for request_id in range(500)

@@ -140,6 +140,14 @@ def write_csv(path: Path, columns: Iterable[str], records: Iterable[Record]) ->
         writer.writerows(records)
 
 
+def write_operational(folder: Path, flights: Iterable[Record]) -> None:
+    """Write a delivery of the operational feed around some flights."""
+    write_csv(folder / "flights.csv", schemas.FLIGHTS, flights)
+    write_csv(folder / "airports.csv", schemas.AIRPORTS, map(airport, AIRPORT_CODES))
+    write_csv(folder / "carriers.csv", schemas.CARRIERS, [carrier("XA")])
+    write_csv(folder / "weather.csv", schemas.WEATHER, [])
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple[Any, ...]]:
     """Some columns, or all, as sorted tuples."""
     return _sorted(tuple(row) for row in (result.select(*columns) if columns else result).collect())

@@ -9,26 +9,23 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from flightloom import schemas
+from flightloom.functions.keys import row_hash
 from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest
-from flightloom.quality.profile import id_collisions, profile_delivery
+from flightloom.quality.profile import profile_delivery
 from flightloom.sources import operational
 from flightloom.sources.csv_tree import CsvTree, DeliveryError
 from flightloom.sources.feeds import BTS, KAGGLE
-from tests.support import airport, bts_record, carrier, flight, frame, rows, settings, table, values, write_csv
+from tests.support import airport, bts_record, flight, rows, settings, table, values, write_csv, write_operational
 
 CLOCK = datetime(2025, 2, 4, 6)
 
 
-def write_operational(folder, flights):
-    sources = {"flights": flights, "airports": [airport("AAA"), airport("BBB")], "carriers": [carrier("XA")], "weather": []}
-    for source, records in sources.items():
-        write_csv(folder / f"{source}.csv", operational.SOURCES[source], records)
-
-
 def test_columns_are_matched_by_name_and_broken_lines_are_counted(spark, tmp_path):
     # The lines below are corrupted on purpose.
     (tmp_path / "deep" / "er").mkdir(parents=True)
-    (tmp_path / "one [a]+%.csv").write_bytes('﻿"A",b\r\n1," x,""y"" "\r\n\r\n2\r\n3,4,5\r\n6,"cut\r\n7,a"b\r\n"A",b\r\n'.encode())
+    (tmp_path / "one [a]+%.csv").write_bytes(
+        '\ufeff"A",b\r\n1," x,""y"" "\r\n\r\n2\r\n3,4,5\r\n6,"cut\r\n7,a"b\r\n"A",b\r\n'.encode()
+    )
     (tmp_path / "deep" / "er" / "two.csv").write_text('extra,B,b\n#,"",ignored\n')
     (tmp_path / "broken.csv").write_text('"a,b\n1,2\n')
     (tmp_path / "notes.txt").write_text("a,b\n9,9\n")
@@ -44,7 +41,9 @@ def test_columns_are_matched_by_name_and_broken_lines_are_counted(spark, tmp_pat
 
 def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
     long_remark = 'say "x", ' * 5000
-    write_csv(tmp_path / "big.csv", ["remark", "n"], [{"n": n, "remark": long_remark if n == 7 else "a"} for n in range(3000)])
+    write_csv(
+        tmp_path / "big.csv", ["remark", "n"], [{"n": n, "remark": long_remark if n == 7 else "a"} for n in range(3000)]
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
         records = CsvTree.open(spark, str(tmp_path)).records(["n", "remark"])
         assert records.rdd.getNumPartitions() > 10
@@ -53,12 +52,16 @@ def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
 
 
 def test_regulator_files_land_with_derived_lists_and_an_audit(spark, tmp_path, warehouse):
-    cancelled = bts_record(dest="CCC", crsdeptime="2400", tail_number=" ", depdelay=None, cancelled="1.00", cancellationcode="B")
+    cancelled = bts_record(
+        dest="CCC", crsdeptime="2400", tail_number=" ", depdelay=None, cancelled="1.00", cancellationcode="B"
+    )
     folder = tmp_path / "in"
     write_csv(folder / "a (1).csv", BTS.columns, [bts_record(), cancelled, bts_record(depdelay="soon")])
     write_csv(folder / "x" / "b.csv", reversed((*BTS.required, "tail_number")), [bts_record(crsdeptime="730")])
     (folder / "c.csv").write_text("origin,dest\nAAA\n")
-    master = MasterData(table(spark, "airport_master", [airport("AAA", latitude=5.0)]), table(spark, "carrier_master", []))
+    master = MasterData(
+        table(spark, "airport_master", [airport("AAA", latitude=5.0)]), table(spark, "carrier_master", [])
+    )
 
     result = ingest(warehouse, "bts", str(folder), CLOCK, master)
 
@@ -66,7 +69,8 @@ def test_regulator_files_land_with_derived_lists_and_an_audit(spark, tmp_path, w
     for name in ("raw_flights", "raw_airports", "raw_carriers", "raw_weather"):
         assert warehouse.read(name).dtypes == list(schemas.TABLES[name].items())
     landed = warehouse.read("raw_flights")
-    assert rows(landed, "source_file", "scheduled_departure_min", "tail_number", "dep_delay_min", "cancellation_code") == [
+    shown = ("source_file", "scheduled_departure_min", "tail_number", "dep_delay_min", "cancellation_code")
+    assert rows(landed, *shown) == [
         ("bts/a (1).csv", 450, "T1", 12, ""),
         ("bts/a (1).csv", 1440, None, None, "B"),
         ("bts/b.csv", 450, "T1", None, ""),
@@ -147,6 +151,16 @@ def test_profile_is_written_with_null_rates(spark, tmp_path):
     assert values(spark.read.json(str(tmp_path / "report" / "nulls")), "column_name", "null_pct")["depdelay"] == 33.33
 
 
-def test_an_id_shared_by_two_flights_is_found(spark):
-    flights = frame(spark, "flight_id bigint, origin string", [(1, "A"), (1, "A"), (2, "B"), (2, None)])
-    assert rows(id_collisions(flights, ["origin"])) == [(2, 2)]
+def test_flights_whose_hashes_collide_get_ids_of_their_own(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("flightloom.sources.feeds.row_hash", lambda parts: f"{row_hash(parts)} % 400")
+    write_csv(tmp_path / "in" / "a.csv", BTS.columns, [bts_record(tail_number=f"T{n % 60}") for n in range(120)])
+
+    def distinct_ids():
+        ingest(warehouse, "bts", str(tmp_path / "in"), CLOCK)
+        landed = rows(warehouse.read("raw_flights"), "flight_id", "tail_number")
+        assert (len(landed), len(set(landed))) == (120, 60)
+        return len(dict(landed))
+
+    assert distinct_ids() < 60
+    monkeypatch.setattr("flightloom.jobs.ingest.ID_CHECK_FROM_ROWS", 120)
+    assert distinct_ids() == 60

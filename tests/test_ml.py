@@ -29,7 +29,9 @@ def exact_logistic(train_rows: pd.DataFrame, scored_rows: pd.DataFrame) -> np.nd
     spread = np.where(known.std(axis=0) > 0, known.std(axis=0), np.inf)
 
     def design(some: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([np.ones(len(some)), (some[list(BASELINE_FEATURES)].to_numpy(float) - known.mean(axis=0)) / spread])
+        return np.column_stack(
+            [np.ones(len(some)), (some[list(BASELINE_FEATURES)].to_numpy(float) - known.mean(axis=0)) / spread]
+        )
 
     x, late = design(train_rows), train_rows[LABEL].to_numpy(float)
     penalty, weights = np.diag([0.0, *[1.0] * len(BASELINE_FEATURES)]), np.zeros(x.shape[1])
@@ -76,7 +78,9 @@ def test_baseline_reaches_the_exact_optimum(feature_table, trained):
 
 
 def test_baseline_penalty_is_exact_on_few_rows_with_a_constant_feature(feature_table):
-    few = materialize(temporal_split(feature_table).orderBy("flight_id").limit(25).withColumns(computed(distance_miles="300D")))
+    few = materialize(
+        temporal_split(feature_table).orderBy("flight_id").limit(25).withColumns(computed(distance_miles="300D"))
+    )
     local = few.toArrow().to_pandas()
     scored = with_probability(classifiers.fit_logistic(few, 25), few.withColumns(computed(distance_miles="2000D")))
     assert probabilities(scored) == pytest.approx(dict(zip(local.flight_id, exact_logistic(local, local))), rel=1e-3)
@@ -106,7 +110,9 @@ def test_stored_model_threshold_and_metrics_agree_with_the_predictions(feature_t
 
 
 def test_neither_test_labels_nor_row_layout_influence_the_boosted_model(feature_table, trained):
-    flipped = materialize(feature_table.withColumns(computed(**{LABEL: f"{LABEL} <> (year(flight_date) = 2025)"})).repartition(5))
+    flipped = materialize(
+        feature_table.withColumns(computed(**{LABEL: f"{LABEL} <> (year(flight_date) = 2025)"})).repartition(5)
+    )
     again = tune(BOOSTED, fit(BOOSTED, flipped), flipped)
     assert again.threshold == pytest.approx(trained[BOOSTED].threshold, rel=1e-12)
     assert probabilities(again.predictions) == pytest.approx(probabilities(trained[BOOSTED].predictions), rel=1e-12)
@@ -133,7 +139,9 @@ def test_feature_importance_counts_every_split(trained):
 
 
 def test_null_features_and_unseen_categories_are_scored(feature_table, trained):
-    unknown = computed(dep_hour="int(NULL)", distance_miles="double(NULL)", carrier_type="'Airship'", distance_bucket="string(NULL)")
+    unknown = computed(
+        dep_hour="int(NULL)", distance_miles="double(NULL)", carrier_type="'Airship'", distance_bucket="string(NULL)"
+    )
     scored = probabilities(with_probability(trained[BOOSTED].model, feature_table.limit(20).withColumns(unknown)))
     assert len(scored) == 20 and all(0 < probability < 1 for probability in scored.values())
 
@@ -146,7 +154,9 @@ def test_training_needs_both_classes_and_validation_rows(feature_table, kept):
 
 def test_overlapping_splits_are_refused(feature_table):
     with pytest.raises(ValueError, match="overlap"):
-        temporal_split(feature_table, {"train": (date(2024, 1, 1), date(2024, 2, 1)), "val": (date(2024, 2, 1), date(2024, 3, 1))})
+        temporal_split(
+            feature_table, {"train": (date(2024, 1, 1), date(2024, 2, 1)), "val": (date(2024, 2, 1), date(2024, 3, 1))}
+        )
 
 
 def test_risk_bands_start_at_their_bounds(spark):
@@ -158,13 +168,17 @@ def test_risk_bands_start_at_their_bounds(spark):
 def test_requests_are_answered_from_the_bundle(spark, sample_dir, served, store, trained):
     assert main(["answer", "--warehouse", served.path, "--input", sample_dir], spark) == 0
     answers = served.read("risk_answers")
-    checked = answers.selectExpr("request_id", "risk_band IS NOT NULL AND delay_probability IS NOT NULL AS is_valid", "reason")
+    checked = answers.selectExpr(
+        "request_id", "risk_band IS NOT NULL AND delay_probability IS NOT NULL AS is_valid", "reason"
+    )
     assert_matches_sql(checked, sql.statement("validate_requests"), sample_dir)
     accepted = answers.where("reason IS NULL")
     assert_matches_sql(accepted.select("request_id", *ALL_FEATURES), sql.statement("request_features"), sample_dir)
 
     baseline = with_probability(trained[LOGISTIC].model, accepted.drop("delay_probability"))
-    both = pd.DataFrame({name: probabilities(scored, "request_id") for name, scored in (("a", accepted), ("b", baseline))})
+    both = pd.DataFrame(
+        {name: probabilities(scored, "request_id") for name, scored in (("a", accepted), ("b", baseline))}
+    )
     assert both.rank().corr().a.b >= 0.4
 
 
@@ -181,7 +195,9 @@ def test_streamed_requests_get_the_batch_answers_once_each(spark, awkward_dir, s
 def test_daily_scoring_writes_predictions_before_it_alerts(spark, sample_dir, feature_table, served, trained):
     served.table("fact_flights").replace(star.fact_flights(spark, sample_dir))
     served.table("dim_airline").replace(star.dim_airline(spark, sample_dir))
-    expected = probabilities(with_probability(trained[BOOSTED].model, feature_table.where("flight_date = DATE '2025-01-31'")))
+    expected = probabilities(
+        with_probability(trained[BOOSTED].model, feature_table.where("flight_date = DATE '2025-01-31'"))
+    )
     score = ["score", "--warehouse", served.path, "--alert-share"]
 
     assert main([*score, "0"], spark) == 1
@@ -209,14 +225,23 @@ def test_drift_and_calibration_add_up_to_the_stored_metrics(store, trained):
 
 
 def test_backtest_fits_each_month_on_the_four_before(spark, awkward_dir):
-    usable = features.flight_features(spark, awkward_dir).toArrow().to_pandas().dropna(subset=["dep_hour", "distance_miles"])
+    usable = features.flight_features(spark, awkward_dir).toArrow().to_pandas().dropna(
+        subset=["dep_hour", "distance_miles"]
+    )
     months = pd.to_datetime(usable.flight_date).dt.to_period("M")
     expected = {}
     for month in months.unique():
         past, now = usable[(months < month) & (months >= month - 4)], usable[months == month]
         if past[LABEL].nunique() == 2:
             p = exact_logistic(past, now)
-            figures = (len(past), len(now), now[LABEL].mean(), p.mean(), auc(p, now[LABEL]), ((p - now[LABEL]) ** 2).mean())
+            figures = (
+                len(past),
+                len(now),
+                now[LABEL].mean(),
+                p.mean(),
+                auc(p, now[LABEL]),
+                ((p - now[LABEL]) ** 2).mean(),
+            )
             expected[str(month)] = pytest.approx(figures, rel=2e-3)
     assert {row[0]: row[1:] for row in rows(risk.monthly_retrain_backtest(spark, awkward_dir))} == expected
 

@@ -71,7 +71,7 @@ def test_an_outdated_row_never_stands_in_for_a_bad_latest_one(spark):
 
 def test_conflicts_within_a_load_go_to_the_greatest_row(spark):
     reports = table(spark, "raw_flights", [flight(1, dep_delay_min=delay) for delay in (None, 9, -4)])
-    assert rows(staging.stage_flights(reports, airports(spark), settle_conflicts=True), "dep_delay_min") == [(9,)]
+    assert rows(staging.stage_flights(reports, airports(spark)), "dep_delay_min") == [(9,)]
 
 
 def test_departure_time_is_wall_clock(spark):
@@ -104,7 +104,9 @@ def test_kpis_count_diverted_flights_as_flown_and_unknown_ones_as_neither(spark)
 
 
 def test_routes_need_twenty_flights_and_can_be_filtered(spark):
-    flights = [flight(n, distance_miles=100.1 + n % 2 / 10) for n in range(20)] + [flight(-n, dest="CCC") for n in range(1, 20)]
+    flights = [flight(n, distance_miles=100.1 + n % 2 / 10) for n in range(20)] + [
+        flight(-n, dest="CCC") for n in range(1, 20)
+    ]
     routes = marts.route_performance(fact(spark, flights))
     assert rows(routes, "route", "total_flights", "avg_distance_miles") == [("AAA-BBB", 20, 100.2)]
     assert dashboard.filter_routes(routes, 20, origin="AAA", dest="BBB").count() == 1
@@ -114,15 +116,23 @@ def test_routes_need_twenty_flights_and_can_be_filtered(spark):
 
 def test_measures_take_any_grouping_and_filter(spark):
     flights = [flight(1), flight(2, cancelled=1), flight(3, flight_date=DAY + timedelta(1)), flight(4, dest="CCC")]
-    star = measures.star(fact(spark, flights), airlines(spark, "XA"), dimensions.dim_airport(staging.stage_airports(airports(spark))))
+    star = measures.star(
+        fact(spark, flights), airlines(spark, "XA"), dimensions.dim_airport(staging.stage_airports(airports(spark)))
+    )
     to_bbb = measures.evaluate(star, ["is_weekend"], "dest_airport = 'BBB' AND dest_region = 'West'", subtotals=True)
-    assert rows(to_bbb, "is_weekend", "total_flights", "completed_flights") == [("(all)", 3, 2), ("false", 2, 1), ("true", 1, 1)]
+    assert rows(to_bbb, "is_weekend", "total_flights", "completed_flights") == [
+        ("(all)", 3, 2),
+        ("false", 2, 1),
+        ("true", 1, 1),
+    ]
     assert rows(measures.evaluate(star), "total_flights", "cancellation_rate", "on_time_rate") == [(4, 0.25, 1.0)]
 
 
 def test_history_spans_thirty_calendar_days_and_never_the_day_itself(spark):
     delays_by_age = {0: 99, 1: 99, 30: 0, 31: 99, 300: 99}
-    flights = [flight(age, flight_date=DAY - timedelta(age), dep_delay_min=delay) for age, delay in delays_by_age.items()]
+    flights = [
+        flight(age, flight_date=DAY - timedelta(age), dep_delay_min=delay) for age, delay in delays_by_age.items()
+    ]
     result = features.flight_features(staged(spark, flights), airlines(spark, "XA"))
     assert rows(result, "flight_id", "route_flights_30d", "route_delay_rate_30d", "carrier_delay_rate_30d") == [
         (0, 2, 0.5, 0.5),

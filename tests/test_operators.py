@@ -48,7 +48,9 @@ def test_no_slice_of_a_hot_group_exceeds_the_limit(spark):
 @pytest.mark.parametrize("break_rate", [0.0, 0.03, 0.6])
 def test_chains_are_traced_across_any_number_of_slices(spark, max_rows, break_rate):
     random = Random(2)
-    data = [(random.choice(GROUPS), n, random.choice([0, None]) if random.random() < break_rate else 1) for n in range(300)]
+    data = [
+        (random.choice(GROUPS), n, random.choice([0, None]) if random.random() < break_rate else 1) for n in range(300)
+    ]
     expected = []
     for _, members in groupby(sorted(data, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0]):
         root, depth, previous = None, 0, None
@@ -92,7 +94,9 @@ def test_classifier_metrics(spark, max_rows):
         "constant": [0.3] * 60,
         "tiny": [0.1, 0.7, 0.7],
     }
-    groups = {name: [(-n, score, random.random() < score) for n, score in enumerate(some)] for name, some in scores.items()}
+    groups = {
+        name: [(-n, score, random.random() < score) for n, score in enumerate(some)] for name, some in scores.items()
+    }
     groups |= {"none late": [(1, 0.2, False), (2, 0.4, False)], "all late": [(1, 0.2, True), (2, 0.4, True)]}
     data = [(name, *row) for name, members in groups.items() for row in members]
     scored = frame(spark, "g string, id bigint, score double, label boolean", data)
@@ -110,12 +114,24 @@ def test_classifier_metrics(spark, max_rows):
 
 
 def test_fewest_hops_with_a_cycle_a_loop_and_a_dead_end(spark):
-    edges = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "a"), ("d", "d"), ("d", "e"), ("x", "y"), ("x", None)]
+    edges = [
+        ("a", "b"),
+        ("a", "b"),
+        ("b", "c"),
+        ("c", "d"),
+        ("d", "a"),
+        ("d", "d"),
+        ("d", "e"),
+        ("x", "y"),
+        ("x", None),
+    ]
     hops = {(a, b): 1 for a, b in edges if b and a != b}
     for via, a, b in product("abcdexy", repeat=3):
         if a != b and (a, via) in hops and (via, b) in hops:
             hops[a, b] = min(hops.get((a, b), 99), hops[a, via] + hops[via, b])
-    assert rows(fewest_hops(frame(spark, "s string, t string", edges), "s", "t")) == sorted((*p, n) for p, n in hops.items())
+    assert rows(fewest_hops(frame(spark, "s string, t string", edges), "s", "t")) == sorted(
+        (*p, n) for p, n in hops.items()
+    )
 
 
 def test_sample_has_the_exact_size_whatever_the_layout(spark):
@@ -175,7 +191,12 @@ def test_history_is_the_same_in_one_run_or_several(spark):
 
 
 def test_a_version_applies_from_the_first_midnight_that_it_covers(spark):
-    versions = [("a", 1, _at(2), _at(4, 0)), ("a", 2, _at(4, 0), _at(5)), ("a", 3, _at(5), _at(5, 9)), ("a", 4, _at(5, 9), None)]
+    versions = [
+        ("a", 1, _at(2), _at(4, 0)),
+        ("a", 2, _at(4, 0), _at(5)),
+        ("a", 3, _at(5), _at(5, 9)),
+        ("a", 4, _at(5, 9), None),
+    ]
     history = frame(spark, "key string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz", versions)
     days = frame(spark, "key string, day date", [("a", date(2024, 1, day)) for day in range(1, 8)])
     found = values(join_as_of(days, history, "key", "day", ["version"]), "day", "version")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -13,7 +13,18 @@ from flightloom.quality.reconciliation import flight_balance, reconcile, rejecte
 from flightloom.quality.validation import BTS_SUITE, OPERATIONAL_SUITE, validate
 from tests.support import LOAD, airports, carrier, flight, frame, rows, staged, table
 
-SAMPLE = [(1, "AB"), (1, "AB"), (1, "ab"), (5, ""), (9, "AB\n"), (2, None), (2, None), (None, None), (None, None), (0, "CD")]
+SAMPLE = [
+    (1, "AB"),
+    (1, "AB"),
+    (1, "ab"),
+    (5, ""),
+    (9, "AB\n"),
+    (2, None),
+    (2, None),
+    (None, None),
+    (None, None),
+    (0, "CD"),
+]
 
 EXPECTED = [
     (checks.not_null("n"), False, 2, 10),
@@ -94,11 +105,15 @@ def test_reconciliation(spark, tmp_path, source_ids, staged_ids, status, unexpla
 def test_balance_finds_a_loss_that_duplicates_would_hide(spark):
     publications = [flight(1), flight(1), flight(2), flight(3, dest="ZZZ")]
     raw = table(spark, "raw_flights", publications)
-    balance = flight_balance(raw, rejected_flights(raw, airports(spark)), staged(spark, publications).where("flight_id <> 2"))
+    balance = flight_balance(
+        raw, rejected_flights(raw, airports(spark)), staged(spark, publications).where("flight_id <> 2")
+    )
     assert rows(balance, "raw_rows", "duplicate_rows", "unknown_dest_rows", "unaccounted_rows") == [(4, 1, 1, 1)]
 
 
-@pytest.mark.parametrize(("hours", "status"), [(-1, "pass"), (36, "pass"), (36.25, "warn"), (72, "warn"), (200, "error")])
+@pytest.mark.parametrize(
+    ("hours", "status"), [(-1, "pass"), (36, "pass"), (36.25, "warn"), (72, "warn"), (200, "error")]
+)
 def test_freshness_limits_are_exclusive_and_ignore_daylight_saving(spark, hours, status):
-    clock: datetime = LOAD["loaded_at"] + timedelta(hours=hours)
+    clock = LOAD["loaded_at"] + timedelta(hours=hours)
     assert rows(freshness({"raw_airports": airports(spark)}, clock), "age_hours", "status") == [(hours, status)]

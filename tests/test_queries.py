@@ -61,7 +61,9 @@ def test_dashboard_document_is_in_the_stated_order(spark, data_dir):
 
 
 def test_feed_profile_estimates_are_close_to_exact_counts(spark, data_dir):
-    exact = {month.pop("flight_month"): month for month in run_sql(sql.statement("exact_feed_profile"), data_dir).to_pylist()}
+    exact = {
+        month.pop("flight_month"): month for month in run_sql(sql.statement("exact_feed_profile"), data_dir).to_pylist()
+    }
     estimated = feeds.approx_feed_profile(spark, data_dir).collect()
     assert sorted(month.flight_month for month in estimated) == sorted(exact)
     for month in estimated:

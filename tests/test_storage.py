@@ -36,7 +36,9 @@ def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, dated):
 
 
 def test_a_failed_write_leaves_the_previous_content(spark, dated):
-    failing = spark.range(100).selectExpr("int(id)", "DATE '2025-01-01' AS day", "if(id = 99, raise_error('lost'), 'x') AS note")
+    failing = spark.range(100).selectExpr(
+        "int(id)", "DATE '2025-01-01' AS day", "if(id = 99, raise_error('lost'), 'x') AS note"
+    )
     with pytest.raises(PySparkException):
         dated.replace(failing, {"feed": "two"})
     assert (rows(dated.read()), dated.newest_date(), dated.properties()) == (STORED, MARCH, {"feed": "one"})

@@ -51,7 +51,9 @@ def streamed(spark, awkward_dir, warehouse, tmp_path, interrupted):
 
 
 def test_live_fact_equals_the_batch_fact(streamed, awkward_dir):
-    assert_matches_sql(flights.live_fact(streamed(flights.start_fact_upsert)), sql.statement("fact_flights"), awkward_dir)
+    assert_matches_sql(
+        flights.live_fact(streamed(flights.start_fact_upsert)), sql.statement("fact_flights"), awkward_dir
+    )
 
 
 def test_live_summary_equals_the_batch_summary(streamed, awkward_dir):
@@ -60,13 +62,19 @@ def test_live_summary_equals_the_batch_summary(streamed, awkward_dir):
 
 
 def test_defect_counts_equal_those_of_the_whole_table(spark, streamed, awkward_dir):
-    whole = monitor.defects_per_load(*(read_table(spark, awkward_dir, name) for name in ("raw_flights", "raw_airports")))
+    whole = monitor.defects_per_load(
+        *(read_table(spark, awkward_dir, name) for name in ("raw_flights", "raw_airports"))
+    )
     assert rows(streamed(monitor.start_quality_monitor).read(monitor.DEFECTS_TABLE)) == rows(whole)
 
 
 def test_corrections_empty_a_day_and_withdrawn_flights_stay_away(spark, warehouse, tmp_path):
     later, next_month = datetime(2024, 9, 9), date(2024, 4, 1)
-    lots = [[flight(1), flight(2, dest="ZZZ", loaded_at=later)], [flight(1, flight_date=next_month, loaded_at=later)], [flight(2)]]
+    lots = [
+        [flight(1), flight(2, dest="ZZZ", loaded_at=later)],
+        [flight(1, flight_date=next_month, loaded_at=later)],
+        [flight(2)],
+    ]
     for number, lot in enumerate(lots):
         write_tables(tmp_path / "inbox" / f"lot{number}", {"raw_flights": lot})
     file_by_file = stream_table(spark, str(tmp_path / "inbox"), "raw_flights", max_batch_bytes=1)

@@ -17,8 +17,7 @@ from flightloom.plans import quality, sql, upkeep
 from flightloom.sources.feeds import BTS
 from flightloom.sources.tables import read_raw_layer
 from flightloom.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, bts_record, flight, rows, run_sql, write_csv
-from tests.test_ingest import write_operational
+from tests.support import assert_matches_sql, bts_record, flight, rows, run_sql, write_csv, write_operational
 
 
 @pytest.fixture
@@ -60,7 +59,11 @@ def test_model_tests_find_orphans_and_nulls(spark, awkward_dir, expected_failure
 
 
 def test_build_reports_rows_and_failed_tests_per_table(spark, built, awkward_dir, expected_failures):
-    asserted = {"positive_distance": "fact_flights", "route_pct_bounds": "route_performance", "carrier_pct_bounds": "operational_kpis"}
+    asserted = {
+        "positive_distance": "fact_flights",
+        "route_pct_bounds": "route_performance",
+        "carrier_pct_bounds": "operational_kpis",
+    }
     broken = set(run_sql(sql.statement("mart_assertions"), awkward_dir)["check_name"].to_pylist())
     failed = Counter([*(test[0] for test in expected_failures), *map(asserted.get, broken)])
     expected = [(name, count, failed[name]) for name, count in built.row_counts(BUILT_TABLES).items()]
@@ -95,7 +98,9 @@ def test_exports_read_back_equal_and_replace_earlier_ones(spark, built, command,
 
 
 def test_measures_are_exported(built, command, tmp_path):
-    _, report = command(built, "measures", "--by", "year", "--where", "quarter = 1", "--subtotals", "--output", tmp_path)
+    _, report = command(
+        built, "measures", "--by", "year", "--where", "quarter = 1", "--subtotals", "--output", tmp_path
+    )
     assert report == [{"table_name": "measures", "row_count": 3, "column_count": 17}]
 
 
@@ -147,7 +152,9 @@ def test_daily_batch_succeeds_and_is_repeatable(warehouse, command, tmp_path):
     ("changes", "status", "stages"),
     [({"distance_miles": 0.0, "cancelled": 2}, "BUILD_FAILED", 3), ({"dest": "ZZZ"}, "RECONCILE_FAILED", 4)],
 )
-def test_daily_batch_stops_at_the_failing_stage_but_not_at_raw_findings(warehouse, command, tmp_path, changes, status, stages):
+def test_daily_batch_stops_at_the_failing_stage_but_not_at_raw_findings(
+    warehouse, command, tmp_path, changes, status, stages
+):
     write_operational(tmp_path / "in", [flight(1), flight(2, **changes)])
     code, report = command(warehouse, "run", "--input", tmp_path / "in")
     assert (code, report["status"], len(report["stages"]), report["critical_failed"]) == (1, status, stages, 1)
