@@ -105,9 +105,8 @@ def _freshness(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 
 def _profile(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Profile the regulator's files before loading them."""
-    folder = files.join(warehouse.path, "reports", "profile")
-    profile = profile_delivery(CsvTree.open(warehouse.spark, args.input), folder)
-    return Outcome({"report": folder, "all_files": _records(profile.where(profile.file_name == measures.ALL))})
+    profile_delivery(CsvTree.open(warehouse.spark, args.input), warehouse)
+    return Outcome(files.read_json(warehouse.spark, warehouse.report_path("profile")))
 
 
 def _measures(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
@@ -252,7 +251,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or get_session()
     try:
         outcome = args.handler(Warehouse(session, args.warehouse), args)
-    except (DeliveryError, NotEnoughData, FileNotFoundError) as problem:
+    except (DeliveryError, NotEnoughData, FileNotFoundError, FileExistsError) as problem:
         outcome = Outcome({"error": str(problem)}, succeeded=False)
     finally:
         if spark is None:

@@ -25,6 +25,7 @@ EXTRACT_TABLES = (
 )
 EXPORT_TABLES = ("fact_flights", "fact_flight_delays", "dim_date", *EXTRACT_TABLES)
 
+EXPORT_MARKER = "_flightloom_export"
 PROVENANCE_FILE = "provenance.txt"
 
 
@@ -58,7 +59,16 @@ class Export:
         self.folder = str(folder)
 
     def write(self, tables: Mapping[str, DataFrame], compression: str = "snappy") -> None:
-        """Export tables under their names, replacing earlier exports. An empty table keeps its schema."""
+        """Export tables under their names, replacing earlier exports. An empty table keeps its schema.
+
+        Data of the same name in a folder that was never exported to is someone else's: FileExistsError is raised.
+        """
+        marker = files.join(self.folder, EXPORT_MARKER)
+        if not files.exists(self.spark, marker):
+            occupied = [path for path in map(self._path, tables) if files.exists(self.spark, path)]
+            if occupied:
+                raise FileExistsError(f"not replacing what is no earlier export: {', '.join(occupied)}")
+            files.write_text(self.spark, marker, "")
 
         def export(name: str) -> None:
             tables[name].write.parquet(self._path(name), mode="overwrite", compression=compression)

@@ -57,7 +57,7 @@ class Evaluation:
 
     def threshold_metrics(self, *further: str) -> DataFrame:
         """Per forecast and set: precision and recall at the validation threshold, Brier score and base rate."""
-        tuned = self._curve.join(self.thresholds().select("forecast", "threshold"), "forecast")
+        tuned = self._curve.join(materialize(self.thresholds().select("forecast", "threshold")), "forecast")
         return ranking.curve_metrics(tuned, [*GROUPS, "threshold"], "threshold").selectExpr(
             *GROUPS,
             "rows AS flights",

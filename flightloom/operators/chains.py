@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.expressions import named
 from flightloom.operators.joins import join_nulls_alike
 from flightloom.operators.ordered import MAX_GROUP_ROWS, SLICE, UNCUT, Order, SlicedGroups, slice_groups
+from flightloom.storage.scratch import materialize
 
 
 def trace_chains(
@@ -31,7 +32,8 @@ def trace_chains(
         .withColumn("_start", _last_known(start, sliced.within_slice, Window.currentRow))
     )
     if sliced.has_cuts:
-        traced = join_nulls_alike(traced, _chains_across_cuts(traced, sliced, is_linked), [*groups, SLICE], "left")
+        continued = materialize(_chains_across_cuts(traced, sliced, is_linked))
+        traced = join_nulls_alike(traced, continued, [*groups, SLICE], "left")
         traced = traced.withColumn("_start", F.expr("if(_start.place = 1, coalesce(_earlier, _start), _start)"))
     return traced.selectExpr("this.*", "_start.row AS root", "bigint(_place - _start.place) AS depth")
 

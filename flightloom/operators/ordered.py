@@ -87,7 +87,7 @@ def running_totals(
         return local
 
     carried = sums(sliced.across_slices, "_before", -1) | sums(sliced.across_slices, "_all", Window.unboundedFollowing)
-    per_slice = (
+    per_slice = materialize(
         sliced.rows.where(f"{SLICE} <> {UNCUT}")
         .groupBy(*groups, SLICE)
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))

@@ -16,8 +16,8 @@ from flightloom.storage.scratch import materialize
 # The copies of one row are numbered in blocks of this size, which different tasks can expand.
 COPIES_PER_BLOCK = 100_000
 
-# How many standard deviations of spare tickets the first draw allows for.
-SPARE_DEVIATIONS = 6
+# How far the band of ranked tickets reaches to either side of the expected cut, in standard deviations.
+BAND_DEVIATIONS = 6
 
 
 def fixed_size_sample(rows: DataFrame, size: int, seed: int, identity: Sequence[str] | None = None) -> DataFrame:
@@ -52,12 +52,16 @@ def _tickets(rows: DataFrame, identity: list[str], seed: int) -> DataFrame:
 
 
 def _lowest_tickets(tickets: DataFrame, identity: list[str], size: int, total: int) -> DataFrame:
-    """Rank only the tickets under a bound that lets a few more than `size` through; widen it if too few pass."""
-    expected = size + SPARE_DEVIATIONS * math.isqrt(size) + 1
+    """The `size` lowest tickets. Only those in a narrow band around the expected cut have to be ranked.
+
+    Tickets below the band win and those above it lose. Should the cut fall outside the band, it is widened.
+    """
+    margin = math.ceil(BAND_DEVIATIONS * math.sqrt(size)) + 1
     while True:
-        bound = min(LARGEST_BIGINT, LARGEST_BIGINT * expected // total)
-        lowest = tickets.where(f"_ticket <= {bound}").orderBy("_ticket", *identity).limit(size)
-        winners = materialize(lowest.select(*identity))
-        if bound == LARGEST_BIGINT or winners.count() == size:
-            return winners
-        expected *= 2
+        low, high = (min(LARGEST_BIGINT, max(-1, LARGEST_BIGINT * n // total)) for n in (size - margin, size + margin))
+        contenders = materialize(tickets.where(f"_ticket <= {high}"))
+        below_band, up_to_band = contenders.selectExpr(f"count_if(_ticket <= {low})", "count(*)").first()
+        if below_band <= size <= up_to_band:
+            from_band = contenders.where(f"_ticket > {low}").orderBy("_ticket", *identity).limit(size - below_band)
+            return contenders.where(f"_ticket <= {low}").union(from_band).select(*identity)
+        margin *= 4

@@ -17,6 +17,9 @@ from flightloom.sources.csv_tree import CsvTree, DeliveryError
 from flightloom.sources.feeds import BTS, SCHEDULE_KEY
 from flightloom.storage import files
 from flightloom.storage.scratch import materialize
+from flightloom.storage.warehouse import Warehouse
+
+PROFILE_TABLE = "ingestion_profile"
 
 # The columns of the regulator's files whose null rates are watched.
 NULL_WATCHED_COLUMNS = (
@@ -114,21 +117,21 @@ def file_profile(typed: DataFrame) -> DataFrame:
     )
 
 
-def profile_delivery(tree: CsvTree, report_folder: str) -> DataFrame:
-    """Profile the regulator's files, write the profile and the null rates as JSON lines, and return the profile."""
+def profile_delivery(tree: CsvTree, warehouse: Warehouse) -> DataFrame:
+    """Profile the regulator's files and return the stored profile. Its overall row and the null rates are reported."""
     tree.require([BTS.date_column])
     typed = materialize(typed_bts_records(tree.records(BTS.columns)))
     if typed.isEmpty():
         raise DeliveryError(f"no parsable records under {tree.folder}")
 
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        path = files.join(report_folder, name)
-        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
-        return rows.sparkSession.read.schema(rows.schema).json(path)
-
-    profile, _ = run_concurrently(
-        typed.sparkSession, lambda: report("files", file_profile(typed)), lambda: report("nulls", null_rates(typed))
+    profile, rates = run_concurrently(
+        warehouse.spark, lambda: warehouse.table(PROFILE_TABLE).replace(file_profile(typed)), null_rates(typed).collect
     )
+    report = {
+        "all_files": profile.where(f"file_name = {literal(ALL)}").drop("file_name").first().asDict(),
+        "null_rates": [rate.asDict() for rate in rates],
+    }
+    files.write_json(warehouse.spark, warehouse.report_path("profile"), report)
     return profile
 
 

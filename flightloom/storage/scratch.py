@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     real size when it decides whether to broadcast.
     """
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

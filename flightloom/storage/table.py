@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightloom.functions.dates import month_label
+from flightloom.functions.expressions import literal
 from flightloom.storage import files
 from flightloom.storage.commits import Commit, CommitLog
 from flightloom.storage.scratch import cached
@@ -53,7 +54,7 @@ class Table:
         if since is None:
             return self._scan(state, _folders(state))
         recent = self._scan(state, _folders_from(state, since.isoformat()))
-        return recent.where(F.col(self.date_column) >= since)
+        return recent.where(f"{self.date_column} >= {literal(since)}")
 
     def newest_date(self) -> date | None:
         """The greatest value of the date column, from the newest partition alone; None without rows."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightloom.functions.expressions import named
 from flightloom.jobs.ingest import with_load_columns
 from flightloom.session import run_concurrently, utc_now
-from flightloom.sources.csv_tree import TREE_OPTIONS, CsvTree, as_lines, file_headers, number_lines
+from flightloom.sources.csv_tree import TREE_OPTIONS, CsvTree, as_lines, scanned_headers
 from flightloom.sources.feeds import FileFeed
 from flightloom.storage.scratch import cached
 from flightloom.storage.warehouse import Warehouse
@@ -37,7 +37,7 @@ def start_feed_ingest(
     text = file_stream(warehouse.spark, "value string", max_batch_bytes).options(**TREE_OPTIONS).text(str(folder))
 
     def land(batch: Batch) -> None:
-        with cached(file_headers(number_lines(batch.rows))) as headers:
+        with cached(scanned_headers(batch.rows)) as headers:
             new_files = headers.selectExpr("collect_list(file_path)").first()[0]
             with cached(CsvTree(folder, headers, new_files).records(feed.columns)) as records:
                 flights = with_load_columns(feed.flights(records), clock())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from flightloom import schemas
+from flightloom.cli import main
 from flightloom.functions.keys import row_hash
 from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest
 from flightloom.quality.profile import profile_delivery
@@ -139,16 +141,26 @@ def test_large_files_are_split_unless_a_value_spans_lines(spark, tmp_path, note,
         assert rows(read) == [(n, note) for n in range(2000)]
 
 
-def test_profile_is_written_with_null_rates(spark, tmp_path):
+def test_profile_is_written_with_null_rates(spark, tmp_path, warehouse):
     write_csv(tmp_path / "in" / "a.csv", BTS.columns, [bts_record(), bts_record(crsdeptime="730", depdelay="-9999")])
     write_csv(tmp_path / "in" / "b.csv", BTS.columns, [bts_record(dest="CCC", depdelay=None, cancelled="1")])
-    profile = profile_delivery(CsvTree.open(spark, str(tmp_path / "in")), str(tmp_path / "report"))
+    profile = profile_delivery(CsvTree.open(spark, str(tmp_path / "in")), warehouse)
     assert rows(profile, "file_name", "row_count", "airports", "surplus_rows", "sentinel_rows", "avg_dep_delay") == [
         ("(all)", 3, 3, 2, 1, -4993.5),
         ("a.csv", 2, 2, 1, 1, -4993.5),
         ("b.csv", 1, 2, 0, 0, None),
     ]
-    assert values(spark.read.json(str(tmp_path / "report" / "nulls")), "column_name", "null_pct")["depdelay"] == 33.33
+    report = json.loads(Path(warehouse.report_path("profile")).read_text())
+    assert report["all_files"]["row_count"] == 3
+    assert {"column_name": "depdelay", "null_rows": 1, "null_pct": 33.33} in report["null_rates"]
+
+
+def test_profiling_fails_without_parsable_records(spark, tmp_path, warehouse):
+    profile = ["profile", "--warehouse", warehouse.path, "--input", str(tmp_path / "in")]
+    write_csv(tmp_path / "in" / "a.csv", BTS.columns, [bts_record(flightdate="never")])
+    assert main(profile, spark) == 1
+    write_csv(tmp_path / "in" / "b.csv", BTS.columns, [bts_record()])
+    assert main(profile, spark) == 0
 
 
 def test_flights_whose_hashes_collide_get_ids_of_their_own(tmp_path, warehouse, monkeypatch):

@@ -151,11 +151,12 @@ def test_sample_treats_each_copy_of_a_hot_row_as_a_candidate(spark, monkeypatch)
     assert rows(sampling.fixed_size_sample(population, 29_999, seed=1)).count((-1,)) in (9999, 10_000)
 
 
-def test_sample_draws_again_when_too_few_tickets_pass(spark, monkeypatch):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sample_is_the_same_when_the_cut_misses_the_first_band(spark, monkeypatch, seed):
     population = spark.range(5000)
-    expected = rows(sampling.fixed_size_sample(population, 400, seed=1))
-    monkeypatch.setattr(sampling, "SPARE_DEVIATIONS", -15)
-    assert rows(sampling.fixed_size_sample(population, 400, seed=1)) == expected
+    expected = rows(sampling.fixed_size_sample(population, 400, seed))
+    monkeypatch.setattr(sampling, "BAND_DEVIATIONS", 0)
+    assert rows(sampling.fixed_size_sample(population, 400, seed)) == expected
 
 
 def _at(day, hour=6):

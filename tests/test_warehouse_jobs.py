@@ -97,6 +97,12 @@ def test_exports_read_back_equal_and_replace_earlier_ones(spark, built, command,
         assert (exported.dtypes, rows(exported)) == (stored.dtypes, rows(stored))
 
 
+def test_an_export_does_not_replace_other_data(built, command, tmp_path):
+    (tmp_path / "dim_date.parquet").write_text("someone's own")
+    assert command(built, "export", "--output", tmp_path)[0] == 1
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["someone's own"]
+
+
 def test_measures_are_exported(built, command, tmp_path):
     _, report = command(
         built, "measures", "--by", "year", "--where", "quarter = 1", "--subtotals", "--output", tmp_path
