@@ -1,6 +1,6 @@
 """Ratios, rounding and number parsing.
 
-Spark rounds a double by its shortest decimal form, with halves away from zero. One division of two whole
+In Spark a double is rounded by its shortest decimal form, halves away from zero. One division of two whole
 numbers lands on the double nearest to the true quotient, so an exact half is seen as one. The functions here
 therefore divide once, last.
 """
@@ -8,7 +8,7 @@ therefore divide once, last.
 # Measurements are summed as whole millionths, which doubles add exactly and so in any order alike.
 MILLIONTHS = "1000000D"
 
-# Up to this many characters, a decimal text and its double round to the same whole number.
+# Up to this many characters, a decimal text and its double give the same whole number.
 DOUBLE_SAFE_LENGTH = 15
 
 

@@ -15,6 +15,7 @@ from flightloom.ml.evaluation import HISTORY_FORECASTS, Evaluation, forecasts
 from flightloom.ml.store import LOOKUPS
 from flightloom.models import features
 from flightloom.plans.star import dim_airline, stg_flights
+from flightloom.session import map_concurrently
 from flightloom.sources.tables import read_table
 from flightloom.storage.scratch import materialize
 
@@ -71,7 +72,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's ten features for each valid request, with typical values where history is lacking."""
     feature_table = flight_features(spark, data_dir)
-    lookups = {name: lookup(feature_table) for name, lookup in LOOKUPS.items()}
+    lookups = dict(map_concurrently(spark, lambda name: (name, materialize(LOOKUPS[name](feature_table))), LOOKUPS))
     featured = requests.with_features(read_table(spark, data_dir, "risk_requests"), lookups)
     return featured.where("reason IS NULL").select("request_id", *ALL_FEATURES)
 

@@ -1,5 +1,5 @@
 -- uses: bts_records
--- The regulator's records as raw flights, without the hashed id. A double cast to INT rounds halves to even.
+-- The regulator's records as raw flights, without the hashed id. A double cast to INT takes halves to even.
 SELECT flightdate::DATE AS flight_date, reporting_airline AS carrier_code,
        flight_number_reporting_airline::DOUBLE::INT AS flight_number, nullif(trim(tail_number, ' '), '') AS tail_number,
        origin, dest, crsdeptime::DOUBLE::INT - 40 * (crsdeptime::DOUBLE::INT // 100) AS scheduled_departure_min,

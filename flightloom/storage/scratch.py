@@ -50,11 +50,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions read them. Lost blocks are computed again."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions read them. Lost blocks are computed again.
+
+    An `eager` cache is filled at once, so that Spark knows its real size when it plans the first join with it.
+    """
     rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -22,6 +22,8 @@ PERIOD = "period"
 # A dated table is partitioned by month, as days would make tiny files, until a month reaches this size.
 DAILY_PARTITIONS_FROM_BYTES = 2 * 1024**3
 
+MAX_BROADCAST_KEYS = 5_000_000
+
 Properties = Mapping[str, Any]
 
 
@@ -80,31 +82,40 @@ class Table:
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Add rows without touching the stored ones."""
-        self._exchange(self._log.latest(), [], rows, properties)
+        self._exchange(self._log.latest(), [], rows, properties=properties)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Replace the stored rows that share a key with `rows`, whatever their date, and add the others."""
-        if not self.exists():
-            self.append(rows)
+        state = self._log.latest()
+        if not _folders(state):
+            self._exchange(state, [], rows)
             return
         with cached(rows):
-            self.merge(rows, key, self.matching(rows, key))
+            if self.date_column is None:
+                self._exchange(state, _folders(state), rows, self.read().join(rows, key, "left_anti"))
+            else:
+                self.merge(rows, key, self.matching(rows, key))
 
     def merge(self, rows: DataFrame, key: str, replaced: DataFrame) -> None:
-        """`upsert` for a caller that has already found the stored rows which `rows` replace."""
+        """`upsert` into a dated table, for a caller that has already found the stored rows which `rows` replace.
+
+        If those are few, the rest of their partitions is copied without a shuffle.
+        """
         state = self._current()
-        holders = _folders(state)
-        if self.date_column is not None:
-            days = {str(day) for day in replaced.agg(F.collect_set(self.date_column)).first()[0]}
-            periods = days | {day.rpartition("-")[0] for day in days}
-            holders = [folder for folder in holders if _period(folder) in periods]
-        kept = self._scan(state, holders).join(rows.select(key), key, "left_anti")
-        self._exchange(state, holders, rows.unionByName(kept), None)
+        with cached(replaced.select(key, self.date_column), eager=False) as outgoing:
+            count, days = outgoing.agg(F.count("*"), F.collect_set(self.date_column)).first()
+            periods = {period for day in map(str, days) for period in (day, day.rpartition("-")[0])}
+            holders = [folder for folder in _folders(state) if _period(folder) in periods]
+            stored = self._scan(state, holders)
+            if count <= MAX_BROADCAST_KEYS:
+                self._exchange(state, holders, rows, stored.join(F.broadcast(outgoing), key, "left_anti"))
+            else:
+                self._exchange(state, holders, rows.unionByName(stored.join(outgoing, key, "left_anti")))
 
     def compact(self) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
         state = self._current()
-        self._exchange(state, _folders(state), self._scan(state, _folders(state)).hint("rebalance"), None)
+        self._exchange(state, _folders(state), self._scan(state, _folders(state)).hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current content does not use, for a retention policy to expire between runs."""
@@ -112,22 +123,31 @@ class Table:
         current = set(_folders(self._log.latest()))
         return [self._data_path(folder) for write in written for folder in self._parts(write) if folder not in current]
 
-    def _exchange(self, state: Commit, retired: Sequence[str], rows: DataFrame, properties: Properties | None) -> None:
+    def _exchange(
+        self,
+        state: Commit,
+        retired: Sequence[str],
+        rows: DataFrame,
+        survivors: DataFrame | None = None,
+        properties: Properties | None = None,
+    ) -> None:
         schema = StructType.fromJson(state.content["schema"]) if state.number else rows.schema
         if _column_types(rows.schema) != _column_types(schema):
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         kept = sorted(set(_folders(state)) - set(retired))
-        self._publish(state, schema, kept, self._write(state, rows), properties)
+        self._publish(state, schema, kept, self._write(state, rows, survivors), properties)
 
-    def _write(self, state: Commit, rows: DataFrame) -> list[str]:
-        write = uuid.uuid4().hex
-        if self.date_column is None:
-            rows.write.parquet(self._data_path(write))
-        else:
+    def _write(self, state: Commit, rows: DataFrame, survivors: DataFrame | None = None) -> list[str]:
+        """Write rows to a new folder. `survivors` are still grouped by partition, so they need no shuffle."""
+        if self.date_column is not None:
             period = f"string({self.date_column})" if state.content.get("daily") else month_label(self.date_column)
             # Rebalancing merges quiet periods into few tasks and splits a busy one over many.
-            dated = rows.withColumn(PERIOD, F.expr(period)).hint("rebalance", PERIOD)
-            dated.write.partitionBy(PERIOD).parquet(self._data_path(write))
+            rows = rows.withColumn(PERIOD, F.expr(period)).hint("rebalance", PERIOD)
+            survivors = None if survivors is None else survivors.withColumn(PERIOD, F.expr(period))
+        if survivors is not None:
+            rows = rows.unionByName(survivors)
+        write = uuid.uuid4().hex
+        rows.write.parquet(self._data_path(write), partitionBy=PERIOD if self.date_column else None)
         return self._parts(write)
 
     def _parts(self, write: str) -> list[str]:

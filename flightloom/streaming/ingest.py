@@ -37,7 +37,7 @@ def start_feed_ingest(
     text = file_stream(warehouse.spark, "value string", max_batch_bytes).options(**TREE_OPTIONS).text(str(folder))
 
     def land(batch: Batch) -> None:
-        with cached(scanned_headers(batch.rows)) as headers:
+        with cached(scanned_headers(batch.rows), eager=False) as headers:
             new_files = headers.selectExpr("collect_list(file_path)").first()[0]
             with cached(CsvTree(folder, headers, new_files).records(feed.columns)) as records:
                 flights = with_load_columns(feed.flights(records), clock())

@@ -10,11 +10,15 @@ from flightloom.models.staging import known_airport_codes
 from flightloom.operators.joins import mark_listed
 from flightloom.quality.checks import between, in_set, not_null
 from flightloom.quality.validation import PLAUSIBLE_DELAY
+from flightloom.session import changed_settings
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import Batch, start
 
 DEFECTS_TABLE = "live_load_defects"
 
+# Only partial counts reach the state, so it needs few partitions however large the session's shuffles are.
+STATE_PARTITIONS = 4
+
 DEFECTS = {
     "null_carrier_rows": not_null("carrier_code").offends,
     "null_tail_rows": not_null("tail_number").offends,
@@ -44,4 +48,5 @@ def start_quality_monitor(
         warehouse.table(DEFECTS_TABLE).replace(batch.rows)
 
     counters = defects_per_load(publications, airports)
-    return start(counters, mirror, warehouse.checkpoint_path(DEFECTS_TABLE), every, output_mode="complete")
+    with changed_settings(publications.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start(counters, mirror, warehouse.checkpoint_path(DEFECTS_TABLE), every, output_mode="complete")

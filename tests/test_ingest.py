@@ -14,10 +14,11 @@ from flightloom.cli import main
 from flightloom.functions.keys import row_hash
 from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest
 from flightloom.quality.profile import profile_delivery
+from flightloom.session import changed_settings
 from flightloom.sources import operational
 from flightloom.sources.csv_tree import CsvTree, DeliveryError
 from flightloom.sources.feeds import BTS, KAGGLE
-from tests.support import airport, bts_record, flight, rows, settings, table, values, write_csv, write_operational
+from tests.support import airport, bts_record, flight, rows, table, values, write_csv, write_operational
 
 CLOCK = datetime(2025, 2, 4, 6)
 
@@ -46,7 +47,7 @@ def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
     write_csv(
         tmp_path / "big.csv", ["remark", "n"], [{"n": n, "remark": long_remark if n == 7 else "a"} for n in range(3000)]
     )
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
         records = CsvTree.open(spark, str(tmp_path)).records(["n", "remark"])
         assert records.rdd.getNumPartitions() > 10
         remarks = values(records, "n", "remark")
@@ -135,7 +136,7 @@ def test_an_operational_source_with_other_columns_is_refused(tmp_path, warehouse
 @pytest.mark.parametrize(("note", "is_split"), [('a "b"', True), ("a\nb", False)])
 def test_large_files_are_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
     write_csv(tmp_path / "a.csv", ["n", "note"], [{"n": n, "note": note} for n in range(2000)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         read = operational.read_typed_csv(spark, str(tmp_path), {"n": "int", "note": "string"}, large_file_bytes=1000)
         assert (read.rdd.getNumPartitions() > 1) == is_split
         assert rows(read) == [(n, note) for n in range(2000)]

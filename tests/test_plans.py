@@ -10,8 +10,9 @@ from flightloom.functions.expressions import named
 from flightloom.models.features import flight_features
 from flightloom.operators import joins
 from flightloom.plans import features, quality, reports, sql, star
+from flightloom.session import changed_settings
 from flightloom.storage.scratch import materialize
-from tests.support import airlines, assert_matches_sql, settings
+from tests.support import airlines, assert_matches_sql
 
 # With these, small tables are planned like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -67,7 +68,7 @@ def test_a_mart_reads_only_its_columns_and_drops_repeats_before_the_shuffle(spar
 )
 def test_joins_need_no_broadcast_and_never_compare_all_pairs(spark, awkward_dir, plan, monkeypatch, query):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         result = query(spark, awkward_dir)
         assert not re.search("Broadcast|Cartesian|Python", plan(result))
         assert_matches_sql(result, sql.statement(query.__name__), awkward_dir)
@@ -81,14 +82,14 @@ def test_features_broadcast_summaries_that_prove_small(spark, one_busy_slot, pla
 
 def test_features_split_hot_keys_when_summaries_are_too_large_to_broadcast(spark, one_busy_slot, plan, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         result = flight_features(one_busy_slot, airlines(spark, "XA"))
         assert result.toArrow().num_rows == 90_000
         assert plan(result).count("skew=true") == 4
 
 
 def test_joining_back_splits_a_hot_key(spark, one_busy_slot, plan):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         result = joins.join_back(one_busy_slot, one_busy_slot.groupBy("flight_date").count(), ["flight_date"])
         assert result.toArrow().num_rows == 90_000
         assert "skew=true" in plan(result)

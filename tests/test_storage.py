@@ -26,7 +26,9 @@ def dated(spark, tmp_path):
     return table
 
 
-def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, dated):
+@pytest.mark.parametrize("max_keys", [10, 0], ids=["broadcast", "shuffled"])
+def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, dated, monkeypatch, max_keys):
+    monkeypatch.setattr("flightloom.storage.table.MAX_BROADCAST_KEYS", max_keys)
     untouched = {path for path in dated.read().inputFiles() if "2024-01" not in path}
     dated.upsert(frame(spark, COLUMNS, [(1, MARCH, "moved"), (4, MARCH, "new")]), "id")
     assert rows(dated.read()) == [(1, MARCH, "moved"), *STORED[1:], (4, MARCH, "new")]
