@@ -168,6 +168,12 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     return Outcome({"stream": args.job, "id": query.id})
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Rewrite a table that many appends have scattered. Stop its stream first."""
+    warehouse.table(args.table).compact()
+    return Outcome(warehouse.row_counts([args.table]))
+
+
 def _superseded(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """List the data folders that no table uses any more, for a retention policy to expire."""
     tables = map(warehouse.table, warehouse.table_names())
@@ -204,6 +210,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--model": {"nargs": "+", "choices": (LOGISTIC, BOOSTED), "default": (LOGISTIC, BOOSTED), "help": "what to train"},
     "--alert-share": {"type": float, "default": ALERT_SHARE, "help": "alert above this share of high-risk flights"},
     "--every": {"help": "run a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
+    "table": {"help": "the name of a stored table"},
     "job": {"choices": (*FILE_FEEDS, *PUBLICATION_STREAMS, "requests"), "help": "the stream to run"},
     **{
         f"--{name}": {"nargs": 2, "type": date.fromisoformat, "default": days, "metavar": ("FIRST", "LAST")}
@@ -228,6 +235,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], Outcome], Se
     "score": (_score, ["--alert-share", "--clock"]),
     "answer": (_answer, ["--input"]),
     "stream": (_stream, ["job", "--input", "--every"]),
+    "compact": (_compact, ["table"]),
     "superseded": (_superseded, []),
 }
 

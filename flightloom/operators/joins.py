@@ -13,6 +13,11 @@ from flightloom.storage.scratch import materialize
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_up_to(limit: int, side: DataFrame, counted_rows: int) -> DataFrame:
+    """Mark a join side for broadcast if its counted rows are within the limit; otherwise leave the plan to Spark."""
+    return F.broadcast(side) if counted_rows <= limit else side
+
+
 def broadcast_if_small(summary: DataFrame, at_most_rows: int) -> DataFrame:
     """Prepare a narrow summary for a join with the large table that it was made from.
 
@@ -23,7 +28,7 @@ def broadcast_if_small(summary: DataFrame, at_most_rows: int) -> DataFrame:
     if at_most_rows > MAX_BROADCAST_ROWS:
         summary = materialize(summary)
         at_most_rows = summary.count()
-    return F.broadcast(summary) if at_most_rows <= MAX_BROADCAST_ROWS else summary
+    return broadcast_up_to(MAX_BROADCAST_ROWS, summary, at_most_rows)
 
 
 def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:

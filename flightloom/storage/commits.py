@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -27,15 +28,22 @@ class CommitLog:
         self._folder = files.join(path, "commits")
 
     def latest(self) -> Commit:
-        """The newest published state."""
-        names = files.list_names(self._spark, self._folder)
-        if not names:
-            return Commit()
-        content = files.read_json(self._spark, files.join(self._folder, names[-1]))
-        return Commit(int(names[-1].removesuffix(".json")), content)
+        """The newest published state. Records are numbered without gaps, so a binary search finds it."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self._spark, self._record(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return Commit(number, files.read_json(self._spark, self._record(number))) if number else Commit()
 
     def publish(self, content: dict[str, Any], after: Commit) -> None:
         """Make `content` the state that follows `after`; FileExistsError if another writer got there first."""
         draft = files.join(self._folder, f"_draft-{uuid.uuid4().hex}")
         files.write_json(self._spark, draft, content)
-        files.move(self._spark, draft, files.join(self._folder, f"{after.number + 1:012d}.json"))
+        files.move(self._spark, draft, self._record(after.number + 1))
+
+    def _record(self, number: int) -> str:
+        return files.join(self._folder, f"{number:012d}.json")

@@ -82,6 +82,13 @@ def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
         Table(spark, str(tmp_path / "nothing")).read()
 
 
+def test_the_newest_of_many_commits_is_found(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 20):
+        log.publish({"n": number}, log.latest())
+        assert (log.latest().number, log.latest().content) == (number, {"n": number})
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     seen_by_both = log.latest()

@@ -148,7 +148,7 @@ def test_daily_batch_succeeds_and_is_repeatable(warehouse, command, tmp_path):
 
     assert command(warehouse, *run, "2024-03-26T01:00-05:00")[0] == 0
     assert warehouse.row_counts(BUILT_TABLES) == counts and counts["fact_flights"] == 24
-    assert warehouse.read("ingestion_audit").count() == 8
+    assert command(warehouse, "compact", "ingestion_audit") == (0, {"ingestion_audit": 8})
     assert command(warehouse, "refresh", "--feed", "bts") == (0, {"mode": "incremental"})
     assert command(warehouse, "build", "--feed", "bts", "--full-refresh", "--only", "fact_flights")[1]["mode"] == "full"
     assert [command(warehouse, "freshness", "--clock", f"2024-03-29T06:0{minute}")[0] for minute in (0, 1)] == [0, 1]
