@@ -15,6 +15,7 @@ from flightloom.session import run_concurrently
 from flightloom.storage.table import Table
 from flightloom.storage.warehouse import Warehouse
 
+# How many of the stored days a refresh revisits for late and corrected flights.
 LOOKBACK_DAYS = 3
 
 # What an empty fact's newest date is taken to be.

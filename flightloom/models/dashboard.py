@@ -12,6 +12,7 @@ from flightloom.models.marts import MIN_ROUTE_FLIGHTS
 from flightloom.operators.leaderboard import ranked, top
 from flightloom.storage.scratch import materialize
 
+# The route lists show routes with at least this many flights unless told otherwise.
 BUSY_ROUTE_FLIGHTS = 100
 
 # Chart labels of the four causes in the daily trend.
@@ -22,6 +23,7 @@ TREND_SERIES = {
     "Late aircraft": "total_late_aircraft_delay_min",
 }
 
+# The columns of the cancellation matrix, and the reason that each counts.
 REASON_COLUMNS = {
     "reason_carrier": "Carrier",
     "reason_weather": "Weather",

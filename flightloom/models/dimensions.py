@@ -11,6 +11,7 @@ from flightloom.functions.keys import surrogate_key
 from flightloom.models.staging import stage_carriers
 from flightloom.operators.history import extend_history, join_as_of, versions_of
 
+# Airports are weighted from 1 to 10, and count as major hubs from this weight on.
 MAJOR_HUB_WEIGHT = 7
 
 # A change in one of these opens a new version of a carrier.

@@ -21,8 +21,9 @@ from flightloom.storage.scratch import materialize
 SLICE = "_slice"
 UNCUT = -1
 
-# The most rows of one group that a single task is given.
-MAX_GROUP_ROWS = 1_000_000
+# A group with more rows than this is cut. Beyond billions of rows, slices grow rather than multiply.
+MAX_GROUP_ROWS = 100_000
+MAX_SLICES = 50_000
 
 Order = Sequence[str | Column]
 
@@ -60,7 +61,7 @@ def slice_groups(rows: DataFrame, groups: Sequence[str], order: Order, max_rows:
     # Range bounds are sampled, so slices aim at half the limit, and they are written down to keep them fixed.
     cut = materialize(
         join_nulls_alike(rows, oversized, groups, "left_semi")
-        .repartitionByRange(math.ceil(2 * rows_to_cut / max_rows), *groups, *order)
+        .repartitionByRange(min(math.ceil(2 * rows_to_cut / max_rows), MAX_SLICES), *groups, *order)
         .withColumn(SLICE, F.spark_partition_id())
     )
     return SlicedGroups(whole.unionByName(cut), groups, order, has_cuts=True)

@@ -19,6 +19,8 @@ from flightloom.session import map_concurrently
 from flightloom.sources.tables import read_table
 from flightloom.storage.scratch import materialize
 
+HELD_OUT = (splits.VAL, splits.TEST)
+
 
 def origin_hour_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per airport, day and scheduled hour."""
@@ -42,6 +44,18 @@ def flight_features(
     return features.flight_features(_departures(stg_flights(spark, data_dir)), dim_airline(spark, data_dir), contexts)
 
 
+def split_features(
+    spark: SparkSession,
+    data_dir: str,
+    sets: Sequence[str] = (splits.TRAIN, *HELD_OUT),
+    contexts: Sequence[features.Context] = features.FULL_CONTEXT,
+) -> DataFrame:
+    """The feature rows of some sets, with `split_name`, computed from just the flights that they depend on."""
+    ranges = {name: splits.DEFAULT_SPLITS[name] for name in sets}
+    flights = _departures(features.needed_for(stg_flights(spark, data_dir), ranges.values()))
+    return splits.temporal_split(features.flight_features(flights, dim_airline(spark, data_dir), contexts), ranges)
+
+
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable flights with their label and their set: training, validation or test."""
     split = splits.temporal_split(_schedule_features(spark, data_dir))
@@ -104,7 +118,7 @@ def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature of the validation and test sets has moved from the training set."""
-    return monitoring.feature_drift(splits.temporal_split(flight_features(spark, data_dir)))
+    return monitoring.feature_drift(split_features(spark, data_dir))
 
 
 def high_risk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +140,5 @@ def _departures(flights: DataFrame) -> DataFrame:
     return materialize(flights.where(DEPARTED).selectExpr(*features.INPUT_COLUMNS))
 
 
-def _history_forecasts(
-    spark: SparkSession, data_dir: str, sets: Sequence[str] = (splits.VAL, splits.TEST)
-) -> DataFrame:
-    ranges = {name: splits.DEFAULT_SPLITS[name] for name in sets}
-    flights = _departures(features.needed_for(stg_flights(spark, data_dir), ranges.values()))
-    histories = [features.ROUTE_HISTORY, features.CARRIER_HISTORY]
-    feature_table = features.flight_features(flights, dim_airline(spark, data_dir), histories)
-    return forecasts(splits.temporal_split(feature_table, ranges))
+def _history_forecasts(spark: SparkSession, data_dir: str, sets: Sequence[str] = HELD_OUT) -> DataFrame:
+    return forecasts(split_features(spark, data_dir, sets, [features.ROUTE_HISTORY, features.CARRIER_HISTORY]))

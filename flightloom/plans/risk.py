@@ -15,7 +15,7 @@ from flightloom.jobs.train import NotEnoughData, fit, train, tune
 from flightloom.ml import classifiers, monitoring
 from flightloom.ml.store import BOOSTED, LOGISTIC, METRIC_COLUMNS, ModelStore
 from flightloom.models import features
-from flightloom.plans.features import flight_features
+from flightloom.plans.features import flight_features, split_features
 from flightloom.plans.star import dim_airline, fact_flights
 from flightloom.session import map_concurrently, report_frame
 from flightloom.sources.tables import read_table
@@ -66,7 +66,7 @@ def empty_without_model(columns: str) -> Callable[[Query], Query]:
 @empty_without_model(PREDICTION_COLUMNS)
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune and store the logistic baseline; its predictions for the validation and test flights."""
-    return train(LOGISTIC, _stored_features(spark, data_dir), _new_store(spark)).predictions.drop("flight_date")
+    return train(LOGISTIC, _stored_sets(spark, data_dir), _new_store(spark)).predictions.drop("flight_date")
 
 
 @empty_without_model(PREDICTION_COLUMNS)
@@ -86,7 +86,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model(IMPORTANCE_COLUMNS)
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's ten features, ranked by the number of tree splits that use them."""
-    model = fit(BOOSTED, _stored_features(spark, data_dir))
+    model = fit(BOOSTED, _stored_sets(spark, data_dir))
     return report_frame(spark, classifiers.feature_importance(model), IMPORTANCE_COLUMNS)
 
 
@@ -133,10 +133,15 @@ def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(flight_features(spark, data_dir))
 
 
+def _stored_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enough of the feature table to fit and judge a model, though not to build its serving lookups."""
+    return materialize(split_features(spark, data_dir).drop("split_name"))
+
+
 def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, new_folder(spark, "models"))
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    feature_table = _stored_features(spark, data_dir)
+    feature_table = _stored_sets(spark, data_dir)
     return tune(name, fit(name, feature_table), feature_table).predictions

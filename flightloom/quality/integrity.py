@@ -43,6 +43,7 @@ def _accepted(column: str, values: Collection[Value]) -> Check:
     return in_set(column, values, name="accepted_values").per_value()
 
 
+# The 44 tests of the built tables.
 MODEL_TESTS: Suite = {
     "stg_flights": [
         *_keys("flight_id"),

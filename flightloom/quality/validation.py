@@ -43,6 +43,7 @@ _ANY_FLIGHTS = (not_null("flight_id"), not_null("flight_date"), not_null("carrie
 _ANY_AIRPORTS = (not_null("airport_code"), unique("airport_code"), length("airport_code", 3))
 _ANY_CARRIERS = (not_null("carrier_code"), unique("carrier_code"), not_null("carrier_name"))
 
+# The 25 expectations of the operational feed. They are critical unless marked as warnings.
 OPERATIONAL_SUITE: Suite = {
     "raw_flights": (
         *_ANY_FLIGHTS,
@@ -66,6 +67,7 @@ OPERATIONAL_SUITE: Suite = {
     ),
 }
 
+# The 18 expectations of the regulator's feed, which has longer delays and no airport list of its own.
 BTS_SUITE: Suite = {
     "raw_flights": (
         *_ANY_FLIGHTS,

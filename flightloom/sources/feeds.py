@@ -88,6 +88,7 @@ class FileFeed:
         return self.separate_ids(rehashed, salt + 1)
 
 
+# The regulator's field for each delay cause.
 _BTS_CAUSES = {
     "carrier_delay_min": "carrierdelay",
     "weather_delay_min": "weatherdelay",

@@ -38,6 +38,7 @@ def start_feed_ingest(
 
     def land(batch: Batch) -> None:
         with cached(scanned_headers(batch.rows), eager=False) as headers:
+            # One name per file of this batch: the same list that the stream keeps in its own log.
             new_files = headers.selectExpr("collect_list(file_path)").first()[0]
             with cached(CsvTree(folder, headers, new_files).records(feed.columns)) as records:
                 flights = with_load_columns(feed.flights(records), clock())

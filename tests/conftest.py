@@ -26,6 +26,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
         },
     )

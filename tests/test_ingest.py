@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -42,6 +44,31 @@ def test_columns_are_matched_by_name_and_broken_lines_are_counted(spark, tmp_pat
     assert scan.skipped_lines == 6
 
 
+def strict_fields(line):
+    """A line's fields, found character by character; None if it is empty or breaks the quoting rule."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (character == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "bare"
+    return fields if line and state != "quoted" else None
+
+
+def test_every_short_line_is_split_as_a_state_machine_would(spark, tmp_path):
+    lines = ["".join(characters) for length in range(9) for characters in product('",x', repeat=length)]
+    lines += [f'{odd},"{odd}",{odd}' for odd in ("$1", "\\", "\0", "\t ", "\u2028", "\x85", "#", "\U0001f6eb")]
+    (tmp_path / "all.csv").write_text("\n".join(["a,skipped,c", *lines]), encoding="utf-8")
+    sound = [fields for fields in map(strict_fields, lines) if fields and len(fields) == 3]
+    found = rows(CsvTree.open(spark, str(tmp_path)).records(["c", "a"]), "a", "c")
+    assert Counter(found) == Counter((a or None, c or None) for a, _, c in sound)
+
+
 def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
     long_remark = 'say "x", ' * 5000
     write_csv(
