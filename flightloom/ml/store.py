@@ -34,36 +34,48 @@ class Bundle:
     lookups: Mapping[str, DataFrame]
 
 
+class Draft:
+    """One version of a model while its parts are being written."""
+
+    def __init__(self, spark: SparkSession, model_folder: str) -> None:
+        self._log = CommitLog(spark, model_folder)
+        self._version = uuid.uuid4().hex
+        self._folder = files.join(model_folder, self._version)
+        self._lookups: list[str] = []
+
+    def write_model(self, model: PipelineModel) -> None:
+        """Save the fitted pipeline."""
+        model.save(files.join(self._folder, "model"))
+
+    def write_lookups(self, features: DataFrame) -> None:
+        """Save the serving lookups of a feature table beside the model."""
+
+        def write(lookup: str) -> str:
+            LOOKUPS[lookup](features).write.parquet(files.join(self._folder, lookup))
+            return lookup
+
+        self._lookups = map_concurrently(features.sparkSession, write, LOOKUPS)
+
+    def publish(self, threshold: float, **details: Any) -> None:
+        """Make this version the model's entry, with its threshold, its `metrics` and any other details."""
+        entry = {"version": self._version, "lookups": self._lookups, "threshold": threshold, **details}
+        self._log.publish(entry, self._log.latest())
+
+
 class ModelStore:
-    """A folder with one entry per model name. Saving a model replaces that model's entry, all at once."""
+    """A folder with one entry per model name. Publishing a model replaces that model's entry, all at once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
 
-    def stage(self, name: str, model: PipelineModel, features: DataFrame | None = None) -> dict[str, Any]:
-        """Write a model and, given the feature table, its serving lookups. Returns what `publish` needs to know."""
-        version = uuid.uuid4().hex
-        lookups = [] if features is None else list(LOOKUPS)
-
-        def write_lookup(lookup: str) -> None:
-            LOOKUPS[lookup](features).write.parquet(files.join(self.path, name, version, lookup))
-
-        run_concurrently(
-            self.spark,
-            lambda: model.save(files.join(self.path, name, version, "model")),
-            lambda: map_concurrently(self.spark, write_lookup, lookups),
-        )
-        return {"version": version, "lookups": lookups}
-
-    def publish(self, name: str, entry: Mapping[str, Any]) -> None:
-        """Make a staged version, with its `threshold`, `metrics` and any other details, the model's entry."""
-        log = self._log(name)
-        log.publish(dict(entry), log.latest())
+    def draft(self, name: str) -> Draft:
+        """A new version of a model, which nobody sees until it is published."""
+        return Draft(self.spark, files.join(self.path, name))
 
     def entry(self, name: str) -> dict[str, Any]:
         """What was last published for a model; empty if nothing was."""
-        return self._log(name).latest().content
+        return CommitLog(self.spark, files.join(self.path, name)).latest().content
 
     def load(self, name: str = BOOSTED) -> Bundle:
         """The published bundle of a model; FileNotFoundError if it was never trained."""
@@ -86,6 +98,3 @@ class ModelStore:
             for split_name, figures in self.entry(name).get("metrics", {}).items()
         ]
         return report_frame(self.spark, records, METRIC_COLUMNS)
-
-    def _log(self, name: str) -> CommitLog:
-        return CommitLog(self.spark, files.join(self.path, name))
