@@ -119,8 +119,10 @@ def write_tables(
         if name == "dim_airline_snapshot":
             load = read("stg_carriers").withColumns(computed(loaded_at=literal(options.clock or utc_now())))
             incremental.snapshot_carriers(table, load)
-        elif name in incremental.MERGED_TABLES and mode == incremental.INCREMENTAL:
-            _merge(warehouse, name, options.lookback_days)
+        elif name == "fact_flights" and mode == incremental.INCREMENTAL:
+            incremental.merge_staged(table, read("stg_flights"), options.lookback_days)
+        elif name == "daily_ops_summary" and mode == incremental.INCREMENTAL:
+            incremental.refresh_summary(table, warehouse.table("fact_flights"), options.lookback_days)
         else:
             definition, inputs = DEFINITIONS[name]
             table.replace(definition(*map(read, inputs)), {"feed": options.feed})
@@ -129,13 +131,3 @@ def write_tables(
         wanted = [name for name in step if options.only is None or name in options.only]
         map_concurrently(warehouse.spark, write, wanted)
     return mode
-
-
-def _merge(warehouse: Warehouse, name: str, lookback_days: int) -> None:
-    fact = warehouse.table("fact_flights")
-    if name == "daily_ops_summary":
-        incremental.refresh_summary(warehouse.table(name), fact, lookback_days)
-        return
-    staged = warehouse.read("stg_flights")
-    recent = staged.where(f"flight_date >= {literal(incremental.first_fact_date(fact, lookback_days))}")
-    fact.upsert(facts.fact_flights(recent), "flight_id")

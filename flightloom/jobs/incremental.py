@@ -10,8 +10,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from flightloom.functions.expressions import literal
 from flightloom.models import dimensions, facts, marts, staging
 from flightloom.session import run_concurrently
+from flightloom.sources.feeds import FILE_FEEDS
 from flightloom.storage.table import Table
 from flightloom.storage.warehouse import Warehouse
 
@@ -39,8 +41,20 @@ def first_summary_date(summary: Table, lookback_days: int = LOOKBACK_DAYS) -> da
 
 def merge_fact(fact: Table, raw_flights: DataFrame, airports: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Clean the recent raw flights and upsert them by id. Changes to flights before the lookback are ignored."""
-    recent = staging.stage_flights_since(raw_flights, airports, first_fact_date(fact, lookback_days))
-    fact.upsert(facts.fact_flights(recent), "flight_id")
+    since = first_fact_date(fact, lookback_days)
+    _upsert_flights(fact, staging.stage_flights_since(raw_flights, airports, since), since)
+
+
+def merge_staged(fact: Table, stg_flights: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
+    """`merge_fact` for flights that are already staged."""
+    since = first_fact_date(fact, lookback_days)
+    _upsert_flights(fact, stg_flights.where(f"flight_date >= {literal(since)}"), since)
+
+
+def _upsert_flights(fact: Table, recent: DataFrame, since: date) -> None:
+    """A file feed's ids are hashed from the date, so only other feeds can have an old version on an earlier day."""
+    keeps_its_date = fact.properties().get("feed") in FILE_FEEDS
+    fact.upsert(facts.fact_flights(recent), "flight_id", since if keeps_its_date else None)
 
 
 def refresh_summary(summary: Table, fact: Table, lookback_days: int = LOOKBACK_DAYS) -> None:

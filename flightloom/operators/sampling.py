@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from flightloom.functions.expressions import named
 from flightloom.functions.keys import LARGEST_BIGINT, row_hash
-from flightloom.operators.joins import join_nulls_alike
+from flightloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_up_to, join_nulls_alike
 from flightloom.operators.latest import first_per_key
 from flightloom.storage.scratch import materialize
 
@@ -31,7 +31,8 @@ def fixed_size_sample(rows: DataFrame, size: int, seed: int, identity: Sequence[
     if total <= size:
         return rows
     identity = list(identity or rows.columns)
-    winners = _lowest_tickets(_tickets(rows, identity, seed), identity, size, total)
+    lowest = _lowest_tickets(_tickets(rows, identity, seed), identity, size, total)
+    winners = broadcast_up_to(MAX_BROADCAST_ROWS // len(identity), lowest, size)
     one_copy_each = first_per_key(join_nulls_alike(rows, winners, identity, "left_semi"), identity, identity)
     return join_nulls_alike(one_copy_each, winners, identity)
 

@@ -66,9 +66,14 @@ class Table:
         newest = self._scan(state, _folders_from(state, max(map(_period, _folders(state)))))
         return newest.agg(F.max(self.date_column)).first()[0]
 
-    def matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows that share a key with `rows`."""
-        return self.read().join(rows.select(key), key, "left_semi")
+    def matching(self, rows: DataFrame, key: str, since: date | None = None) -> DataFrame:
+        """The stored rows, dated `since` or later if given, that share a key with `rows`, which should be cached.
+
+        The range of the keys is looked up first. Where keys rise with time, Parquet then skips the old data.
+        """
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        in_range = self.read(since).where(f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}")
+        return in_range.join(rows.select(key), key, "left_semi")
 
     def replace(self, rows: DataFrame, properties: Properties | None = None, unlisted: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
@@ -84,17 +89,20 @@ class Table:
         """Add rows without touching the stored ones."""
         self._exchange(self._log.latest(), [], rows, properties=properties)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Replace the stored rows that share a key with `rows`, whatever their date, and add the others."""
+    def upsert(self, rows: DataFrame, key: str, since: date | None = None) -> None:
+        """Replace the stored rows that share a key with `rows`, whatever their date, and add the others.
+
+        A caller that knows that no such row is dated before `since` saves the search of the older partitions.
+        """
         state = self._log.latest()
         if not _folders(state):
             self._exchange(state, [], rows)
             return
-        with cached(rows):
+        with cached(rows, eager=False):
             if self.date_column is None:
                 self._exchange(state, _folders(state), rows, self.read().join(rows, key, "left_anti"))
             else:
-                self.merge(rows, key, self.matching(rows, key))
+                self.merge(rows, key, self.matching(rows, key, since))
 
     def merge(self, rows: DataFrame, key: str, replaced: DataFrame) -> None:
         """`upsert` into a dated table, for a caller that has already found the stored rows which `rows` replace.

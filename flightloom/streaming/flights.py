@@ -103,7 +103,7 @@ class _Update:
 @contextmanager
 def _compared(table: Table, versions: DataFrame) -> Iterator[_Update]:
     """Compare a batch's versions with the stored ones, in one scan of a few narrow columns of the table."""
-    with cached(versions):
+    with cached(versions, eager=False):
         if not table.exists():
             yield _Update(table, versions, None)
             return

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -88,6 +89,14 @@ def test_features_split_hot_keys_when_summaries_are_too_large_to_broadcast(spark
         assert plan(result).count("skew=true") == 4
 
 
+def test_a_merge_searches_only_the_range_of_its_keys(spark, warehouse, one_busy_slot, plan):
+    fact = warehouse.table("fact_flights")
+    fact.replace(one_busy_slot)
+    found = fact.matching(spark.range(5, 9).toDF("flight_id"), "flight_id", since=date(2024, 2, 3))
+    assert "GreaterThanOrEqual(flight_id,5), LessThanOrEqual(flight_id,8)" in plan(found, "formatted")
+    assert all("period=2024-02" in path for path in found.inputFiles())
+
+
 def test_joining_back_splits_a_hot_key(spark, one_busy_slot, plan):
     with changed_settings(spark, AS_IF_LARGE):
         result = joins.join_back(one_busy_slot, one_busy_slot.groupBy("flight_date").count(), ["flight_date"])
