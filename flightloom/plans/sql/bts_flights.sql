@@ -7,7 +7,8 @@ SELECT flightdate::DATE AS flight_date, reporting_airline AS carrier_code,
        depdelay::DOUBLE::INT AS dep_delay_min, arrdelay::DOUBLE::INT AS arr_delay_min,
        cancelled::DOUBLE::INT AS cancelled, coalesce(trim(cancellationcode, ' '), '') AS cancellation_code,
        diverted::DOUBLE::INT AS diverted, coalesce(carrierdelay, '0')::DOUBLE::INT AS carrier_delay_min,
-       coalesce(weatherdelay, '0')::DOUBLE::INT AS weather_delay_min, coalesce(nasdelay, '0')::DOUBLE::INT AS nas_delay_min,
+       coalesce(weatherdelay, '0')::DOUBLE::INT AS weather_delay_min,
+       coalesce(nasdelay, '0')::DOUBLE::INT AS nas_delay_min,
        coalesce(securitydelay, '0')::DOUBLE::INT AS security_delay_min,
        coalesce(lateaircraftdelay, '0')::DOUBLE::INT AS late_aircraft_delay_min,
        'bts/' || split(file_path, '/')[-1] AS source_file

@@ -4,7 +4,8 @@ WITH grid AS (
     FROM (SELECT date_trunc('month', flight_date) AS start, count(*) AS flights FROM stg_flights GROUP BY 1)
 ), counted AS (
     SELECT start, reason, flights, coalesce(n, 0) AS n FROM grid LEFT JOIN (
-        SELECT date_trunc('month', flight_date) AS start, coalesce(cancellation_reason, 'Unknown') AS reason, count(*) AS n
+        SELECT date_trunc('month', flight_date) AS start, coalesce(cancellation_reason, 'Unknown') AS reason,
+               count(*) AS n
         FROM stg_flights WHERE is_cancelled GROUP BY 1, 2
     ) USING (start, reason)
 )

@@ -7,4 +7,5 @@ FROM (
            unnest([route_delay_rate_30d, carrier_delay_rate_30d]) AS score
     FROM temporal_split s JOIN flight_features USING (flight_id) WHERE split_name <> 'train'
 )
-WINDOW whole AS (PARTITION BY forecast, split_name), down_to_here AS (PARTITION BY forecast, split_name ORDER BY score DESC)
+WINDOW whole AS (PARTITION BY forecast, split_name),
+       down_to_here AS (PARTITION BY forecast, split_name ORDER BY score DESC)

@@ -1,7 +1,10 @@
 -- uses: validate_requests, route_lookup, carrier_lookup, congestion_lookup
-SELECT DISTINCT request_id, q.dep_hour, coalesce(route_delay_rate_30d, 0) AS route_delay_rate_30d, carrier_delay_rate_30d,
-       coalesce(scheduled_departures_hour, 5) AS scheduled_departures_hour, coalesce(r.distance_miles, 800) AS distance_miles,
-       coalesce(route_flights_30d, 0) AS route_flights_30d, (isodow(try_cast(flight_date AS DATE)) % 7)::INT AS day_of_week,
+SELECT DISTINCT request_id, q.dep_hour, coalesce(route_delay_rate_30d, 0) AS route_delay_rate_30d,
+       carrier_delay_rate_30d,
+       coalesce(scheduled_departures_hour, 5) AS scheduled_departures_hour,
+       coalesce(r.distance_miles, 800) AS distance_miles,
+       coalesce(route_flights_30d, 0) AS route_flights_30d,
+       (isodow(try_cast(flight_date AS DATE)) % 7)::INT AS day_of_week,
        CASE WHEN r.distance_miles < 500 THEN 'short' WHEN r.distance_miles >= 1500 THEN 'long' ELSE 'medium' END
            AS distance_bucket,
        carrier_type, day_of_week IN (0, 6) AS is_weekend

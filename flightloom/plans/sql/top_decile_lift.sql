@@ -4,5 +4,6 @@ SELECT forecast, split_name, flights, count(*) AS top_flights, count(*) FILTER (
        round((top_late / top_flights / greatest(late_flights / flights, 1e-9))::DECIMAL(30, 11), 2)::DOUBLE AS lift
 FROM (
     FROM history_forecasts
-    QUALIFY row_number() OVER (PARTITION BY forecast, split_name ORDER BY score DESC, flight_id) <= greatest(flights // 10, 1)
+    QUALIFY row_number() OVER (PARTITION BY forecast, split_name ORDER BY score DESC,
+        flight_id) <= greatest(flights // 10, 1)
 ) GROUP BY forecast, split_name, flights, late_flights

@@ -1,6 +1,7 @@
 -- uses: bts_flights, derive_airports, derive_carriers
 WITH flights AS (
-    SELECT *, count(*) OVER (PARTITION BY flight_date, carrier_code, flight_number, origin, scheduled_departure_min) AS copies
+    SELECT *, count(*) OVER (PARTITION BY flight_date, carrier_code, flight_number, origin, scheduled_departure_min)
+           AS copies
     FROM bts_flights
 ),
 -- Each check is its name, column, severity, the rows per thousand that must pass, its offenders and its judged rows.
@@ -17,7 +18,8 @@ checks (table_name, n, c) AS (
          count(*) FILTER (cancelled = 1)),
         ('between', 'dep_delay_min', 'warn', 1000, count(*) FILTER (dep_delay_min NOT BETWEEN -60 AND 2000), count(*)),
         ('between', 'arr_delay_min', 'warn', 1000, count(*) FILTER (arr_delay_min NOT BETWEEN -90 AND 2200), count(*)),
-        ('between', 'distance_miles', 'critical', 1000, count(*) FILTER (distance_miles NOT BETWEEN 10 AND 6000), count(*)),
+        ('between', 'distance_miles', 'critical', 1000, count(*) FILTER (distance_miles NOT BETWEEN 10 AND 6000),
+            count(*)),
         ('row_count', '(table)', 'warn', 1000, NULL, NULL)]) FROM flights
     UNION ALL SELECT 'raw_airports', count(*), unnest([
         ('not_null', 'airport_code', 'critical', 1000, count(*) - count(airport_code), count(*)),

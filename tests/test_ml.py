@@ -82,7 +82,7 @@ def test_baseline_penalty_is_exact_on_few_rows_with_a_constant_feature(feature_t
         temporal_split(feature_table).orderBy("flight_id").limit(25).withColumns(computed(distance_miles="300D"))
     )
     local = few.toArrow().to_pandas()
-    scored = with_probability(classifiers.fit_logistic(few, 25), few.withColumns(computed(distance_miles="2000D")))
+    scored = with_probability(classifiers.fit_logistic(few), few.withColumns(computed(distance_miles="2000D")))
     assert probabilities(scored) == pytest.approx(dict(zip(local.flight_id, exact_logistic(local, local))), rel=1e-3)
 
 
