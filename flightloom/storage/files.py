@@ -51,11 +51,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if need be."""
     system, location = resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if need be."""
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
