@@ -1,5 +1,10 @@
 """Calendar and wall-clock expressions. None depends on the session's time zone or locale."""
 
+from collections.abc import Collection
+from datetime import date
+
+from flightloom.functions.expressions import one_of
+
 
 def date_key(day: str) -> str:
     """A date as the number yyyyMMdd."""
@@ -21,6 +26,11 @@ def month_label(day: str) -> str:
     return f"substring_index(string({day}), '-', 2)"
 
 
+def on_days(day: str, days: Collection[date]) -> str:
+    """Whether a date is one of some days."""
+    return one_of(day, sorted(days)) if days else "false"
+
+
 def calendar_fields(day: str) -> dict[str, str]:
     """The attributes of the date dimension by name. Names are English and the week is the ISO week."""
     return {

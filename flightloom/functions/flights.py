@@ -1,5 +1,7 @@
 """The business vocabulary of flight operations, defined once for staging, marts and models."""
 
+from collections.abc import Mapping
+
 from flightloom.functions.expressions import band, first_match, literal, one_of
 
 # A flight counts as late from this many minutes on, by the US Department of Transportation's convention.
@@ -17,7 +19,7 @@ CAUSE_COLUMNS = {
     "Late Aircraft": "late_aircraft_delay_min",
 }
 
-# The official cancellation codes.
+# The official cancellation codes, which apply until a warehouse is given a list of its own.
 CANCELLATION_REASONS = {"A": "Carrier", "B": "Weather", "C": "National Air System", "D": "Security"}
 UNKNOWN = "Unknown"
 
@@ -58,9 +60,10 @@ def distance_bucket(miles: str) -> str:
     return band(miles, DISTANCE_BOUNDS, "long")
 
 
-def cancellation_reason(code: str) -> str:
-    """The reason behind a cancellation code; null for any other code."""
-    return first_match({reason: f"{code} = {literal(letter)}" for letter, reason in CANCELLATION_REASONS.items()})
+def cancellation_reason(code: str, reasons: Mapping[str, str] = CANCELLATION_REASONS) -> str:
+    """The reason behind a cancellation code; null for any other code. Several codes may share a reason."""
+    branches = " ".join(f"WHEN {literal(listed)} THEN {literal(reason)}" for listed, reason in reasons.items())
+    return f"CASE {code} {branches} END" if reasons else "string(NULL)"
 
 
 def or_unknown(label: str) -> str:

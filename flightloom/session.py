@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -70,6 +73,27 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+class Tally:
+    """Counts the `rows` that meet some named conditions while an action passes over them, without a second scan."""
+
+    def __init__(self, rows: DataFrame, **conditions: str) -> None:
+        self._names = list(conditions)
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *(F.count_if(F.expr(c)).alias(n) for n, c in conditions.items()))
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """The counts by name, once the action has ended."""
+        return dict.fromkeys(self._names, 0) | self._observation.get
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """Tuples of this process, such as a list of files, as a table whose size Spark knows."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values, schema=to_arrow_schema(columns)), columns)
+
+
 def report_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a handful of report records into a DataFrame, without starting Python workers.
 

@@ -29,10 +29,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, as listings give it."""
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with the escapes that a URI needs."""
+    return resolve(spark, path)[1].toUri().toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -51,6 +62,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file of any size, without a byte order mark; None if the file has none."""
+    system, location = resolve(spark, path)
+    if system.getScheme() == "file":
+        system = system.getRawFileSystem()
+    with closing(system.open(location)) as stream:
+        characters = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        line = getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine()
+    return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder if need be."""
     system, location = resolve(spark, path)

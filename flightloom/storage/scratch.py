@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.storage import files
 
-# All that this process stores in the shared folder lies under this name, which no other process uses.
+# Outside a `scratch_space`, this process keeps its intermediate results under a name that no other process uses.
 _OWN_FOLDER = f"flightloom-{uuid.uuid4().hex}"
 
+# The Spark local property that names a thread's innermost `scratch_space`. Its concurrent actions inherit it.
+_SPACE = "flightloom.scratch.space"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flightloom-"))
     return context.getCheckpointDir()
@@ -29,13 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return files.join(shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+    space = spark.sparkContext.getLocalProperty(_SPACE) or _OWN_FOLDER
+    return files.join(shared_folder(spark), space, f"{purpose}-{uuid.uuid4().hex}")
+
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate results in a new folder of their own, and remove that folder when the block ends.
 
-def discard_own_folder(spark: SparkSession) -> None:
-    """Remove what this process has put under `new_folder` paths. DataFrames that read from there become unusable."""
-    system, location = files.resolve(spark, files.join(shared_folder(spark), _OWN_FOLDER))
-    system.delete(location, True)
+    DataFrames made inside the block may read from there, so write or collect them before leaving it.
+    """
+    context, space = spark.sparkContext, f"flightloom-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_SPACE)
+    system, location = files.resolve(spark, files.join(shared_folder(spark), space))
+    context.setLocalProperty(_SPACE, space)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SPACE, outer)
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

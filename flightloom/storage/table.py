@@ -2,44 +2,55 @@
 
 from __future__ import annotations
 
+import calendar
+import itertools
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightloom.functions.dates import month_label
+from flightloom.functions.dates import month_label, on_days
 from flightloom.functions.expressions import literal
 from flightloom.storage import files
 from flightloom.storage.commits import Commit, CommitLog
 from flightloom.storage.scratch import cached
 
 PERIOD = "period"
-
-# A dated table is partitioned by month, as days would make tiny files, until a month reaches this size.
-DAILY_PARTITIONS_FROM_BYTES = 2 * 1024**3
+MONTH, DAY = "month", "day"
 
 MAX_BROADCAST_KEYS = 5_000_000
 
+# So many appends are rewritten as one, and so many of those again, which keeps the folders few at little cost.
+MERGE_WIDTH = 16
+
 Properties = Mapping[str, Any]
 
 
+class Draft(NamedTuple):
+    """Rows that are written, but not yet part of their table."""
+
+    rows: DataFrame
+    folders: list[str]
+
+
 class Table:
     """A folder of Parquet files and a record of which of them are current.
 
     Every write goes to a new subfolder and counts only once it is published, so a run that stops midway leaves
-    the previous content readable. With a `date_column`, which must be filled, the table is partitioned by date,
-    and a merge rewrites just the partitions that hold replaced rows. Properties are published together with the
-    rows and carry over to later writes.
+    the previous content readable. With a `date_column`, writes are partitioned by the `grain`, MONTH or DAY, and a
+    change rewrites just the partitions it touches. Properties are published together with the rows and carry over
+    to later writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, grain: str = MONTH) -> None:
         self.spark = spark
         self.path = str(path)
         self.date_column = date_column
+        self.grain = grain
         self._log = CommitLog(spark, self.path)
 
     def exists(self) -> bool:
@@ -50,6 +61,10 @@ class Table:
         """The properties published with the current content."""
         return self._log.latest().content.get("properties", {})
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current content. None of them ever changes."""
+        return _folders(self._log.latest())
+
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows; with `since`, only those from that date on, and older partitions are not opened."""
         state = self._current()
@@ -58,6 +73,11 @@ class Table:
         recent = self._scan(state, _folders_from(state, since.isoformat()))
         return recent.where(f"{self.date_column} >= {literal(since)}")
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The current rows of some days, from their partitions alone."""
+        state = self._current()
+        return self._scan(state, _holders(state, days)).where(on_days(self.date_column, days))
+
     def newest_date(self) -> date | None:
         """The greatest value of the date column, from the newest partition alone; None without rows."""
         state = self._log.latest()
@@ -75,105 +95,113 @@ class Table:
         in_range = self.read(since).where(f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}")
         return in_range.join(rows.select(key), key, "left_semi")
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None, unlisted: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table and return them as stored.
+    def draft(self, rows: DataFrame, clustered: bool = False) -> Draft:
+        """Write rows aside. `clustered` rows, of which each task holds few periods, need no shuffle for that."""
+        folders = self._write(self._arranged(rows, clustered))
+        return Draft(self._open(rows.schema, folders), folders)
 
-        `unlisted` columns are stored and returned for the caller's own use, but are no part of the table.
-        """
-        state = self._log.latest()
-        written = self._write(state, rows)
-        self._publish(state, rows.drop(*unlisted).schema, [], written, properties)
-        return self._open(rows.schema, written)
+    def replace(
+        self, rows: DataFrame | Draft, properties: Properties | None = None, clustered: bool = False
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as stored."""
+        state, written = self._log.latest(), rows if isinstance(rows, Draft) else self.draft(rows, clustered)
+        self._publish(state, written.rows.schema, written.folders, properties)
+        return written.rows
 
-    def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self._exchange(self._log.latest(), [], rows, properties=properties)
-
-    def upsert(self, rows: DataFrame, key: str, since: date | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows. When earlier appends are merged, `condense` may drop the rows that they outdate among them."""
+        self._exchange(self._log.latest(), [], self._arranged(rows), properties)
+        for level in itertools.count():
+            state = self._current()
+            peers = [folder for folder in _folders(state) if folder.startswith(f"{level}-")]
+            if len({folder.partition("/")[0] for folder in peers}) < MERGE_WIDTH:
+                return
+            self._exchange(state, peers, self._arranged(condense(self._scan(state, peers))), level=level + 1)
+
+    def replace_days(self, rows: DataFrame, days: Collection[date], properties: Properties | None = None) -> None:
+        """Put `rows` in the place of all stored rows of some days."""
+        state, arranged = self._log.latest(), self._arranged(rows)
+        holders = _holders(state, days)
+        if holders:
+            survivors = self._scan(state, holders).where(f"{on_days(self.date_column, days)} IS NOT TRUE")
+            arranged = arranged.unionByName(self._arranged(survivors, clustered=True))
+        self._exchange(state, holders, arranged, properties)
+
+    def upsert(
+        self, rows: DataFrame, key: str, since: date | None = None, properties: Properties | None = None
+    ) -> None:
         """Replace the stored rows that share a key with `rows`, whatever their date, and add the others.
 
-        A caller that knows that no such row is dated before `since` saves the search of the older partitions.
+        A caller that knows that no such row is dated before `since` saves the search of the older partitions. If
+        few rows are replaced, the rest of their partitions is copied without a shuffle.
         """
         state = self._log.latest()
         if not _folders(state):
-            self._exchange(state, [], rows)
+            self._exchange(state, [], self._arranged(rows), properties)
             return
         with cached(rows, eager=False):
             if self.date_column is None:
-                self._exchange(state, _folders(state), rows, self.read().join(rows, key, "left_anti"))
-            else:
-                self.merge(rows, key, self.matching(rows, key, since))
-
-    def merge(self, rows: DataFrame, key: str, replaced: DataFrame) -> None:
-        """`upsert` into a dated table, for a caller that has already found the stored rows which `rows` replace.
-
-        If those are few, the rest of their partitions is copied without a shuffle.
-        """
-        state = self._current()
-        with cached(replaced.select(key, self.date_column), eager=False) as outgoing:
-            count, days = outgoing.agg(F.count("*"), F.collect_set(self.date_column)).first()
-            periods = {period for day in map(str, days) for period in (day, day.rpartition("-")[0])}
-            holders = [folder for folder in _folders(state) if _period(folder) in periods]
-            stored = self._scan(state, holders)
-            if count <= MAX_BROADCAST_KEYS:
-                self._exchange(state, holders, rows, stored.join(F.broadcast(outgoing), key, "left_anti"))
-            else:
-                self._exchange(state, holders, rows.unionByName(stored.join(outgoing, key, "left_anti")))
-
-    def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        state = self._current()
-        self._exchange(state, _folders(state), self._scan(state, _folders(state)).hint("rebalance"))
+                merged = rows.unionByName(self.read().join(rows, key, "left_anti"))
+                self._exchange(state, _folders(state), merged, properties)
+                return
+            with cached(self.matching(rows, key, since).select(key, self.date_column), eager=False) as outgoing:
+                count, days = outgoing.selectExpr("count(*)", f"collect_set({self._day})").first()
+                holders, are_few = _holders(state, days), count <= MAX_BROADCAST_KEYS
+                survivors = self._scan(state, holders).join(
+                    F.broadcast(outgoing) if are_few else outgoing, key, "left_anti"
+                )
+                merged = self._arranged(rows).unionByName(self._arranged(survivors, clustered=are_few))
+                self._exchange(state, holders, merged, properties)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current content does not use, for a retention policy to expire between runs."""
-        written = files.list_names(self.spark, self._data_path())
-        current = set(_folders(self._log.latest()))
+        written, current = files.list_names(self.spark, self._data_path()), set(self.folders())
         return [self._data_path(folder) for write in written for folder in self._parts(write) if folder not in current]
 
+    @property
+    def _day(self) -> str:
+        return f"coalesce({self.date_column}, {literal(date.min)})"
+
+    def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        if self.date_column is None:
+            return rows
+        dated = rows.withColumn(PERIOD, F.expr({MONTH: month_label(self._day), DAY: f"string({self._day})"}[self.grain]))
+        # Rebalancing merges quiet periods into few tasks and splits a busy one over many.
+        return dated if clustered else dated.hint("rebalance", PERIOD)
+
     def _exchange(
         self,
         state: Commit,
         retired: Sequence[str],
-        rows: DataFrame,
-        survivors: DataFrame | None = None,
+        arranged: DataFrame,
         properties: Properties | None = None,
+        level: int = 0,
     ) -> None:
-        schema = StructType.fromJson(state.content["schema"]) if state.number else rows.schema
-        if _column_types(rows.schema) != _column_types(schema):
-            raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        given = (arranged.drop(PERIOD) if self.date_column else arranged).schema
+        schema = StructType.fromJson(state.content["schema"]) if state.number else given
+        if _column_types(given) != _column_types(schema):
+            raise ValueError(f"{self.path} holds {schema.simpleString()}, not {given.simpleString()}")
         kept = sorted(set(_folders(state)) - set(retired))
-        self._publish(state, schema, kept, self._write(state, rows, survivors), properties)
-
-    def _write(self, state: Commit, rows: DataFrame, survivors: DataFrame | None = None) -> list[str]:
-        """Write rows to a new folder. `survivors` are still grouped by partition, so they need no shuffle."""
-        if self.date_column is not None:
-            period = f"string({self.date_column})" if state.content.get("daily") else month_label(self.date_column)
-            # Rebalancing merges quiet periods into few tasks and splits a busy one over many.
-            rows = rows.withColumn(PERIOD, F.expr(period)).hint("rebalance", PERIOD)
-            survivors = None if survivors is None else survivors.withColumn(PERIOD, F.expr(period))
-        if survivors is not None:
-            rows = rows.unionByName(survivors)
-        write = uuid.uuid4().hex
-        rows.write.parquet(self._data_path(write), partitionBy=PERIOD if self.date_column else None)
+        self._publish(state, schema, kept + self._write(arranged, level), properties)
+
+    def _write(self, arranged: DataFrame, level: int = 0) -> list[str]:
+        write = f"{level}-{uuid.uuid4().hex}"
+        arranged.write.parquet(self._data_path(write), partitionBy=PERIOD if self.date_column else None)
         return self._parts(write)
 
     def _parts(self, write: str) -> list[str]:
-        if self.date_column is None:
-            return [write]
-        return [files.join(write, name) for name in files.list_names(self.spark, self._data_path(write))]
+        names = files.list_names(self.spark, self._data_path(write))
+        is_partitioned = all(name.startswith(f"{PERIOD}=") for name in names)
+        return [files.join(write, name) for name in names] if is_partitioned else [write]
 
-    def _publish(
-        self, after: Commit, schema: StructType, kept: list[str], written: list[str], properties: Properties | None
-    ) -> None:
-        sizes = (files.size(self.spark, self._data_path(folder)) for folder in written if self.date_column)
-        content = {
-            "schema": schema.jsonValue(),
-            "folders": kept + written,
-            "daily": after.content.get("daily") or any(size >= DAILY_PARTITIONS_FROM_BYTES for size in sizes),
-            "properties": {**after.content.get("properties", {}), **(properties or {})},
-        }
-        self._log.publish(content, after)
+    def _publish(self, after: Commit, schema: StructType, folders: list[str], properties: Properties | None) -> None:
+        merged = {**after.content.get("properties", {}), **(properties or {})}
+        self._log.publish({"schema": schema.jsonValue(), "folders": folders, "properties": merged}, after)
 
     def _current(self) -> Commit:
         state = self._log.latest()
@@ -191,6 +219,15 @@ class Table:
         return files.join(self.path, "data", *names)
 
 
+def days_in(folders: Iterable[str]) -> set[date]:
+    """All days that some partition folders can hold."""
+    days = set()
+    for period in set(map(_period, folders)):
+        year, month, *day = map(int, period.split("-"))
+        days.update(date(year, month, number) for number in day or range(1, calendar.monthrange(year, month)[1] + 1))
+    return days
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -200,7 +237,13 @@ def _folders(state: Commit) -> list[str]:
 
 
 def _period(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """A folder's month or day in ISO form; empty for an unpartitioned one, which may hold any date."""
+    return folder.partition("=")[2]
+
+
+def _holders(state: Commit, days: Iterable[date]) -> list[str]:
+    periods = {period for day in map(str, days) for period in (day, day.rpartition("-")[0], "")}
+    return [folder for folder in _folders(state) if _period(folder) in periods]
 
 
 def _folders_from(state: Commit, start: str) -> list[str]:

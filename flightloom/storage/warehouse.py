@@ -10,22 +10,27 @@ from flightloom.session import map_concurrently
 from flightloom.storage import files
 from flightloom.storage.commits import CommitLog
 from flightloom.storage.scratch import new_folder
-from flightloom.storage.table import Table
+from flightloom.storage.table import MONTH, Table
 
 # A table's layer follows from the first word of its name; all others are marts.
 LAYERS = {"raw": "raw", "ingestion": "raw", "stg": "staging", "live": "live"}
 MARTS = "marts"
 
-# Tables that are merged into are partitioned, so that a merge rewrites only the dates it touches.
-DATE_COLUMNS = {"fact_flights": "flight_date", "live_fact_flights": "flight_date", "live_flight_ledger": "flight_date"}
+# These tables are partitioned by flight date, so that a change reads and rewrites only the dates it touches.
+DATED_TABLES = ("raw_flights", "stg_flights", "stg_departures", "fact_flights", "flight_features")
 
 
 class Warehouse:
-    """Tables by name, in one subfolder per layer."""
+    """Tables by name, in one subfolder per layer.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    `grain` partitions the dated tables by MONTH or by DAY, which suits months of several gigabytes. It may change
+    between runs; partitions keep their grain until they are next rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, grain: str = MONTH) -> None:
         self.spark = spark
         self.path = str(path)
+        self.grain = grain
         self._feeds = CommitLog(spark, files.join(self.path, "feed"))
 
     @classmethod
@@ -36,7 +41,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been written yet."""
         layer = LAYERS.get(name.partition("_")[0], MARTS)
-        return Table(self.spark, files.join(self.path, layer, name), DATE_COLUMNS.get(name))
+        date_column = "flight_date" if name in DATED_TABLES else None
+        return Table(self.spark, files.join(self.path, layer, name), date_column, self.grain)
 
     def table_names(self) -> list[str]:
         """The names of all tables that have been written to."""

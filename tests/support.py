@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -33,6 +35,10 @@ DAY = date(2024, 3, 1)
 LOAD = {"loaded_at": datetime(2024, 3, 2, 6), "source_file": "test.csv", "batch_id": "batch_20240302_060000"}
 AIRPORT_CODES = ("AAA", "BBB", "CCC")
 
+# Pauses between losses grow, so that a slow machine too gets through a stage before Spark gives up on it.
+FIRST_PAUSE_SECONDS = 0.2
+PAUSE_GROWTH = 1.5
+
 
 def flight(flight_id: int, **changes: Any) -> Record:
     """An unremarkable raw flight, with some values changed."""
@@ -175,6 +181,29 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert found == wanted or all(map(_close, found, wanted)), f"{found} is not {wanted}"
 
 
+@contextmanager
+def losing_work(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget every shuffle output and cached block again and again, as if executors were lost."""
+    context, finished = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def keep_losing() -> None:
+        pause = FIRST_PAUSE_SECONDS
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+            pause *= PAUSE_GROWTH
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def _sorted(tuples: Iterable[tuple[Any, ...]]) -> list[tuple[Any, ...]]:
     def comparable(value: Any) -> tuple[bool, Any]:
         return value is not None, round(value, 7) if isinstance(value, float) else value

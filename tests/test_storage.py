@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from flightloom.session import run_concurrently
 from flightloom.storage import scratch
 from flightloom.storage.commits import CommitLog
-from flightloom.storage.table import Table
+from flightloom.storage.table import DAY, Table
 from tests.support import frame, rows
 
 COLUMNS = "id int, day date, note string"
@@ -46,9 +47,8 @@ def test_a_failed_write_leaves_the_previous_content(spark, dated):
     assert (rows(dated.read()), dated.newest_date(), dated.properties()) == (STORED, MARCH, {"feed": "one"})
 
 
-def test_a_large_table_turns_to_daily_partitions_and_opens_only_those_needed(spark, dated, monkeypatch):
-    monkeypatch.setattr("flightloom.storage.table.DAILY_PARTITIONS_FROM_BYTES", 1)
-    dated.compact()
+def test_a_table_can_turn_to_daily_partitions_and_opens_only_those_needed(spark, dated):
+    dated.grain = DAY
     dated.append(frame(spark, COLUMNS, [(4, date(2024, 3, 6), "d"), (5, date(2024, 3, 1), "e")]))
     recent = dated.read(since=MARCH)
     assert rows(recent, "id") == [(3,), (4,)]
@@ -59,10 +59,20 @@ def test_a_large_table_turns_to_daily_partitions_and_opens_only_those_needed(spa
     assert (dated.newest_date(), dated.read().count()) == (date(2024, 3, 1), 5)
 
 
-def test_compaction_keeps_the_rows(spark, dated):
-    dated.append(frame(spark, COLUMNS, [(4, MARCH, "d")]))
-    dated.compact()
-    assert rows(dated.read()) == [*STORED, (4, MARCH, "d")] and len(dated.read().inputFiles()) == 3
+def test_appends_are_merged_so_that_folders_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightloom.storage.table.MERGE_WIDTH", 3)
+    log, folder_counts = Table(spark, str(tmp_path)), []
+    for n in range(10):
+        log.append(spark.range(n, n + 1))
+        folder_counts.append(len(log.folders()))
+    assert rows(log.read()) == list(zip(range(10))) and folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+
+def test_days_are_replaced_and_rows_without_a_date_survive(spark, dated):
+    dated.append(frame(spark, COLUMNS, [(4, date(2024, 3, 6), "d"), (5, None, "e")]))
+    dated.replace_days(frame(spark, COLUMNS, [(6, MARCH, "f")]), [JANUARY, MARCH])
+    assert rows(dated.read(), "id") == [(2,), (4,), (5,), (6,)]
+    assert rows(dated.read_days([FEBRUARY, MARCH]), "id") == [(2,), (6,)]
 
 
 def test_an_empty_table_keeps_its_schema_and_can_be_merged_into(spark, dated):
@@ -103,6 +113,14 @@ def test_scratch_space_is_the_checkpoint_folder(spark):
     assert all(folder in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_space_removes_what_was_made_in_it_and_nothing_else(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_space(spark):
+        (inside,) = run_concurrently(spark, lambda: scratch.materialize(spark.range(3)).inputFiles())
+    assert not any(Path(path.removeprefix("file:")).exists() for path in inside)
+    assert before.count() == scratch.materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
