@@ -120,7 +120,7 @@ def file_profile(typed: DataFrame) -> DataFrame:
 def profile_delivery(tree: CsvTree, warehouse: Warehouse) -> DataFrame:
     """Profile the regulator's files and return the stored profile. Its overall row and the null rates are reported."""
     tree.require([BTS.date_column])
-    typed = materialize(typed_bts_records(tree.records(BTS.columns)))
+    typed = materialize(typed_bts_records(tree.lines(BTS.columns)))
     if typed.isEmpty():
         raise DeliveryError(f"no parsable records under {tree.folder}")
 
