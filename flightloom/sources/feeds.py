@@ -11,10 +11,9 @@ from flightloom import schemas
 from flightloom.functions.dates import minutes_after_midnight, strict_date
 from flightloom.functions.expressions import computed, literal, named
 from flightloom.functions.flights import CAUSE_COLUMNS
-from flightloom.functions.keys import row_hash
 from flightloom.functions.numbers import is_plain_decimal, whole_number
 from flightloom.functions.text import base_name, null_if_blank
-from flightloom.storage.scratch import materialize
+from flightloom.sources.flight_ids import proposed_id
 
 # What makes a scheduled flight one flight, whoever reports it.
 SCHEDULE_KEY = ("flight_date", "carrier_code", "flight_number", "origin", "scheduled_departure_min")
@@ -60,8 +59,11 @@ class FileFeed:
         emptied = {column: f"nullif({column}, '')" for column in self.columns}
         return records.where(self.is_parsable).select(*named(**emptied), "file_path")
 
-    def flights(self, records: DataFrame, with_places: bool = False) -> DataFrame:
-        """One raw flight per parsable record, repeats kept, with its `source_file`."""
+    def flights(self, records: DataFrame, with_places: bool = False, source_file: str | None = None) -> DataFrame:
+        """One raw flight per parsable record, repeats kept, with its proposed id and its `source_file`.
+
+        The ids are final only after `flight_ids.settle_ids`. `source_file` replaces the usual expression.
+        """
         places = self.place_columns if with_places else ()
         # One loop over the fields, rather than one expression each, keeps the generated code small enough to compile.
         integers = f"transform(array({', '.join(self.integer_columns)}), field -> {whole_number('field')})"
@@ -69,24 +71,11 @@ class FileFeed:
             self.parsable(records)
             .selectExpr("*", f"{integers} AS integers")
             .withColumns(computed(**{column: f"get(integers, {i})" for i, column in enumerate(self.integer_columns)}))
-            .select(*named(**self.mapping, source_file=self.source_file), *places)
-            .selectExpr(f"{row_hash(self.identity)} AS flight_id", "*")
+            .select(*named(**self.mapping, source_file=source_file or self.source_file), *places)
+            .selectExpr(f"{proposed_id(self.identity)} AS flight_id", "*")
             .selectExpr(*schemas.FLIGHTS, "source_file", *places)
         )
 
-    def separate_ids(self, flights: DataFrame, salt: int = 1) -> DataFrame:
-        """Give new ids to different flights whose hashes collide; returns `flights` itself if there are none.
-
-        About n² / 2^64 ids are shared among n flights, and staging would take such flights for one.
-        """
-        holders = flights.select("flight_id", *self.identity).distinct().groupBy("flight_id")
-        shared = materialize(holders.agg(*named(_holders="count(*)")).where("_holders > 1"))
-        if shared.isEmpty():
-            return flights
-        new_id = f"if(_holders > 1, {row_hash([str(salt), *self.identity])}, flight_id)"
-        rehashed = flights.join(shared, "flight_id", "left").withColumns(computed(flight_id=new_id)).drop("_holders")
-        return self.separate_ids(rehashed, salt + 1)
-
 
 # The regulator's field for each delay cause.
 _BTS_CAUSES = {

@@ -10,14 +10,14 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from flightloom import schemas
 from flightloom.cli import main
-from flightloom.functions.keys import row_hash
-from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest
+from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest, reread_sources
 from flightloom.quality.profile import profile_delivery
 from flightloom.session import changed_settings
-from flightloom.sources import operational
+from flightloom.sources import flight_ids, operational
 from flightloom.sources.csv_tree import CsvTree, DeliveryError
 from flightloom.sources.feeds import BTS, KAGGLE
 from tests.support import airport, bts_record, flight, rows, table, values, write_csv, write_operational
@@ -44,6 +44,32 @@ def test_columns_are_matched_by_name_and_broken_lines_are_counted(spark, tmp_pat
     assert scan.skipped_lines == 6
 
 
+def test_no_file_is_lost_for_its_name(tmp_path, warehouse):
+    names = ["a.csv", "_b.csv", ".c.csv", "_2024/d.csv", ".x/_y/e f.csv", "g 10:30.csv", "k=v/h*{1}.csv", "i.csv/é.csv"]
+    for number, name in enumerate(names):
+        write_csv(tmp_path / "in" / name, BTS.columns, [bts_record(flight_number_reporting_airline=str(number))])
+    (tmp_path / "in" / "empty.csv").touch()
+    result = ingest(warehouse, "bts", str(tmp_path / "in"), CLOCK)
+    landed = rows(warehouse.read("raw_flights"), "flight_number", "source_file")
+    assert landed == [(number, f"bts/{Path(name).name}") for number, name in enumerate(names)]
+    assert (result.broken_lines, result.unparsable_records) == (0, 0)
+    assert reread_sources(warehouse, "bts", str(tmp_path / "in"))["flights"].count() == len(names)
+
+
+def test_a_tree_without_files_has_no_records(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "absent"):
+        tree = CsvTree.open(spark, str(folder))
+        scan = tree.scan(["a"])
+        assert (scan.records.columns, rows(scan.records), scan.skipped_lines) == (["a", "file_path"], [], 0)
+        assert rows(tree.inventory()) == []
+
+
+def test_a_single_column_keeps_blanks_and_skips_empty_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a\n1\n\n \n""\n1,2\n')
+    scan = CsvTree.open(spark, str(tmp_path)).scan(["a"])
+    assert (rows(scan.records, "a"), scan.skipped_lines) == ([(None,), (" ",), ("1",)], 2)
+
+
 def strict_fields(line):
     """A line's fields, found character by character; None if it is empty or breaks the quoting rule."""
     fields, state = [""], "start"
@@ -65,19 +91,20 @@ def test_every_short_line_is_split_as_a_state_machine_would(spark, tmp_path):
     lines += [f'{odd},"{odd}",{odd}' for odd in ("$1", "\\", "\0", "\t ", "\u2028", "\x85", "#", "\U0001f6eb")]
     (tmp_path / "all.csv").write_text("\n".join(["a,skipped,c", *lines]), encoding="utf-8")
     sound = [fields for fields in map(strict_fields, lines) if fields and len(fields) == 3]
-    found = rows(CsvTree.open(spark, str(tmp_path)).records(["c", "a"]), "a", "c")
+    found = rows(CsvTree.open(spark, str(tmp_path)).scan(["c", "a"]).records, "a", "c")
     assert Counter(found) == Counter((a or None, c or None) for a, _, c in sound)
 
 
-def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path):
+@pytest.mark.parametrize("name", ["big.csv", "_big.csv"])
+def test_a_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path, name):
     long_remark = 'say "x", ' * 5000
     write_csv(
-        tmp_path / "big.csv", ["remark", "n"], [{"n": n, "remark": long_remark if n == 7 else "a"} for n in range(3000)]
+        tmp_path / name, ["remark", "n"], [{"n": n, "remark": long_remark if n == 7 else "a"} for n in range(3000)]
     )
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
-        records = CsvTree.open(spark, str(tmp_path)).records(["n", "remark"])
-        assert records.rdd.getNumPartitions() > 10
-        remarks = values(records, "n", "remark")
+        tree = CsvTree.open(spark, str(tmp_path))
+        assert tree.lines(["n"]).rdd.getNumPartitions() > 10
+        remarks = values(tree.scan(["n", "remark"]).records, "n", "remark")
     assert set(remarks) == set(map(str, range(3000))) and remarks["7"] == long_remark
 
 
@@ -116,10 +143,11 @@ def test_regulator_files_land_with_derived_lists_and_an_audit(spark, tmp_path, w
     assert loaded == {"raw.flights": 3, "raw.airports": 3, "raw.carriers": 1, "raw.weather": 0}
 
 
-def test_files_with_only_a_header_land_as_empty_tables(tmp_path, warehouse):
+def test_files_with_only_a_header_land_as_empty_tables(tmp_path, warehouse, caplog):
     write_csv(tmp_path / "in" / "a.csv", KAGGLE.required, [])
     result = ingest(warehouse, "kaggle", str(tmp_path / "in"), CLOCK)
     assert result.succeeded and [entry.rows_loaded for entry in result.entries] == [0, 0, 0, 0]
+    assert "no airport master data" in caplog.text and "no carrier master data" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -160,13 +188,35 @@ def test_an_operational_source_with_other_columns_is_refused(tmp_path, warehouse
     assert not warehouse.table("raw_flights").exists()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a "b"', True), ("a\nb", False)])
-def test_large_files_are_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
-    write_csv(tmp_path / "a.csv", ["n", "note"], [{"n": n, "note": note} for n in range(2000)])
+NOTES = {"n": "int", "note": "string"}
+
+
+@pytest.mark.parametrize("size", [4, 3000])
+def test_mixed_line_endings_give_the_same_rows_at_any_size(spark, tmp_path, size):
+    notes = {"plain.csv": ["p", 'a "b"'], "_spanning.csv": ["p", "a\n\nb", '"\r\n"', "long\n" * (size // 100 + 1)]}
+    expected = []
+    for name, texts in notes.items():
+        records = [(n, texts[n % len(texts)]) for n in range(size)]
+        quoted = (f"{n},{note}" if note == "p" else f'{n},"{note.replace('"', '""')}"' for n, note in records)
+        lines = (line + ("\r\n" if n % 3 else "\n") for n, line in enumerate(["n,note", *quoted]))
+        (tmp_path / name).write_bytes("".join(lines).encode())
+        expected += records
+    (tmp_path / "_SUCCESS").write_text("no records")
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = operational.read_typed_csv(spark, str(tmp_path), {"n": "int", "note": "string"}, large_file_bytes=1000)
-        assert (read.rdd.getNumPartitions() > 1) == is_split
-        assert rows(read) == [(n, note) for n in range(2000)]
+        read = operational.read_typed_csv(spark, str(tmp_path), NOTES)
+        assert rows(read) == sorted(expected)
+        tasks = read.where("""note = 'a "b"'""").selectExpr("spark_partition_id()").distinct().count()
+    assert (tasks > 1) == (size > 4)
+
+
+def test_a_file_that_ends_inside_a_value_or_has_other_columns_is_refused(spark, tmp_path):
+    # These files are corrupted on purpose.
+    (tmp_path / "cut.csv").write_text('n,note\n1,"a\nb')
+    with pytest.raises(DeliveryError, match="cut.csv ends inside"):
+        operational.read_typed_csv(spark, str(tmp_path / "cut.csv"), NOTES)
+    (tmp_path / "other.csv").write_text('n,remark\n1,"a\nb"')
+    with pytest.raises(PySparkException, match="header does not conform"):
+        operational.read_typed_csv(spark, str(tmp_path / "other.csv"), NOTES).collect()
 
 
 def test_profile_is_written_with_null_rates(spark, tmp_path, warehouse):
@@ -191,16 +241,12 @@ def test_profiling_fails_without_parsable_records(spark, tmp_path, warehouse):
     assert main(profile, spark) == 0
 
 
-def test_flights_whose_hashes_collide_get_ids_of_their_own(tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr("flightloom.sources.feeds.row_hash", lambda parts: f"{row_hash(parts)} % 400")
-    write_csv(tmp_path / "in" / "a.csv", BTS.columns, [bts_record(tail_number=f"T{n % 60}") for n in range(120)])
-
-    def distinct_ids():
-        ingest(warehouse, "bts", str(tmp_path / "in"), CLOCK)
-        landed = rows(warehouse.read("raw_flights"), "flight_id", "tail_number")
-        assert (len(landed), len(set(landed))) == (120, 60)
-        return len(dict(landed))
-
-    assert distinct_ids() < 60
-    monkeypatch.setattr("flightloom.jobs.ingest.ID_CHECK_FROM_ROWS", 120)
-    assert distinct_ids() == 60
+def test_colliding_flights_get_ids_of_their_own_and_keep_them(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(flight_ids, "HASH_BITS", 7)
+    landed = set()
+    for number, tails in enumerate((range(30), range(20, 50), range(50))):
+        write_csv(tmp_path / str(number) / "a.csv", BTS.columns, [bts_record(tail_number=f"T{n}") for n in tails] * 2)
+        assert ingest(warehouse, "bts", str(tmp_path / str(number)), CLOCK).entries[0].rows_loaded == 2 * len(tails)
+        landed |= set(rows(warehouse.read("raw_flights"), "flight_id", "tail_number"))
+    assert len(landed) == len(dict(landed)) == 50
+    assert warehouse.read("raw_flights").selectExpr(flight_ids.proposed_id(BTS.identity)).distinct().count() < 50
