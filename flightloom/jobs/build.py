@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from flightloom.functions.expressions import computed, literal
 from flightloom.jobs import incremental
-from flightloom.models import dimensions, facts, features, marts, staging
+from flightloom.jobs.features import refresh_features
+from flightloom.models import dimensions, facts, marts, staging
 from flightloom.quality.checks import CheckResult
 from flightloom.quality.integrity import check_warehouse
 from flightloom.session import map_concurrently, utc_now
@@ -46,7 +47,6 @@ DEFINITIONS: Mapping[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "fact_flights": (facts.fact_flights, ["stg_flights"]),
     "dim_airport": (dimensions.dim_airport, ["stg_airports"]),
     "dim_airline": (dimensions.dim_airline, ["stg_carriers"]),
-    "flight_features": (features.flight_features, ["fact_flights", "dim_airline"]),
     "fact_flight_delays": (facts.fact_flight_delays, ["fact_flights"]),
     # The calendar spans the fact, which keeps flights that have since left the raw layer.
     "dim_date": (dimensions.dim_date, ["fact_flights"]),
@@ -76,9 +76,10 @@ class BuildOptions:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The mode in which the merged tables were built, and the result of every test."""
+    """How the merged tables were built, as in `incremental.Refresh`, and the result of every test."""
 
     mode: str
+    ignored_flights: int
     tests: list[CheckResult]
 
     @property
@@ -96,8 +97,12 @@ def build(
     warehouse: Warehouse, options: BuildOptions = BuildOptions(), raw: Mapping[str, DataFrame] | None = None
 ) -> BuildResult:
     """Write the tables, then test them as stored. The feed is recorded after a whole build that passes."""
-    mode = write_tables(warehouse, options, raw)
-    result = BuildResult(mode, check_warehouse(warehouse, options.only))
+    return finish_build(warehouse, options, write_tables(warehouse, options, raw))
+
+
+def finish_build(warehouse: Warehouse, options: BuildOptions, written: incremental.Refresh) -> BuildResult:
+    """Test tables that have been written, and record the feed if they are all there and pass."""
+    result = BuildResult(*written, check_warehouse(warehouse, options.only))
     for test in result.failures:
         logger.warning("%s.%s fails %s (%d)", test.table_name, test.column_name, test.check_name, test.unexpected_count)
     if result.succeeded and options.only is None:
@@ -107,27 +112,40 @@ def build(
 
 def write_tables(
     warehouse: Warehouse, options: BuildOptions = BuildOptions(), raw: Mapping[str, DataFrame] | None = None
-) -> str:
-    """Write the tables and return the build mode. `raw` stands in for the warehouse's own raw tables."""
+) -> incremental.Refresh:
+    """Write the tables without testing them. `raw` stands in for the warehouse's own raw tables."""
     mode = incremental.FULL if options.full_refresh else incremental.build_mode(warehouse, options.feed)
+    merges, stamp, ignored = mode == incremental.INCREMENTAL, {"feed": options.feed}, []
+    fact, staged = warehouse.table("fact_flights"), warehouse.table("stg_flights")
 
     def read(name: str) -> DataFrame:
         return raw[name] if raw and name in raw else warehouse.read(name)
 
+    def in_full(name: str) -> DataFrame:
+        definition, inputs = DEFINITIONS[name]
+        return definition(*map(read, inputs))
+
     def write(name: str) -> None:
         table = warehouse.table(name)
-        if name == "dim_airline_snapshot":
+        if name == "stg_flights":
+            table.replace(staging.with_reasons(in_full(name), incremental.stored_reasons(warehouse)), stamp)
+        elif name == "fact_flights" and merges:
+            sources = read("raw_flights"), read("raw_airports")
+            ignored.append(incremental.merge_fact(fact, *sources, options.lookback_days, staged=staged))
+        elif name == "fact_flights":
+            # The staged flights are partitioned as the fact is, so it is derived without a shuffle.
+            table.replace(in_full(name), stamp | incremental.load_mark(read("raw_flights")), clustered=True)
+        elif name == "dim_airline_snapshot":
             load = read("stg_carriers").withColumns(computed(loaded_at=literal(options.clock or utc_now())))
             incremental.snapshot_carriers(table, load)
-        elif name == "fact_flights" and mode == incremental.INCREMENTAL:
-            incremental.merge_staged(table, read("stg_flights"), options.lookback_days)
-        elif name == "daily_ops_summary" and mode == incremental.INCREMENTAL:
-            incremental.refresh_summary(table, warehouse.table("fact_flights"), options.lookback_days)
+        elif name == "flight_features":
+            refresh_features(table, fact, read("dim_airline"), rebuild=not merges or options.only is not None)
+        elif name == "daily_ops_summary" and merges:
+            incremental.refresh_summary(table, fact, options.lookback_days)
         else:
-            definition, inputs = DEFINITIONS[name]
-            table.replace(definition(*map(read, inputs)), {"feed": options.feed})
+            table.replace(in_full(name), stamp)
 
     for step in STEPS:
         wanted = [name for name in step if options.only is None or name in options.only]
         map_concurrently(warehouse.spark, write, wanted)
-    return mode
+    return incremental.Refresh(mode, sum(ignored))

@@ -6,7 +6,10 @@ stopped can therefore simply be started again.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import logging
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +17,12 @@ from flightloom.functions.expressions import literal
 from flightloom.models import dimensions, facts, marts, staging
 from flightloom.session import run_concurrently
 from flightloom.sources.feeds import FILE_FEEDS
+from flightloom.sources.reasons import reasons_by_code
 from flightloom.storage.table import Table
 from flightloom.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # How many of the stored days a refresh revisits for late and corrected flights.
 LOOKBACK_DAYS = 3
 
@@ -27,6 +33,35 @@ FULL = "full"
 INCREMENTAL = "incremental"
 MERGED_TABLES = ("fact_flights", "daily_ops_summary")
 
+REASONS_TABLE = "raw_cancellation_reasons"
+
+# A property of the fact: the time of the latest load that has been offered to it.
+LOADED_THROUGH = "loaded_through"
+
+
+class Refresh(NamedTuple):
+    """The mode in which the merged tables were built, and the newly loaded flights that the lookback ignored."""
+
+    mode: str
+    ignored_flights: int = 0
+
+
+def stored_reasons(warehouse: Warehouse) -> dict[str, str] | None:
+    """The warehouse's own cancellation reasons by code; None if it uses the official ones."""
+    table = warehouse.table(REASONS_TABLE)
+    return reasons_by_code(table.read()) if table.exists() else None
+
+
+def load_mark(raw_flights: DataFrame) -> dict[str, datetime | None]:
+    """Properties for a fact that has been built from all these rows."""
+    return {LOADED_THROUGH: raw_flights.selectExpr("max(loaded_at)").first()[0]}
+
+
+def new_loads(table: Table, raw_flights: DataFrame) -> DataFrame:
+    """The raw rows that were loaded after the table's `load_mark`."""
+    mark = table.properties().get(LOADED_THROUGH)
+    return raw_flights.where(f"loaded_at > {literal(datetime.fromisoformat(mark))}") if mark else raw_flights
+
 
 def first_fact_date(fact: Table, lookback_days: int = LOOKBACK_DAYS) -> date:
     """The earliest flight date that a merge takes: the day after the stored fact's newest date less the lookback."""
@@ -39,22 +74,33 @@ def first_summary_date(summary: Table, lookback_days: int = LOOKBACK_DAYS) -> da
     return newest and newest - timedelta(days=lookback_days)
 
 
-def merge_fact(fact: Table, raw_flights: DataFrame, airports: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
-    """Clean the recent raw flights and upsert them by id. Changes to flights before the lookback are ignored."""
-    since = first_fact_date(fact, lookback_days)
-    _upsert_flights(fact, staging.stage_flights_since(raw_flights, airports, since), since)
-
+def merge_fact(
+    fact: Table,
+    raw_flights: DataFrame,
+    airports: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+    reasons: Mapping[str, str] | None = None,
+    staged: Table | None = None,
+) -> int:
+    """Upsert the recent flights by id, cleaning them unless they are already `staged`.
 
-def merge_staged(fact: Table, stg_flights: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
-    """`merge_fact` for flights that are already staged."""
+    Flights dated before the lookback are ignored. Those among the loads since the last merge are counted, and
+    their number is returned: `backfill` or a full refresh brings them in.
+    """
     since = first_fact_date(fact, lookback_days)
-    _upsert_flights(fact, stg_flights.where(f"flight_date >= {literal(since)}"), since)
-
-
-def _upsert_flights(fact: Table, recent: DataFrame, since: date) -> None:
-    """A file feed's ids are hashed from the date, so only other feeds can have an old version on an earlier day."""
-    keeps_its_date = fact.properties().get("feed") in FILE_FEEDS
-    fact.upsert(facts.fact_flights(recent), "flight_id", since if keeps_its_date else None)
+    too_old = f"count(DISTINCT flight_id) FILTER (WHERE flight_date < {literal(since)})"
+    (latest_load, ignored), recent = run_concurrently(
+        fact.spark,
+        new_loads(fact, raw_flights).selectExpr("max(loaded_at)", too_old).first,
+        lambda: staged.read(since) if staged else staging.stage_flights_since(raw_flights, airports, since),
+    )
+    # A file feed's ids hold the date, so only other feeds can have an old version on an earlier day.
+    search_from = since if fact.properties().get("feed") in FILE_FEEDS else None
+    mark = {LOADED_THROUGH: latest_load} if latest_load else None
+    fact.upsert(facts.fact_flights(staging.with_reasons(recent, reasons)), "flight_id", search_from, mark)
+    if ignored:
+        logger.warning("ignored %d newly loaded flights that are dated before %s", ignored, since)
+    return ignored
 
 
 def refresh_summary(summary: Table, fact: Table, lookback_days: int = LOOKBACK_DAYS) -> None:
@@ -92,17 +138,19 @@ def build_mode(warehouse: Warehouse, feed: str) -> str:
 
 def refresh_flights(
     warehouse: Warehouse, feed: str, raw_flights: DataFrame, airports: DataFrame, lookback_days: int = LOOKBACK_DAYS
-) -> str:
-    """Bring the fact, the daily trends and the daily summary up to date, and return the build mode used.
+) -> Refresh:
+    """Bring the fact, the daily trends and the daily summary up to date.
 
     This is the quick path between full builds: it stages only recent loads and leaves the other marts alone.
     """
     fact, summary = map(warehouse.table, MERGED_TABLES)
     mode, stamp = build_mode(warehouse, feed), {"feed": feed}
+    reasons, ignored = stored_reasons(warehouse), 0
     if mode == FULL:
-        fact.replace(facts.fact_flights(staging.stage_flights(raw_flights, airports)), stamp)
+        staged = staging.with_reasons(staging.stage_flights(raw_flights, airports), reasons)
+        fact.replace(facts.fact_flights(staged), stamp | load_mark(raw_flights))
     else:
-        merge_fact(fact, raw_flights, airports, lookback_days)
+        ignored = merge_fact(fact, raw_flights, airports, lookback_days, reasons)
 
     def write_summary() -> None:
         if mode == FULL:
@@ -115,4 +163,4 @@ def refresh_flights(
 
     run_concurrently(warehouse.spark, write_summary, write_trends)
     warehouse.record_feed(feed)
-    return mode
+    return Refresh(mode, ignored)

@@ -6,63 +6,72 @@ delays never leak into its features.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from flightloom.functions.dates import day_of_week, is_weekend
+from flightloom.functions.dates import day_of_week, is_weekend, on_days
 from flightloom.functions.expressions import literal, named
 from flightloom.functions.flights import DEPARTED, LEFT_LATE, ROUTE, distance_bucket
 from flightloom.functions.numbers import ratio_or_zero
 from flightloom.operators.joins import broadcast_if_small
 from flightloom.operators.ordered import running_totals, weighted_median
 from flightloom.operators.trailing import trailing_sums
-from flightloom.session import map_concurrently
+from flightloom.session import Tally, map_concurrently
+from flightloom.storage.scratch import materialize
 
 HISTORY_DAYS = 30
 SLOT = ("origin_airport", "flight_date", "dep_hour")
+ROUTE_DAY = (*ROUTE, "flight_date")
+CARRIER_DAY = ("carrier_code", "flight_date")
 
-# All that `flight_features` reads of a cleaned flight.
-INPUT_COLUMNS = (
-    "flight_id",
-    "flight_date",
-    "carrier_code",
-    *ROUTE,
-    "scheduled_departure_ts",
-    "distance_miles",
-    "dep_delay_min",
-    "is_cancelled",
-)
+# What is known of a flight in advance, and all that `flight_features` reads of it afterwards.
+SCHEDULE_COLUMNS = ("flight_id", "flight_date", "carrier_code", *ROUTE, "scheduled_departure_ts", "distance_miles")
+INPUT_COLUMNS = (*SCHEDULE_COLUMNS, "dep_delay_min", "is_cancelled")
+
+_COUNTS = {
+    "day_flights": f"count_if({DEPARTED})",
+    "day_late": f"count_if({DEPARTED} AND {LEFT_LATE})",
+    "all_scheduled": "count(*)",
+}
 
 
 def origin_hour_congestion(flights: DataFrame) -> DataFrame:
     """Per origin, day and scheduled hour with a departure: the flights that left, and all that were scheduled."""
-    return (
-        flights.where("scheduled_departure_ts IS NOT NULL")
-        .groupBy("origin_airport", "flight_date", *named(dep_hour="hour(scheduled_departure_ts)"))
-        .agg(*named(scheduled_departures_hour=f"count_if({DEPARTED})", all_scheduled="count(*)"))
-        .where("scheduled_departures_hour > 0")
-    )
+    return _congestion(_with_hour(flights).groupBy(*SLOT).agg(*named(**_COUNTS)))
 
 
 def rolling_route_history(flights: DataFrame) -> DataFrame:
     """Per directed route and day with a departure: that day's counts and the late rate of the 30 days before."""
-    return _rolling_history(flights, ROUTE, "route")
+    return _route_history(flights.groupBy(*ROUTE_DAY).agg(*named(**_COUNTS)))
 
 
 def rolling_carrier_history(flights: DataFrame) -> DataFrame:
     """Per carrier and day with a departure: that day's counts and the late rate of the 30 days before."""
-    return _rolling_history(flights.where("carrier_code IS NOT NULL"), ["carrier_code"], "carrier")
+    return _carrier_history(flights.groupBy(*CARRIER_DAY).agg(*named(**_COUNTS)))
 
 
-def _rolling_history(flights: DataFrame, key: Sequence[str], subject: str) -> DataFrame:
-    daily = (
-        flights.where(DEPARTED)
-        .groupBy(*key, "flight_date")
-        .agg(*named(day_flights="count(*)", day_late=f"count_if({LEFT_LATE})"))
-    )
+def _with_hour(flights: DataFrame) -> DataFrame:
+    return flights.selectExpr("*", "hour(scheduled_departure_ts) AS dep_hour")
+
+
+def _congestion(counts: DataFrame) -> DataFrame:
+    busy = counts.where("dep_hour IS NOT NULL AND day_flights > 0")
+    return busy.selectExpr(*SLOT, "day_flights AS scheduled_departures_hour", "all_scheduled")
+
+
+def _route_history(counts: DataFrame) -> DataFrame:
+    return _rolling_history(counts, ROUTE, "route")
+
+
+def _carrier_history(counts: DataFrame) -> DataFrame:
+    return _rolling_history(counts.where("carrier_code IS NOT NULL"), ["carrier_code"], "carrier")
+
+
+def _rolling_history(counts: DataFrame, key: Sequence[str], subject: str) -> DataFrame:
+    daily = counts.where("day_flights > 0").select(*key, "flight_date", "day_flights", "day_late")
     volume, late = f"{subject}_flights_30d", f"{subject}_late_30d"
     trailing = trailing_sums(daily, key, "flight_date", HISTORY_DAYS, {volume: "day_flights", late: "day_late"})
     return trailing.selectExpr("*", f"{ratio_or_zero(late, volume)} AS {subject}_delay_rate_30d")
@@ -70,58 +79,71 @@ def _rolling_history(flights: DataFrame, key: Sequence[str], subject: str) -> Da
 
 def schedule_features(flights: DataFrame, dim_airline: DataFrame) -> DataFrame:
     """One row per departed flight of a listed carrier, with the label `is_delayed_dep` and what its schedule says."""
-    return (
-        flights.where(DEPARTED)
-        .join(dim_airline.select("carrier_code", "carrier_type"), "carrier_code")
-        .selectExpr(
-            "flight_id",
-            "flight_date",
-            "carrier_code",
-            *ROUTE,
-            f"{LEFT_LATE} AS is_delayed_dep",
-            "hour(scheduled_departure_ts) AS dep_hour",
-            f"{day_of_week('flight_date')} AS day_of_week",
-            "month(flight_date) AS month",
-            f"{is_weekend('flight_date')} AS is_weekend",
-            "distance_miles",
-            f"{distance_bucket('distance_miles')} AS distance_bucket",
-            "carrier_type",
-        )
+    return planned_features(flights.where(DEPARTED), dim_airline, f"{LEFT_LATE} AS is_delayed_dep")
+
+
+def planned_features(schedule: DataFrame, dim_airline: DataFrame, *outcomes: str) -> DataFrame:
+    """The features that need nothing but a flight's `SCHEDULE_COLUMNS`, for the flights of listed carriers."""
+    return schedule.join(dim_airline.select("carrier_code", "carrier_type"), "carrier_code").selectExpr(
+        "flight_id",
+        "flight_date",
+        "carrier_code",
+        *ROUTE,
+        *outcomes,
+        "hour(scheduled_departure_ts) AS dep_hour",
+        f"{day_of_week('flight_date')} AS day_of_week",
+        "month(flight_date) AS month",
+        f"{is_weekend('flight_date')} AS is_weekend",
+        "distance_miles",
+        f"{distance_bucket('distance_miles')} AS distance_bucket",
+        "carrier_type",
     )
 
 
 class Context(NamedTuple):
-    """Features that a flight takes from other flights: their summary, the key to it, and the columns taken."""
+    """Features that a flight takes from other flights: a summary of their counts by `key`, and its columns."""
 
     summarise: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
     columns: Sequence[str]
 
 
-CONGESTION = Context(origin_hour_congestion, SLOT, ["scheduled_departures_hour"])
-ROUTE_HISTORY = Context(rolling_route_history, (*ROUTE, "flight_date"), ["route_delay_rate_30d", "route_flights_30d"])
-CARRIER_HISTORY = Context(rolling_carrier_history, ("carrier_code", "flight_date"), ["carrier_delay_rate_30d"])
+CONGESTION = Context(_congestion, SLOT, ["scheduled_departures_hour"])
+ROUTE_HISTORY = Context(_route_history, ROUTE_DAY, ["route_delay_rate_30d", "route_flights_30d"])
+CARRIER_HISTORY = Context(_carrier_history, CARRIER_DAY, ["carrier_delay_rate_30d"])
 
 # In place of `CONGESTION`, this also counts flights that went on to be cancelled, as a schedule would.
-PLANNED_CONGESTION = Context(origin_hour_congestion, SLOT, ["all_scheduled AS scheduled_departures_hour"])
+PLANNED_CONGESTION = Context(_congestion, SLOT, ["all_scheduled AS scheduled_departures_hour"])
 
 FULL_CONTEXT = (CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
 
 
 def flight_features(
-    flights: DataFrame, dim_airline: DataFrame, contexts: Sequence[Context] = FULL_CONTEXT
+    flights: DataFrame,
+    dim_airline: DataFrame,
+    contexts: Sequence[Context] = FULL_CONTEXT,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """`schedule_features` with the columns of each context, which counts the flights of any carrier.
 
-    `flights` is scanned once per context, so it should be a stored table. The summaries grow with the network and
-    the calendar rather than with the flights, so they can usually be broadcast and the flights are not shuffled.
+    One scan counts the flights for all contexts and a second attaches the results, so `flights` should be a stored
+    table. The summaries grow with the network and the calendar rather than with the flights, so they can usually be
+    broadcast and the flights are not shuffled. Given some `days`, the flights of other days serve only as history.
     """
-    flight_count = flights.count()
+    keys = list(dict.fromkeys(column for context in contexts for column in context.key))
+    grouped_by = f"concat_ws('_', {', '.join(f'if(grouping({key}) = 0, {literal(key)}, NULL)' for key in keys)})"
+    grouped = _with_hour(flights).groupingSets([context.key for context in contexts], *keys)
+    names = {tuple(context.key): "_".join(key for key in keys if key in context.key) for context in contexts}
+    belongs = {name: f"grouped_by = {literal(name)}" for name in names.values()}
+    sizes = Tally(grouped.agg(*named(**_COUNTS, grouped_by=grouped_by)), **belongs)
+    counts = materialize(sizes.rows)
 
     def summary(context: Context) -> DataFrame:
-        return broadcast_if_small(context.summarise(flights).selectExpr(*context.key, *context.columns), flight_count)
+        name = names[tuple(context.key)]
+        summarised = context.summarise(counts.where(belongs[name])).selectExpr(*context.key, *context.columns)
+        return broadcast_if_small(summarised, sizes.counts[name])
 
-    rows = schedule_features(flights, dim_airline)
+    rows = schedule_features(flights if days is None else flights.where(on_days("flight_date", days)), dim_airline)
     for context, side in zip(contexts, map_concurrently(flights.sparkSession, summary, contexts)):
         rows = rows.join(side, list(context.key), "left").selectExpr(*rows.columns, *side.columns[len(context.key) :])
     return rows
@@ -135,12 +157,6 @@ def needed_for(flights: DataFrame, spans: Iterable[tuple[date, date]]) -> DataFr
     )
 
 
-def latest_day(features: DataFrame) -> DataFrame:
-    """The rows of a stored feature table's greatest date, which is looked up first so that the scan can skip."""
-    newest = features.selectExpr("max(flight_date)").first()[0]
-    return features.where(f"flight_date = {literal(newest)}")
-
-
 def route_lookup(features: DataFrame) -> DataFrame:
     """Per route, its history on its own latest date and its exact median distance."""
     latest = {column: f"max_by({column}, flight_date)" for column in ("route_delay_rate_30d", "route_flights_30d")}

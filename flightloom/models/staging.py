@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from flightloom.functions.flights import (
     delay_bucket,
 )
 from flightloom.functions.text import normalised_code, null_if_blank, title_case
+from flightloom.operators.joins import mark_listed
 from flightloom.operators.latest import first_per_key
 
 
@@ -64,11 +66,26 @@ def clean_flights(publications: DataFrame, *carried_over: str) -> DataFrame:
     )
 
 
+def with_reasons(flights: DataFrame, reasons: Mapping[str, str] | None) -> DataFrame:
+    """Cleaned flights with their cancellation reasons decoded by another list; None leaves the official one."""
+    if reasons is None:
+        return flights
+    return flights.withColumn("cancellation_reason", F.expr(cancellation_reason("cancellation_code", reasons)))
+
+
 def known_airport_codes(airports: DataFrame) -> DataFrame:
     """The cleaned codes of a raw or staged airport list, possibly with repeats."""
     return airports.selectExpr(f"{normalised_code('airport_code')} AS airport_code")
 
 
+def with_validity(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Cleaned flights with `is_valid`, which is true if both their airports are known."""
+    marked = flights
+    for endpoint in ROUTE:
+        marked = mark_listed(marked, endpoint, known_airport_codes(airports), f"{endpoint}_known")
+    return marked.selectExpr(*flights.columns, "origin_airport_known AND dest_airport_known AS is_valid")
+
+
 def stage_flights(raw_flights: DataFrame, airports: DataFrame, settle_conflicts: bool = True) -> DataFrame:
     """One cleaned row per flight whose latest publication names two known airports.
 

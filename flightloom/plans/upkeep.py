@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flightloom.functions.expressions import literal, named
 from flightloom.jobs import incremental, payload
 from flightloom.jobs.build import BUILT_TABLES, DEFINITIONS, build
+from flightloom.jobs.features import refresh_features, track_departures, verify_features
 from flightloom.jobs.ingest import with_load_columns
 from flightloom.jobs.publish import EXPORT_TABLES, EXTRACT_TABLES, Export, Extract
 from flightloom.models import marts
+from flightloom.plans.features import flight_features
 from flightloom.plans.feeds import derive_kaggle_airports, landed_flights
 from flightloom.plans.star import dim_airline, dim_airport, fact_flights
 from flightloom.quality.reconciliation import fact_drift
@@ -73,6 +75,18 @@ def incremental_daily_summary(
     return summary.read()
 
 
+def incremental_features(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """The feature table kept up run by run, with the run that last changed each row. It must equal a full build."""
+    warehouse = Warehouse.scratch(spark)
+    departures, features = warehouse.table("stg_departures"), warehouse.table("flight_features")
+    airports, airlines = read_table(spark, data_dir, "raw_airports"), materialize(dim_airline(spark, data_dir))
+    for run, seen in enumerate(_as_loaded(read_table(spark, data_dir, "raw_flights"), run_times), start=1):
+        track_departures(departures, seen, airports)
+        refresh_features(features, departures, airlines, run=run)
+    verify_features(features.read(), materialize(flight_features(spark, data_dir)))
+    return features.read()
+
+
 def carrier_snapshot(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES[:1]) -> DataFrame:
     """The stored type-2 history of the carriers."""
     history = Warehouse.scratch(spark).table("dim_airline_snapshot")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from flightloom.jobs import incremental
+from flightloom.jobs.features import FeaturesDiffer, refresh_features, track_departures, verify_features
 from flightloom.models import staging
+from flightloom.models.features import flight_features
 from flightloom.storage.commits import CommitLog
+from flightloom.storage.table import DAY, days_in
 from flightloom.storage.warehouse import Warehouse
-from tests.support import airports, flight, rows, table, values
+from tests.support import airlines, airports, flight, rows, staged, table, values
 
 LATER = datetime(2024, 4, 1)
 
@@ -21,7 +24,7 @@ def on(day, flight_id, **changes):
 
 def refresh(warehouse, flights, feed="one"):
     spark = warehouse.spark
-    return incremental.refresh_flights(warehouse, feed, table(spark, "raw_flights", flights), airports(spark))
+    return incremental.refresh_flights(warehouse, feed, table(spark, "raw_flights", flights), airports(spark)).mode
 
 
 def test_merge_takes_flights_strictly_after_the_cutoff(spark, warehouse):
@@ -34,8 +37,8 @@ def test_merge_takes_flights_strictly_after_the_cutoff(spark, warehouse):
     def stored():
         return rows(fact.read().selectExpr("flight_id", "day(flight_date)", "arr_delay_min"))
 
-    for _ in range(2):
-        incremental.merge_fact(fact, everything, airports(spark))
+    for newly_ignored in (2, 0):
+        assert incremental.merge_fact(fact, everything, airports(spark)) == newly_ignored
         assert stored() == [(1, 9, 0), (2, 7, 0), (3, 10, 0), (4, 10, 0), (6, 8, 0)]
     incremental.merge_fact(fact, everything, airports(spark), lookback_days=4)
     assert {(2, 7, 50), (5, 7, 0)} < set(stored())
@@ -80,3 +83,28 @@ def test_feeds_never_mix_even_after_a_failed_switch(warehouse, monkeypatch):
     assert refresh(warehouse, [on(1, 1), on(2, 3)], "one") == incremental.FULL
     assert rows(warehouse.read("fact_flights"), "flight_id") == [(1,), (3,)]
     assert rows(warehouse.read("daily_ops_summary"), "flight_date") == [(date(2024, 3, 1),), (date(2024, 3, 2),)]
+
+
+def test_features_are_rewritten_only_on_the_days_that_a_change_reaches(spark, warehouse):
+    def day(number):
+        return date(2024, 1, 1) + timedelta(days=number)
+
+    warehouse.grain = DAY
+    departures, features = warehouse.table("stg_departures"), warehouse.table("flight_features")
+    loaded = [flight(n, flight_date=day(n)) for n in (0, 10, 40, 41, 90)] + [flight(99, flight_date=day(90), carrier_code="XB")]
+
+    def run(number, *carriers):
+        before, listed = set(features.folders()), airlines(spark, *carriers)
+        track_departures(departures, table(spark, "raw_flights", loaded), airports(spark))
+        result = refresh_features(features, departures, listed, run=number)
+        verify_features(features.read(), flight_features(staged(spark, loaded), listed))
+        return result, days_in(before ^ set(features.folders()))
+
+    assert run(1, "XA")[0] == (5, 5, 0)
+    loaded.append(flight(10, flight_date=day(10), dest="ZZZ", loaded_at=LATER))
+    assert run(2, "XA") == ((2, 1, 1), {day(10), day(40)})
+    assert run(3, "XA") == ((0, 0, 0), set())
+    assert run(4, "XA", "XB") == ((1, 2, 0), {day(90)})
+    assert values(features.read(), "flight_id", "changed_run") == {0: 1, 40: 2, 41: 1, 90: 1, 99: 4}
+    with pytest.raises(FeaturesDiffer):
+        verify_features(features.read(), flight_features(staged(spark, loaded[1:]), airlines(spark, "XA", "XB")))

@@ -2,52 +2,28 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from flightloom.models.network import knock_on_delay_roots
 from flightloom.plans import features, feeds, reports, sql, star, upkeep
-from tests.support import assert_matches_sql, rows
-
-FIRST_PAUSE_SECONDS = 0.2
-
-# Pauses grow, so that a slow machine too gets through a stage before Spark gives up on it.
-PAUSE_GROWTH = 1.5
-
-
-@pytest.fixture
-def losing_work(spark):
-    """While the test runs, make Spark forget every shuffle output and cached block again and again."""
-    context, finished = spark.sparkContext._jsc, threading.Event()
-    environment = context.sc().env()
-
-    def keep_losing():
-        pause = FIRST_PAUSE_SECONDS
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(context.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-            pause *= PAUSE_GROWTH
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    yield finished
-    finished.set()
-    saboteur.join()
+from tests.support import assert_matches_sql, losing_work, rows
 
 
-@pytest.mark.parametrize("query", [upkeep.incremental_fact, reports.route_network_legs, features.top_decile_lift])
-def test_queries_of_many_steps(spark, awkward_dir, losing_work, query):
-    assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
+@pytest.mark.parametrize(
+    "query", [upkeep.incremental_fact, upkeep.incremental_features, reports.route_network_legs, features.top_decile_lift]
+)
+def test_queries_of_many_steps(spark, awkward_dir, query):
+    with losing_work(spark):
+        assert_matches_sql(query(spark, awkward_dir), sql.statement(query.__name__), awkward_dir)
 
 
-def test_sliced_groups(spark, awkward_dir, losing_work):
-    roots = knock_on_delay_roots(star.stg_flights(spark, awkward_dir), max_rows=15)
-    assert_matches_sql(roots, sql.statement("knock_on_delay_roots"), awkward_dir)
+def test_sliced_groups(spark, awkward_dir):
+    with losing_work(spark):
+        roots = knock_on_delay_roots(star.stg_flights(spark, awkward_dir), max_rows=15)
+        assert_matches_sql(roots, sql.statement("knock_on_delay_roots"), awkward_dir)
 
 
-def test_sampling(spark, awkward_dir, losing_work):
-    disturbed = rows(feeds.fixed_size_sample(spark, awkward_dir, size=500))
-    losing_work.set()
+def test_sampling(spark, awkward_dir):
+    with losing_work(spark):
+        disturbed = rows(feeds.fixed_size_sample(spark, awkward_dir, size=500))
     assert disturbed == rows(feeds.fixed_size_sample(spark, awkward_dir, size=500))

@@ -78,7 +78,8 @@ def test_joins_need_no_broadcast_and_never_compare_all_pairs(spark, awkward_dir,
 def test_features_broadcast_summaries_that_prove_small(spark, one_busy_slot, plan, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
     result = flight_features(one_busy_slot, materialize(airlines(spark, "XA")))
-    assert "hashpartitioning" not in plan(result)
+    assert re.findall(r"(\w+)Join", plan(result)) == ["BroadcastHash"] * 4
+    assert plan(result).count("ReadSchema: struct<flight_id") == 1
 
 
 def test_features_split_hot_keys_when_summaries_are_too_large_to_broadcast(spark, one_busy_slot, plan, monkeypatch):
