@@ -1,24 +1,18 @@
 """The flight fact and the daily summary, kept current from a stream of publications in any order.
 
-Both remember each flight's latest publication in a table, with its load time and whether it `is_valid`. A flight
-whose latest publication names an unknown airport stays there as invalid, so that an older, valid one cannot come
-back by arriving late.
+Both keep the flights' versions in a table that is only appended to, so a batch writes no more than it holds. A
+flight is its version with the latest load time; outdated ones are dropped as the table merges its appends. A version
+that names an unknown airport is kept as not `is_valid`, so that an older, valid one cannot come back by arriving late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.functions.flights import ROUTE
 from flightloom.models import facts, marts, staging
-from flightloom.operators.joins import mark_listed
-from flightloom.storage.scratch import cached
-from flightloom.storage.table import Table
+from flightloom.operators.latest import first_per_key
+from flightloom.storage.scratch import cached, materialize
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import Batch, start
 
@@ -33,19 +27,18 @@ LEDGER_COLUMNS = ("flight_id", "flight_date", "dep_delay_min", "arr_delay_min",
 def start_fact_upsert(
     publications: DataFrame, airports: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch into the live fact. A replayed batch holds nothing newer, and so changes nothing."""
+    """Add each batch's versions to the live fact, without a shuffle and without reading what is stored."""
 
     def merge(batch: Batch) -> None:
-        versions = facts.fact_flights(_latest_versions(batch.rows, airports), *VERSION_COLUMNS)
-        with _compared(warehouse.table(FACT_TABLE), versions) as update:
-            update.store()
+        versions = facts.fact_flights(_versions(batch.rows, airports), *VERSION_COLUMNS)
+        batch.append_once(warehouse.table(FACT_TABLE), versions, condense=_newest)
 
     return start(publications, merge, warehouse.checkpoint_path(FACT_TABLE), every)
 
 
 def live_fact(warehouse: Warehouse) -> DataFrame:
     """The stored live fact, with the columns of the batch fact."""
-    return warehouse.read(FACT_TABLE).where("is_valid").drop(*VERSION_COLUMNS)
+    return _newest(warehouse.read(FACT_TABLE)).where("is_valid").drop(*VERSION_COLUMNS)
 
 
 def start_daily_summary(
@@ -53,22 +46,24 @@ def start_daily_summary(
 ) -> StreamingQuery:
     """After each batch, add what its flights bring to their days and take back what their earlier versions did.
 
-    The summary is written first, with a receipt. If the run stops before the ledger follows, the replayed batch
-    finds the same changes, leaves the summary alone and completes the ledger.
+    Earlier versions are looked up in a narrow ledger, within the range of the batch's ids. The summary is written
+    first, with a receipt. If the run stops before the ledger follows, the replayed batch finds the same changes,
+    leaves the summary alone and completes the ledger.
     """
-    summary = warehouse.table(SUMMARY_TABLE)
+    summary, ledger = warehouse.table(SUMMARY_TABLE), warehouse.table(LEDGER_TABLE)
 
     def adjust(batch: Batch) -> None:
-        versions = _latest_versions(batch.rows, airports).select(*LEDGER_COLUMNS)
-        with _compared(warehouse.table(LEDGER_TABLE), versions) as update:
+        arrived = materialize(_newest(_versions(batch.rows, airports).select(*LEDGER_COLUMNS)))
+        stored = _newest(ledger.matching(arrived, "flight_id")) if ledger.exists() else arrived.limit(0)
+        paired = arrived.join(stored.selectExpr("flight_id", "struct(*) AS earlier"), "flight_id", "left")
+        with cached(paired.where("earlier IS NULL OR loaded_at > earlier.loaded_at"), eager=False) as newer:
             if not batch.is_applied_to(summary):
-                sums = marts.daily_contributions(update.newer.where("is_valid"))
-                if update.outdated is not None:
-                    sums = sums.union(marts.daily_contributions(update.outdated.where("is_valid"), sign=-1))
+                taken_back = marts.daily_contributions(newer.select("earlier.*").where("is_valid"), sign=-1)
+                sums = marts.daily_contributions(newer.where("is_valid")).union(taken_back)
                 if summary.exists():
                     sums = sums.union(summary.read().select(*sums.columns))
                 summary.replace(marts.summarise_days(sums, keep_sums=True), batch.receipt)
-            update.store()
+            batch.append_once(ledger, newer.drop("earlier"), condense=_newest)
 
     return start(publications, adjust, warehouse.checkpoint_path(SUMMARY_TABLE), every)
 
@@ -78,38 +73,9 @@ def live_daily_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SUMMARY_TABLE).drop("timed_flights", "delay_minutes")
 
 
-def _latest_versions(publications: DataFrame, airports: DataFrame) -> DataFrame:
-    flights = staging.clean_flights(staging.latest_publications(publications, settle_conflicts=False), "loaded_at")
-    for endpoint in ROUTE:
-        flights = mark_listed(flights, endpoint, staging.known_airport_codes(airports), f"{endpoint}_known")
-    return flights.selectExpr("*", "origin_airport_known AND dest_airport_known AS is_valid")
-
-
-@dataclass(frozen=True)
-class _Update:
-    """The versions of a batch that are newer than the stored ones, and the stored rows that they outdate."""
-
-    table: Table
-    newer: DataFrame
-    outdated: DataFrame | None
-
-    def store(self) -> None:
-        if self.outdated is None:
-            self.table.append(self.newer)
-        else:
-            self.table.merge(self.newer, "flight_id", self.outdated)
-
-
-@contextmanager
-def _compared(table: Table, versions: DataFrame) -> Iterator[_Update]:
-    """Compare a batch's versions with the stored ones, in one scan of a few narrow columns of the table."""
-    with cached(versions, eager=False):
-        if not table.exists():
-            yield _Update(table, versions, None)
-            return
-        with cached(table.matching(versions, "flight_id").select(*LEDGER_COLUMNS)) as stored:
-            stored_at = stored.selectExpr("flight_id", "loaded_at AS stored_at")
-            arrived_at = versions.selectExpr("flight_id", "loaded_at AS arrived_at")
-            newer = versions.join(stored_at, "flight_id", "left").where("stored_at IS NULL OR loaded_at > stored_at")
-            outdated = stored.join(arrived_at, "flight_id").where("arrived_at > loaded_at")
-            yield _Update(table, newer.drop("stored_at"), outdated)
+def _versions(publications: DataFrame, airports: DataFrame) -> DataFrame:
+    return staging.with_validity(staging.clean_flights(publications, "loaded_at"), airports)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["flight_id"], ["loaded_at DESC"])

@@ -8,54 +8,98 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.functions.expressions import named
-from flightloom.jobs.ingest import with_load_columns
-from flightloom.session import run_concurrently, utc_now
-from flightloom.sources.csv_tree import TREE_OPTIONS, CsvTree, as_lines, scanned_headers
+from flightloom.functions.expressions import computed, first_match, literal, named
+from flightloom.jobs.ingest import MENTIONS_TABLE, OK, MasterData, land_derived_lists, with_final_ids, with_load_columns
+from flightloom.session import report_frame, run_concurrently, utc_now
+from flightloom.sources.derived import mentions
 from flightloom.sources.feeds import FileFeed
 from flightloom.storage.scratch import cached
 from flightloom.storage.warehouse import Warehouse
-from flightloom.streaming.batches import MAX_BATCH_BYTES, Batch, file_stream, start
+from flightloom.streaming.batches import MAX_BATCH_BYTES, Batch, start
+from flightloom.streaming.inbox import CsvInbox
 
 FLIGHTS_TABLE = "raw_flights"
 AUDIT_TABLE = "ingestion_file_audit"
 
+REPORT_COLUMNS = (
+    "source_file string, rows_extracted bigint, rows_skipped bigint, rows_loaded bigint, first_date date,"
+    " last_date date, dep_delay_sum bigint"
+)
+
+BROKEN_HEADER = "BROKEN_HEADER"
+MISSING_COLUMNS = "MISSING_COLUMNS"
+
 
 def start_feed_ingest(
     warehouse: Warehouse,
     feed: FileFeed,
     folder: str,
+    master: MasterData | None = None,
     every: str | None = None,
     clock: Callable[[], datetime] = utc_now,
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
-    """Append the CSV files that appear under `folder` to the raw flights, and their counts to the file audit.
+    """Append the CSV files that appear under `folder` to the raw flights, and keep the derived lists complete.
 
-    As in a batch load, columns are matched by name: the streamed lines give each new file's header, and the
-    records of just those files are then split accordingly.
+    Records are parsed and given their ids as in a batch load. Every file with any line gets a row in the file audit.
+    One whose header is broken or lacks a required column lands nothing, whichever files share its batch.
     """
-    text = file_stream(warehouse.spark, "value string", max_batch_bytes).options(**TREE_OPTIONS).text(str(folder))
+    spark, name = warehouse.spark, f"{feed.name}_ingest"
+    inbox = CsvInbox(spark, folder, warehouse.checkpoint_path(f"{name}_notices"))
+    master = master or MasterData.read(spark, None)
+    faults = {
+        BROKEN_HEADER: "absent IS NULL",
+        MISSING_COLUMNS: f"arrays_overlap(absent, array({', '.join(map(literal, feed.required))}))",
+    }
 
     def land(batch: Batch) -> None:
-        with cached(scanned_headers(batch.rows), eager=False) as headers:
-            # One name per file of this batch: the same list that the stream keeps in its own log.
-            new_files = headers.selectExpr("collect_list(file_path)").first()[0]
-            with cached(CsvTree(folder, headers, new_files).records(feed.columns)) as records:
-                flights = with_load_columns(feed.flights(records), clock())
-                counts = records.groupBy(*named(source_file=feed.source_file)).agg(
-                    *named(rows_extracted="count(*)", rows_skipped=f"count_if(NOT ({feed.is_parsable}))")
-                )
-                run_concurrently(
-                    warehouse.spark,
-                    lambda: batch.append_once(warehouse.table(FLIGHTS_TABLE), flights),
-                    lambda: batch.append_once(warehouse.table(AUDIT_TABLE), counts),
-                )
-
-    return start(as_lines(text), land, warehouse.checkpoint_path(f"{feed.name}_ingest"), every)
+        lines = inbox.split(batch.rows, feed.columns).withColumns(computed(status=first_match(faults, literal(OK))))
+        now = clock()
+
+        def land_flights() -> None:
+            settled = with_final_ids(warehouse, feed, flights).drop(*feed.place_columns)
+            batch.append_once(warehouse.table(FLIGHTS_TABLE), with_load_columns(settled, now))
+
+        def land_lists() -> None:
+            batch.append_once(warehouse.table(MENTIONS_TABLE), mentions(feed, flights))
+            land_derived_lists(warehouse, feed, warehouse.read(MENTIONS_TABLE), now, master)
+
+        def audit() -> None:
+            batch.append_once(warehouse.table(AUDIT_TABLE), _file_audit(feed, lines))
+
+        with cached(feed.flights(lines.where(f"status = {literal(OK)}"), with_places=True)) as flights:
+            run_concurrently(spark, land_flights, land_lists, audit)
+
+    query = start(inbox.stream(max_batch_bytes), land, warehouse.checkpoint_path(name), every)
+    if every:
+        inbox.keep_posting(query)
+    return query
+
+
+def _file_audit(feed: FileFeed, lines: DataFrame) -> DataFrame:
+    """Per file, its `status`, the records below its header, those of them that did not land, and its broken lines."""
+    counts = named(
+        body_lines="count(*) - 1",
+        rows_extracted="greatest(count_if(is_sound) - 1, 0)",
+        landed=f"count_if(status = {literal(OK)} AND {feed.is_parsable})",
+    )
+    return (
+        lines.groupBy("file_path", "status")
+        .agg(*counts)
+        .selectExpr(
+            f"{feed.source_file} AS source_file",
+            "status",
+            "rows_extracted",
+            "rows_extracted - landed AS rows_skipped",
+            "body_lines - rows_extracted AS broken_lines",
+        )
+    )
 
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:
-    """Per source file, the audited counts beside what the raw table really holds."""
+    """Per source file, the audited counts beside what the raw table really holds; no rows before the first file."""
+    if not warehouse.table(AUDIT_TABLE).exists():
+        return report_frame(warehouse.spark, [], REPORT_COLUMNS)
     audited = (
         warehouse.read(AUDIT_TABLE)
         .groupBy("source_file")

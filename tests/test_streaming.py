@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flightloom.cli import main
 from flightloom.plans import sql
+from flightloom.sources import flight_ids
 from flightloom.sources.feeds import BTS
 from flightloom.sources.tables import read_table
 from flightloom.storage.commits import CommitLog
 from flightloom.streaming import flights, ingest, monitor
 from flightloom.streaming.batches import stream_table
-from tests.support import airports, assert_matches_sql, bts_record, flight, rows, write_csv, write_tables
+from tests.support import airports, assert_matches_sql, bts_record, flight, rows, table, write_csv, write_tables
 
 
 @pytest.fixture
@@ -61,11 +66,46 @@ def test_live_summary_equals_the_batch_summary(streamed, awkward_dir):
     assert_matches_sql(summary, sql.statement("daily_ops_summary"), awkward_dir)
 
 
-def test_defect_counts_equal_those_of_the_whole_table(spark, streamed, awkward_dir):
-    whole = monitor.defects_per_load(
-        *(read_table(spark, awkward_dir, name) for name in ("raw_flights", "raw_airports"))
-    )
-    assert rows(streamed(monitor.start_quality_monitor).read(monitor.DEFECTS_TABLE)) == rows(whole)
+def test_defect_counts_equal_those_of_the_whole_table(streamed, awkward_dir):
+    defects = streamed(monitor.start_quality_monitor).read(monitor.DEFECTS_TABLE)
+    assert_matches_sql(defects, sql.statement("defects_per_load"), awkward_dir)
+
+
+def test_each_defect_is_counted_in_its_load(spark):
+    raw = [
+        flight(1, batch_id="a", tail_number=None, dep_delay_min=1800),
+        flight(2, batch_id="a", origin=None, cancelled=None, dep_delay_min=-120),
+        flight(3, batch_id="b", carrier_code=None, origin="aaa", dest="ZZZ"),
+        flight(4, batch_id="b", cancelled=2, dep_delay_min=1801),
+        flight(5, batch_id="b", dep_delay_min=-121),
+    ]
+    counted = monitor.defects_per_load(table(spark, "raw_flights", raw), airports(spark))
+    assert rows(counted) == [("a", 2, 0, 1, 0, 0, 0, False), ("b", 3, 1, 0, 1, 1, 2, True)]
+
+
+@pytest.mark.parametrize(
+    ("start", "name"),
+    [(flights.start_fact_upsert, flights.FACT_TABLE), (flights.start_daily_summary, flights.LEDGER_TABLE)],
+)
+def test_ten_equal_batches_each_write_only_what_they_hold(spark, warehouse, tmp_path, start, name):
+    for lot in range(10):
+        corrected_and_new = [flight(n, loaded_at=datetime(2024, 4, 1 + lot)) for n in range(40 * lot, 40 * lot + 50)]
+        write_tables(tmp_path / "inbox" / f"lot{lot}", {"raw_flights": corrected_and_new})
+        os.utime(tmp_path / "inbox" / f"lot{lot}" / "raw_flights.parquet", (lot, 1_700_000_000 + lot))
+    file_by_file = stream_table(spark, str(tmp_path / "inbox"), "raw_flights", max_batch_bytes=1)
+    start(file_by_file, airports(spark), warehouse).awaitTermination()
+    writes = Path(warehouse.table(name).path, "data").iterdir()
+    assert [pq.read_table(write).num_rows for write in writes] == [50] * 10
+
+
+def test_merging_appends_drops_outdated_versions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightloom.storage.table.MERGE_WIDTH", 2)
+    for day in (2, 4, 1, 3):
+        version = flight(1, loaded_at=datetime(2024, 4, day), dep_delay_min=day)
+        write_tables(tmp_path / "inbox" / f"lot{day}", {"raw_flights": [version]})
+    file_by_file = stream_table(spark, str(tmp_path / "inbox"), "raw_flights", max_batch_bytes=1)
+    flights.start_fact_upsert(file_by_file, airports(spark), warehouse).awaitTermination()
+    assert rows(warehouse.read(flights.FACT_TABLE), "dep_delay_min") == [(4,)]
 
 
 def test_corrections_empty_a_day_and_withdrawn_flights_stay_away(spark, warehouse, tmp_path):
@@ -89,9 +129,10 @@ def test_corrections_empty_a_day_and_withdrawn_flights_stay_away(spark, warehous
 def test_files_land_once_each_with_columns_matched_by_name(warehouse, tmp_path, interrupted):
     deliveries = {
         "a [1].csv": (BTS.columns, [bts_record(), bts_record(), bts_record(flightdate="soon")]),
-        "x/b.csv": (BTS.columns[::-1], [bts_record(depdelay="-9999")]),
+        "_x/b.csv": (BTS.columns[::-1], [bts_record(depdelay="-9999")]),
         "c.csv": (BTS.required, [bts_record(distance="far")]),
     }
+    assert rows(ingest.ingest_report(warehouse)) == []
     for name, (columns, records) in deliveries.items():
         write_csv(tmp_path / "inbox" / name, columns, records)
         interrupted(lambda: ingest.start_feed_ingest(warehouse, BTS, str(tmp_path / "inbox")))
@@ -101,3 +142,28 @@ def test_files_land_once_each_with_columns_matched_by_name(warehouse, tmp_path,
         ("bts/b.csv", 1, 0, 1, day, day, -9999),
         ("bts/c.csv", 1, 1, 0, None, None, 0),
     ]
+
+
+def test_streamed_files_are_audited_and_lead_to_a_fact(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(flight_ids, "HASH_BITS", 6)
+    inbox = tmp_path / "inbox"
+    stream = ["stream", "bts", "--warehouse", warehouse.path, "--input", str(inbox)]
+    write_csv(inbox / ".a.csv", BTS.columns, [bts_record(tail_number=f"T{n}") for n in range(12)])
+    assert main(stream, spark) == 0
+
+    # These files are corrupted on purpose.
+    write_csv(inbox / "cut.csv", BTS.columns, [bts_record(tail_number=f"T{n}", dest="CCC") for n in range(10, 24)])
+    with (inbox / "cut.csv").open("a") as file:
+        file.write("2024-03-01,X")
+    (inbox / "_header.csv").write_text('"flightdate\n2024-03-01\n')
+    write_csv(inbox / "narrow.csv", ["flightdate"], [bts_record()])
+    assert main(stream, spark) == 0
+
+    assert rows(warehouse.read(ingest.AUDIT_TABLE)) == [
+        ("bts/.a.csv", "OK", 12, 0, 0),
+        ("bts/_header.csv", "BROKEN_HEADER", 0, 0, 1),
+        ("bts/cut.csv", "OK", 14, 0, 1),
+        ("bts/narrow.csv", "MISSING_COLUMNS", 1, 1, 0),
+    ]
+    assert main(["refresh", "--warehouse", warehouse.path, "--feed", "bts"], spark) == 0
+    assert rows(warehouse.read("fact_flights").groupBy("dest_airport").count()) == [("BBB", 10), ("CCC", 14)]
