@@ -4,39 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightloom.functions.expressions import computed, literal
+from flightloom.jobs.ingest import MasterData, with_final_ids
 from flightloom.operators import sampling
-from flightloom.quality import profile
-from flightloom.sources import csv_tree, derived
+from flightloom.quality import feeds, profile
+from flightloom.sources import csv_lines, derived
 from flightloom.sources.feeds import BTS, KAGGLE, FileFeed
 from flightloom.sources.tables import read_table
 from flightloom.storage.scratch import materialize
+from flightloom.storage.warehouse import Warehouse
 
 
-def landed_flights(spark: SparkSession, data_dir: str, feed: FileFeed = BTS, with_places: bool = False) -> DataFrame:
-    """A file feed's records as raw flights."""
-    return feed.flights(read_table(spark, data_dir, f"{feed.name}_feed"), with_places)
+def landed_flights(spark: SparkSession, data_dir: str, feed: FileFeed = BTS) -> DataFrame:
+    """A file feed's records as raw flights, with their final ids."""
+    return with_final_ids(Warehouse.scratch(spark), feed, materialize(_parsed_flights(spark, data_dir, feed)))
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a delivery's CSV files have or lack each column that the load requires."""
     lines = read_table(spark, data_dir, "bts_csv_lines").where("endswith(file_path, '.csv')")
-    return csv_tree.column_coverage(csv_tree.file_headers(lines), BTS.required)
+    return csv_lines.column_coverage(csv_lines.file_headers(lines), BTS.required)
 
 
 def derive_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports that the regulator's records name, enriched from master data."""
-    flights = landed_flights(spark, data_dir, with_places=True)
+    flights = _parsed_flights(spark, data_dir, BTS, with_places=True)
     return derived.derive_airports(BTS, flights, read_table(spark, data_dir, "airport_master"))
 
 
 def derive_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers that the regulator's records name, enriched from master data."""
-    return derived.derive_carriers(landed_flights(spark, data_dir), read_table(spark, data_dir, "carrier_master"))
+    return derived.derive_carriers(_parsed_flights(spark, data_dir, BTS), read_table(spark, data_dir, "carrier_master"))
 
 
 def derive_kaggle_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports that the public data set names, enriched from master data."""
-    flights = landed_flights(spark, data_dir, KAGGLE)
+    flights = _parsed_flights(spark, data_dir, KAGGLE)
     return derived.derive_airports(KAGGLE, flights, read_table(spark, data_dir, "airport_master"))
 
 
@@ -47,7 +50,23 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_reported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that the regulator reports more than once, as exact copies or with conflicting values."""
-    return profile.double_reported_flights(materialize(landed_flights(spark, data_dir)))
+    return profile.double_reported_flights(landed_flights(spark, data_dir))
+
+
+def cross_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regulator's flights beside the public data set's, to see what a change of feed would lose or alter."""
+    records = {name: read_table(spark, data_dir, name) for name in ("bts_feed", "kaggle_feed")}
+    return feeds.compare_feeds(BTS, records["bts_feed"], KAGGLE, records["kaggle_feed"])
+
+
+def master_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport and carrier codes of both file feeds that master data fails to enrich, with the flights affected."""
+    master = MasterData.read(spark, data_dir)
+    master.warn_if_empty()
+    regulator, public = (
+        _parsed_flights(spark, data_dir, feed).withColumns(computed(feed=literal(feed.name))) for feed in (BTS, KAGGLE)
+    )
+    return feeds.master_data_gaps(regulator.union(public), master.airports, master.carriers)
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +83,7 @@ def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = 300_000, s
     """A repeatable uniform sample of exactly `size` raw flights, for quick checks."""
     publications = read_table(spark, data_dir, "raw_flights")
     return sampling.fixed_size_sample(publications, size, seed, identity=["flight_id", "loaded_at"])
+
+
+def _parsed_flights(spark: SparkSession, data_dir: str, feed: FileFeed, with_places: bool = False) -> DataFrame:
+    return feed.flights(read_table(spark, data_dir, f"{feed.name}_feed"), with_places)
