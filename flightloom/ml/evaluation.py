@@ -7,6 +7,7 @@ come from a trained model or, as a yardstick for those, from the trailing delay
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -48,6 +49,11 @@ class Evaluation:
             "actual_positives AS actual_late",
         )
 
+    @cached_property
+    def chosen_thresholds(self) -> dict[str, float]:
+        """The `thresholds` by forecast, computed once."""
+        return dict(self.thresholds().select("forecast", "threshold").collect())
+
     def ranking_metrics(self) -> DataFrame:
         """Per forecast and set: ROC AUC and average precision."""
         metrics = ranking.curve_metrics(self._curve, GROUPS)
@@ -57,7 +63,9 @@ class Evaluation:
 
     def threshold_metrics(self, *further: str) -> DataFrame:
         """Per forecast and set: precision and recall at the validation threshold, Brier score and base rate."""
-        tuned = self._curve.join(materialize(self.thresholds().select("forecast", "threshold")), "forecast")
+        chosen = ", ".join(literal(value) for entry in self.chosen_thresholds.items() for value in entry)
+        threshold = f"try_element_at(CAST(map({chosen}) AS map<string, double>), forecast)"
+        tuned = self._curve.selectExpr("*", f"{threshold} AS threshold").where("threshold IS NOT NULL")
         return ranking.curve_metrics(tuned, [*GROUPS, "threshold"], "threshold").selectExpr(
             *GROUPS,
             "rows AS flights",
