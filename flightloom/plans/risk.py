@@ -9,14 +9,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.functions.expressions import computed, literal
+from flightloom.functions.expressions import computed, literal, named
 from flightloom.jobs import score
+from flightloom.jobs.feature_gain import compare_feature_sets
+from flightloom.jobs.features import refresh_features
 from flightloom.jobs.train import NotEnoughData, fit, train, tune
-from flightloom.ml import classifiers, monitoring
+from flightloom.ml import classifiers, monitoring, splits
 from flightloom.ml.store import BOOSTED, LOGISTIC, METRIC_COLUMNS, ModelStore
-from flightloom.models import features
+from flightloom.models import features, weather
 from flightloom.plans.features import flight_features, split_features
-from flightloom.plans.star import dim_airline, fact_flights
+from flightloom.plans.star import dim_airline, fact_flights, stg_flights
 from flightloom.session import map_concurrently, report_frame
 from flightloom.sources.tables import read_table
 from flightloom.storage.scratch import materialize, new_folder
@@ -34,11 +36,20 @@ DAILY_SCORE_COLUMNS = (
     " delay_probability double, threshold double, is_high_risk boolean, scored_at timestamp_ntz,"
     " high_risk_share double, is_alert boolean"
 )
-ANSWER_COLUMNS = (
-    "request_id bigint, dep_hour int, route_delay_rate_30d double, carrier_delay_rate_30d double,"
-    " scheduled_departures_hour bigint, distance_miles double, route_flights_30d bigint, day_of_week int,"
-    " distance_bucket string, carrier_type string, is_weekend boolean, delay_probability double, threshold double,"
-    " risk_band string"
+FEATURE_COLUMNS = (
+    "dep_hour int, route_delay_rate_30d double, carrier_delay_rate_30d double, scheduled_departures_hour bigint,"
+    " distance_miles double, route_flights_30d bigint, day_of_week int, distance_bucket string, carrier_type string,"
+    " is_weekend boolean"
+)
+ANSWER_COLUMNS = f"request_id bigint, {FEATURE_COLUMNS}, delay_probability double, threshold double, risk_band string"
+DAY_AHEAD_COLUMNS = (
+    "flight_id bigint, flight_date date, carrier_code string, origin_airport string, dest_airport string,"
+    f" scored_at timestamp_ntz, {FEATURE_COLUMNS}, delay_probability double, threshold double, is_high_risk boolean"
+)
+GAIN_COLUMNS = (
+    "feature_set string, split_name string, flights bigint, observed_flights bigint, logistic_auc double,"
+    " logistic_brier double, logistic_lift double, logistic_auc_gain double, boosted_auc double, boosted_brier double,"
+    " boosted_lift double, boosted_auc_gain double"
 )
 OUTCOME_COLUMNS = "flights bigint, late_flights bigint, late_rate double, mean_probability double"
 DRIFT_COLUMNS = (
@@ -94,15 +105,37 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_scoring_run(spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 2, 3, 6, 30)) -> DataFrame:
     """Score the latest day with the stored boosted model; the stored predictions, with the day's alert status."""
     warehouse, store = Warehouse.scratch(spark), _new_store(spark)
-    fact = warehouse.table("fact_flights").replace(fact_flights(spark, data_dir))
-    airlines = warehouse.table("dim_airline").replace(dim_airline(spark, data_dir))
-    train(BOOSTED, warehouse.table("flight_features").replace(features.flight_features(fact, airlines)), store)
+    fact, feature_table = warehouse.table("fact_flights"), warehouse.table("flight_features")
+    fact.replace(fact_flights(spark, data_dir))
+    refresh_features(feature_table, fact, warehouse.table("dim_airline").replace(dim_airline(spark, data_dir)))
+    train(BOOSTED, feature_table.read(), store)
 
     run = score.run_daily_scoring(warehouse, store, clock)
     status = computed(high_risk_share=literal(run.high_risk_share), is_alert=literal(run.is_alert))
     return warehouse.read(score.PREDICTIONS_TABLE).withColumns(status)
 
 
+@empty_without_model(DAY_AHEAD_COLUMNS)
+def day_ahead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production scoring replayed: every flight after the validation period, rated on the morning before it."""
+    store, (_, last_known_day) = _new_store(spark), splits.DEFAULT_SPLITS[splits.VAL]
+    train(BOOSTED, _stored_features(spark, data_dir), store)
+    planned = stg_flights(spark, data_dir).where(f"flight_date > {literal(last_known_day)}")
+    schedule = materialize(planned.select(*features.SCHEDULE_COLUMNS))
+    known = (read_table(spark, data_dir, name) for name in ("raw_flights", "raw_airports"))
+    return score.score_schedule(Warehouse.scratch(spark), store, schedule, *known, dim_airline(spark, data_dir))
+
+
+@empty_without_model(GAIN_COLUMNS)
+def weather_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models with and without the origin's weather, whose observation of the day stands in for a forecast."""
+    sets = split_features(spark, data_dir)
+    observed = materialize(weather.with_origin_weather(sets, read_table(spark, data_dir, "raw_weather")))
+    compared = compare_feature_sets(observed.drop("split_name"), {"weather": classifiers.WEATHER_FEATURES})
+    coverage = observed.groupBy("split_name").agg(*named(observed_flights="count_if(has_weather)"))
+    return compared.join(coverage, "split_name").select(*compared.columns[:3], "observed_flights", *compared.columns[3:])
+
+
 @empty_without_model(ANSWER_COLUMNS)
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's probability, risk band and features, from the stored serving bundle."""

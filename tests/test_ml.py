@@ -7,20 +7,37 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 
 from flightloom.cli import main
 from flightloom.functions.expressions import computed
-from flightloom.jobs.score import PREDICTIONS_TABLE
+from flightloom.jobs.feature_gain import compare_feature_sets
+from flightloom.jobs.score import DAY_AHEAD_TABLE, PREDICTIONS_TABLE
 from flightloom.jobs.train import NotEnoughData, fit, train, tune
-from flightloom.ml import classifiers, monitoring, requests
+from flightloom.ml import boosting, classifiers, monitoring, requests
 from flightloom.ml.classifiers import ALL_FEATURES, BASELINE_FEATURES, with_probability
 from flightloom.ml.splits import LABEL, temporal_split
 from flightloom.ml.store import BOOSTED, LOGISTIC, LOOKUPS, ModelStore
+from flightloom.models.day_ahead import day_ahead_features
+from flightloom.models.features import SCHEDULE_COLUMNS
 from flightloom.plans import features, risk, sql, star
+from flightloom.session import changed_settings
 from flightloom.sources.tables import read_table
 from flightloom.storage.scratch import materialize
 from flightloom.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, frame, rows, values, write_tables
+from tests.support import (
+    airlines,
+    airports,
+    assert_matches_sql,
+    flight,
+    frame,
+    rows,
+    staged,
+    table,
+    values,
+    write_tables,
+)
 
 
 def exact_logistic(train_rows: pd.DataFrame, scored_rows: pd.DataFrame) -> np.ndarray:
@@ -109,15 +126,50 @@ def test_stored_model_threshold_and_metrics_agree_with_the_predictions(feature_t
     assert probabilities(again) == probabilities(trained[name].predictions)
 
 
-def test_neither_test_labels_nor_row_layout_influence_the_boosted_model(feature_table, trained):
+def test_neither_test_labels_nor_row_layout_nor_cores_influence_boosting(spark, feature_table, trained, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     flipped = materialize(
         feature_table.withColumns(computed(**{LABEL: f"{LABEL} <> (year(flight_date) = 2025)"})).repartition(5)
     )
-    again = tune(BOOSTED, fit(BOOSTED, flipped), flipped)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = tune(BOOSTED, fit(BOOSTED, flipped), flipped)
     assert again.threshold == pytest.approx(trained[BOOSTED].threshold, rel=1e-12)
     assert probabilities(again.predictions) == pytest.approx(probabilities(trained[BOOSTED].predictions), rel=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("aucs", "trees"),
+    [
+        ([0.5, 0.6, *[0.6] * 40], 2),
+        ([0.6, *[0.5] * 39, 0.6 + 1e-12], 41),
+        ([0.6, *[0.5] * 40, 0.9], 1),
+        ([None] * 80, 1),
+    ],
+)
+def test_boosting_stops_forty_trees_after_its_best(aucs, trees):
+    assert boosting.best_tree_count(aucs) == trees
+
+
+def test_prefix_aucs_are_those_of_the_shortened_models(spark, feature_table, trained):
+    *preparation, trees = trained[BOOSTED].model.stages
+    val = temporal_split(feature_table).where("split_name = 'val'").selectExpr("*", f"double({LABEL}) AS label")
+    aucs = boosting.validation_aucs(trees, PipelineModel(preparation).transform(val))
+    assert aucs[-1] == max(aucs)
+    for count in {1, len(aucs) // 2 + 1, len(aucs)}:
+        shortened = PipelineModel([*preparation, boosting.first_trees(spark, trees, count)])
+        scored = with_probability(shortened, val).toArrow().to_pandas()
+        assert aucs[count - 1] == pytest.approx(auc(scored.delay_probability.to_numpy(), scored[LABEL]))
+
+
+def test_a_planted_weather_signal_shows_as_a_gain(feature_table):
+    stormy = computed(has_weather="true", precipitation_in="0D", is_severe=f"{LABEL} AND flight_id % 2 = 0")
+    gains = compare_feature_sets(feature_table.withColumns(stormy), {"weather": classifiers.WEATHER_FEATURES}).collect()
+    assert len(gains) == 4
+    for row in gains:
+        for gain in (row.logistic_auc_gain, row.boosted_auc_gain):
+            assert gain > 0.1 if row.feature_set == "weather" else gain == 0
+
+
 def test_retraining_replaces_only_that_models_entry(feature_table, store, trained):
     boosted = store.entry(BOOSTED)
     train(LOGISTIC, feature_table, store, clock=datetime(2030, 1, 1))
@@ -209,6 +261,36 @@ def test_daily_scoring_writes_predictions_before_it_alerts(spark, sample_dir, fe
     assert_matches_sql(served.read("daily_ops_summary"), sql.statement("daily_ops_summary"), sample_dir)
 
 
+def test_daily_scores_rank_flights_much_as_the_baseline_does(feature_table, store, trained):
+    last_days = feature_table.where("flight_date > DATE '2025-01-15'").dropna()
+    scores = {name: probabilities(with_probability(store.load(name).model, last_days)) for name in trained}
+    assert len(scores[BOOSTED]) >= 1000 and pd.DataFrame(scores).rank().corr()[BOOSTED][LOGISTIC] >= 0.4
+
+
+def test_planned_flights_are_scored_from_the_history_of_their_morning(spark, sample_dir, served, trained, tmp_path):
+    for name in ("raw_flights", "raw_airports"):
+        served.table(name).replace(read_table(spark, sample_dir, name))
+    served.table("dim_airline").replace(star.dim_airline(spark, sample_dir))
+    planned = star.stg_flights(spark, sample_dir).where("flight_date > DATE '2024-06-30'")
+    planned.select(*SCHEDULE_COLUMNS).write.parquet(str(tmp_path / "schedule"))
+    assert main(["forecast", "--warehouse", served.path, "--input", str(tmp_path / "schedule")], spark) == 0
+    shown = (*BASELINE_FEATURES[:4], "route_flights_30d", "carrier_type")
+    scored = served.read(DAY_AHEAD_TABLE).where("delay_probability BETWEEN 0 AND 1")
+    assert_matches_sql(scored.select("flight_id", "scored_at", *shown), sql.statement("day_ahead_features"), sample_dir)
+
+
+def test_a_publication_counts_only_while_it_is_the_latest_before_the_scoring_time(spark):
+    history = [
+        flight(1, dep_delay_min=20, loaded_at=datetime(2024, 3, 2, 6, 29)),
+        flight(1, dep_delay_min=0, loaded_at=datetime(2024, 3, 3, 6, 30)),
+        flight(1, dest="ZZZ", loaded_at=datetime(2024, 3, 5)),
+    ]
+    schedule = staged(spark, [flight(day, flight_date=date(2024, 3, day)) for day in range(2, 7)])
+    found = day_ahead_features(schedule, table(spark, "raw_flights", history), airports(spark), airlines(spark, "XA"))
+    expected = [(2, 0, 0), (3, 1, 1), (4, 1, 1), (5, 1, 0), (6, 0, 0)]
+    assert rows(found, "flight_id", "route_flights_30d", "carrier_delay_rate_30d") == expected
+
+
 def test_exactly_half_raises_no_alert(spark):
     flagged = frame(spark, "day int, is_high_risk boolean", [(1, True), (1, False), (2, True), (2, True), (2, False)])
     assert values(monitoring.high_risk_gate(flagged, "day"), "day", "is_alert") == {1: False, 2: True}
@@ -254,6 +336,8 @@ def test_backtest_fits_each_month_on_the_four_before(spark, awkward_dir):
         risk.model_comparison,
         risk.feature_importance,
         risk.daily_scoring_run,
+        risk.day_ahead_scoring,
+        risk.weather_feature_gain,
         risk.score_requests,
         risk.prediction_drift,
         risk.probability_calibration,
