@@ -13,10 +13,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.jobs import daily, incremental, score
-from flightloom.jobs.build import BUILT_TABLES, BuildOptions, build
+from flightloom.jobs.backfill import merge_delivery
+from flightloom.jobs.build import BUILT_TABLES, BuildOptions, BuildResult, build
 from flightloom.jobs.ingest import FEEDS, MasterData, ingest
 from flightloom.jobs.payload import write_payload
 from flightloom.jobs.publish import EXPORT_TABLES, EXTRACT_TABLES, Export, Extract
+from flightloom.jobs.reasons import apply_reason_list
 from flightloom.jobs.train import NotEnoughData, train
 from flightloom.ml.monitoring import ALERT_SHARE
 from flightloom.ml.splits import DEFAULT_SPLITS
@@ -31,7 +33,8 @@ from flightloom.sources.feeds import FILE_FEEDS
 from flightloom.sources.operational import OPERATIONAL
 from flightloom.sources.tables import read_table
 from flightloom.storage import files
-from flightloom.storage.scratch import discard_own_folder
+from flightloom.storage.scratch import scratch_space
+from flightloom.storage.table import DAY, MONTH
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import stream_table
 from flightloom.streaming.flights import start_daily_summary, start_fact_upsert
@@ -62,6 +65,20 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     return Outcome(asdict(result), result.succeeded)
 
 
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Merge new, late or re-sent files of a file feed into the warehouse, however old their flights are."""
+    if args.feed not in FILE_FEEDS:
+        raise DeliveryError(f"only the feeds {' and '.join(FILE_FEEDS)} come as separate files")
+    master = MasterData.read(warehouse.spark, args.master_data)
+    landed, built = merge_delivery(warehouse, FILE_FEEDS[args.feed], args.input, args.clock, master)
+    return Outcome(asdict(landed) | _build_report(built), landed.succeeded and built.succeeded)
+
+
+def _reasons(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Store a CSV list of cancellation reasons, and carry it through to the stored flights and their mart."""
+    return Outcome({"changed_flights": apply_reason_list(warehouse, args.input).count()})
+
+
 def _validate(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Check the raw tables against their feed's expectations."""
     report = daily.validate_warehouse(warehouse, args.feed)
@@ -71,14 +88,14 @@ def _validate(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Build and test the staging tables, star schema, marts and features."""
     result = build(warehouse, BuildOptions(args.feed, args.only, args.full_refresh, args.lookback_days, args.clock))
-    return Outcome({"mode": result.mode, "failed_tests": list(map(asdict, result.failures))}, result.succeeded)
+    return Outcome(_build_report(result), result.succeeded)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Bring just the fact, the daily trends and the daily summary up to date."""
     raw_flights, airports = warehouse.read("raw_flights"), warehouse.read("raw_airports")
-    mode = incremental.refresh_flights(warehouse, args.feed, raw_flights, airports, args.lookback_days)
-    return Outcome({"mode": mode})
+    result = incremental.refresh_flights(warehouse, args.feed, raw_flights, airports, args.lookback_days)
+    return Outcome(result._asdict())
 
 
 def _test(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
@@ -147,6 +164,13 @@ def _score(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     return Outcome(asdict(run), not run.is_alert)
 
 
+def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Rate the planned flights in a Parquet schedule, each from what was loaded by the morning before it."""
+    known = map(warehouse.read, ("raw_flights", "raw_airports", "dim_airline"))
+    scored = score.score_schedule(warehouse, _models(warehouse), warehouse.spark.read.parquet(args.input), *known)
+    return Outcome(_records(scored.selectExpr("count(*) AS flights", "count_if(is_high_risk) AS high_risk_flights"))[0])
+
+
 def _answer(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Answer the delay-risk requests in the input folder's risk_requests.parquet."""
     requests = read_table(warehouse.spark, args.input, "risk_requests")
@@ -157,7 +181,8 @@ def _answer(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Process the files that appear in the input folder, continuing from the stream's checkpoint."""
     if args.job in FILE_FEEDS:
-        query = start_feed_ingest(warehouse, FILE_FEEDS[args.job], args.input, args.every)
+        master = MasterData.read(warehouse.spark, args.master_data)
+        query = start_feed_ingest(warehouse, FILE_FEEDS[args.job], args.input, master, args.every)
     elif args.job in PUBLICATION_STREAMS:
         publications = stream_table(warehouse.spark, args.input, "raw_flights")
         query = PUBLICATION_STREAMS[args.job](publications, warehouse.read("raw_airports"), warehouse, args.every)
@@ -168,18 +193,17 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     return Outcome({"stream": args.job, "id": query.id})
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
-    """Rewrite a table that many appends have scattered. Stop its stream first."""
-    warehouse.table(args.table).compact()
-    return Outcome(warehouse.row_counts([args.table]))
-
-
 def _superseded(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """List the data folders that no table uses any more, for a retention policy to expire."""
     tables = map(warehouse.table, warehouse.table_names())
     return Outcome([folder for table in tables for folder in table.superseded_folders()])
 
 
+def _build_report(result: BuildResult) -> dict[str, Any]:
+    failed = list(map(asdict, result.failures))
+    return {"mode": result.mode, "ignored_flights": result.ignored_flights, "failed_tests": failed}
+
+
 def _models(warehouse: Warehouse) -> ModelStore:
     return ModelStore(warehouse.spark, files.join(warehouse.path, "models"))
 
@@ -195,7 +219,8 @@ def _utc_time(text: str) -> datetime:
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder of the tables, reports and models"},
-    "--input": {"required": True, "help": "folder of the delivered files"},
+    "--grain": {"choices": (MONTH, DAY), "default": MONTH, "help": "how flight tables are partitioned when written"},
+    "--input": {"required": True, "help": "the delivered file or folder"},
     "--output": {"required": True, "help": "folder to write to"},
     "--feed": {"choices": FEEDS, "default": OPERATIONAL, "help": "the feed that the data comes from"},
     "--master-data": {"help": "folder with airport_master.parquet and carrier_master.parquet"},
@@ -210,7 +235,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--model": {"nargs": "+", "choices": (LOGISTIC, BOOSTED), "default": (LOGISTIC, BOOSTED), "help": "what to train"},
     "--alert-share": {"type": float, "default": ALERT_SHARE, "help": "alert above this share of high-risk flights"},
     "--every": {"help": "run a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
-    "table": {"help": "the name of a stored table"},
     "job": {"choices": (*FILE_FEEDS, *PUBLICATION_STREAMS, "requests"), "help": "the stream to run"},
     **{
         f"--{name}": {"nargs": 2, "type": date.fromisoformat, "default": days, "metavar": ("FIRST", "LAST")}
@@ -221,6 +245,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], Outcome], Sequence[str]]] = {
     "run": (_run, ["--feed", "--input", "--master-data", "--clock"]),
     "ingest": (_ingest, ["--feed", "--input", "--master-data", "--clock"]),
+    "backfill": (_backfill, ["--feed", "--input", "--master-data", "--clock"]),
+    "reasons": (_reasons, ["--input"]),
     "validate": (_validate, ["--feed", "--strict"]),
     "build": (_build, ["--feed", "--only", "--full-refresh", "--lookback-days", "--clock"]),
     "refresh": (_refresh, ["--feed", "--lookback-days"]),
@@ -233,9 +259,9 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], Outcome], Se
     "publish": (_publish, ["--output"]),
     "train": (_train, ["--model", "--train", "--val", "--test", "--clock"]),
     "score": (_score, ["--alert-share", "--clock"]),
+    "forecast": (_forecast, ["--input"]),
     "answer": (_answer, ["--input"]),
-    "stream": (_stream, ["job", "--input", "--every"]),
-    "compact": (_compact, ["table"]),
+    "stream": (_stream, ["job", "--input", "--master-data", "--every"]),
     "superseded": (_superseded, []),
 }
 
@@ -245,24 +271,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        for option in ("--warehouse", *options):
+        for option in ("--warehouse", "--grain", *options):
             command.add_argument(option, **OPTIONS[option])
         command.set_defaults(handler=handler, clock=utc_now())
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit code. Unless the caller lends its session, scratch data is then removed."""
+    """Run one command and return the exit code. The command's scratch data is then removed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flightloom").setLevel(logging.INFO)
     session = spark or get_session()
     try:
-        outcome = args.handler(Warehouse(session, args.warehouse), args)
+        with scratch_space(session):
+            outcome = args.handler(Warehouse(session, args.warehouse, args.grain), args)
     except (DeliveryError, NotEnoughData, FileNotFoundError, FileExistsError) as problem:
         outcome = Outcome({"error": str(problem)}, succeeded=False)
-    finally:
-        if spark is None:
-            discard_own_folder(session)
     print(json.dumps(outcome.report, indent=2, default=lambda moment: moment.isoformat()))
     return 0 if outcome.succeeded else 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +27,7 @@ EXTRACT_TABLES = (
 EXPORT_TABLES = ("fact_flights", "fact_flight_delays", "dim_date", *EXTRACT_TABLES)
 
 EXPORT_MARKER = "_flightloom_export"
+EARLIER_EXPORTS = "_earlier"
 PROVENANCE_FILE = "provenance.txt"
 
 
@@ -54,6 +56,8 @@ class Provenance:
 class Export:
     """A folder with one plain Parquet data set per table, which any tool can read."""
 
+    stamps: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
@@ -61,6 +65,9 @@ class Export:
     def write(self, tables: Mapping[str, DataFrame], compression: str = "snappy") -> None:
         """Export tables under their names, replacing earlier exports. An empty table keeps its schema.
 
+        All tables are written aside first and only then swapped in, so a failed export leaves the earlier one whole.
+        What they replace is kept under `EARLIER_EXPORTS`, for a retention policy to expire.
+
         Data of the same name in a folder that was never exported to is someone else's: FileExistsError is raised.
         """
         marker = files.join(self.folder, EXPORT_MARKER)
@@ -70,10 +77,18 @@ class Export:
                 raise FileExistsError(f"not replacing what is no earlier export: {', '.join(occupied)}")
             files.write_text(self.spark, marker, "")
 
+        aside = files.join(self.folder, EARLIER_EXPORTS, uuid.uuid4().hex)
+
         def export(name: str) -> None:
-            tables[name].write.parquet(self._path(name), mode="overwrite", compression=compression)
+            tables[name].write.parquet(files.join(aside, "incoming", name), compression=compression)
 
         map_concurrently(self.spark, export, tables)
+        # The stamp leaves first, so that it never stands beside tables that it does not describe.
+        for entry in (*self.stamps, *(f"{name}.parquet" for name in tables)):
+            if files.exists(self.spark, files.join(self.folder, entry)):
+                files.move(self.spark, files.join(self.folder, entry), files.join(aside, entry))
+        for name in tables:
+            files.move(self.spark, files.join(aside, "incoming", name), self._path(name))
 
     def read(self, name: str) -> DataFrame:
         """An exported table, with the schema found in its files."""
@@ -97,6 +112,8 @@ class Export:
 class Extract(Export):
     """The compressed export of `EXTRACT_TABLES`, with a provenance stamp beside it."""
 
+    stamps = (PROVENANCE_FILE,)
+
     def publish(self, tables: Mapping[str, DataFrame], source: str) -> None:
         """Write the extract from the marts and `fact_flights`. The stamp comes last, once the tables are whole."""
         span = tables["fact_flights"].selectExpr("count(*)", "min(flight_date)", "max(flight_date)")

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from flightloom.cli import main
 from flightloom.jobs.build import BUILT_TABLES, BuildOptions, build
 from flightloom.jobs.publish import EXPORT_TABLES, EXTRACT_TABLES, Export, Extract, dashboard_tables
 from flightloom.plans import quality, sql, upkeep
 from flightloom.sources.feeds import BTS
-from flightloom.sources.tables import read_raw_layer
+from flightloom.sources.tables import RAW_TABLES, read_raw_layer
 from flightloom.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, bts_record, flight, rows, run_sql, write_csv, write_operational
 
@@ -103,6 +104,16 @@ def test_an_export_does_not_replace_other_data(built, command, tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["someone's own"]
 
 
+def test_a_failed_publication_leaves_the_earlier_extract_whole(spark, built, tmp_path):
+    extract, tables = Extract(spark, str(tmp_path)), {name: built.read(name) for name in EXPORT_TABLES}
+    extract.publish(tables, "first")
+    before = rows(extract.summary())
+    emptied = {name: table.limit(0) for name, table in tables.items()}
+    with pytest.raises(PySparkException):
+        extract.publish(emptied | {"dim_airline": spark.range(1).where("raise_error('lost') IS NULL")}, "second")
+    assert (extract.provenance().source, rows(extract.summary())) == ("first", before)
+
+
 def test_measures_are_exported(built, command, tmp_path):
     _, report = command(
         built, "measures", "--by", "year", "--where", "quarter = 1", "--subtotals", "--output", tmp_path
@@ -148,8 +159,8 @@ def test_daily_batch_succeeds_and_is_repeatable(warehouse, command, tmp_path):
 
     assert command(warehouse, *run, "2024-03-26T01:00-05:00")[0] == 0
     assert warehouse.row_counts(BUILT_TABLES) == counts and counts["fact_flights"] == 24
-    assert command(warehouse, "compact", "ingestion_audit") == (0, {"ingestion_audit": 8})
-    assert command(warehouse, "refresh", "--feed", "bts") == (0, {"mode": "incremental"})
+    assert warehouse.read("ingestion_audit").count() == 8
+    assert command(warehouse, "refresh", "--feed", "bts") == (0, {"mode": "incremental", "ignored_flights": 0})
     assert command(warehouse, "build", "--feed", "bts", "--full-refresh", "--only", "fact_flights")[1]["mode"] == "full"
     assert [command(warehouse, "freshness", "--clock", f"2024-03-29T06:0{minute}")[0] for minute in (0, 1)] == [0, 1]
 
@@ -172,3 +183,44 @@ def test_a_failed_ingest_stops_the_daily_batch(warehouse, command, tmp_path):
     code, report = command(warehouse, "run", "--feed", "bts", "--input", tmp_path / "absent")
     assert code == 1 and "no CSV files" in report["error"] and not warehouse.table_names()
     assert json.loads(Path(warehouse.report_path("daily_run")).read_text())["status"] == "INGEST_FAILED"
+
+
+def test_backfilled_deliveries_equal_one_batch_over_all_files(spark, warehouse, command, tmp_path):
+    def month(number, days, **changes):
+        return [bts_record(flightdate=f"2024-{number:02d}-{day:02d}", **changes) for day in days]
+
+    deliveries = [
+        {"01/data.csv": month(1, [5]), "03/data.csv": month(3, [1, 1]), "05/data.csv": month(4, [9], dest="OLD")},
+        {"02/data.csv": month(2, [10, 20], depdelay="40"), "05/data.csv": month(5, [2], reporting_airline="XB")},
+        {},
+    ]
+    for number, delivered in enumerate(deliveries):
+        january = [folder for folder in warehouse.table("fact_flights").folders() if folder.endswith("2024-01")]
+        for name, records in delivered.items():
+            write_csv(tmp_path / str(number) / name, BTS.columns, records)
+            write_csv(tmp_path / "all" / name, BTS.columns, records)
+        assert command(warehouse, "backfill", "--feed", "bts", "--input", tmp_path / str(number))[0] == 0
+        assert set(january) <= set(warehouse.table("fact_flights").folders())
+
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    assert command(at_once, "run", "--feed", "bts", "--input", tmp_path / "all")[0] == 0
+    for name in (*RAW_TABLES, *BUILT_TABLES):
+        stamps = ("loaded_at", "source_file", "batch_id", "valid_from")
+        assert rows(warehouse.read(name).drop(*stamps)) == rows(at_once.read(name).drop(*stamps)), name
+    assert command(at_once, "backfill", "--feed", "bts", "--input", tmp_path / "1")[0] == 1
+
+
+def test_an_edited_reason_list_reaches_old_flights_and_later_builds(warehouse, command, tmp_path):
+    cancelled = [flight(n, cancelled=1, cancellation_code=code) for n, code in enumerate(["A", "D", "E", "e"])]
+    write_operational(tmp_path / "in", [*cancelled, flight(9, flight_date=date(2024, 9, 1))])
+    assert command(warehouse, "run", "--input", tmp_path / "in")[0] == 0
+    listing = tmp_path / "reasons.csv"
+    listing.write_text("cancellation_code,cancellation_reason\nA,Crew\nE,Crew\n E ,Crew\n")
+
+    for changed in (3, 0):
+        assert command(warehouse, "reasons", "--input", listing) == (0, {"changed_flights": changed})
+        mart = rows(warehouse.read("cancellations"), "cancellation_reason", "cancelled_flights")
+        assert mart == [("Crew", 2), ("Unknown", 2)]
+        assert command(warehouse, "build", "--full-refresh", "--only", "stg_flights", "fact_flights")[0] == 0
+    listing.write_text("cancellation_code,cancellation_reason\nA,Crew\nA,Fog\n")
+    assert command(warehouse, "reasons", "--input", listing)[0] == 1
