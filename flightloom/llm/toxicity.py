@@ -32,9 +32,9 @@ COPY_SHINGLE_WORDS = 5
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
-# A term is a feature if high grades are at least twice as common with it as without, and a G-test puts the chance
-# of that below about one in ten thousand.
-MIN_LIFT = 2
+# A term is a feature if it at least doubles the odds of a high grade, and a G-test puts the chance of that being
+# luck below about one in ten thousand.
+MIN_ODDS_RATIO = 2
 MIN_G = 15
 
 
@@ -134,9 +134,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[float, int], limit: int) ->
         high, low = F.count_if(F.col("grade") > cut), F.count_if(F.col("grade") <= cut)
         other_high, other_low = all_high - high, total - all_high - low
         g = 2 * (_fit(high, low) + _fit(other_high, other_low) - _fit(F.lit(all_high), F.lit(total - all_high)))
-        lifted = high * (other_high + other_low) >= MIN_LIFT * other_high * (high + low)
-        strength = F.log((high + 0.5) * (other_low + 0.5) / ((low + 0.5) * (other_high + 0.5)))
-        return F.when(lifted & (g >= MIN_G), F.struct(g.alias("g"), strength.alias("strength")))
+        odds_ratio = (high + 0.5) * (other_low + 0.5) / ((low + 0.5) * (other_high + 0.5))
+        is_telling = (odds_ratio >= MIN_ODDS_RATIO) & (g >= MIN_G)
+        return F.when(is_telling, F.struct(g.alias("g"), F.log(odds_ratio).alias("strength")))
 
     best = F.array_max(F.array(*map(association, list(sizes)[:-1]))).alias("best")
     scored = examples.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(best).dropna()
