@@ -11,7 +11,9 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from flightloom.storage.scratch import materialize
 CAPACITY = 4096
 END_ID = 1
 
-# A task hands back the pieces of this many documents at a time.
-DOCUMENTS_PER_BATCH = 256
+# A task tokenises about this much text at a time.
+BATCH_BYTES = 16 * 1024**2
 
 
 class Slots(NamedTuple):
@@ -57,20 +59,20 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = CAPACITY
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes]]:
-        for row, text in enumerate(batch["text"]):
-            ids = shared.value.encode(text.as_py()) + pack_ids([end_id])
+        for row, text_ids in enumerate(shared.value.encode(batch["text"])):
+            ids = text_ids.as_py() + pack_ids([end_id])
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 yield row, piece, start, len(part) // ID_BYTES, part
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for first in range(0, len(batch), DOCUMENTS_PER_BATCH):
-                some = batch.slice(first, DOCUMENTS_PER_BATCH)
+            lots = pc.binary_length(batch["text"]).to_numpy().cumsum() // BATCH_BYTES
+            for some in map(batch.slice, *np.unique(lots, return_index=True, return_counts=True)[1:]):
                 rows, *columns = map(list, zip(*pieces_of(some)))
                 yield some["doc_id"].take(rows), *columns
 
-    texts = docs.select("doc_id", body().cast("binary").alias("text"))
+    texts = docs.select("doc_id", body().alias("text"))
     return map_batches(texts, cut, f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")
 
 

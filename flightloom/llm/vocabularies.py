@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -19,12 +20,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_BYTES = 4
 
-# The ids of this many short words take about 150 MB in a worker.
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 32
+# A worker remembers the first words it meets, which include all frequent ones, up to about two million.
+MAX_REMEMBERED_BYTES = 64 * 1024**2
 
-# A megabyte of text, and the rest of the word in which it ends.
-_STRETCH = re.compile(rb".{1,1000000}\S*", re.DOTALL)
+# New words are tokenised this many to a call, each followed by a rare word that shows where its ids end.
+WORDS_PER_CALL = 500
+WORD_END = " ^ "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -48,52 +49,58 @@ class RankVocabulary:
         return len(self._encoding.encode_ordinary(text))
 
 
-@dataclass
 class TextEncoder:
     """The content of a `tokenizers` JSON file.
 
     Set `by_word` if the tokenizer drops white space and no token depends on the words around it. Each worker then
-    remembers the ids of the words it has seen, which gives the same ids several times faster.
+    tokenises a word only once, which gives the same ids several times faster.
     """
 
-    definition: bytes
-    by_word: bool = False
+    def __init__(self, definition: bytes, by_word: bool = False) -> None:
+        self._definition = definition
+        self._by_word = by_word
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_buffer(self.definition)
+        # Spark already runs one worker a core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _word_ids(self) -> Callable[[bytes], bytes]:
-        return _WordCache(self._encode_directly).__getitem__
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as `pack_ids` writes them. No special tokens are added."""
-        if not self.by_word:
-            return self._encode_directly(text)
-        return b"".join([b"".join(map(self._word_ids, stretch[0].split())) for stretch in _STRETCH.finditer(text)])
-
-    def _encode_directly(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as `pack_ids` writes them. No special tokens are added."""
+        if not self._by_word:
+            return self._encode_each(texts)
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words.flatten()]).dictionary_encode()
+        starts = range(known, len(coded.dictionary), WORDS_PER_CALL)
+        new_ids = (self._encode_words(coded.dictionary.slice(start, WORDS_PER_CALL)) for start in starts)
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if coded.dictionary.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = coded.dictionary, ids
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices[known:])), b"")
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([pack_ids(self._ids(text.as_py())) for text in texts], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One call for all words costs half as much as one each, which is left for words that hold the marker."""
+        ids, marker = np.array(self._ids(WORD_END.join([*words.to_pylist(), ""])), "<u4"), self._ids(WORD_END)
+        markers = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(markers) != len(words):
+            return self._encode_each(words)
+        offsets = ID_BYTES * np.append(0, markers - np.arange(len(words))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, markers))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def pack_ids(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class _WordCache(dict[bytes, bytes]):
-    """Remembers the first words it is asked for. Frequent words come early, so it needs no eviction."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
