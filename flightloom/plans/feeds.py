@@ -15,9 +15,10 @@ from flightloom.storage.scratch import materialize
 from flightloom.storage.warehouse import Warehouse
 
 
-def landed_flights(spark: SparkSession, data_dir: str, feed: FileFeed = BTS) -> DataFrame:
+def landed_flights(spark: SparkSession, data_dir: str, feed: FileFeed = BTS, with_places: bool = False) -> DataFrame:
     """A file feed's records as raw flights, with their final ids."""
-    return with_final_ids(Warehouse.scratch(spark), feed, materialize(_parsed_flights(spark, data_dir, feed)))
+    parsed = materialize(_parsed_flights(spark, data_dir, feed, with_places))
+    return with_final_ids(Warehouse.scratch(spark), feed, parsed)
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def source_switch_refresh(
     ]
     outcomes = []
     for number, (feed, flights, known_airports) in enumerate(builds, start=1):
-        mode = incremental.refresh_flights(warehouse, feed, flights, known_airports)
+        mode = incremental.refresh_flights(warehouse, feed, flights, known_airports).mode
         per_day = warehouse.read("fact_flights").groupBy("flight_date").agg(*named(flights="count(*)"))
         outcomes.append(per_day.select(*named(build_no=str(number), feed=literal(feed), build_mode=literal(mode)), "*"))
     return reduce(DataFrame.union, outcomes)
