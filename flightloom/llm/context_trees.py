@@ -51,16 +51,20 @@ class ContextTree:
     """
 
     depth: int
+    fold_case: bool
     counts: DataFrame
     shallow: np.ndarray
     deep_share: np.ndarray
 
 
-def learn_context_tree(docs: DataFrame, depth: int = MAX_DEPTH) -> ContextTree:
-    """Count every byte of every row in its context and weigh the trees. Without rows, every byte costs eight bits."""
+def learn_context_tree(docs: DataFrame, depth: int = MAX_DEPTH, fold_case: bool = False) -> ContextTree:
+    """Count every byte of every row in its context and weigh the trees. Without rows, every byte costs eight bits.
+
+    With `fold_case`, the model reads A to Z as lower case, in training and in scoring.
+    """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
-    counts = materialize(count_ngrams(docs, _framed(depth), depth + 1, F.lit("")).drop("label"))
+    counts = materialize(count_ngrams(docs, _framed(depth), depth + 1, F.lit(""), fold_case).drop("label"))
 
     def roots(table: pa.Table) -> Iterator[Columns]:
         for weighed in _weigh_subtrees(table, depth):
@@ -71,7 +75,7 @@ def learn_context_tree(docs: DataFrame, depth: int = MAX_DEPTH) -> ContextTree:
     nodes, *columns = (column.to_numpy() for column in sums.sum("zeros", "ones", "log_weighted").toArrow().columns)
     first_level = np.zeros((3, 256 * 256))
     first_level[:, nodes] = columns
-    return ContextTree(depth, counts, *_weigh_top(first_level[:2], first_level[2]))
+    return ContextTree(depth, fold_case, counts, *_weigh_top(first_level[:2], first_level[2]))
 
 
 def code_lengths(model: ContextTree, grams: DataFrame) -> DataFrame:
@@ -98,14 +102,14 @@ def score_texts(docs: DataFrame, model: ContextTree, common_grams: int = COMMON_
     The end of a text is coded and counted as a byte, so a null or empty text has one. The code lengths of at most
     `common_grams` frequent grams are broadcast. All other grams get theirs by a join, so the limit changes no score.
     """
-    depth = model.depth
+    depth, fold_case = model.depth, model.fold_case
     common = code_lengths(model, most_frequent(model.counts, common_grams)).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(common["gram"].to_numpy()), common["bits"].to_numpy()))
 
     def score_common(framed: bytes) -> tuple[int, float, list[tuple[int, int]]]:
         index, prices = shared.value
         bits, rare = 0.0, Counter()
-        for grams in byte_ngrams(framed, depth + 1):
+        for grams in byte_ngrams(framed, depth + 1, fold_case):
             places = index.get_indexer(grams)
             bits += prices[places[places >= 0]].sum()
             rare.update(grams[places < 0].tolist())

@@ -17,16 +17,20 @@ BLOCK_GRAMS = 1 << 16
 HELD_GRAMS = 1 << 22
 
 
-def byte_ngrams(data: bytes, width: int) -> Iterator[np.ndarray]:
+def byte_ngrams(data: bytes, width: int, fold_case: bool = False) -> Iterator[np.ndarray]:
     """Every run of `width` bytes, at most seven, as an integer whose highest byte is the last; in blocks."""
     for start in range(0, len(data) - width + 1, BLOCK_GRAMS):
         block = data[start : start + BLOCK_GRAMS + width - 1]
-        eight_bytes = np.ndarray(len(block) - width + 1, "<i8", block + bytes(8), strides=1)
+        padded = (block.lower() if fold_case else block) + bytes(8)
+        eight_bytes = np.ndarray(len(block) - width + 1, "<i8", padded, strides=1)
         yield eight_bytes & ((1 << 8 * width) - 1)
 
 
-def count_ngrams(rows: DataFrame, data: Column, width: int, label: Column) -> DataFrame:
-    """The `count` of each `gram` in the binary `data`, for each string `label`. Tasks tally before the shuffle."""
+def count_ngrams(rows: DataFrame, data: Column, width: int, label: Column, fold_case: bool = False) -> DataFrame:
+    """The `count` of each `gram` in the binary `data`, for each string `label`. Tasks tally before the shuffle.
+
+    With `fold_case`, A to Z count as lower case.
+    """
 
     def tallies(held: dict[str, list[np.ndarray]]) -> Iterator[Columns]:
         while held:
@@ -38,7 +42,7 @@ def count_ngrams(rows: DataFrame, data: Column, width: int, label: Column) -> Da
         held, size = defaultdict(list), 0
         for batch in batches:
             for name, content in zip(batch["label"].to_pylist(), batch["data"]):
-                for grams in byte_ngrams(content.as_py(), width):
+                for grams in byte_ngrams(content.as_py(), width, fold_case):
                     held[name].append(grams)
                     size += len(grams)
                     if size >= HELD_GRAMS:

@@ -49,7 +49,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, of=7)
     words = unigrams.learn_unigrams(docs.where(~held_out))
     baseline = unigrams.unigram_scores(docs, words).withColumnRenamed("log10_probability", "base_score")
-    scores = context_trees.score_texts(docs, context_trees.learn_context_tree(docs.where(~held_out)))
+    scores = context_trees.score_texts(docs, context_trees.learn_context_tree(docs.where(~held_out), fold_case=True))
     return attach(scores, baseline).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -72,7 +72,7 @@ def test_corpus_is_cut_and_packed(spark, corpus, tokenizer):
     for key, text in texts:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         parts = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
-        expected += [(key, start // 4096, start, len(part), zlib.crc32(pack_ids(part))) for start, part in parts.items()]
+        expected += [(key, at // 4096, at, len(part), zlib.crc32(pack_ids(part))) for at, part in parts.items()]
     found = queries.packed_pieces(spark, folder).collect()
     assert in_order(row[:5] for row in found) == in_order(expected)
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in found)

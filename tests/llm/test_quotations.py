@@ -15,7 +15,8 @@ MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 def threaded(spark, *conversations):
     """Per conversation, the turn, parent and text of each message in reply order."""
     given = [(n, turn, "user", text) for n, texts in enumerate(conversations) for turn, text in enumerate(texts)]
-    found = rows(thread_conversations(frame(spark, MESSAGES, given)), "conv_id", "position", "turn", "parent_turn", "text")
+    messages = frame(spark, MESSAGES, given)
+    found = rows(thread_conversations(messages), "conv_id", "position", "turn", "parent_turn", "text")
     assert [row[:2] for row in found] == [row[:2] for row in given]
     return [[row[2:] for row in found if row[0] == n] for n in range(len(conversations))]
 
@@ -29,10 +30,10 @@ def test_replies_follow_what_they_quote(spark):
         ">> Shall we meet on Monday?\r\n> Monday suits me.\r\nMe too.",
         "> Shall we meet on Monday?\nNo, 3 > 2 days.",
     ]
-    inferred_from_nesting = ["First question.", "Unrelated.", "An answer.", "> > First question.\n> An answer.\nThanks."]
+    known_from_nesting = ["First question.", "Unrelated.", "An answer.", "> > First question.\n> An answer.\nThanks."]
     unlinked = ["> Said later.\nToo early.", "Said later.", "> Monday suits me.\n Elsewhere. "]
     mostly_from = ["A long remark about many things.", "Short.", "> Short.\n> A long remark about many things."]
-    assert threaded(spark, branching, inferred_from_nesting, unlinked, mostly_from) == [
+    assert threaded(spark, branching, known_from_nesting, unlinked, mostly_from) == [
         [
             (0, None, branching[0]),
             (2, 0, "Monday suits me."),

@@ -46,7 +46,8 @@ PERSONAL = {
 def pattern_spans(text, kinds):
     """The valid matches of each kind in turn."""
     searched = {kind: rule for kind, rule in kinds.items() if kind != "email" or "@" in text}
-    return [Span(*hit.span(), kind) for kind, (form, ok) in searched.items() for hit in re.finditer(form, text) if ok(hit)]
+    hits = {kind: filter(is_valid, re.finditer(pattern, text)) for kind, (pattern, is_valid) in searched.items()}
+    return [Span(*hit.span(), kind) for kind in hits for hit in hits[kind]]
 
 
 def report(key, spans, kinds):
@@ -145,7 +146,7 @@ def test_disguises_are_mapped_back_to_the_source(kind, disguised):
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.com", "meet at five. Then go", "one, two, three dot com", "Привет, мир", "one order 5550100199"],
+    ["look at example.com", "meet at five. Then go", "one, two dot com", "Привет, мир", "one order 5550100199"],
 )
 def test_prose_is_left_alone(text):
     assert personal_data.scan_text(text) == []
@@ -157,7 +158,8 @@ def test_offsets_survive_steps_that_shrink_grow_and_delete(before, after):
     outputs = {"-+": "", "a": "bbb", "bb": "c"}
     steps = [Transducer(re.compile(pattern), lambda match: outputs[match.re.pattern]) for pattern in outputs]
     rewritten = Rewritten(f"{before}<a-b>{after}", steps)
-    assert rewritten.source_span(rewritten.text.index("<"), rewritten.text.index(">") + 1) == (len(before), len(before) + 5)
+    start, end = rewritten.text.index("<"), rewritten.text.index(">") + 1
+    assert rewritten.source_span(start, end) == (len(before), len(before) + 5)
 
 
 def test_masking_changes_only_what_was_found(spark):

@@ -77,6 +77,6 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 100)
     near = f"{text} and five more words here"
     assert 0 < (fingerprint(text) ^ fingerprint(near)).bit_count() <= 4
-    given = [(5, text), (3, near), (None, text), (6, other), (6, other), (3, "own"), (None, "x"), (None, "x"), (8, None)]
-    kept = simhash.drop_near_duplicates(frame(spark, "doc_id bigint, text string", [*given, (9, "")]))
+    given = [(5, text), (3, near), (None, text), (6, other), (6, other), (3, "own"), (None, "x"), (None, "x")]
+    kept = simhash.drop_near_duplicates(frame(spark, "doc_id bigint, text string", [*given, (8, None), (9, "")]))
     assert in_order(kept.collect()) == in_order([(3, near), (6, other), (3, "own"), (None, "x"), (8, None)])
