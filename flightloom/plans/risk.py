@@ -133,7 +133,8 @@ def weather_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = materialize(weather.with_origin_weather(sets, read_table(spark, data_dir, "raw_weather")))
     compared = compare_feature_sets(observed.drop("split_name"), {"weather": classifiers.WEATHER_FEATURES})
     coverage = observed.groupBy("split_name").agg(*named(observed_flights="count_if(has_weather)"))
-    return compared.join(coverage, "split_name").select(*compared.columns[:3], "observed_flights", *compared.columns[3:])
+    columns = (*compared.columns[:3], "observed_flights", *compared.columns[3:])
+    return compared.join(coverage, "split_name").select(*columns)
 
 
 @empty_without_model(ANSWER_COLUMNS)

@@ -170,7 +170,8 @@ class Table:
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         if self.date_column is None:
             return rows
-        dated = rows.withColumn(PERIOD, F.expr({MONTH: month_label(self._day), DAY: f"string({self._day})"}[self.grain]))
+        period = {MONTH: month_label(self._day), DAY: f"string({self._day})"}[self.grain]
+        dated = rows.withColumn(PERIOD, F.expr(period))
         # Rebalancing merges quiet periods into few tasks and splits a busy one over many.
         return dated if clustered else dated.hint("rebalance", PERIOD)
 

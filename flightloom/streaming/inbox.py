@@ -41,10 +41,8 @@ class CsvInbox:
         self.post_notices()
         source = file_stream(self._spark, "value string", max_batch_bytes).option("pathGlobFilter", f"*{SUFFIX}")
         notices = self._spark.readStream.options(maxFilesPerTrigger=NOTICES_PER_BATCH, maxFileAge=NO_FILE_TOO_OLD)
-        visible, noticed = (
-            text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start = 0 AS in_head", "value AS line_text")
-            for text in (source.text(self._folder), notices.text(self._notices))
-        )
+        columns = named(uri="_metadata.file_path", in_head="_metadata.file_block_start = 0", line_text="value")
+        visible, noticed = source.text(self._folder).select(*columns), notices.text(self._notices).select(*columns)
         return visible.selectExpr("*", "false AS is_notice").union(noticed.selectExpr("*", "true"))
 
     def split(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:

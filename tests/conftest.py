@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flightloom import schemas
+from flightloom.ml import boosting
 from flightloom.session import get_session
 from flightloom.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -59,3 +60,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse whose path needs escaping as a URI."""
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def impatient_boosting(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Shorter fits, for tests that need some boosted model but do not judge its early stopping."""
+    monkeypatch.setattr(boosting, "PATIENCE", 3)
+    monkeypatch.setattr(boosting, "MAX_TREES", 12)

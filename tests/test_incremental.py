@@ -91,7 +91,8 @@ def test_features_are_rewritten_only_on_the_days_that_a_change_reaches(spark, wa
 
     warehouse.grain = DAY
     departures, features = warehouse.table("stg_departures"), warehouse.table("flight_features")
-    loaded = [flight(n, flight_date=day(n)) for n in (0, 10, 40, 41, 90)] + [flight(99, flight_date=day(90), carrier_code="XB")]
+    loaded = [flight(n, flight_date=day(n)) for n in (0, 10, 40, 41, 90)]
+    loaded.append(flight(99, flight_date=day(90), carrier_code="XB"))
 
     def run(number, *carriers):
         before, listed = set(features.folders()), airlines(spark, *carriers)

@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql, losing_work, rows
 
 
 @pytest.mark.parametrize(
-    "query", [upkeep.incremental_fact, upkeep.incremental_features, reports.route_network_legs, features.top_decile_lift]
+    "query",
+    [upkeep.incremental_fact, upkeep.incremental_features, reports.route_network_legs, features.top_decile_lift],
 )
 def test_queries_of_many_steps(spark, awkward_dir, query):
     with losing_work(spark):

@@ -161,7 +161,7 @@ def test_prefix_aucs_are_those_of_the_shortened_models(spark, feature_table, tra
         assert aucs[count - 1] == pytest.approx(auc(scored.delay_probability.to_numpy(), scored[LABEL]))
 
 
-def test_a_planted_weather_signal_shows_as_a_gain(feature_table):
+def test_a_planted_weather_signal_shows_as_a_gain(feature_table, impatient_boosting):
     stormy = computed(has_weather="true", precipitation_in="0D", is_severe=f"{LABEL} AND flight_id % 2 = 0")
     gains = compare_feature_sets(feature_table.withColumns(stormy), {"weather": classifiers.WEATHER_FEATURES}).collect()
     assert len(gains) == 4
@@ -328,6 +328,7 @@ def test_backtest_fits_each_month_on_the_four_before(spark, awkward_dir):
     assert {row[0]: row[1:] for row in rows(risk.monthly_retrain_backtest(spark, awkward_dir))} == expected
 
 
+@pytest.mark.usefixtures("impatient_boosting")
 @pytest.mark.parametrize(
     "query",
     [

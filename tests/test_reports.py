@@ -34,8 +34,8 @@ def test_carriers_rank_by_punctuality_then_code_with_unknown_ones_last(carriers)
 
 def test_cancellations_by_reason_and_as_a_matrix(spark):
     columns = "cancellation_reason string, carrier_code string, carrier_name string, cancelled_flights bigint"
-    counts = [("Weather", "XA", "A", 3), ("Weather", "XB", "B", 1), ("Unknown", "XA", "A", 2), ("Carrier", "XB", "B", 2)]
-    mart = frame(spark, columns, counts)
+    weather = [("Weather", "XA", "A", 3), ("Weather", "XB", "B", 1)]
+    mart = frame(spark, columns, [*weather, ("Unknown", "XA", "A", 2), ("Carrier", "XB", "B", 2)])
     by_reason = rows(dashboard.cancellations_by_reason(mart), "rank_no", "cancellation_reason", "share_pct")
     assert by_reason == [(1, "Weather", 50), (2, "Carrier", 25), (3, "Unknown", 25)]
     assert rows(dashboard.reason_carrier_matrix(mart)) == [("XA", "A", 0, 3, 0, 0, 2), ("XB", "B", 2, 1, 0, 0, 0)]
@@ -92,8 +92,9 @@ def test_feeds_are_compared_flight_by_flight(spark):
 def test_gaps_in_master_data(spark):
     columns = "feed string, flight_date date, origin string, dest string, carrier_code string"
     landed = frame(spark, columns, [("bts", DAY, "AAA", "AAA", "XA"), ("bts", DAY, "", "aaa", None)])
-    masters = table(spark, "airport_master", [airport("AAA")]), table(spark, "carrier_master", [carrier("XA", founded_year=1)])
-    gaps = rows(master_data_gaps(landed, *masters), "code", "gap", "flight_rows", "row_share")
+    airport_master = table(spark, "airport_master", [airport("AAA")])
+    carrier_master = table(spark, "carrier_master", [carrier("XA", founded_year=1)])
+    gaps = rows(master_data_gaps(landed, airport_master, carrier_master), "code", "gap", "flight_rows", "row_share")
     assert gaps == [("AAA", "incomplete", 1, 0.5), ("aaa", "unlisted", 1, 0.5)]
 
 
