@@ -18,7 +18,11 @@ _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 
 # A line such as "On Monday, Sam wrote:" just above a quotation.
 _ATTRIBUTION = r"(?dm)^.{0,200}(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t\r]*\n(?=\s*>)"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
+
+# Sentence ends are marked by a control character, and then all is dropped but those marks, line breaks and words.
+_SENTENCE_END = r"[.!?](?=\s)|\n(?=[ \t\r]*\n)"
+_MARK = "\x1f"
+_IGNORED = rf"[^\p{{L}}\p{{M}}\p{{N}}\n{_MARK}]+"
 
 
 def thread_conversations(messages: DataFrame) -> DataFrame:
@@ -41,10 +45,9 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     parsed = messages.select("role", "text", fields_of(F.struct(_identity().alias("node"), _lines().alias("lines"))))
     passages = materialize(_passages(parsed))
     replies = _replies(materialize(_quoted_sources(passages)))
-    nodes = materialize(passages.select("node").distinct().join(replies, "node", "left"))
-    placed = nodes.join(preorder(nodes.selectExpr("node", "parent", "node.conv_id AS forest")), "node")
+    placed = preorder(passages.selectExpr("node", "node.conv_id AS forest").distinct().join(replies, "node", "left"))
     cleaned = parsed.select("node", "role", _own_text().alias("text"), F.size(_quote_levels()).alias("quote_levels"))
-    return cleaned.join(materialize(placed), "node").selectExpr(
+    return cleaned.join(placed, "node").selectExpr(
         "node.conv_id",
         "position",
         "node.turn",
@@ -95,14 +98,14 @@ def _passages(parsed: DataFrame) -> DataFrame:
     """
 
     def units(block: Column) -> Column:
-        found = F.concat(F.split(block, "\n"), F.split(block, _SENTENCE_BREAK))
-        normalised = F.transform(found, lambda unit: F.regexp_replace(unit, r"[^\p{L}\p{M}\p{N}]+", ""))
-        return F.array_except(normalised, F.array(F.lit("")))
+        lines, sentences = F.split(F.replace(block, F.lit(_MARK)), "\n"), F.split(F.replace(block, F.lit("\n")), _MARK)
+        return F.array_except(F.concat(lines, sentences), F.array(F.lit("")))
 
     at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["text"]).otherwise(""))
+    marked = F.regexp_replace(F.lower(F.array_join(at_level, "\n")), _SENTENCE_END, _MARK)
     return (
         parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .select("node", "level", F.explode_outer(let(F.lower(F.array_join(at_level, "\n")), units)).alias("unit"))
+        .select("node", "level", F.explode_outer(let(F.regexp_replace(marked, _IGNORED, ""), units)).alias("unit"))
         .select("node", "level", *named(passage="nvl2(unit, xxhash64(node.conv_id, unit), NULL)", size="length(unit)"))
     )
 

@@ -12,25 +12,29 @@ from flightloom.storage.scratch import materialize
 
 
 def preorder(nodes: DataFrame) -> DataFrame:
-    """Give each `node` its `depth` and its depth-first `position` in its `forest`, both from 0.
+    """Add each `node`'s `depth` and its depth-first `position` in its `forest`, both from 0.
 
-    The input is a stored table with one row per node and its `parent`, which is null for a root; there must be no
-    cycle. Roots and siblings are visited in the order of `node`. A node lies behind its parent by one plus the sizes
-    of its earlier siblings' subtrees, and its position is the sum of those steps up to its root. Both kinds of sums
-    are taken by pointer doubling, in a number of passes that is logarithmic in the depth.
+    There is one row per node, whose `parent` is null for a root; there must be no cycle. Roots and siblings are
+    visited in the order of `node`. A node lies behind its parent by one plus the sizes of its earlier siblings'
+    subtrees, and its position is the sum of those steps up to its root. Both kinds of sums are taken by pointer
+    doubling, in a number of passes that is logarithmic in the depth.
     """
-    jumps = _doubling_jumps(nodes)
-    sizes = _sum_along(nodes.selectExpr("node", "1L AS size"), jumps, source="descendant", target="ancestor")
-    siblings = running_totals(nodes.join(sizes, "node"), ["forest", "parent"], ["node"], ["size"])
+    # The passes shuffle serial numbers rather than nodes, which may be wide. Being stored, the numbers are stable.
+    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    edges = numbered.select("id", "parent").join(numbered.selectExpr("node AS parent", "id AS ancestor"), "parent")
+    jumps = _doubling_jumps(materialize(edges.selectExpr("id AS descendant", "ancestor")))
+    sizes = _sum_along(numbered.selectExpr("id", "1L AS size"), jumps, source="descendant", target="ancestor")
+    sized = numbered.select("id", "forest", "parent", "node").join(sizes, "id")
     below = "bigint(parent IS NOT NULL)"
-    steps = siblings.selectExpr("node", f"running_size - size + {below} AS position", f"{below} AS depth")
-    return _sum_along(materialize(steps), jumps, source="ancestor", target="descendant")
+    steps = running_totals(sized, ["forest", "parent"], ["node"], ["size"]).selectExpr(
+        "id", f"running_size - size + {below} AS position", f"{below} AS depth"
+    )
+    return numbered.join(_sum_along(materialize(steps), jumps, source="ancestor", target="descendant"), "id").drop("id")
 
 
-def _doubling_jumps(nodes: DataFrame) -> list[DataFrame]:
+def _doubling_jumps(jump: DataFrame) -> list[DataFrame]:
     """Tables that pair each `descendant` with its `ancestor` 1, 2, 4, ... levels up, as long as there are any."""
     jumps = []
-    jump = nodes.where("parent IS NOT NULL").selectExpr("node AS descendant", "parent AS ancestor")
     while not jump.isEmpty():
         jumps.append(jump)
         jump = materialize(jump.toDF("descendant", "via").join(jump.toDF("via", "ancestor"), "via").drop("via"))
@@ -38,9 +42,12 @@ def _doubling_jumps(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _sum_along(values: DataFrame, jumps: Sequence[DataFrame], source: str, target: str) -> DataFrame:
-    """Add to each node's values those of all its descendants, or of all its ancestors: whichever is the `source`."""
-    sums = [F.sum(name).alias(name) for name in values.columns if name != "node"]
+    """Add to each node's values those of all its descendants, or of all its ancestors: whichever is the `source`.
+
+    A pass stores only what it sends on, which dwindles as the jumps grow long, and all is summed once at the end.
+    """
+    sums = [F.sum(name).alias(name) for name in values.columns if name != "id"]
     for jump in jumps:
-        sent = values.withColumnRenamed("node", source).join(jump, source).drop(source)
-        values = materialize(values.unionByName(sent.withColumnRenamed(target, "node")).groupBy("node").agg(*sums))
-    return values
+        sent = values.join(jump, F.col("id") == F.col(source)).groupBy(F.col(target).alias("id")).agg(*sums)
+        values = values.unionByName(materialize(sent))
+    return values.groupBy("id").agg(*sums)
