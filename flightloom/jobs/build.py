@@ -16,6 +16,7 @@ from flightloom.models import dimensions, facts, marts, staging
 from flightloom.quality.checks import CheckResult
 from flightloom.quality.integrity import check_warehouse
 from flightloom.session import map_concurrently, utc_now
+from flightloom.sources.feeds import FILE_FEEDS
 from flightloom.sources.operational import OPERATIONAL
 from flightloom.storage.warehouse import Warehouse
 
@@ -40,7 +41,6 @@ BUILT_TABLES = tuple(name for step in STEPS for name in step)
 
 # How each table is computed in full: a function, and the tables that it takes.
 DEFINITIONS: Mapping[str, tuple[Callable[..., DataFrame], list[str]]] = {
-    "stg_flights": (staging.stage_flights, ["raw_flights", "raw_airports"]),
     "stg_airports": (staging.stage_airports, ["raw_airports"]),
     "stg_carriers": (staging.stage_carriers, ["raw_carriers"]),
     "stg_weather": (staging.stage_weather, ["raw_weather"]),
@@ -121,6 +121,9 @@ def write_tables(
     def read(name: str) -> DataFrame:
         return raw[name] if raw and name in raw else warehouse.read(name)
 
+    def sources() -> tuple[DataFrame, DataFrame]:
+        return read("raw_flights"), read("raw_airports")
+
     def in_full(name: str) -> DataFrame:
         definition, inputs = DEFINITIONS[name]
         return definition(*map(read, inputs))
@@ -128,10 +131,10 @@ def write_tables(
     def write(name: str) -> None:
         table = warehouse.table(name)
         if name == "stg_flights":
-            table.replace(staging.with_reasons(in_full(name), incremental.stored_reasons(warehouse)), stamp)
+            cleaned = staging.stage_flights(*sources(), few_repeats=options.feed in FILE_FEEDS)
+            table.replace(staging.with_reasons(cleaned, incremental.stored_reasons(warehouse)), stamp)
         elif name == "fact_flights" and merges:
-            sources = read("raw_flights"), read("raw_airports")
-            ignored.append(incremental.merge_fact(fact, *sources, options.lookback_days, staged=staged))
+            ignored.append(incremental.merge_fact(fact, *sources(), options.lookback_days, staged=staged))
         elif name == "fact_flights":
             # The staged flights are partitioned as the fact is, so it is derived without a shuffle.
             table.replace(in_full(name), stamp | incremental.load_mark(read("raw_flights")), clustered=True)

@@ -21,18 +21,20 @@ from flightloom.functions.flights import (
 )
 from flightloom.functions.text import normalised_code, null_if_blank, title_case
 from flightloom.operators.joins import mark_listed
-from flightloom.operators.latest import first_per_key
+from flightloom.operators.latest import first_per_key, first_per_rarely_repeated_key
 
 
-def latest_publications(raw_flights: DataFrame, settle_conflicts: bool = True) -> DataFrame:
+def latest_publications(raw_flights: DataFrame, settle_conflicts: bool = True, few_repeats: bool = False) -> DataFrame:
     """Each flight's most recently loaded raw row.
 
     A file feed can report one flight twice in the same load, with other values. The greatest row then wins,
     comparing columns in order with nulls lowest. Where such rows are always exact copies, turning
-    `settle_conflicts` off lets Spark read and shuffle only the columns that a query uses.
+    `settle_conflicts` off lets Spark read and shuffle only the columns that a query uses. For a stored table with
+    `few_repeats`, as the file feeds have, only the repeated flights need to be shuffled.
     """
     tie_break = [f"{column} DESC" for column in schemas.FLIGHTS if settle_conflicts and column != "flight_id"]
-    return first_per_key(raw_flights, ["flight_id"], ["loaded_at DESC", *tie_break])
+    keep_first = first_per_rarely_repeated_key if few_repeats else first_per_key
+    return keep_first(raw_flights, ["flight_id"], ["loaded_at DESC", *tie_break])
 
 
 def clean_flights(publications: DataFrame, *carried_over: str) -> DataFrame:
@@ -86,12 +88,14 @@ def with_validity(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return marked.selectExpr(*flights.columns, "origin_airport_known AND dest_airport_known AS is_valid")
 
 
-def stage_flights(raw_flights: DataFrame, airports: DataFrame, settle_conflicts: bool = True) -> DataFrame:
+def stage_flights(
+    raw_flights: DataFrame, airports: DataFrame, settle_conflicts: bool = True, few_repeats: bool = False
+) -> DataFrame:
     """One cleaned row per flight whose latest publication names two known airports.
 
     The latest row is chosen before the airports are checked, so an outdated row never stands in for a bad one.
     """
-    flights = clean_flights(latest_publications(raw_flights, settle_conflicts))
+    flights = clean_flights(latest_publications(raw_flights, settle_conflicts, few_repeats))
     known = known_airport_codes(airports)
     for endpoint in ROUTE:
         flights = flights.join(known, F.expr(f"{endpoint} = airport_code"), "left_semi")

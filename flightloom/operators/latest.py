@@ -5,6 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flightloom.operators import joins
+from flightloom.session import Tally
+from flightloom.storage.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,3 +20,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def first_per_rarely_repeated_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`first_per_key` for a stored table with filled key columns, in which nearly every key occurs once.
+
+    The repeated keys are found on the key columns alone. If they prove few, only their rows are shuffled.
+    """
+    found = Tally(rows.groupBy(*key).count().where("count > 1").select(*key), keys="true")
+    repeated = materialize(found.rows)
+    if found.counts["keys"] > joins.MAX_BROADCAST_ROWS:
+        return first_per_key(rows, key, order)
+    single, copies = (rows.join(F.broadcast(repeated), list(key), how) for how in ("left_anti", "left_semi"))
+    return single.union(first_per_key(copies, key, order))

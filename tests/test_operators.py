@@ -15,6 +15,7 @@ from flightloom.operators.chains import trace_chains
 from flightloom.operators.compare import differing_rows, key_overlap
 from flightloom.operators.graph import fewest_hops
 from flightloom.operators.history import extend_history, join_as_of, versions_of
+from flightloom.operators.latest import first_per_rarely_repeated_key
 from flightloom.operators.ordered import MAX_GROUP_ROWS, SLICE, running_totals, slice_groups
 from tests.support import frame, rows, values
 
@@ -220,3 +221,10 @@ def test_differing_rows_treat_two_nulls_as_equal(spark):
     left = frame(spark, "k int, b int, a int", [(1, None, 1), (2, None, 1), (3, None, None)])
     right = frame(spark, "k int, b int, a int", [(1, None, 1), (2, 5, 2), (4, 1, 1)])
     assert values(differing_rows(left, right, "k"), "k", "changed") == {2: ["a", "b"], 3: [], 4: []}
+
+
+@pytest.mark.parametrize("max_keys", [10, 0], ids=["few", "many"])
+def test_rare_repeats_are_settled_as_common_ones_are(spark, monkeypatch, max_keys):
+    monkeypatch.setattr("flightloom.operators.joins.MAX_BROADCAST_ROWS", max_keys)
+    given = frame(spark, "id int, version int", [(1, 1), (2, 1), (2, 3), (2, 2), (3, 1), (3, 1)])
+    assert rows(first_per_rarely_repeated_key(given, ["id"], ["version DESC"])) == [(1, 1), (2, 3), (3, 1)]
