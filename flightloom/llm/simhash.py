@@ -12,22 +12,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, reduce
-from itertools import combinations
+from functools import cache, partial, reduce
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.expressions import named
 from flightloom.llm.components import connected_components, contract_links
 from flightloom.llm.documents import KEY, join_side, key_columns, only, without
-from flightloom.llm.text import body, fields_of, let, lower_ascii, map_windows, matches
-from flightloom.llm.workers import supply_package
+from flightloom.llm.text import body
+from flightloom.llm.workers import map_values, supply_package
 from flightloom.storage.scratch import materialize
 
 BITS = 64
+HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
@@ -46,14 +48,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A shingle is `shingle_words` consecutive words, with A to Z in lower case, or all words of a shorter text.
     A text without words, such as a null one, has the fingerprint 0.
     """
-    supply_package(docs.sparkSession)
-
-    def hashes(words: Column) -> Column:
-        shingles = map_windows(words, shingle_words, lambda shingle: F.xxhash64(F.concat_ws(" ", shingle)))
-        return F.when(F.size(words) > 0, shingles).otherwise(F.array())
-
-    hashed = docs.select(fields_of(F.struct(*key_columns(), let(matches(lower_ascii(body())), hashes).alias("hashes"))))
-    return hashed.select(*KEY, F.arrow_udf(_majority_bits, "bigint")("hashes").alias("fingerprint"))
+    hashed = map_values(body().cast("binary"), partial(_fingerprint, shingle_words=shingle_words), "bigint")
+    return docs.select(*key_columns(), hashed.alias("fingerprint"))
 
 
 def link_fingerprints(
@@ -113,14 +109,15 @@ def drop_near_duplicates(
     return kept.union(repeats.dropDuplicates(list(KEY)).select("row.*"))
 
 
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    octets = hash_lists.flatten().to_numpy().astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-    sizes = hash_lists.value_lengths().to_numpy()
-    votes = np.zeros((len(sizes), BITS), np.int64)
-    for tally, hashes in zip(votes, np.split(octets, sizes.cumsum()[:-1])):
-        for start in range(0, len(hashes), VOTE_BLOCK):
-            tally += np.unpackbits(hashes[start : start + VOTE_BLOCK]).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * votes > sizes[:, None]).view("<i8"))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """On bytes, `lower` and `split` know only ASCII letters and white space, which is just what is wanted."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    votes, total = np.zeros(BITS, np.int64), 0
+    while hashes := b"".join(map(xxhash.xxh64_digest, islice(shingles, VOTE_BLOCK), repeat(HASH_SEED))):
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
+        votes, total = votes + bits.sum(axis=0, dtype=np.uint16), total + len(bits)
+    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), signed=True)
 
 
 @cache

@@ -42,6 +42,11 @@ def close_pairs(numbers, distance):
     return [(a, b) for a, b in combinations(set(numbers), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
+def test_a_single_shingle_gives_the_hash_that_spark_computes(spark):
+    found = simhash.fingerprints(frame(spark, "doc_id bigint, text string", [(0, " Two\tÉ\x1c ")]))
+    assert found.selectExpr("fingerprint = xxhash64('two É\x1c')").first()[0]
+
+
 def test_corpus_matches_all_pairs(spark, corpus):
     folder, texts = corpus
     prints = [(key, fingerprint(text)) for key, text in texts]
