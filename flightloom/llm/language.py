@@ -59,7 +59,8 @@ def learn_languages(docs: DataFrame) -> LanguageProfiles:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
     column = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1
-    buckets, columns, numbers = (part.to_numpy() for part in counts.select("bucket", column, "n").toArrow().columns)
+    cells = counts.select(F.col("bucket").cast("int"), column.cast("short"), F.col("n").cast("float"))
+    buckets, columns, numbers = (part.to_numpy() for part in cells.toArrow().columns)
     table = np.zeros((BUCKETS, len(languages)), np.float32)
     table[buckets, columns] = numbers
     # Mixing in a uniform distribution treats unseen n-grams alike in languages with much and with little text.

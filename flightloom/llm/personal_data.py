@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from string import ascii_letters, digits
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightloom.llm.disguises import UNDISGUISE
 from flightloom.llm.spans import Span, uncovered, with_masked_text, with_spans
@@ -62,12 +61,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """All rows and columns, with what `find_personal_data` finds in `text` replaced by markers such as `[EMAIL]`.
 
-    A column `n_chars` is set to the new length, except beside a null text, which stays null.
+    Where a text changes, a column `n_chars` gets its new length. Other rows, null texts included, stay as they are.
     """
-    masked = with_masked_text(docs, scan_text)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return with_masked_text(docs, scan_text)
 
 
 def _detect(text: str) -> Iterator[Span]:

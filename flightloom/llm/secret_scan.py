@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from flightloom.llm.spans import Span, uncovered, with_spans
+from flightloom.llm.spans import Scan, Span, uncovered, with_masked_text, with_spans
 from flightloom.llm.vocabularies import RankVocabulary
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -74,8 +74,19 @@ def find_secrets(
 
     Spans of different kinds may overlap.
     """
+    return with_spans(docs, _shared_scan(docs, vocabulary, max_chars_per_token))
+
+
+def mask_secrets(
+    docs: DataFrame, vocabulary: RankVocabulary, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+) -> DataFrame:
+    """All rows and columns, with what `find_secrets` finds in `text` replaced by markers such as `[ACCESS]`."""
+    return with_masked_text(docs, _shared_scan(docs, vocabulary, max_chars_per_token))
+
+
+def _shared_scan(docs: DataFrame, vocabulary: RankVocabulary, max_chars_per_token: float) -> Scan:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_spans(docs, lambda text: scan_text(text, shared.value, max_chars_per_token))
+    return lambda text: scan_text(text, shared.value, max_chars_per_token)
 
 
 def _random_strings(text: str, vocabulary: RankVocabulary, max_chars_per_token: float) -> Iterator[Span]:

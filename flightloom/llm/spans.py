@@ -32,12 +32,16 @@ def with_spans(docs: DataFrame, scan: Scan) -> DataFrame:
 
 
 def with_masked_text(docs: DataFrame, scan: Scan) -> DataFrame:
-    """Mask what a scan finds in each text. Other texts, null ones included, stay as they are."""
+    """Mask what a scan finds in each text, and correct any `n_chars` beside it. Other rows stay as they are."""
 
     def masked(text: str) -> str | None:
         return mask(text, spans) if (spans := scan(text)) else None
 
-    return docs.withColumn("text", F.coalesce(map_values(body(), masked, "string"), "text"))
+    new_text = map_values(body(), masked, "string")
+    changes = {"text": new_text, "n_chars": F.length(new_text)}
+    return docs.withColumns(
+        {name: F.coalesce(changes[name].cast(kind), name) for name, kind in docs.dtypes if name in changes}
+    )
 
 
 def mask(text: str, spans: Iterable[Span]) -> str:

@@ -31,6 +31,7 @@ COPY_SHINGLE_WORDS = 5
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
+MAX_GRADES = 20
 
 # A term is a feature if it at least doubles the odds of a high grade, and a G-test puts the chance of that being
 # luck below about one in ten thousand.
@@ -54,7 +55,7 @@ def learn_severity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> SeverityModel:
-    """Fit a model to `labels`, which has `doc_id` and a numeric column of a few ordered grades.
+    """Fit a model to `labels`, which has `doc_id` and a numeric column with at most `MAX_GRADES` ordered grades.
 
     At most `max_examples` labels are used, picked by a hash of their id. Spark finds the `max_terms` terms that tell
     most about them, and the solver sees only which of those terms each example has. Copies and most near copies count
@@ -68,6 +69,8 @@ def learn_severity(
     one_each = texts.withColumn("min_hash", min_hash).groupBy("grade", "min_hash").agg(F.max("text").alias("text"))
     examples = materialize(one_each.selectExpr("grade", f"{_TERMS} AS terms"))
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
+    if len(sizes) > MAX_GRADES:
+        raise ValueError(f"{grade} has more than {MAX_GRADES} different values")
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0.0,), (), {})
 

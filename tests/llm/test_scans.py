@@ -15,7 +15,7 @@ from flightloom.llm import personal_data, queries, secret_scan
 from flightloom.llm.spans import Span, mask
 from flightloom.llm.transducers import Rewritten, Transducer
 from flightloom.llm.vocabularies import RankVocabulary, vocabulary_path
-from tests.llm.corpora import CONTACTS, in_order, sha256
+from tests.llm.corpora import CONTACTS, CREDENTIALS, documents, in_order, sha256
 from tests.support import frame, rows
 
 
@@ -162,7 +162,9 @@ def test_offsets_survive_steps_that_shrink_grow_and_delete(before, after):
     assert rewritten.source_span(start, end) == (len(before), len(before) + 5)
 
 
-def test_masking_changes_only_what_was_found(spark):
+def test_masking_changes_only_what_was_found(spark, vocabulary):
     docs = frame(spark, "doc_id bigint, text string, n_chars bigint", [(0, CONTACTS, 1), (1, None, 2), (2, "é", None)])
     masked = "Write to [EMAIL] or [PHONE] from [IP], card [CARD]."
-    assert rows(personal_data.mask_personal_data(docs)) == [(0, masked, len(masked)), (1, None, 2), (2, "é", 1)]
+    assert rows(personal_data.mask_personal_data(docs)) == [(0, masked, len(masked)), (1, None, 2), (2, "é", None)]
+    without_secrets = secret_scan.mask_secrets(documents(spark, [CREDENTIALS, None]), vocabulary)
+    assert rows(without_secrets) == [(0, "😀 [ASSIGN]' [ASSIGN] [ACCESS]"), (1, None)]
