@@ -65,7 +65,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 def read_first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file of any size, without a byte order mark; None if the file has none."""
     system, location = resolve(spark, path)
-    if system.getScheme() == "file":
+    # The checksum layer of the local file system cannot open a name with a colon.
+    if system.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem"):
         system = system.getRawFileSystem()
     with closing(system.open(location)) as stream:
         characters = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")

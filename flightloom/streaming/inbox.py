@@ -19,7 +19,7 @@ from flightloom.functions.text import decoded_uri
 from flightloom.operators.joins import broadcast_up_to
 from flightloom.sources.csv_lines import MAX_BROADCAST_FILES, split_lines, with_columns
 from flightloom.sources.csv_tree import SUFFIX, CsvTree
-from flightloom.sources.file_sets import is_hidden, list_files
+from flightloom.sources.file_sets import WITHOUT_CHECKSUMS, is_hidden, list_files
 from flightloom.storage import files
 from flightloom.storage.scratch import cached, materialize
 from flightloom.streaming.batches import MAX_BATCH_BYTES, NO_FILE_TOO_OLD, file_stream
@@ -39,7 +39,8 @@ class CsvInbox:
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The lines of new files and the notices, to be handed to `split` batch by batch."""
         self.post_notices()
-        source = file_stream(self._spark, "value string", max_batch_bytes).option("pathGlobFilter", f"*{SUFFIX}")
+        source = file_stream(self._spark, "value string", max_batch_bytes)
+        source = source.options(pathGlobFilter=f"*{SUFFIX}", **WITHOUT_CHECKSUMS)
         notices = self._spark.readStream.options(maxFilesPerTrigger=NOTICES_PER_BATCH, maxFileAge=NO_FILE_TOO_OLD)
         columns = named(uri="_metadata.file_path", in_head="_metadata.file_block_start = 0", line_text="value")
         visible, noticed = source.text(self._folder).select(*columns), notices.text(self._notices).select(*columns)

@@ -98,7 +98,7 @@ def _file_audit(feed: FileFeed, lines: DataFrame) -> DataFrame:
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Per source file, the audited counts beside what the raw table really holds; no rows before the first file."""
-    if not warehouse.table(AUDIT_TABLE).exists():
+    if not all(warehouse.table(name).exists() for name in (AUDIT_TABLE, FLIGHTS_TABLE)):
         return report_frame(warehouse.spark, [], REPORT_COLUMNS)
     audited = (
         warehouse.read(AUDIT_TABLE)

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 
 from flightloom import schemas
 from flightloom.cli import main
-from flightloom.jobs.ingest import AUDIT_TABLE, MasterData, ingest, reread_sources
+from flightloom.jobs.ingest import AUDIT_TABLE, UNLISTED_TABLE, MasterData, ingest, reread_sources
 from flightloom.quality.profile import profile_delivery
 from flightloom.session import changed_settings
 from flightloom.sources import flight_ids, operational
@@ -139,6 +139,7 @@ def test_regulator_files_land_with_derived_lists_and_an_audit(spark, tmp_path, w
         ("CCC Airport", "CCC", "", None),
     ]
     assert rows(warehouse.read("raw_carriers"), "carrier_name", "batch_id") == [("Carrier XA", "batch_20250204_060000")]
+    assert rows(warehouse.read(UNLISTED_TABLE)) == [("airport", "BBB"), ("airport", "CCC"), ("carrier", "XA")]
     loaded = values(warehouse.read(AUDIT_TABLE), "target_table", "rows_loaded")
     assert loaded == {"raw.flights": 3, "raw.airports": 3, "raw.carriers": 1, "raw.weather": 0}
 

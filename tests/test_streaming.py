@@ -167,3 +167,22 @@ def test_streamed_files_are_audited_and_lead_to_a_fact(spark, warehouse, tmp_pat
     ]
     assert main(["refresh", "--warehouse", warehouse.path, "--feed", "bts"], spark) == 0
     assert rows(warehouse.read("fact_flights").groupBy("dest_airport").count()) == [("BBB", 10), ("CCC", 14)]
+
+
+def test_a_running_stream_takes_every_name_exactly_once(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightloom.streaming.inbox.NOTICE_INTERVAL_SECONDS", 0.5)
+    names = ["a 10:30.csv", "_b.csv", "_c=1.csv", "_k=v/d.csv", "_metadata/e.csv", "_metadata.csv", "f/.g/h.csv"]
+    for name in names:
+        write_csv(tmp_path / "lot" / name, BTS.columns, [bts_record()])
+    (tmp_path / "inbox").mkdir()
+    query = ingest.start_feed_ingest(warehouse, BTS, str(tmp_path / "inbox"), every="1 second")
+    try:
+        (tmp_path / "lot").rename(tmp_path / "inbox" / "lot")
+        for _ in range(120):
+            query.processAllAvailable()
+            if query.awaitTermination(0.5) or ingest.ingest_report(warehouse).count() == len(names):
+                break
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(warehouse.read("raw_flights"), "source_file") == sorted((f"bts/{Path(name).name}",) for name in names)
