@@ -219,7 +219,7 @@ def _utc_time(text: str) -> datetime:
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder of the tables, reports and models"},
-    "--grain": {"choices": (MONTH, DAY), "default": MONTH, "help": "how flight tables are partitioned when written"},
+    "--grain": {"choices": (MONTH, DAY), "help": "how flight tables are partitioned when written (default: month)"},
     "--input": {"required": True, "help": "the delivered file or folder"},
     "--output": {"required": True, "help": "folder to write to"},
     "--feed": {"choices": FEEDS, "default": OPERATIONAL, "help": "the feed that the data comes from"},

@@ -136,7 +136,7 @@ def write_tables(
         elif name == "fact_flights" and merges:
             ignored.append(incremental.merge_fact(fact, *sources(), options.lookback_days, staged=staged))
         elif name == "fact_flights":
-            # The staged flights are partitioned as the fact is, so it is derived without a shuffle.
+            # The staged flights are partitioned as the facts are, so those are derived without a shuffle.
             table.replace(in_full(name), stamp | incremental.load_mark(read("raw_flights")), clustered=True)
         elif name == "dim_airline_snapshot":
             load = read("stg_carriers").withColumns(computed(loaded_at=literal(options.clock or utc_now())))
@@ -146,7 +146,7 @@ def write_tables(
         elif name == "daily_ops_summary" and merges:
             incremental.refresh_summary(table, fact, options.lookback_days)
         else:
-            table.replace(in_full(name), stamp)
+            table.replace(in_full(name), stamp, clustered=True)
 
     for step in STEPS:
         wanted = [name for name in step if options.only is None or name in options.only]

@@ -41,9 +41,9 @@ class Table:
     """A folder of Parquet files and a record of which of them are current.
 
     Every write goes to a new subfolder and counts only once it is published, so a run that stops midway leaves
-    the previous content readable. With a `date_column`, writes are partitioned by the `grain`, MONTH or DAY, and a
-    change rewrites just the partitions it touches. Properties are published together with the rows and carry over
-    to later writes.
+    the previous content readable. With a `date_column`, which may be an expression, writes are partitioned by the
+    `grain`, MONTH or DAY, and a change rewrites just the partitions it touches. Properties are published together
+    with the rows and carry over to later writes.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, grain: str = MONTH) -> None:
@@ -84,7 +84,7 @@ class Table:
         if not _folders(state):
             return None
         newest = self._scan(state, _folders_from(state, max(map(_period, _folders(state)))))
-        return newest.agg(F.max(self.date_column)).first()[0]
+        return newest.selectExpr(f"max({self.date_column})").first()[0]
 
     def matching(self, rows: DataFrame, key: str, since: date | None = None) -> DataFrame:
         """The stored rows, dated `since` or later if given, that share a key with `rows`, which should be cached.
@@ -149,8 +149,9 @@ class Table:
                 merged = rows.unionByName(self.read().join(rows, key, "left_anti"))
                 self._exchange(state, _folders(state), merged, properties)
                 return
-            with cached(self.matching(rows, key, since).select(key, self.date_column), eager=False) as outgoing:
-                count, days = outgoing.selectExpr("count(*)", f"collect_set({self._day})").first()
+            replaced = self.matching(rows, key, since).selectExpr(key, f"{self._day} AS _day")
+            with cached(replaced, eager=False) as outgoing:
+                count, days = outgoing.selectExpr("count(*)", "collect_set(_day)").first()
                 holders, are_few = _holders(state, days), count <= MAX_BROADCAST_KEYS
                 survivors = self._scan(state, holders).join(
                     F.broadcast(outgoing) if are_few else outgoing, key, "left_anti"

@@ -17,20 +17,25 @@ LAYERS = {"raw": "raw", "ingestion": "raw", "stg": "staging", "live": "live"}
 MARTS = "marts"
 
 # These tables are partitioned by flight date, so that a change reads and rewrites only the dates it touches.
-DATED_TABLES = ("raw_flights", "stg_flights", "stg_departures", "fact_flights", "flight_features")
+FLIGHT_DATES = {
+    **dict.fromkeys(("raw_flights", "stg_flights", "stg_departures", "fact_flights", "flight_features"), "flight_date"),
+    "fact_flight_delays": "make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)",
+}
+
+GRAIN_SETTING = "spark.flightloom.grain"
 
 
 class Warehouse:
     """Tables by name, in one subfolder per layer.
 
-    `grain` partitions the dated tables by MONTH or by DAY, which suits months of several gigabytes. It may change
-    between runs; partitions keep their grain until they are next rewritten.
+    `grain` partitions the dated tables by MONTH or by DAY, which suits months of several gigabytes. By default it is
+    the session's `GRAIN_SETTING`, or MONTH. It may change between runs; partitions keep theirs until next rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grain: str = MONTH) -> None:
+    def __init__(self, spark: SparkSession, path: str, grain: str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self.grain = grain
+        self.grain = grain or spark.conf.get(GRAIN_SETTING, MONTH)
         self._feeds = CommitLog(spark, files.join(self.path, "feed"))
 
     @classmethod
@@ -41,8 +46,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been written yet."""
         layer = LAYERS.get(name.partition("_")[0], MARTS)
-        date_column = "flight_date" if name in DATED_TABLES else None
-        return Table(self.spark, files.join(self.path, layer, name), date_column, self.grain)
+        return Table(self.spark, files.join(self.path, layer, name), FLIGHT_DATES.get(name), self.grain)
 
     def table_names(self) -> list[str]:
         """The names of all tables that have been written to."""
