@@ -11,9 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ from flightloom.storage.scratch import materialize
 CAPACITY = 4096
 END_ID = 1
 
-# A task tokenises about this much text at a time.
-BATCH_BYTES = 16 * 1024**2
-
 
 class Slots(NamedTuple):
     """Pieces of one length, from `first_rank` on, go `per_sequence` at a time to `n_sequences` adjacent sequences."""
@@ -67,10 +62,10 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = CAPACITY
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            lots = pc.binary_length(batch["text"]).to_numpy().cumsum() // BATCH_BYTES
-            for some in map(batch.slice, *np.unique(lots, return_index=True, return_counts=True)[1:]):
-                rows, *columns = map(list, zip(*pieces_of(some)))
-                yield some["doc_id"].take(rows), *columns
+            rows, *columns = map(list, zip(*pieces_of(batch)))
+            yield batch["doc_id"].take(rows), *columns
+            # Workers outlive their tasks, and Arrow would keep its peak memory for as long.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", body().alias("text"))
     return map_batches(texts, cut, f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")

@@ -25,7 +25,7 @@ from flightloom.functions.expressions import named
 from flightloom.llm.components import connected_components, contract_links
 from flightloom.llm.documents import KEY, join_side, key_columns, only, without
 from flightloom.llm.text import body
-from flightloom.llm.workers import map_values, supply_package
+from flightloom.llm.workers import map_values, prepare_workers
 from flightloom.storage.scratch import materialize
 
 BITS = 64
@@ -65,7 +65,7 @@ def link_fingerprints(
         close = _distance(left, right) <= max_distance
         return pa.table(list(contract_links(left[close], right[close])), ["fingerprint", "other"])
 
-    supply_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     shards = reduce(lambda some, more: some.unionByName(more), _shards(distinct, flips, max_shard_variants))
     return shards.groupBy("fixed_bits", "low_bits").applyInArrow(link, "fingerprint bigint, other bigint")
 

@@ -20,8 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_BYTES = 4
 
-# A worker remembers the first words it meets, which include all frequent ones, up to about two million.
-MAX_REMEMBERED_BYTES = 64 * 1024**2
+# A worker remembers the first words it meets, which include all frequent ones, up to about 700,000.
+MAX_REMEMBERED_BYTES = 24 * 1024**2
 
 # New words are tokenised this many to a call, each followed by a rare word that shows where its ids end.
 WORDS_PER_CALL = 500

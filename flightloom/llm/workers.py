@@ -24,12 +24,21 @@ from flightloom.storage.scratch import shared_folder
 # Result columns in the order of a schema.
 Columns = Iterable[np.ndarray | pa.Array | list]
 
+# Spark's default of 64 MB is held several times over outside the JVM's heap: as vectors, in transit and in Python.
+BATCH_BYTES = 8 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Let the executors import this package. An archive given to `--py-files` is already known to them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has its own limit, and let the executors import this package.
+
+    An archive given to `--py-files` is already known to them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     if spark.sparkContext in _SUPPLIED or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -44,7 +53,7 @@ def supply_package(spark: SparkSession) -> None:
 
 def map_values(values: Column, function: Callable[[Any], Any], result_type: str) -> Column:
     """A function of each value. Only one value of a batch is a Python object at a time."""
-    supply_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -58,7 +67,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of result batches."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
