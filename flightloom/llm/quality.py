@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.expressions import computed
+from flightloom.llm.bloom import mark_possible
 from flightloom.llm.decision_lists import DecisionList, learn_decision_list
-from flightloom.llm.documents import join_side, key_columns, without
+from flightloom.llm.documents import join_side, key_columns
 from flightloom.llm.text import WORD, body, let, matches, window_starts, with_fields
 from flightloom.storage.scratch import materialize
 
@@ -82,8 +83,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    return without(docs, judge_quality(docs, labels).where("NOT kept"))
+    """The rows that `judge_quality` keeps, with all their columns. No text is shuffled, however many are dropped.
+
+    One scan takes the statistics of the rows that may have a label, and a second one filters by the learned rules.
+    """
+    hashed_id = F.xxhash64(F.col("doc_id").cast("string")).alias("hashed_id")
+    labelled = mark_possible(docs.select("doc_id", "text", hashed_id), "hashed_id", labels.select(hashed_id))
+    rules = learn_quality_rules(with_statistics(labelled.where("possible")), labels)
+    statistics = with_statistics(docs.select("text", F.struct("*").alias("row")))
+    return apply_quality_rules(statistics, rules).where("kept").select("row.*")
 
 
 def _statistics(text: Column) -> Column:

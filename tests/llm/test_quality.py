@@ -59,6 +59,13 @@ def test_each_kind_of_junk_gets_its_own_rule(spark):
     assert by_kind == {(0, None), (1, None), (2, "capital_share"), (3, "digit_share")}
 
 
+def test_filtering_shuffles_nothing_and_takes_the_statistics_once(spark, sample_dir, capsys):
+    docs, labels = read_corpus_table(spark, sample_dir), read_corpus_table(spark, sample_dir, "labels")
+    quality.drop_low_quality(docs, labels).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("Generate") == plan.count("makeValid") == 1
+
+
 def learn(spark, points, partitions=1):
     examples = frame(spark, "x double, y double, z double, bad boolean", points).repartition(partitions)
     return learn_decision_list(examples, ["x", "y", "z"], F.col("bad"), F.xxhash64("x", "y", "z"))
