@@ -82,7 +82,8 @@ def map_whole_groups(
 ) -> DataFrame:
     """Apply a function to tables that hold some groups whole, sorted by the integer `key`.
 
-    The caller vouches that groups are bounded. Small groups share a call, which spares its overhead.
+    The caller vouches that groups are bounded. Small groups share a call, which spares its overhead, and ranges of
+    keys keep large groups from meeting in one task as hashed ones would.
     """
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,4 +97,4 @@ def map_whole_groups(
         if held:
             yield from function(pa.Table.from_batches(held))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, schema)
+    return map_batches(rows.repartitionByRange(key).sortWithinPartitions(key), apply, schema)
