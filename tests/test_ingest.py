@@ -46,6 +46,8 @@ def test_columns_are_matched_by_name_and_broken_lines_are_counted(spark, tmp_pat
 
 def test_no_file_is_lost_for_its_name(tmp_path, warehouse):
     names = ["a.csv", "_b.csv", ".c.csv", "_2024/d.csv", ".x/_y/e f.csv", "g 10:30.csv", "k=v/*{1}.csv", "i.csv/é.csv"]
+    # Beyond 32 paths, Spark looks them up in a job of its own.
+    names += [f"{start}{n} %20#?+;&\\.csv" for start in ("", "_") for n in range(20)]
     for number, name in enumerate(names):
         write_csv(tmp_path / "in" / name, BTS.columns, [bts_record(flight_number_reporting_airline=str(number))])
     (tmp_path / "in" / "empty.csv").touch()
