@@ -36,6 +36,11 @@ class Slots(NamedTuple):
     per_sequence: int
     first_offset: int
 
+    @property
+    def ranks(self) -> range:
+        """The ranks of the pieces that take these slots."""
+        return range(self.first_rank, self.first_rank + self.n_sequences * self.per_sequence)
+
 
 class _Run(NamedTuple):
     """Adjacent sequences with the same room left."""
@@ -102,6 +107,18 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list[S
     return plan
 
 
+def index_by_rank(plan: Sequence[Slots]) -> tuple[int, list[tuple[int, ...]]]:
+    """A stride, and each entry of the plan behind the number of every block of so many ranks that it reaches into.
+
+    A common short length fills the gaps of thousands of runs, and a join on length alone would try all their entries
+    for each of its pieces. With about as many blocks as entries, a piece meets only a few entries on average.
+    """
+    stride = max(sum(len(slots.ranks) for slots in plan) // max(len(plan), 1), 1)
+    return stride, [
+        (block, *slots) for slots in plan for block in range(slots.ranks[0] // stride, slots.ranks[-1] // stride + 1)
+    ]
+
+
 def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`; other lengths raise ValueError.
 
@@ -110,8 +127,13 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     content = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("row"))
     ranked, histogram = _rank_within_length(content)
-    plan = _small_table(pieces.sparkSession, Slots._fields, plan_slots(histogram, capacity))
-    placed = ranked.join(plan, "length").where("rank >= first_rank AND rank < first_rank + n_sequences * per_sequence")
+    stride, entries = index_by_rank(plan_slots(histogram, capacity))
+    plan = _small_table(pieces.sparkSession, ("block", *Slots._fields), entries)
+    placed = (
+        ranked.selectExpr("*", f"rank div {stride} AS block")
+        .join(plan, ["length", "block"])
+        .where("rank >= first_rank AND rank < first_rank + n_sequences * per_sequence")
+    )
     slot = named(
         sequence_id="first_sequence + (rank - first_rank) div per_sequence",
         offset="first_offset + (rank - first_rank) % per_sequence * length",

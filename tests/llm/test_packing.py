@@ -111,3 +111,12 @@ def test_identical_rows_spread_over_ranges_get_the_same_slots(spark):
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 10"):
         packing.assign_slots(frame(spark, "length bigint", [(5,), (length,)]), capacity=10)
+
+
+def test_pieces_of_a_common_short_length_meet_few_plan_entries():
+    histogram = {**dict.fromkeys(range(2049, 4096), 1_000_000), 3: 10**11}
+    plan = packing.plan_slots(histogram)
+    stride, entries = packing.index_by_rank(plan)
+    tried = sum(min(stride, histogram[length] - block * stride) for block, length, *_ in entries)
+    assert sum(histogram[slots.length] for slots in plan) > 500 * sum(histogram.values())
+    assert tried <= 3 * sum(histogram.values()) and len(entries) <= 3 * len(plan)
