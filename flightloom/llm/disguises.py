@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from functools import cache
+from urllib.parse import unquote
 
 from flightloom.llm.transducers import Transducer
 
@@ -32,6 +34,13 @@ _DIGIT_NAME = rf"(?:{'|'.join(_SPELLINGS)})\b"
 
 _INVISIBLE = r"[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BYTE ORDER MARK}]+"
 
+# Characters as web pages and links escape them.
+_ESCAPED = r"&(?:#[0-9]{2,3}|#[xX][0-9A-Fa-f]{2}|commat|period|plus);|%40"
+
+# Latin letters that pass for 0 and 1, and a whole word of those and digits.
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
+_NUMBER_LIKE = r"[0-9OoIl](?<!\w.)[0-9OoIl]++\b"
+
 # Anything but ASCII and accented Latin letters may be a homoglyph.
 _UNUSUAL = r"[^\x00-\x7fÀ-ž]+"
 
@@ -40,7 +49,7 @@ def _bracketed(words: str) -> str:
     return rf" ?[\[({{<] ?(?i:{words}) ?[\])}}>] ?"
 
 
-_DOT = rf"(?:{_bracketed('dot|punkt|punto|point|[.]')}| (?i:dot) )"
+_DOT = rf"(?:{_bracketed('dot|punkt|punto|point|[.]')}| (?i:dot) |_(?i:dot)_)"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
 _DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{1,8}}[A-Za-z]{{2,24}}+(?![\w@])"
 _HANDLE = re.compile(rf"[A-Za-z](?:[0-9]+|(?:[._]|{_DOT})[A-Za-z0-9]+)\Z")
@@ -75,12 +84,20 @@ def _spelled_digits(match: re.Match[str]) -> str:
     return "".join(_SPELLINGS[name] for name in re.findall(r"\w+", match[0]))
 
 
+def _letters_as_digits(match: re.Match[str]) -> str:
+    """A word without any real digit, such as "lol", stays a word."""
+    return match[0] if match[0].isalpha() else match[0].translate(_LETTER_DIGITS)
+
+
 UNDISGUISE = (
+    Transducer(re.compile(_ESCAPED), lambda match: html.unescape(unquote(match[0]))),
     Transducer(re.compile(_INVISIBLE), lambda match: ""),
     Transducer(re.compile(_UNUSUAL), lambda match: "".join(map(_plain_character, match[0]))),
     Transducer(re.compile(_bracketed("at|arroba|@")), lambda match: "@"),
     Transducer(re.compile(rf" (?:at|AT|@) (?=(?P<domain>{_DOMAIN}))"), _bare_at),
+    Transducer(re.compile(rf"_(?i:at)_(?={_LABEL}_(?i:dot)_)"), lambda match: "@"),
     Transducer(re.compile(_DOT), lambda match: "."),
+    Transducer(re.compile(_NUMBER_LIKE), _letters_as_digits),
     Transducer(re.compile(rf"\b{_DIGIT_NAME}(?:(?:-|,? ){_DIGIT_NAME})*+"), _spelled_digits),
     Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])"), lambda match: "+"),
 )

@@ -52,8 +52,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     - `card`: 13 to 19 digits, perhaps grouped by spaces or hyphens, that pass the Luhn check.
     - `phone`: a plus sign and 9 to 15 digits.
 
-    Spans are not `plain` if they were hidden by homoglyphs, invisible characters, spelled digits, or words for "@"
-    and ".". Spans may overlap.
+    Spans are not `plain` if they were hidden by homoglyphs, invisible characters, web escapes, spelled digits, or
+    words for "@" and ".". Spans may overlap.
     """
     return with_spans(docs, scan_text)
 

@@ -168,3 +168,25 @@ def test_masking_changes_only_what_was_found(spark, vocabulary):
     assert rows(personal_data.mask_personal_data(docs)) == [(0, masked, len(masked)), (1, None, 2), (2, "é", None)]
     without_secrets = secret_scan.mask_secrets(documents(spark, [CREDENTIALS, None]), vocabulary)
     assert rows(without_secrets) == [(0, "😀 [ASSIGN]' [ASSIGN] [ACCESS]"), (1, None)]
+
+
+# All addresses and numbers are made up for the test.
+@pytest.mark.parametrize(
+    ("hidden", "kind"),
+    [
+        ("&#107;im&#64;example&#x2E;org", "email"),
+        ("kim&commat;example&period;org", "email"),
+        ("kim%40example.org", "email"),
+        ("kim_AT_example_DOT_org", "email"),
+        ("4lll 1I11 1111 111l", "card"),
+        ("+1 2O2 555 O1OO", "phone"),
+        ("2o3.0.ll3.7", "ip"),
+    ],
+)
+def test_escapes_and_letters_for_digits_are_mapped_back(hidden, kind):
+    assert personal_data.scan_text(f"Use {hidden} today") == [(4, 4 + len(hidden), kind, False)]
+
+
+@pytest.mark.parametrize("text", ["row.created_at_utc.year", "lol lol lool", "5l of oil, 10%40 &#33;", "a_dot_b"])
+def test_names_and_words_that_resemble_disguises_are_left_alone(text):
+    assert not personal_data.scan_text(text)
