@@ -76,6 +76,11 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return threaded.withColumn("segment", quotations.chat_segment())
 
 
+def chat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as chat-formatted training text, in reply order and without quotations; long ones in parts."""
+    return quotations.assemble_transcripts(chat_transcripts(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of what is written without disguise."""
     found = personal_data.find_personal_data(read_corpus_table(spark, data_dir))

@@ -13,12 +13,19 @@ from flightloom.storage.scratch import materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
+PART_MESSAGES = 200
 
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 
 # A line such as "On Monday, Sam wrote:" just above a quotation.
 _ATTRIBUTION = r"(?dm)^.{0,200}(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t\r]*\n(?=\s*>)"
 
+# The rule, with header lines, below which mail programs append the answered message without marking its lines.
+_APPENDED_ORIGINAL = (
+    r"(?dim)^-{2,} ?(?:Original Message|Ursprüngliche Nachricht|Message d['’]origine|Mensaje original) ?-{2,}[ \t\r]*$"
+    r"(?:\n[\p{L}-]{1,15}\h?: .*){0,10}"
+)
+
 # Sentence ends are marked by a control character, and then all is dropped but those marks, line breaks and words.
 _SENTENCE_END = r"[.!?](?=\s)|\n(?=[ \t\r]*\n)"
 _MARK = "\x1f"
@@ -37,6 +44,7 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
       to it; replies to the same message, and messages that answer none, keep the order of their turns.
     - `quote_levels`, the nesting levels at which it quotes, and `linked_levels`, those whose source was found.
 
+    A line's level is the number of its ">" marks plus that of the rules like "-----Original Message-----" above it.
     A passage comes from the first message of the conversation that has it in its own words, which must precede the
     quoting one. Case, punctuation and line wrapping do not matter. A text without quotations, or a null one, stays as
     it is. Null ids form one conversation, null turns come last, and equal turns are ordered by a hash of role and
@@ -65,6 +73,21 @@ def chat_segment(template: str = CHAT_TEMPLATE) -> Column:
     return F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), body())
 
 
+def assemble_transcripts(
+    threaded: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """From threaded messages: each conversation's training `text` in reply order, and its `n_messages`.
+
+    A conversation of more than `part_messages` messages continues in further rows, numbered by `part` from 0, so that
+    none has to fit in one task. Repeated rows count once, and an empty table gives no rows.
+    """
+    message = F.struct("position", chat_segment(template).alias("segment"))
+    parts = threaded.groupBy("conv_id", *named(part=f"position div {part_messages}"))
+    return parts.agg(F.sort_array(F.collect_set(message)).alias("messages")).select(
+        "conv_id", "part", *named(n_messages="size(messages)", text="array_join(messages.segment, '')")
+    )
+
+
 def _identity() -> Column:
     """What tells messages apart, in a form that sorts them by turn."""
     content = F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text")
@@ -74,11 +97,14 @@ def _identity() -> Column:
 def _lines() -> Column:
     """A message's lines, each with its quote `level` and its `text` after the marks."""
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+    def parse(line: Column, rules_above: Column) -> Column:
+        level = rules_above + F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
 
-    return F.transform(F.split(F.regexp_replace(body(), _ATTRIBUTION, ""), "\n"), parse)
+    def lines_of(section: Column, rules_above: Column) -> Column:
+        return F.transform(F.split(section, "\n"), lambda line: parse(line, rules_above))
+
+    return F.flatten(F.transform(F.split(F.regexp_replace(body(), _ATTRIBUTION, ""), _APPENDED_ORIGINAL), lines_of))
 
 
 def _quote_levels() -> Column:

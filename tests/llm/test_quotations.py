@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from flightloom.llm import queries
-from flightloom.llm.quotations import thread_conversations
+from flightloom.llm.quotations import assemble_transcripts, thread_conversations
 from flightloom.llm.trees import preorder
 from tests.support import frame, rows
 
@@ -48,6 +48,24 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_appended_originals_are_nested_quotations(spark):
+    question, answer = "Is the report ready?", "It will be by noon."
+    english = "\r\n\r\n-----Original Message-----\r\nFrom: Sam\r\nSubject: Report\r\n\r\n"
+    german = "\n-------- Ursprüngliche Nachricht --------\nVon: Kim\n\n"
+    mention = "Why does it say -----Original Message-----\nthere?"
+    assert threaded(spark, [question, mention, answer, f"Thanks.{english}{answer}{german}{question}"]) == [
+        [(0, None, question), (2, 0, answer), (3, 2, "Thanks."), (1, None, mention)]
+    ]
+
+
+def test_transcripts_hold_each_message_once_and_continue_in_parts(spark):
+    given = [(1, 2, "a", "z"), (1, 1, None, None), *[(1, 0, "a", "x")] * 2, (None, 0, "b", "y")]
+    messages = frame(spark, "conv_id bigint, position bigint, role string, text string", given)
+    expected = [(None, 0, 1, "b:y;"), (1, 0, 2, "a:x;unknown:;"), (1, 1, 1, "a:z;")]
+    assert rows(assemble_transcripts(messages, "%s:%s;", part_messages=2)) == expected
+    assert not rows(assemble_transcripts(messages.limit(0)))
+
+
 def test_nulls_repeats_and_long_messages(spark, odd_corpus):
     found = queries.chat_transcripts(spark, odd_corpus)
     assert rows(found.where("conv_id = 1"), "position", "turn", "parent_turn", "linked_levels", "segment") == [
