@@ -4,13 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flightloom.functions.expressions import named
+from flightloom.functions.expressions import first_match, named
 from flightloom.functions.flights import FLOWN, ROUTE
 from flightloom.functions.geo import great_circle_miles
 from flightloom.functions.numbers import ratio
 from flightloom.operators.chains import trace_chains
 from flightloom.operators.graph import fewest_hops
-from flightloom.operators.ordered import MAX_GROUP_ROWS
+from flightloom.operators.ordered import MAX_GROUP_ROWS, with_previous
+
+# An aircraft's legs of one day make a rotation. A leg without a tail number or a time has no place in one.
+ROTATION = ("tail_number", "flight_date")
+LEG_ORDER = ("scheduled_departure_min", "flight_id")
+IN_ROTATION = "tail_number IS NOT NULL AND scheduled_departure_min IS NOT NULL"
+
+# Why the leg before cannot have brought the aircraft. The first reason that applies is reported.
+MISCONNECTIONS = {
+    "same_departure_time": "previous.scheduled_departure_min = scheduled_departure_min",
+    "other_airport": "previous.dest_airport <> origin_airport",
+    "after_cancellation": "previous.is_cancelled",
+    "after_diversion": "previous.is_diverted",
+}
 
 # A leg inherits delay when it blames a late aircraft and that aircraft did arrive late where the leg starts.
 INHERITS_DELAY = (
@@ -59,13 +72,11 @@ def fewest_legs(routes: DataFrame) -> DataFrame:
 
 def knock_on_delay_roots(stg_flights: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """For every leg with late-aircraft minutes, the leg of that aircraft's day on which the delay began."""
-    aircraft_day = ["tail_number", "flight_date"]
-    leg_order = ["scheduled_departure_min", "flight_id"]
-    legs = stg_flights.where(f"{FLOWN} AND tail_number IS NOT NULL AND scheduled_departure_min IS NOT NULL").select(
-        *aircraft_day, *leg_order, *ROUTE, "arr_delay_min", "late_aircraft_delay_min"
+    legs = stg_flights.where(f"{FLOWN} AND {IN_ROTATION}").select(
+        *ROTATION, *LEG_ORDER, *ROUTE, "arr_delay_min", "late_aircraft_delay_min"
     )
     return (
-        trace_chains(legs, aircraft_day, leg_order, INHERITS_DELAY, max_rows)
+        trace_chains(legs, ROTATION, LEG_ORDER, INHERITS_DELAY, max_rows)
         .where("late_aircraft_delay_min > 0")
         .selectExpr(
             "flight_id",
@@ -76,3 +87,28 @@ def knock_on_delay_roots(stg_flights: DataFrame, max_rows: int = MAX_GROUP_ROWS)
             "int(depth) AS chain_depth",
         )
     )
+
+
+def misconnected_aircraft(stg_flights: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Every flown leg that does not join up with its aircraft's previous leg of the day, and the `reason`.
+
+    Equal times and different airports point to a wrong tail number or a missing flight. After a cancellation or a
+    diversion, the aircraft had to get there in some way that the feed does not show.
+    """
+    legs = stg_flights.where(IN_ROTATION).select(
+        *ROTATION, *LEG_ORDER, *ROUTE, "carrier_code", "is_cancelled", "is_diverted"
+    )
+    return (
+        with_previous(legs, ROTATION, LEG_ORDER, max_rows)
+        .where(FLOWN)
+        .selectExpr(
+            "flight_id",
+            *ROTATION,
+            "carrier_code",
+            "origin_airport",
+            "previous.flight_id AS previous_flight_id",
+            "previous.dest_airport AS previous_dest_airport",
+            f"{first_match(MISCONNECTIONS)} AS reason",
+        )
+        .where("reason IS NOT NULL")
+    )

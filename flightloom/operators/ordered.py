@@ -1,4 +1,4 @@
-"""Exact running totals and quantiles over groups of any size.
+"""Exact running totals, quantiles and neighbours over groups of any size.
 
 A window function gives each group to one task. Here a group that is too large for that is first cut into
 consecutive slices; windows run per slice, and one summary row per slice carries results across the cuts.
@@ -67,6 +67,23 @@ def slice_groups(rows: DataFrame, groups: Sequence[str], order: Order, max_rows:
     return SlicedGroups(whole.unionByName(cut), groups, order, has_cuts=True)
 
 
+def with_previous(rows: DataFrame, groups: Sequence[str], order: Order, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Add `previous`, the group's preceding row as a struct; null for its first. `order` must be unique in a group."""
+    sliced, whole_row = slice_groups(rows, groups, order, max_rows), F.struct(*rows.columns)
+    paired = sliced.rows.withColumn("previous", F.lag(whole_row).over(sliced.within_slice))
+    if not sliced.has_cuts:
+        return paired.drop(SLICE)
+
+    before_cuts = materialize(
+        sliced.rows.where(f"{SLICE} <> {UNCUT}")
+        .withColumn("_is_last", F.lead(SLICE).over(sliced.within_slice).isNull())
+        .where("_is_last")
+        .select(*groups, SLICE, F.lag(whole_row).over(sliced.across_slices).alias("_before"))
+    )
+    joined = join_nulls_alike(paired, before_cuts, [*groups, SLICE], "left")
+    return joined.select(*rows.columns, F.coalesce("previous", "_before").alias("previous"))
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

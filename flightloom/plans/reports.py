@@ -139,6 +139,11 @@ def knock_on_delay_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.knock_on_delay_roots(stg_flights(spark, data_dir))
 
 
+def misconnected_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose aircraft cannot have come from its previous leg, which hints at wrong tails or missing flights."""
+    return network.misconnected_aircraft(stg_flights(spark, data_dir))
+
+
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and delays under severe and normal weather at the origin, by region."""
     observations = read_table(spark, data_dir, "raw_weather")

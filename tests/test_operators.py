@@ -16,7 +16,7 @@ from flightloom.operators.compare import differing_rows, key_overlap
 from flightloom.operators.graph import fewest_hops
 from flightloom.operators.history import extend_history, join_as_of, versions_of
 from flightloom.operators.latest import first_per_rarely_repeated_key
-from flightloom.operators.ordered import MAX_GROUP_ROWS, SLICE, running_totals, slice_groups
+from flightloom.operators.ordered import MAX_GROUP_ROWS, SLICE, running_totals, slice_groups, with_previous
 from tests.support import frame, rows, values
 
 both_ways = pytest.mark.parametrize("max_rows", [MAX_GROUP_ROWS, 20], ids=["whole groups", "sliced groups"])
@@ -25,6 +25,15 @@ both_ways = pytest.mark.parametrize("max_rows", [MAX_GROUP_ROWS, 20], ids=["whol
 GROUPS = ["hot"] * 20 + [None] * 9 + ["cold"]
 
 
+@both_ways
+def test_previous_rows(spark, max_rows):
+    given, last, expected = [(group, -n) for n, group in enumerate(GROUPS * 5)], {}, {}
+    for group, place in given:
+        expected[place], last[group] = last.get(group), place
+    found = with_previous(frame(spark, "g string, place int", given), ["g"], [F.desc("place")], max_rows)
+    assert rows(found, "place", "previous.place") == sorted(expected.items())
+
+
 @both_ways
 def test_running_totals(spark, max_rows):
     random = Random(1)

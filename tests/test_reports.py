@@ -6,12 +6,12 @@ from datetime import date
 
 import pytest
 
-from flightloom.models import dashboard
+from flightloom.models import dashboard, network
 from flightloom.plans import feeds
 from flightloom.quality.feeds import compare_feeds, master_data_gaps
 from flightloom.sources.feeds import BTS, KAGGLE
 from flightloom.sources.tables import read_table
-from tests.support import DAY, airport, bts_record, carrier, frame, rows, table, values
+from tests.support import DAY, airport, bts_record, carrier, flight, frame, rows, staged, table, values
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,26 @@ def test_a_sample_keeps_each_groups_share_within_half_a_point(spark, sample_dir,
     whole = shares(read_table(spark, sample_dir, "raw_flights"))
     sampled = dict.fromkeys(whole, 0) | shares(feeds.fixed_size_sample(spark, sample_dir, size=25_000))
     assert sampled == pytest.approx(whole, abs=0.005)
+
+
+def test_misconnected_legs_get_the_first_reason_that_applies(spark):
+    def leg(number, origin, dest, **changes):
+        return flight(number, origin=origin, dest=dest, scheduled_departure_min=100 * number) | changes
+
+    legs = [
+        leg(1, "AAA", "BBB"),
+        leg(2, "BBB", "CCC", diverted=1),
+        leg(3, "CCC", "AAA"),
+        leg(4, "BBB", "CCC", cancelled=1),
+        leg(5, "CCC", "AAA"),
+        leg(6, "BBB", "AAA"),
+        leg(7, "BBB", "AAA", scheduled_departure_min=600),
+        leg(8, "BBB", "AAA", tail_number="T2"),
+        leg(9, "BBB", "AAA", flight_date=date(2024, 3, 2)),
+    ]
+    assert rows(network.misconnected_aircraft(staged(spark, legs)), "flight_id", "previous_flight_id", "reason") == [
+        (3, 2, "after_diversion"),
+        (5, 4, "after_cancellation"),
+        (6, 5, "other_airport"),
+        (7, 6, "same_departure_time"),
+    ]
