@@ -51,6 +51,10 @@ GAIN_COLUMNS = (
     " logistic_brier double, logistic_lift double, logistic_auc_gain double, boosted_auc double, boosted_brier double,"
     " boosted_lift double, boosted_auc_gain double"
 )
+GAP_COLUMNS = (
+    "scoring string, threshold double, flights bigint, auc double, brier double, precision_at_t double,"
+    " recall_at_t double, mean_shift double, changed_flags bigint"
+)
 OUTCOME_COLUMNS = "flights bigint, late_flights bigint, late_rate double, mean_probability double"
 DRIFT_COLUMNS = (
     f"flight_date date, split_name string, {OUTCOME_COLUMNS}, brier double, high_risk_flights bigint,"
@@ -118,12 +122,17 @@ def daily_scoring_run(spark: SparkSession, data_dir: str, clock: datetime = date
 @empty_without_model(DAY_AHEAD_COLUMNS)
 def day_ahead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production scoring replayed: every flight after the validation period, rated on the morning before it."""
-    store, (_, last_known_day) = _new_store(spark), splits.DEFAULT_SPLITS[splits.VAL]
+    store = _new_store(spark)
     train(BOOSTED, _stored_features(spark, data_dir), store)
-    planned = stg_flights(spark, data_dir).where(f"flight_date > {literal(last_known_day)}")
-    schedule = materialize(planned.select(*features.SCHEDULE_COLUMNS))
-    known = (read_table(spark, data_dir, name) for name in ("raw_flights", "raw_airports"))
-    return score.score_schedule(Warehouse.scratch(spark), store, schedule, *known, dim_airline(spark, data_dir))
+    return _replay_mornings(spark, data_dir, store)
+
+
+@empty_without_model(GAP_COLUMNS)
+def day_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late loads cost: the test flights rated on the morning before, beside their rating from the full history."""
+    store = _new_store(spark)
+    offline = train(BOOSTED, _stored_features(spark, data_dir), store).predictions
+    return monitoring.serving_gap(splits.only(offline, splits.TEST), _replay_mornings(spark, data_dir, store))
 
 
 @empty_without_model(GAIN_COLUMNS)
@@ -176,6 +185,14 @@ def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, new_folder(spark, "models"))
 
 
+def _replay_mornings(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
+    _, last_known_day = splits.DEFAULT_SPLITS[splits.VAL]
+    planned = stg_flights(spark, data_dir).where(f"flight_date > {literal(last_known_day)}")
+    schedule = materialize(planned.select(*features.SCHEDULE_COLUMNS))
+    known = (read_table(spark, data_dir, name) for name in ("raw_flights", "raw_airports"))
+    return score.score_schedule(Warehouse.scratch(spark), store, schedule, *known, dim_airline(spark, data_dir))
+
+
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     feature_table = _stored_sets(spark, data_dir)
     return tune(name, fit(name, feature_table), feature_table).predictions

@@ -291,6 +291,16 @@ def test_a_publication_counts_only_while_it_is_the_latest_before_the_scoring_tim
     assert rows(found, "flight_id", "route_flights_30d", "carrier_delay_rate_30d") == expected
 
 
+def test_serving_gap_compares_the_flights_that_were_rated_both_ways(spark):
+    columns = f"flight_id bigint, {LABEL} boolean, delay_probability double, threshold double"
+    offline = frame(spark, columns, [(1, True, 0.8, 0.5), (2, False, 0.2, 0.5), (3, True, 0.1, 0.5)])
+    served = frame(spark, "flight_id bigint, delay_probability double", [(1, 0.5), (2, 0.7), (4, 0.9)])
+    assert {row[0]: row[1:] for row in rows(monitoring.serving_gap(offline, served))} == {
+        "offline": pytest.approx((0.5, 2, 1, 0.04, 1, 1, 0, 0)),
+        "served": pytest.approx((0.5, 2, 0, 0.37, 0.5, 1, 0.4, 1)),
+    }
+
+
 def test_exactly_half_raises_no_alert(spark):
     flagged = frame(spark, "day int, is_high_risk boolean", [(1, True), (1, False), (2, True), (2, True), (2, False)])
     assert values(monitoring.high_risk_gate(flagged, "day"), "day", "is_alert") == {1: False, 2: True}
@@ -338,6 +348,7 @@ def test_backtest_fits_each_month_on_the_four_before(spark, awkward_dir):
         risk.feature_importance,
         risk.daily_scoring_run,
         risk.day_ahead_scoring,
+        risk.day_ahead_backtest,
         risk.weather_feature_gain,
         risk.score_requests,
         risk.prediction_drift,
