@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 from urllib.parse import unquote
 
@@ -31,8 +32,11 @@ _ARTICLES = {"un", "uno"}
 
 _SPELLINGS = {form: digit for name, digit in _DIGITS.items() for form in (name, name.title(), name.upper())}
 _DIGIT_NAME = rf"(?:{'|'.join(_SPELLINGS)})\b"
+_DIGIT_GAP = "(?:-|,? )"
+_SURE_DIGIT_NAME = rf"(?:{'|'.join(form for form in _SPELLINGS if form.lower() not in _ARTICLES)})\b"
+_SPELLED_CUE = rf"\b(?:{_SURE_DIGIT_NAME}|{_DIGIT_NAME}{_DIGIT_GAP}{_DIGIT_NAME})"
 
-_INVISIBLE = r"[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BYTE ORDER MARK}]+"
+_INVISIBLE = "[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BYTE ORDER MARK}]+"
 
 # Characters as web pages and links escape them.
 _ESCAPED = r"&(?:#[0-9]{2,3}|#[xX][0-9A-Fa-f]{2}|commat|period|plus);|%40"
@@ -89,15 +93,20 @@ def _letters_as_digits(match: re.Match[str]) -> str:
     return match[0] if match[0].isalpha() else match[0].translate(_LETTER_DIGITS)
 
 
+def _step(pattern: str, output: Callable[[re.Match[str]], str], cue: str | None = None) -> Transducer:
+    """A pattern without lookaround or possessive repeats, which RE2 lacks, is its own cue."""
+    return Transducer(re.compile(pattern), output, cue or pattern)
+
+
 UNDISGUISE = (
-    Transducer(re.compile(_ESCAPED), lambda match: html.unescape(unquote(match[0]))),
-    Transducer(re.compile(_INVISIBLE), lambda match: ""),
-    Transducer(re.compile(_UNUSUAL), lambda match: "".join(map(_plain_character, match[0]))),
-    Transducer(re.compile(_bracketed("at|arroba|@")), lambda match: "@"),
-    Transducer(re.compile(rf" (?:at|AT|@) (?=(?P<domain>{_DOMAIN}))"), _bare_at),
-    Transducer(re.compile(rf"_(?i:at)_(?={_LABEL}_(?i:dot)_)"), lambda match: "@"),
-    Transducer(re.compile(_DOT), lambda match: "."),
-    Transducer(re.compile(_NUMBER_LIKE), _letters_as_digits),
-    Transducer(re.compile(rf"\b{_DIGIT_NAME}(?:(?:-|,? ){_DIGIT_NAME})*+"), _spelled_digits),
-    Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])"), lambda match: "+"),
+    _step(_ESCAPED, lambda match: html.unescape(unquote(match[0]))),
+    _step(_INVISIBLE, lambda match: ""),
+    _step(_UNUSUAL, lambda match: "".join(map(_plain_character, match[0]))),
+    _step(_bracketed("at|arroba|@"), lambda match: "@"),
+    _step(rf" (?:at|AT|@) (?=(?P<domain>{_DOMAIN}))", _bare_at, cue=rf" (?:at|AT|@) [\w-]+(?:\.|{_DOT})[\w-]"),
+    _step(rf"_(?i:at)_(?={_LABEL}_(?i:dot)_)", lambda match: "@", cue="_(?i:at)_"),
+    _step(_DOT, lambda match: "."),
+    _step(_NUMBER_LIKE, _letters_as_digits, cue="[0-9][OoIl]|[OoIl][0-9]"),
+    _step(rf"\b{_DIGIT_NAME}(?:{_DIGIT_GAP}{_DIGIT_NAME})*+", _spelled_digits, cue=_SPELLED_CUE),
+    _step(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])", lambda match: "+", cue="(?i:plus) ?[0-9]"),
 )

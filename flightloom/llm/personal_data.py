@@ -27,6 +27,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Without a country code, digits count as a phone number only if someone took the trouble to disguise them.
 _NATIONAL_PHONE = re.compile(r"(?<![0-9])(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4,5}(?![0-9])")
 
+# A text without any of these has nothing for a detector to find and nothing for a transducer to change.
+CUE = "|".join([r"@[\w-]+\.", r"\d(?:\.\d+){3}", r"(?:\d[ -]?){13}", r"\+\d", *(step.cue for step in UNDISGUISE)])
+
 
 def scan_text(text: str) -> list[Span]:
     """The personal data in one text, by position."""
@@ -55,7 +58,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans are not `plain` if they were hidden by homoglyphs, invisible characters, web escapes, spelled digits, or
     words for "@" and ".". Spans may overlap.
     """
-    return with_spans(docs, scan_text)
+    return with_spans(docs, scan_text, CUE)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Where a text changes, a column `n_chars` gets its new length. Other rows, null texts included, stay as they are.
     """
-    return with_masked_text(docs, scan_text)
+    return with_masked_text(docs, scan_text, CUE)
 
 
 def _detect(text: str) -> Iterator[Span]:

@@ -26,18 +26,18 @@ Scan = Callable[[str], list[Span]]
 _SPANS = "array<struct<start: int, end: int, kind: string, plain: boolean>>"
 
 
-def with_spans(docs: DataFrame, scan: Scan) -> DataFrame:
-    """Add the `spans` that a scan finds in each text."""
-    return with_fields(docs, F.struct(map_values(body(), scan, _SPANS).alias("spans")))
+def with_spans(docs: DataFrame, scan: Scan, cue: str = "") -> DataFrame:
+    """Add the `spans` that a scan finds in each text. It must find none without a match of the RE2 pattern `cue`."""
+    return with_fields(docs, F.struct(F.coalesce(map_values(body(), scan, _SPANS, cue), F.array()).alias("spans")))
 
 
-def with_masked_text(docs: DataFrame, scan: Scan) -> DataFrame:
+def with_masked_text(docs: DataFrame, scan: Scan, cue: str = "") -> DataFrame:
     """Mask what a scan finds in each text, and correct any `n_chars` beside it. Other rows stay as they are."""
 
     def masked(text: str) -> str | None:
         return mask(text, spans) if (spans := scan(text)) else None
 
-    new_text = map_values(body(), masked, "string")
+    new_text = map_values(body(), masked, "string", cue)
     changes = {"text": new_text, "n_chars": F.length(new_text)}
     return docs.withColumns(
         {name: F.coalesce(changes[name].cast(kind), name) for name, kind in docs.dtypes if name in changes}

@@ -20,10 +20,14 @@ class Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each match of a pattern. An output as long as its match is aligned with it character by character."""
+    """Replaces each match of a pattern. An output as long as its match is aligned with it character by character.
+
+    Every text that it changes must match the `cue`, an RE2 pattern by which the others can be skipped in bulk.
+    """
 
     pattern: re.Pattern[str]
     output: Callable[[re.Match[str]], str]
+    cue: str = ""
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
         """The rewritten text, and the edits that shift its offsets."""

@@ -6,12 +6,14 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +53,18 @@ def prepare_workers(spark: SparkSession) -> None:
     _SUPPLIED.add(spark.sparkContext)
 
 
-def map_values(values: Column, function: Callable[[Any], Any], result_type: str) -> Column:
-    """A function of each value. Only one value of a batch is a Python object at a time."""
+def map_values(values: Column, function: Callable[[Any], Any], result_type: str, cue: str = "") -> Column:
+    """A function of each value. Only one value of a batch is a Python object at a time.
+
+    Texts without a match of the RE2 pattern `cue` give null. Arrow searches the whole batch for it in linear time.
+    """
     prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in batch], arrow_type)
+        cued = pc.match_substring_regex(batch, cue).to_pylist() if cue else repeat(True)
+        return pa.array([function(value.as_py()) if hit else None for value, hit in zip(batch, cued)], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(values)
 

@@ -7,11 +7,13 @@ import re
 import string
 import uuid
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightloom.llm import personal_data, queries, secret_scan
+from flightloom.llm.disguises import DIGIT_NAMES, UNDISGUISE
 from flightloom.llm.spans import Span, mask
 from flightloom.llm.transducers import Rewritten, Transducer
 from flightloom.llm.vocabularies import RankVocabulary, vocabulary_path
@@ -190,3 +192,28 @@ def test_escapes_and_letters_for_digits_are_mapped_back(hidden, kind):
 @pytest.mark.parametrize("text", ["row.created_at_utc.year", "lol lol lool", "5l of oil, 10%40 &#33;", "a_dot_b"])
 def test_names_and_words_that_resemble_disguises_are_left_alone(text):
     assert not personal_data.scan_text(text)
+
+
+def jumbled_disguises(size):
+    """Short texts of the pieces that disguises and identifiers are made of."""
+    chance = random.Random(0)
+    marks = [*" .-+@_,[]()", " ", "a", "bc", "é", "о", "٣", "\N{SOFT HYPHEN}", "%40", "&#64;", "&period;"]
+    words = ["at", " at ", " AT ", "_at_", "dot", " dot ", "_DOT_", "Punkt", "plus", "un", "Uno", "b.org", "b-c.de"]
+    numbers = [*"01OolI", "1.2.", "3.4", "4111 1111 ", "1111-1111", "4222222222222", "+1555", "0100199"]
+    kinds = [marks, marks, words, numbers, " ".join(DIGIT_NAMES).split()]
+    return ["".join(map(chance.choice, chance.choices(kinds, k=chance.randrange(7)))) for _ in range(size)]
+
+
+def test_no_step_changes_a_text_without_its_cue():
+    texts = jumbled_disguises(100_000)
+    for step in UNDISGUISE:
+        changed = [text for text in texts if step.apply(text)[0] != text]
+        assert changed and all(pc.match_substring_regex(changed, step.cue).to_pylist())
+
+
+def test_skipping_texts_without_a_cue_loses_no_span(spark):
+    texts = jumbled_disguises(20_000)
+    docs, expected = documents(spark, texts), list(map(personal_data.scan_text, texts))
+    assert {span.kind for spans in expected for span in spans} == set(personal_data.KINDS)
+    assert rows(personal_data.find_personal_data(docs), "doc_id", "spans") == list(enumerate(expected))
+    assert rows(personal_data.mask_personal_data(docs)) == list(enumerate(map(mask, texts, expected)))
