@@ -53,7 +53,8 @@ def _bracketed(words: str) -> str:
     return rf" ?[\[({{<] ?(?i:{words}) ?[\])}}>] ?"
 
 
-_DOT = rf"(?:{_bracketed('dot|punkt|punto|point|[.]')}| (?i:dot) |_(?i:dot)_)"
+# Python takes the dotted and dotless i for cases of "i", and RE2 has to be told.
+_DOT = rf"(?:{_bracketed('dot|punkt|punto|po[iıİ]nt|[.]')}| (?i:dot) |_(?i:dot)_)"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
 _DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{1,8}}[A-Za-z]{{2,24}}+(?![\w@])"
 _HANDLE = re.compile(rf"[A-Za-z](?:[0-9]+|(?:[._]|{_DOT})[A-Za-z0-9]+)\Z")

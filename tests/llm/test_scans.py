@@ -205,7 +205,7 @@ def jumbled_disguises(size):
 
 
 def test_no_step_changes_a_text_without_its_cue():
-    texts = jumbled_disguises(100_000)
+    texts = [*jumbled_disguises(100_000), "[POİNT]", "[poınt]"]
     for step in UNDISGUISE:
         changed = [text for text in texts if step.apply(text)[0] != text]
         assert changed and all(pc.match_substring_regex(changed, step.cue).to_pylist())
