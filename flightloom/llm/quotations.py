@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightloom.functions.expressions import named
@@ -15,6 +15,14 @@ CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
 PART_MESSAGES = 200
 
+# A passage that more messages have, such as a signature, is common. This decides the plan, never the result.
+FEW_HOLDERS = 16
+
+# The holders of common passages are searched in blocks of so many turns, which spreads a long conversation over tasks.
+BLOCK_TURNS = 64
+
+_QUOTATION = ["node", "level"]
+
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 
 # A line such as "On Monday, Sam wrote:" just above a quotation.
@@ -45,10 +53,11 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     - `quote_levels`, the nesting levels at which it quotes, and `linked_levels`, those whose source was found.
 
     A line's level is the number of its ">" marks plus that of the rules like "-----Original Message-----" above it.
-    A passage comes from the first message of the conversation that has it in its own words, which must precede the
-    quoting one. Case, punctuation and line wrapping do not matter. A text without quotations, or a null one, stays as
-    it is. Null ids form one conversation, null turns come last, and equal turns are ordered by a hash of role and
-    text. Repeated rows share a position. No step holds a whole conversation in one task.
+    Of all earlier messages of the conversation, a level comes from the one that has most of it in its own words. Among
+    equals, a nested level takes the first, as it must also precede the message that quoted it. Case, punctuation and
+    line wrapping do not matter. A text without quotations, or a null one, stays as it is. Null ids form one
+    conversation, null turns come last, and equal turns are ordered by a hash of role and text. Repeated rows share a
+    position. No step holds a whole conversation in one task.
     """
     parsed = messages.select("role", "text", fields_of(F.struct(_identity().alias("node"), _lines().alias("lines"))))
     passages = materialize(_passages(parsed))
@@ -137,19 +146,67 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
 
 def _quoted_sources(passages: DataFrame) -> DataFrame:
-    """For each message and quote level, the `source` that supplies most characters."""
+    """For each message and quote level, the `first` and `last` of the earlier messages that supply most characters."""
     quoted = passages.where("level > 0 AND passage IS NOT NULL")
     own = mark_possible(passages.where("level = 0 AND passage IS NOT NULL"), "passage", quoted).where("possible")
-    # One source a passage keeps the join linear, however many messages share a greeting or a signature.
-    sources = own.groupBy("passage").agg(F.min("node").alias("source")).hint("rebalance")
-    linked = quoted.distinct().join(sources, "passage").where("source.conv_id <=> node.conv_id AND source < node")
-    supplied = linked.groupBy("node", "level", "source").agg(F.sum("size").alias("size"))
-    return supplied.groupBy("node", "level").agg(F.expr("max(struct(size, source)).source AS source"))
+    held = materialize(own.selectExpr("passage", "node AS source").distinct())
+    common = materialize(held.groupBy("passage").count().where(F.col("count") > FEW_HOLDERS).select("passage"))
+    rare_held, common_held = (held.join(common, "passage", how) for how in ("left_anti", "left_semi"))
+    common_quoted = materialize(quoted.join(common, "passage", "left_semi").distinct())
+
+    # Every holder of a rare passage is a candidate, and is credited with the common passages that it has too.
+    linked = quoted.distinct().join(rare_held, "passage").where("source.conv_id <=> node.conv_id AND source < node")
+    candidates = linked.groupBy(*_QUOTATION, "source").agg(F.sum("size").alias("size"))
+    credited = candidates.drop("size").join(common_quoted, _QUOTATION).join(common_held, ["source", "passage"])
+    best = materialize(_best(_offers(candidates.unionByName(credited.drop("passage")), *_QUOTATION), *_QUOTATION))
+
+    # Any other message has only common passages of the quotation, so it can win only if those weigh enough.
+    wanted = common_quoted.groupBy(_QUOTATION).agg(
+        *named(parts="sort_array(collect_list(struct(passage, size)))", size="sum(size)")
+    )
+    undecided = wanted.join(best, _QUOTATION, "left").where("last IS NULL OR last.size <= size")
+    others = _common_sources(materialize(undecided.select(*_QUOTATION, "parts")), common_held)
+    return _best(best.unionByName(others), *_QUOTATION)
+
+
+def _common_sources(quotations: DataFrame, held: DataFrame) -> DataFrame:
+    """For each quotation, the best offers for its `parts` from earlier in its block of turns, and from earlier blocks.
+
+    Quotations with the same parts share one scoring of their holders, so many quoters do not multiply many holders.
+    """
+    asks = quotations.withColumn("wanted", F.xxhash64("parts"))
+    parts = asks.select("wanted", F.inline("parts")).distinct()
+    offers = _offers(parts.join(held, "passage"), "wanted").withColumn("node", F.col("last.source"))
+    place = named(search="struct(wanted, node.conv_id)", block=f"struct(node.unnumbered, node.turn div {BLOCK_TURNS})")
+    mixed = offers.unionByName(asks.drop("parts"), allowMissingColumns=True)
+    events = materialize(mixed.select(*place, *_QUOTATION, "first", "last"))
+    # A message's quotations sort before its own offer, which has no level.
+    near = _best_before(events, Window.partitionBy("search", "block").orderBy("node", F.asc_nulls_last("level")))
+    far = _best_before(_best(events, "search", "block"), Window.partitionBy("search").orderBy("block"))
+    both = near.unionByName(events.drop("first", "last").join(far, ["search", "block"]))
+    return both.where("level IS NOT NULL AND last IS NOT NULL").select(*_QUOTATION, "first", "last")
+
+
+def _offers(supplied: DataFrame, *keys: str) -> DataFrame:
+    """Each source's total size, in two forms: the best has the least `first` or the greatest `last`."""
+    totals = supplied.groupBy(*keys, "source").agg(F.sum("size").alias("size"))
+    return totals.select(*keys, *named(first="struct(-size AS size, source)", last="struct(size, source)"))
+
+
+def _best(offers: DataFrame, *keys: str) -> DataFrame:
+    return offers.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _best_before(offers: DataFrame, order: WindowSpec) -> DataFrame:
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return offers.withColumns({"first": F.min("first").over(before), "last": F.max("last").over(before)})
 
 
 def _replies(sources: DataFrame) -> DataFrame:
     """Each message's `parent`. A level's source is answered by the next outer level's source, or by the message."""
-    nested = sources.withColumn("quoter", F.lag("source").over(Window.partitionBy("node").orderBy("level")))
+    inward = Window.partitionBy("node").orderBy("level")
+    source = F.when(F.row_number().over(inward) == 1, F.col("last.source")).otherwise(F.col("first.source"))
+    nested = sources.withColumn("source", source).withColumn("quoter", F.lag("source").over(inward))
     claims = nested.selectExpr("coalesce(quoter, node) AS node", "source", "quoter IS NULL AS own")
     parents = claims.where("source < node").groupBy("node").agg(F.expr("max(struct(own, source)).source AS parent"))
     return parents.join(sources.groupBy("node").agg(F.count("*").alias("linked_levels")), "node", "left")

@@ -48,6 +48,36 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_repeated_lines_count_for_every_message_that_has_them(spark):
+    # The turns and the signature are made up for the test.
+    signature = "Sam Lee, Example Corp, 12 Main Street"
+    signed = [f"Shall we meet?\n{signature}", "Where?", f"Agreed.\n{signature}"]
+    reply = f"> Agreed.\n> {signature}\nGood."
+    neither_first_nor_last = ["Agreed.", *signed, "Agreed.", f"Bye.\n{signature}", reply]
+    asked_again = ["Ready?", "Not yet.", "Ready?", ">> Ready?\n> Not yet.\nPity.", "> Ready?\nYes."]
+    found = threaded(spark, [*signed, reply], neither_first_nor_last, asked_again)
+    parents = [{turn: parent for turn, parent, _ in messages if parent is not None} for messages in found]
+    assert parents == [{3: 2}, {6: 3}, {1: 0, 3: 1, 4: 2}]
+    assert [turn for turn, _, _ in found[0]] == [0, 1, 2, 3]
+
+
+def test_parents_match_a_comparison_of_all_pairs(spark):
+    # The turns are made up for the test, from lines of which some are rare and some are in hundreds of messages.
+    chance = random.Random(0)
+    lines = [f"line{n}{'x' * (n % 7)}" for n in range(300)]
+    drawn = [set(chance.choices(lines, [1 / (n + 1) for n in range(300)], k=chance.randint(1, 5))) for _ in range(1400)]
+    texts = ["\n".join([*(f"> {line}" for line in sorted(drawn[700 + n])), *sorted(drawn[n])]) for n in range(700)]
+    lines_and_sentences = [{*chosen, "".join(sorted(chosen))} for chosen in drawn]
+    own, quoted = lines_and_sentences[:700], lines_and_sentences[700:]
+
+    def parent(turn):
+        size, source = max(((sum(map(len, quoted[turn] & own[n])), n) for n in range(turn)), default=(0, None))
+        return source if size else None
+
+    (found,) = threaded(spark, texts)
+    assert sorted(row[:2] for row in found) == [(turn, parent(turn)) for turn in range(700)]
+
+
 def test_appended_originals_are_nested_quotations(spark):
     question, answer = "Is the report ready?", "It will be by noon."
     english = "\r\n\r\n-----Original Message-----\r\nFrom: Sam\r\nSubject: Report\r\n\r\n"
