@@ -20,6 +20,9 @@ KINDS = (*PATTERN_KINDS, "random")
 MIN_ASSIGNED_CHARS = 12
 MAX_CHARS_PER_TOKEN = 2.0
 
+# Below this length, too many ordinary words have as few characters a token as a key has.
+MIN_RANDOM_CHARS = 16
+
 # Merging is quadratic in the length of an unbroken string, so long ones are tokenised in slices.
 SLICE_CHARS = 256
 
@@ -28,7 +31,7 @@ _ASSIGNMENT = re.compile(
 )
 _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a-f]{16,}")}
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_CHARS},}}={{0,2}}")
 
 # Strings that look random and are no secret: hexadecimal digests from MD5 to SHA-512, UUIDs, subresource integrity
 # hashes, IPFS content ids and ULIDs.
@@ -46,9 +49,9 @@ _PUBLIC_IDS = re.compile(
 # What stands between the separators of an identifier or path: a number or time stamp, or a word, an acronym or a
 # camel-case name, perhaps with a number.
 _SEPARATORS = re.compile(r"[+/_=-]+")
-_NAME_PART = re.compile(
-    r"""[0-9]*+(?:T[0-9]++Z?|[a-z]{1,2})?
-      | (?:[A-Z]?[a-z]++|[A-Z]++)[0-9]*+
+_NUMBER = re.compile(r"[0-9]*+(?:T[0-9]++Z?|[a-z]{1,2})?")
+_NAME = re.compile(
+    r"""(?:[A-Z]?[a-z]++|[A-Z]++)[0-9]*+
       | [a-z]*+(?:[0-9]{0,4}+[A-Z]{1,6}+[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++[A-Z]{0,5}+[0-9]*+""",
     re.VERBOSE,
 )
@@ -69,8 +72,9 @@ def find_secrets(
     - `assign`: a password, secret, token or API key that is given a value of 12 characters or more, with its name.
     - `access`: an access key id that starts with AKIA.
     - `hex`: 16 or more lower-case hexadecimal digits.
-    - `random`: any other string of 20 or more key characters that has under `max_chars_per_token` characters a
-      token, and is not made of known digests, ids, words and numbers.
+    - `random`: any other string of 16 or more key characters that has under `max_chars_per_token` characters a
+      token, and is not made of known digests, ids, words and numbers. An unbroken run of that length is judged by
+      its own tokens, even if it is shaped like a word.
 
     Spans of different kinds may overlap.
     """
@@ -90,9 +94,15 @@ def _shared_scan(docs: DataFrame, vocabulary: RankVocabulary, max_chars_per_toke
 
 
 def _random_strings(text: str, vocabulary: RankVocabulary, max_chars_per_token: float) -> Iterator[Span]:
+    def compresses_badly(string: str) -> bool:
+        slices = (string[start : start + SLICE_CHARS] for start in range(0, len(string), SLICE_CHARS))
+        return len(string) < max_chars_per_token * sum(map(vocabulary.count_tokens, slices))
+
     for candidate in _CANDIDATE.finditer(text):
         rest = _PUBLIC_IDS.sub("", candidate[0])
-        if not all(map(_NAME_PART.fullmatch, _SEPARATORS.split(rest))):
-            slices = (rest[start : start + SLICE_CHARS] for start in range(0, len(rest), SLICE_CHARS))
-            if len(rest) < max_chars_per_token * sum(map(vocabulary.count_tokens, slices)):
-                yield Span(*candidate.span(), "random", plain=False)
+        parts = [part for part in _SEPARATORS.split(rest) if not _NUMBER.fullmatch(part)]
+        suspects = {part for part in parts if len(part) >= MIN_RANDOM_CHARS}
+        if not all(map(_NAME.fullmatch, parts)):
+            suspects.add(rest)
+        if any(map(compresses_badly, suspects)):
+            yield Span(*candidate.span(), "random", plain=False)

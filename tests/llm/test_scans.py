@@ -101,6 +101,23 @@ def test_random_strings_are_exposed(vocabulary, extra):
     assert sum(found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [
+        (string.ascii_lowercase, 32),
+        (string.ascii_uppercase, 32),
+        (string.ascii_letters, 20),
+        (string.ascii_letters + string.digits, 16),
+    ],
+)
+def test_short_keys_and_keys_shaped_like_words_are_exposed(vocabulary, alphabet, length):
+    # The keys are made up for the test.
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(alphabet, k=length)) for _ in range(2000)]
+    found = [secret_scan.scan_text(f"use {key}.", vocabulary) == [Span(4, 4 + length, "random", False)] for key in keys]
+    assert sum(found) >= 0.95 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
