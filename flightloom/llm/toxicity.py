@@ -33,10 +33,16 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 MAX_GRADES = 20
 
-# A term is a feature if it at least doubles the odds of a high grade, and a G-test puts the chance of that being
-# luck below about one in ten thousand.
+# A term can be a feature if it at least doubles the odds of a high grade.
 MIN_ODDS_RATIO = 2
-MIN_G = 15
+
+# From this G on, the chance of that being luck is about one in ten thousand or less. Below it the term's prior narrows
+# by a steep power, or the many terms that only chance ties to a grade would together outweigh the real ones.
+SURE_G = 15
+DOUBT_POWER = 4
+
+# Every term counts in a score, but only one that moves the odds by about a tenth or more is named as evidence.
+EVIDENCE_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -84,7 +90,7 @@ def learn_severity(
         rows=pc.list_parent_indices(terms).to_numpy(),
         features=pc.index_in(terms.flatten(), pa.array(list(strengths), pa.string())).to_numpy(),
     )
-    # A term's own log odds ratio sets the scale of its prior, so that weak evidence stays weak.
+    # A term's own strength sets the scale of its prior, so that weak evidence stays weak.
     weights, thresholds = fit_cumulative_link(sparse, np.array(list(strengths.values())))
     return SeverityModel(tuple(sizes), tuple(thresholds.tolist()), dict(zip(strengths, weights.tolist())))
 
@@ -92,9 +98,9 @@ def learn_severity(
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add each text's `grade_probabilities`, `expected_severity`, median `grade`, and `toxic` unless that is lowest.
 
-    `toxic_probability` is the chance of any grade above the lowest, and `evidence` lists the model's terms in the
-    text. A null or empty text has none and gets the baseline. An even chance goes to the lower grade. The model is
-    applied as an expression, without a shuffle.
+    `toxic_probability` is the chance of any grade above the lowest, and `evidence` lists the text's terms that weigh
+    at least `EVIDENCE_WEIGHT`. A null or empty text has none and gets the baseline. An even chance goes to the lower
+    grade. The model is applied as an expression, without a shuffle.
     """
     weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
 
@@ -111,8 +117,9 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             evidence.alias("evidence"),
         )
 
-    def weigh(evidence: Column) -> Column:
-        score = F.aggregate(evidence, F.lit(0.0), lambda total, term: total + weights[term])
+    def weigh(terms: Column) -> Column:
+        score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + weights[term])
+        evidence = F.filter(terms, lambda term: F.abs(weights[term]) >= EVIDENCE_WEIGHT)
         return let(score, lambda known: predict(evidence, known))
 
     return with_fields(docs, let(_among(_TERMS, list(model.weights)), weigh))
@@ -129,7 +136,11 @@ def _lowest_hashes(labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, sizes: dict[float, int], limit: int) -> dict[str, float]:
-    """The terms most clearly tied to high grades, each with its log odds ratio at the cut that it best predicts."""
+    """The `limit` terms most clearly tied to high grades, each with its strength at the cut that it best predicts.
+
+    The strength is the log odds ratio, shrunk if the tie may be luck. Such a term must recur, as nothing tells the
+    insult in a single example from its other words.
+    """
     total = sum(sizes.values())
 
     def association(cut: float) -> Column:
@@ -138,8 +149,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[float, int], limit: int) ->
         other_high, other_low = all_high - high, total - all_high - low
         g = 2 * (_fit(high, low) + _fit(other_high, other_low) - _fit(F.lit(all_high), F.lit(total - all_high)))
         odds_ratio = (high + 0.5) * (other_low + 0.5) / ((low + 0.5) * (other_high + 0.5))
-        is_telling = (odds_ratio >= MIN_ODDS_RATIO) & (g >= MIN_G)
-        return F.when(is_telling, F.struct(g.alias("g"), F.log(odds_ratio).alias("strength")))
+        is_telling = (odds_ratio >= MIN_ODDS_RATIO) & ((high > 1) | (g >= SURE_G))
+        strength = F.log(odds_ratio) * F.least(g / SURE_G, F.lit(1.0)) ** DOUBT_POWER
+        return F.when(is_telling, F.struct(g.alias("g"), strength.alias("strength")))
 
     best = F.array_max(F.array(*map(association, list(sizes)[:-1]))).alias("best")
     scored = examples.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(best).dropna()

@@ -55,6 +55,17 @@ def test_a_much_copied_insult_does_not_taint_its_other_words(spark):
     assert "teapot" not in toxicity.learn_severity(documents(spark, texts), labels).weights
 
 
+def test_an_insult_with_few_examples_is_learned_while_there_is_room(spark):
+    # The texts and insults are made up for the test.
+    insults = [*["snarfle"] * 40, *["grumbo"] * 3, *[""] * 357]
+    docs = documents(spark, [f"{prose(n, 40)} {insult}" for n, insult in enumerate(insults)])
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(bool(insult))) for n, insult in enumerate(insults)])
+    unseen = documents(spark, [f"{prose(1000, 40)} grumbo", prose(1000, 40)])
+    graded = toxicity.grade_severity(unseen, toxicity.learn_severity(docs, labels))
+    assert rows(graded, "doc_id", "toxic", "evidence") == [(0, True, ["grumb", "grumbo"]), (1, False, [])]
+    assert set(toxicity.learn_severity(docs, labels, max_terms=2).weights) == {"snarf", "snarfle"}
+
+
 def test_held_out_labels_of_the_sample(spark, sample_dir):
     docs, labels = read_corpus_table(spark, sample_dir), read_corpus_table(spark, sample_dir, "labels")
     graded = toxicity.grade_severity(docs, toxicity.learn_severity(docs, labels.where("doc_id % 4 > 0")))
