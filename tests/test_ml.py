@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from flightloom.cli import main
 from flightloom.functions.expressions import computed
@@ -359,3 +361,18 @@ def test_backtest_fits_each_month_on_the_four_before(spark, awkward_dir):
 def test_model_query_has_the_same_columns_with_and_without_data(spark, awkward_dir, empty_dir, query):
     full, empty = query(spark, awkward_dir), query(spark, empty_dir)
     assert full.dtypes == empty.dtypes and full.collect() and not empty.collect()
+
+
+@pytest.mark.parametrize("band_rows", [100, 10_000])
+def test_prefix_aucs_are_exact_in_any_bands_without_a_row_per_flight_and_tree(spark, monkeypatch, band_rows):
+    monkeypatch.setattr(boosting, "BAND_ROWS", band_rows)
+    given = spark.range(0, 2000, numPartitions=2).selectExpr("id % 13 a", "id % 7 b", "double(id % 13 > id % 17) label")
+    given = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(given)
+    trees, expected = GBTClassifier(maxIter=3, maxDepth=2, seed=1).fit(given), []
+    for count in (1, 2, 3):
+        scored = boosting.first_trees(spark, trees, count).transform(given).collect()
+        expected.append(auc([row.rawPrediction[1] for row in scored], pd.Series([row.label for row in scored])))
+    assert boosting.validation_aucs(trees, given) == pytest.approx(expected, rel=1e-12)
+    assert boosting.validation_aucs(trees, given, judged=2) == pytest.approx(expected[2:], rel=1e-12)
+    assert boosting.validation_aucs(trees, given.where("label = 1")) == [None] * 3
+    assert boosting._banded_scores(trees, given, 2000, 0).count() < 100
