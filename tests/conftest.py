@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from flightloom import schemas
 from flightloom.ml import boosting
+from flightloom.operators import latest
 from flightloom.session import get_session
 from flightloom.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -67,3 +68,16 @@ def impatient_boosting(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shorter fits, for tests that need some boosted model but do not judge its early stopping."""
     monkeypatch.setattr(boosting, "PATIENCE", 3)
     monkeypatch.setattr(boosting, "MAX_TREES", 12)
+
+
+@pytest.fixture
+def ranked_ids(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The flight ids of the rows that were singled out as possible repeats, and so get sorted and shuffled."""
+    ids, first_per_key = [], latest.first_per_key
+
+    def recording(rows, key, order):
+        ids.extend(sorted(flight_id for (flight_id,) in rows.select("flight_id").collect()))
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(latest, "first_per_key", recording)
+    return ids

@@ -109,3 +109,10 @@ def test_features_are_rewritten_only_on_the_days_that_a_change_reaches(spark, wa
     assert values(features.read(), "flight_id", "changed_run") == {0: 1, 40: 2, 41: 1, 90: 1, 99: 4}
     with pytest.raises(FeaturesDiffer):
         verify_features(features.read(), flight_features(staged(spark, loaded[1:]), airlines(spark, "XA", "XB")))
+
+
+def test_tracking_departures_ranks_only_republished_flights(spark, warehouse, ranked_ids):
+    raw = table(spark, "raw_flights", [*map(flight, range(9)), flight(4, loaded_at=LATER, dep_delay_min=5)])
+    track_departures(warehouse.table("stg_departures"), raw, airports(spark))
+    assert rows(warehouse.read("stg_departures"), "flight_id", "dep_delay_min") == [(n, 5 * (n == 4)) for n in range(9)]
+    assert ranked_ids == [4, 4]

@@ -237,3 +237,10 @@ def test_rare_repeats_are_settled_as_common_ones_are(spark, monkeypatch, max_key
     monkeypatch.setattr("flightloom.operators.joins.MAX_BROADCAST_ROWS", max_keys)
     given = frame(spark, "id int, version int", [(1, 1), (2, 1), (2, 3), (2, 2), (3, 1), (3, 1)])
     assert rows(first_per_rarely_repeated_key(given, ["id"], ["version DESC"])) == [(1, 1), (2, 3), (3, 1)]
+
+
+def test_rare_repeats_are_exact_with_null_keys_and_a_crowded_bitmap(spark, monkeypatch):
+    monkeypatch.setattr("flightloom.operators.joins.MAX_BROADCAST_ROWS", 2)
+    given = [(key, 1) for key in (None, *range(300))] + [(key, 2) for key in (None, *range(0, 300, 3))]
+    kept = first_per_rarely_repeated_key(frame(spark, "id int, version int", given), ["id"], ["version DESC"]).collect()
+    assert len(kept) == 301 and dict(kept) == dict(given)
