@@ -37,7 +37,7 @@ def apply_reason_list(warehouse: Warehouse, path: str) -> DataFrame:
         table = warehouse.table(name)
         if table.exists():
             days = [day for (day,) in table.read().where(is_outdated).select("flight_date").distinct().collect()]
-            table.replace_days(staging.with_reasons(table.read_days(days), reasons), days)
+            table.replace_days(staging.with_reasons(table.read_days(days), reasons), days, clustered=True)
 
     map_concurrently(warehouse.spark, decode_again, ("stg_flights", "fact_flights"))
     mart = marts.cancellations(warehouse.read("fact_flights"), warehouse.read("dim_airline"))

@@ -6,14 +6,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flightloom.functions.expressions import named
+from flightloom.jobs.reasons import apply_reason_list
 from flightloom.models.features import flight_features
 from flightloom.operators import joins
 from flightloom.plans import features, quality, reports, sql, star
 from flightloom.session import changed_settings
 from flightloom.storage.scratch import materialize
-from tests.support import airlines, assert_matches_sql
+from tests.support import airlines, assert_matches_sql, fact, flight, values
 
 # With these, small tables are planned like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -103,3 +105,27 @@ def test_joining_back_splits_a_hot_key(spark, one_busy_slot, plan):
         result = joins.join_back(one_busy_slot, one_busy_slot.groupBy("flight_date").count(), ["flight_date"])
         assert result.toArrow().num_rows == 90_000
         assert "skew=true" in plan(result)
+
+
+@pytest.fixture
+def writes(spark, plan, monkeypatch):
+    """By table name, the plan of its last write and how many files a task could keep open in it."""
+    seen, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        seen[path.split("/")[-3]] = plan(writer._df), int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
+def test_new_reasons_are_written_without_a_shuffle_or_a_sort(spark, warehouse, writes, tmp_path):
+    warehouse.table("fact_flights").replace(fact(spark, [flight(1), flight(2, cancelled=1, cancellation_code="A")]))
+    warehouse.table("dim_airline").replace(airlines(spark, "XA"))
+    (tmp_path / "reasons.csv").write_text("cancellation_code,cancellation_reason\nA,Crew\n")
+    apply_reason_list(warehouse, str(tmp_path / "reasons.csv"))
+    assert values(warehouse.read("fact_flights"), "flight_id", "cancellation_reason") == {1: None, 2: "Crew"}
+    written, open_files = writes["fact_flights"]
+    assert "Scan" in written and "Exchange" not in written and open_files > 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
