@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.models import facts, marts, staging
-from flightloom.operators.latest import first_per_key
+from flightloom.operators.latest import first_per_key, first_per_rarely_repeated_key
 from flightloom.storage.scratch import cached, materialize
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import Batch, start
@@ -37,8 +37,9 @@ def start_fact_upsert(
 
 
 def live_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored live fact, with the columns of the batch fact."""
-    return _newest(warehouse.read(FACT_TABLE)).where("is_valid").drop(*VERSION_COLUMNS)
+    """The stored live fact, with the columns of the batch fact. Flights with one version need no shuffle."""
+    newest = first_per_rarely_repeated_key(warehouse.read(FACT_TABLE), ["flight_id"], ["loaded_at DESC"])
+    return newest.where("is_valid").drop(*VERSION_COLUMNS)
 
 
 def start_daily_summary(

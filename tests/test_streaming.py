@@ -186,3 +186,11 @@ def test_a_running_stream_takes_every_name_exactly_once(warehouse, tmp_path, mon
     finally:
         query.stop()
     assert rows(warehouse.read("raw_flights"), "source_file") == sorted((f"bts/{Path(name).name}",) for name in names)
+
+
+def test_reading_the_live_fact_ranks_only_flights_with_several_versions(spark, warehouse, tmp_path, ranked_ids):
+    corrected = flight(4, loaded_at=datetime(2024, 4, 1), dep_delay_min=5)
+    inbox = write_tables(tmp_path / "inbox", {"raw_flights": [corrected, *map(flight, range(9))]})
+    flights.start_fact_upsert(stream_table(spark, inbox, "raw_flights"), airports(spark), warehouse).awaitTermination()
+    assert rows(flights.live_fact(warehouse), "flight_id", "dep_delay_min") == [(n, 5 * (n == 4)) for n in range(9)]
+    assert ranked_ids == [4, 4]
