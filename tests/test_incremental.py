@@ -116,3 +116,10 @@ def test_tracking_departures_ranks_only_republished_flights(spark, warehouse, ra
     track_departures(warehouse.table("stg_departures"), raw, airports(spark))
     assert rows(warehouse.read("stg_departures"), "flight_id", "dep_delay_min") == [(n, 5 * (n == 4)) for n in range(9)]
     assert ranked_ids == [4, 4]
+
+
+def test_merging_the_fact_ranks_only_republished_flights(spark, warehouse, ranked_ids):
+    raw = table(spark, "raw_flights", [*map(flight, range(9)), flight(4, loaded_at=LATER, dep_delay_min=5)])
+    incremental.merge_fact(warehouse.table("fact_flights"), raw, airports(spark))
+    assert rows(warehouse.read("fact_flights"), "flight_id", "dep_delay_min") == [(n, 5 * (n == 4)) for n in range(9)]
+    assert ranked_ids == [4, 4]
