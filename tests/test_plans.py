@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flightloom.functions.expressions import named
+from flightloom.jobs import backfill
 from flightloom.jobs.reasons import apply_reason_list
 from flightloom.models.features import flight_features
 from flightloom.operators import joins
 from flightloom.plans import features, quality, reports, sql, star
 from flightloom.session import changed_settings
+from flightloom.sources.feeds import BTS
 from flightloom.storage.scratch import materialize
-from tests.support import airlines, assert_matches_sql, fact, flight, values
+from tests.support import airlines, airports, assert_matches_sql, fact, flight, table, values
 
 # With these, small tables are planned like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -129,3 +131,14 @@ def test_new_reasons_are_written_without_a_shuffle_or_a_sort(spark, warehouse, w
     written, open_files = writes["fact_flights"]
     assert "Scan" in written and "Exchange" not in written and open_files > 1
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_backfill_derives_the_facts_without_a_shuffle(spark, warehouse, writes, ranked_ids):
+    late = [flight(n, arr_delay_min=20, nas_delay_min=20) for n in (1, 2, 2)]
+    warehouse.table("raw_flights").replace(table(spark, "raw_flights", late))
+    warehouse.table("raw_airports").replace(airports(spark))
+    backfill._restage(warehouse, BTS)
+    assert ranked_ids == [2, 2]
+    for name in ("fact_flights", "fact_flight_delays"):
+        written, _ = writes[name]
+        assert "Scan" in written and "Exchange" not in written and warehouse.read(name).count() == 2
