@@ -7,12 +7,16 @@ that names an unknown airport is kept as not `is_valid`, so that an older, valid
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.models import facts, marts, staging
 from flightloom.operators.latest import first_per_key, first_per_rarely_repeated_key
 from flightloom.storage.scratch import cached, materialize
+from flightloom.storage.table import Table
 from flightloom.storage.warehouse import Warehouse
 from flightloom.streaming.batches import Batch, start
 
@@ -23,6 +27,9 @@ SUMMARY_TABLE = "live_daily_ops_summary"
 VERSION_COLUMNS = ("loaded_at", "is_valid")
 LEDGER_COLUMNS = ("flight_id", "flight_date", "dep_delay_min", "arr_delay_min", *VERSION_COLUMNS)
 
+# A task of the summary sorts at most about so many versions, however large the batch and the ledger are.
+TASK_VERSIONS = 400_000
+
 
 def start_fact_upsert(
     publications: DataFrame, airports: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -54,9 +61,7 @@ def start_daily_summary(
     summary, ledger = warehouse.table(SUMMARY_TABLE), warehouse.table(LEDGER_TABLE)
 
     def adjust(batch: Batch) -> None:
-        arrived = materialize(_newest(_versions(batch.rows, airports).select(*LEDGER_COLUMNS)))
-        stored = _newest(ledger.matching(arrived, "flight_id")) if ledger.exists() else arrived.limit(0)
-        paired = arrived.join(stored.selectExpr("flight_id", "struct(*) AS earlier"), "flight_id", "left")
+        paired = _with_earlier(materialize(_versions(batch.rows, airports).select(*LEDGER_COLUMNS)), ledger)
         with cached(paired.where("earlier IS NULL OR loaded_at > earlier.loaded_at"), eager=False) as newer:
             if not batch.is_applied_to(summary):
                 taken_back = marts.daily_contributions(newer.select("earlier.*").where("is_valid"), sign=-1)
@@ -74,6 +79,33 @@ def live_daily_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SUMMARY_TABLE).drop("timed_flights", "delay_minutes")
 
 
+def _with_earlier(arrived: DataFrame, ledger: Table) -> DataFrame:
+    """Each flight's newest version in a stored batch, with its newest one in the ledger, if any, as `earlier`."""
+    size, key = arrived.count(), ("flight_id", "split")
+    # Thinning split by split first keeps the copies of a much repeated flight from gathering in one task.
+    by_split = _spread(arrived.withColumn("split", F.spark_partition_id()), size, *key)
+    versions = first_per_key(by_split, key, ["loaded_at DESC"]).selectExpr(*LEDGER_COLUMNS, "false AS is_stored")
+    if ledger.exists():
+        if size <= TASK_VERSIONS:
+            stored = ledger.matching(F.broadcast(arrived), "flight_id")
+        else:
+            stored = ledger.in_range_of(arrived, "flight_id")
+        versions, size = versions.union(stored.selectExpr(*LEDGER_COLUMNS, "true")), size + stored.count()
+    order = "PARTITION BY flight_id ORDER BY is_stored, loaded_at DESC"
+    newest_stored = f"first_value(if(is_stored, struct({', '.join(LEDGER_COLUMNS)}), NULL), true)"
+    ranked = _spread(versions, size, "flight_id").selectExpr(
+        "*",
+        f"row_number() OVER ({order}) AS place",
+        f"{newest_stored} OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS earlier",
+    )
+    return ranked.where("place = 1 AND NOT is_stored").select(*LEDGER_COLUMNS, "earlier")
+
+
+def _spread(versions: DataFrame, size: int, *key: str) -> DataFrame:
+    cores = versions.sparkSession.sparkContext.defaultParallelism
+    return versions.repartition(max(math.ceil(size / TASK_VERSIONS), cores), *key)
+
+
 def _versions(publications: DataFrame, airports: DataFrame) -> DataFrame:
     return staging.with_validity(staging.clean_flights(publications, "loaded_at"), airports)
 

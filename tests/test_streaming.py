@@ -98,6 +98,24 @@ def test_ten_equal_batches_each_write_only_what_they_hold(spark, warehouse, tmp_
     assert [pq.read_table(write).num_rows for write in writes] == [50] * 10
 
 
+def test_summary_tasks_stay_small_as_batches_grow(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(flights, "TASK_VERSIONS", 20)
+    moved_to = date(2024, 4, 1)
+    lots = [
+        [flight(n) for n in range(600)] + [flight(7)] * 100,
+        [flight(n, flight_date=moved_to, loaded_at=datetime(2024, 9, 9)) for n in range(0, 800, 2)] + [flight(7)],
+    ]
+    for number, lot in enumerate(lots):
+        write_tables(tmp_path / "inbox" / f"lot{number}", {"raw_flights": lot})
+        arriving = stream_table(spark, str(tmp_path / "inbox"), "raw_flights")
+        flights.start_daily_summary(arriving, airports(spark), warehouse).awaitTermination()
+    written = Path(warehouse.table(flights.LEDGER_TABLE).path).rglob("*.parquet")
+    per_task = [pq.read_metadata(file).num_rows for file in written]
+    assert sum(per_task) == 1000 and max(per_task) <= 40
+    days = rows(flights.live_daily_summary(warehouse), "flight_date", "total_flights")
+    assert days == [(flight(1)["flight_date"], 300), (moved_to, 400)]
+
+
 def test_merging_appends_drops_outdated_versions(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("flightloom.storage.table.MERGE_WIDTH", 2)
     for day in (2, 4, 1, 3):
